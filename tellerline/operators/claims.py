@@ -13,7 +13,7 @@ from tellerline.scale.scratch import Pin, pin
 
 
 def granted_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``seq`` of each claim that shares no value with an earlier *granted* claim.
+    """The claims, as ``seq`` and the columns, that share no value with an earlier *granted* claim.
 
     With several columns a refusal frees the claim's other values: of (1, a), (1, b) and (2, b), the
     first and the third are granted. Two kinds of pass alternate, each followed by dropping what
@@ -23,22 +23,25 @@ def granted_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     claims = claims.select("seq", *columns)
     if len(columns) == 1:
-        return _first_on_every_value(claims, columns).select("seq")
+        return _first_on_every_value(claims, columns)
 
-    granted = []
-    waiting = pin(claims)
-    while not granted or waiting.rows:
+    granted = [pin(_first_on_every_value(claims, columns)).frame]
+    waiting = pin(_without_clashes(claims, granted[-1], columns))
+    while waiting.rows:
         if len(granted) % 2:
             winners = _walk_earliest_block(waiting, columns)
         else:
             winners = _first_on_every_value(waiting.frame, columns)
         granted.append(pin(winners).frame)
-        rest = waiting.frame
-        for column in columns:
-            rest = lookup(rest, granted[-1].select(column), column, "left_anti")
-        stale, waiting = waiting, pin(rest)
+        stale, waiting = waiting, pin(_without_clashes(waiting.frame, granted[-1], columns))
         stale.release()
-    return union_all(granted).select("seq")
+    return union_all(granted)
+
+
+def _without_clashes(claims: DataFrame, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        claims = lookup(claims, winners.select(column), column, "left_anti")
+    return claims
 
 
 def _first_on_every_value(claims: DataFrame, columns: Sequence[str]) -> DataFrame:

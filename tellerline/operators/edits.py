@@ -1,7 +1,7 @@
 """Bulk inserts, updates and deletes on any declared table, with an outcome for every request.
 
 Requests are rows with a unique ``seq`` and the table's own column names. Other columns pass through
-to the outcomes.
+to the outcomes. Stored and parent rows may have lifetimes (see ``lifetimes``).
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,7 @@ from tellerline.operators.claims import granted_claims
 from tellerline.operators.conform import UNREADABLE, conform_table
 from tellerline.operators.integrity import first_fault
 from tellerline.operators.keys import Keyed, assign_keys
+from tellerline.operators.lifetimes import DELETED_AT, find_existing
 from tellerline.scale.joins import lookup, union_all, with_presence
 from tellerline.scale.scratch import pin
 from tellerline.sources.schema import REMOVED, Table
@@ -25,9 +26,12 @@ from tellerline.sources.tables import parent_of
 
 Parents = Mapping[Table, DataFrame]
 
-# The last ``seq`` at which a row exists, for a row that is not deleted.
-_FOREVER = 2**63 - 1
-_NO_SUCH_ROW = "no such row"
+# An insert may carry this column: the ``seq`` at which a row added by the same feed last gave up its
+# unique value. Inserts compete for a value only if they agree in it.
+FREED_AT = "freed_at"
+
+NO_SUCH_ROW = "no such row"
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,9 @@ def append_rows(
 
     Outcomes carry the new row, or nulls if it was rejected. A rejected request reserves nothing.
     """
-    judged = _judge_inserts(_lasting(stored), table, inserts, high_water, parents or {}, run_time)
+    judged = _judge_inserts(stored, table, inserts, high_water, parents or {}, run_time)
     added = judged.rows.where(accepted()).select(*table.columns)
-    return Applied(stored.unionByName(added), judged.rows, judged.high_water)
+    return Applied(stored.select(*table.columns).unionByName(added), judged.rows, judged.high_water)
 
 
 def update_by_key(
@@ -81,7 +85,7 @@ def update_by_key(
 
     A null or unknown key is no error and changes nothing. Outcomes say whether each was ``applied``.
     """
-    judged = _judge_updates(_lasting(stored), table, updates, parents or {})
+    judged = _judge_updates(stored, table, updates, parents or {})
     return Applied(_overwritten(stored, table, [judged]).select(*table.columns), judged)
 
 
@@ -124,13 +128,8 @@ def apply_changes(
     parents = parents or {}
     editable = F.lit(True) if editable is None else editable
     deleted = _judge_deletes(stored.where(editable), table, deletes, in_use)
-    ends = deleted.where("deleted").select(table.key, F.col("seq").alias("lasts_until"))
-    lasting = stored.join(ends, table.key, "left").withColumns(
-        {
-            REMOVED: F.col("lasts_until").isNotNull(),
-            "lasts_until": F.coalesce("lasts_until", F.lit(_FOREVER)),
-        }
-    )
+    ends = deleted.where("deleted").select(table.key, F.col("seq").alias(DELETED_AT))
+    lasting = stored.join(ends, table.key, "left").withColumn(REMOVED, F.isnotnull(DELETED_AT))
     updated = [_judge_updates(lasting.where(editable), table, batch, parents) for batch in updates]
     inserted = _judge_inserts(lasting, table, inserts, high_water, parents)
 
@@ -171,10 +170,6 @@ def overwrite(stored: DataFrame, requests: DataFrame, key: str, columns: Sequenc
     )
 
 
-def _lasting(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("lasts_until", F.lit(_FOREVER))
-
-
 def _unreadable() -> Column:
     return F.concat(UNREADABLE, F.lit(" is unreadable or out of range"))
 
@@ -189,14 +184,14 @@ def _with_value_faults(conformed: DataFrame, table: Table, parents: Parents) ->
     rows = conformed.withColumn("fault", fault).drop(UNREADABLE)
     for field in table.foreign_keys:
         parent = parent_of(field)
-        rows = with_presence(rows, field.name, parents[parent].select(parent.key), "found")
+        rows = find_existing(rows, field.name, parents[parent], parent.key, "found")
         dangling = F.col(field.name).isNotNull() & ~F.col("found")
         rows = _add_fault(rows, dangling, f"{field.name} is unknown").drop("found")
     return rows
 
 
 def _judge_inserts(
-    lasting: DataFrame,
+    stored: DataFrame,
     table: Table,
     inserts: Batch,
     high_water: int,
@@ -204,36 +199,41 @@ def _judge_inserts(
     run_time: datetime = policy.DEFAULT_RUN_TIME,
 ) -> Keyed:
     conformed = conform_table(inserts.requests.drop(table.key), table, run_time)
-    rows = _with_value_faults(conformed, table, {table: lasting, **parents})
-    for column in table.unique_columns:
-        held = lasting.groupBy(column).agg(F.max("lasts_until").alias("held_until"))
-        taken = F.col("seq") <= F.col("held_until")
-        rows = _add_fault(lookup(rows, held, column), taken, f"{column} is taken").drop("held_until")
+    rows = _with_value_faults(conformed, table, {table: stored, **parents})
     if table.unique_columns:
-        winners = granted_claims(rows.where("fault IS NULL"), table.unique_columns)
-        reason = f"{' or '.join(table.unique_columns)} is taken"
-        rows = with_presence(rows, "seq", winners, "granted")
-        rows = _add_fault(rows, ~F.col("granted"), reason).drop("granted")
-
-    judged = with_outcome(rows, Rule(F.col("fault").isNotNull(), inserts.code, F.col("fault")))
+        rows = _with_clashes(rows, stored, table.unique_columns)
+    judged = with_outcome(rows, Rule(F.isnotnull("fault"), inserts.code, F.col("fault")))
     judged = blank_if_rejected(judged.drop("fault"), *table.value_columns)
     return assign_keys(judged, table.key, high_water, where=accepted())
 
 
-def _judge_updates(lasting: DataFrame, table: Table, updates: Batch, parents: Parents) -> DataFrame:
+def _with_clashes(rows: DataFrame, stored: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """Fault the inserts whose unique values a stored row or an earlier accepted insert holds."""
+    end = F.coalesce(DELETED_AT, F.lit(_NEVER)) if DELETED_AT in stored.columns else F.lit(_NEVER)
+    for column in unique:
+        rows = lookup(rows, stored.groupBy(column).agg(F.max(end).alias("held_until")), column)
+        taken = F.col("seq") <= F.col("held_until")
+        rows = _add_fault(rows, taken, f"{column} is taken").drop("held_until")
+
+    claims = rows.where("fault IS NULL")
+    if FREED_AT in claims.columns:
+        claims = claims.withColumns({column: F.struct(column, FREED_AT) for column in unique})
+    rows = with_presence(rows, "seq", granted_claims(claims, unique).select("seq"), "granted")
+    return _add_fault(rows, ~F.col("granted"), f"{' or '.join(unique)} is taken").drop("granted")
+
+
+def _judge_updates(stored: DataFrame, table: Table, updates: Batch, parents: Parents) -> DataFrame:
     written = table.only(*set(updates.requests.columns).intersection(table.columns))
     if written.unique_columns:
         raise ValueError(f"Unique columns cannot be updated: {', '.join(written.unique_columns)}")
     conformed = conform_table(updates.requests, written)
-    rows = _with_value_faults(conformed, written, {table: lasting, **parents})
-    rows = lookup(rows, lasting.select(table.key, "lasts_until"), table.key)
-    exists = F.coalesce(F.col("seq") <= F.col("lasts_until"), F.lit(False))
+    rows = _with_value_faults(conformed, written, {table: stored, **parents})
     judged = with_outcome(
-        rows,
-        Rule(~exists, codes.OK, _NO_SUCH_ROW),
-        Rule(F.col("fault").isNotNull(), updates.code, F.col("fault")),
+        find_existing(rows, table.key, stored, table.key, "found"),
+        Rule(~F.col("found"), codes.OK, NO_SUCH_ROW),
+        Rule(F.isnotnull("fault"), updates.code, F.col("fault")),
     )
-    return judged.withColumn("applied", exists & accepted()).drop("fault", "lasts_until")
+    return judged.withColumn("applied", F.col("found") & accepted()).drop("fault", "found")
 
 
 def _judge_deletes(stored: DataFrame, table: Table, deletes: Batch, in_use: DataFrame) -> DataFrame:
@@ -245,9 +245,9 @@ def _judge_deletes(stored: DataFrame, table: Table, deletes: Batch, in_use: Data
     rows = lookup(deletes.requests, with_presence(targets, key, blocked, "blocked"), key)
     judged = with_outcome(
         rows,
-        Rule(F.col("first_seq").isNull(), codes.OK, _NO_SUCH_ROW),
+        Rule(F.col("first_seq").isNull(), codes.OK, NO_SUCH_ROW),
         Rule(F.col("blocked"), deletes.code, f"{key} is still in use"),
-        Rule(F.col("seq") > F.col("first_seq"), codes.OK, _NO_SUCH_ROW),
+        Rule(F.col("seq") > F.col("first_seq"), codes.OK, NO_SUCH_ROW),
     )
     deleted = accepted() & F.col("seq").eqNullSafe(F.col("first_seq"))
     return pin(judged.withColumn("deleted", deleted).drop("first_seq", "blocked")).frame

@@ -12,9 +12,9 @@ from tellerline.functions.dates import instants, whole_seconds
 from tellerline.functions.money import TOTAL, or_zero
 from tellerline.functions.outcomes import Rule, accepted, with_outcome
 from tellerline.graphs.chains import chain_totals
-from tellerline.operators.edits import overwrite, requests_of
+from tellerline.operators.edits import NO_SUCH_ROW, overwrite, requests_of
 from tellerline.operators.keys import assign_keys
-from tellerline.scale.joins import lookup, with_presence
+from tellerline.operators.lifetimes import find_existing
 from tellerline.scale.ordering import Blocks, earlier_count, following, previous, scan_by_key
 from tellerline.scale.scratch import pin
 from tellerline.sources.tables import MOVEMENTS
@@ -34,53 +34,38 @@ def reassign_departments(
     employees: DataFrame, departments: DataFrame, changes: DataFrame, high_water: int
 ) -> Reassignment:
     """Move employees, logging every assignment even if the department stays the same."""
-    return log_moves(employees, judge_moves(employees, departments, changes), high_water)
-
-
-def move_requests(changes: DataFrame) -> DataFrame:
-    """The reassignments in a change feed, under the movement log's column names."""
-    columns = ("employee_id", "department_id AS new_department_id", "ts AS movement_date")
-    moves = requests_of(changes, "move_employee", *columns)
-    return moves.withColumn("movement_date", whole_seconds("movement_date"))
-
-
-def judge_moves(employees: DataFrame, departments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each reassignment's outcome, whether it is ``logged``, and ``stored_department_id``."""
-    stored = employees.selectExpr(
-        "employee_id", "department_id AS stored_department_id", "true AS employee_exists"
-    )
-    moves = lookup(move_requests(changes), stored, "employee_id")
-    known = departments.select("department_id")
-    return move_outcomes(with_presence(moves, "new_department_id", known, "department_exists"))
-
-
-def move_outcomes(moves: DataFrame) -> DataFrame:
-    """Judge moves by ``employee_exists`` and ``department_exists``. No employee is no error."""
-    employee_exists = F.coalesce("employee_exists", F.lit(False))
-    judged = with_outcome(
-        moves,
-        Rule(~employee_exists, codes.OK, "no such row"),
-        Rule(~F.col("department_exists"), codes.INVALID, "department_id is missing or unknown"),
-    )
-    logged = employee_exists & accepted()
-    return judged.withColumn("logged", logged).drop("employee_exists", "department_exists")
-
-
-def log_moves(employees: DataFrame, judged: DataFrame, high_water: int) -> Reassignment:
-    """Chain and number the logged moves, and leave each employee in their last department."""
-    moves = pin(judged)
+    moves = pin(judge_moves(employees, departments, changes))
     logged = moves.frame.where("logged")
     keyed = assign_keys(with_old_department(logged, moves.rows), "movement_id", high_water)
     others = moves.frame.where("NOT logged").drop("new_department_id", "movement_date")
     destinations = logged.withColumnRenamed("new_department_id", "department_id")
+    moved = overwrite(employees, destinations, "employee_id", ["department_id"])
     return Reassignment(
-        employees=overwrite(employees, destinations, "employee_id", ["department_id"]).drop("edited"),
+        employees=moved.select(*employees.columns),
         movements=keyed.rows.select(*MOVEMENTS.columns),
         outcomes=keyed.rows.unionByName(others, allowMissingColumns=True),
         high_water=keyed.high_water,
     )
 
 
+def judge_moves(employees: DataFrame, departments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each reassignment's outcome, whether it is ``logged``, and ``stored_department_id``.
+
+    A request for an employee who does not exist is no error, but does nothing.
+    """
+    columns = ("employee_id", "department_id AS new_department_id", "ts AS movement_date")
+    moves = requests_of(changes, "move_employee", *columns)
+    moves = moves.withColumn("movement_date", whole_seconds("movement_date"))
+    moves = find_existing(moves, "new_department_id", departments, "department_id", "has_place")
+    moves = find_existing(moves, "employee_id", employees, "employee_id", "known", ["department_id"])
+    judged = with_outcome(
+        moves.withColumnRenamed("department_id", "stored_department_id"),
+        Rule(~F.col("known"), codes.OK, NO_SUCH_ROW),
+        Rule(~F.col("has_place"), codes.INVALID, "department_id is missing or unknown"),
+    )
+    return judged.withColumn("logged", F.col("known") & accepted()).drop("known", "has_place")
+
+
 def with_old_department(logged: DataFrame, count: int | None = None) -> DataFrame:
     """Add ``old_department_id``: the previous destination by ``seq``, or the stored department."""
     chained = scan_by_key(

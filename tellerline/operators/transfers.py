@@ -56,8 +56,7 @@ def settle_transfers(
 def post_transfers(accounts: DataFrame, judged: DataFrame, high_water: int) -> Posting:
     """Move the money of the accepted requests, and number them as ledger rows in ``seq`` order."""
     keyed = assign_keys(judged, "transaction_id", high_water, where=accepted())
-    posted = keyed.rows.where(accepted())
-    legs = posted.selectExpr(
+    legs = keyed.rows.where(accepted()).selectExpr(
         "stack(2, from_account_id, amount, NULL, to_account_id, NULL, credited) "
         "AS (account_id, debited, credited)"
     )
@@ -68,8 +67,13 @@ def post_transfers(accounts: DataFrame, judged: DataFrame, high_water: int) -> P
     closing = accounts.join(sums, "account_id", "left").withColumns(
         {"debited": debited, "credited": credited, "balance": F.col("balance") - debited + credited}
     )
-    ledger = posted.withColumnRenamed("ts", "transaction_date").select(*LEDGER.columns)
-    return Posting(keyed.rows, closing, ledger, keyed.high_water)
+    return Posting(keyed.rows, closing, ledger_rows(keyed.rows), keyed.high_water)
+
+
+def ledger_rows(numbered: DataFrame) -> DataFrame:
+    """The accepted ones among judged and numbered requests, as rows of the ledger."""
+    posted = numbered.where(accepted())
+    return posted.withColumnRenamed("ts", "transaction_date").select(*LEDGER.columns)
 
 
 def price_transfers(accounts: DataFrame, rates: DataFrame, requests: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tellerline.operators.conform import UNREADABLE, conform_table
 from tellerline.operators.edits import Applied, overwrite, requests_of
 from tellerline.operators.integrity import first_fault
 from tellerline.operators.keys import assign_keys
+from tellerline.operators.lifetimes import CREATED_AT, find_existing, with_inserted
 from tellerline.operators.password_chains import successful_changes
 from tellerline.scale.joins import lookup, union_all, with_presence
 from tellerline.scale.ordering import previous, scan_by_key
@@ -32,9 +33,24 @@ def create_users(
     users: DataFrame, clients: DataFrame, requests: DataFrame, high_water: int
 ) -> Applied:
     """Add users, at most one per client and per username. Outcomes carry the new row."""
-    known = clients.select("client_id")
-    sign_ups = with_presence(sign_up_requests(requests), "client_id", known, "client_exists")
-    return admit_users(users, sign_ups, high_water)
+    columns = ("password_digest AS hashed_password", "ts AS last_password_change")
+    rows = requests_of(requests, "create_user", "client_id", "username", *columns)
+    rows = conform_table(rows, USERS).drop(UNREADABLE)
+    rows = find_existing(rows, "client_id", clients, "client_id", "client_exists")
+    rows = rows.withColumns({"fault": first_fault(USERS.fields[1:]), "taken": F.lit(False)})
+    rows = pin(_mark_taken(rows, users.withColumn("seq", F.lit(_BEFORE_ANY_REQUEST)))).frame
+
+    candidates = rows.where("fault IS NULL AND client_exists AND NOT taken")
+    judged = with_outcome(
+        _mark_taken(rows, granted_claims(candidates, USERS.unique_columns)),
+        Rule(F.isnotnull("fault"), codes.INVALID, F.col("fault")),
+        Rule(F.col("taken"), codes.USER_TAKEN, "username or client already has a user"),
+        Rule(~F.col("client_exists"), codes.INVALID, "client_id is unknown"),
+    )
+    judged = blank_if_rejected(judged.drop("fault", "taken", "client_exists"), *USERS.value_columns)
+    keyed = assign_keys(judged, "user_id", high_water, where=accepted())
+    added = keyed.rows.where(accepted()).select(*USERS.columns)
+    return Applied(users.unionByName(added), keyed.rows, keyed.high_water)
 
 
 def verify_logins(users: DataFrame, requests: DataFrame) -> Applied:
@@ -44,10 +60,7 @@ def verify_logins(users: DataFrame, requests: DataFrame) -> Applied:
 
 
 def change_passwords(users: DataFrame, requests: DataFrame) -> Applied:
-    """Apply password changes in order. Outcomes carry the user's digest and date just afterwards.
-
-    Where ``users`` have ``created_at``, requests up to that ``seq`` do not reach them.
-    """
+    """Apply password changes in order. Outcomes carry the user's digest and date afterwards."""
     columns = ("ts", "user_id", "password_digest", "new_password_digest")
     calls = requests_of(requests, "change_password", *columns)
     calls = pin(_with_user(calls, users, "user_id", *_CREDENTIALS))
@@ -80,24 +93,26 @@ def change_passwords(users: DataFrame, requests: DataFrame) -> Applied:
 
 
 def replay_user_activity(
-    users: DataFrame, clients: DataFrame, requests: DataFrame, high_water: int
+    users: DataFrame,
+    clients: DataFrame,
+    requests: DataFrame,
+    high_water: int,
+    new_users_may_change: bool = False,
 ) -> Applied:
     """Apply all three kinds together, so that each login meets the password current at its turn.
 
-    New users can log in from their creation on. Password changes reach stored users only.
+    New users can log in from their creation on. Their keys are not known to whoever wrote the feed,
+    so by default password changes reach stored users only.
     """
     created = create_users(users, clients, requests, high_water)
-    return replay_after_sign_ups(users, created, requests, new_users_may_change=False)
+    return replay_after_sign_ups(users, created, requests, new_users_may_change)
 
 
 def replay_after_sign_ups(
     users: DataFrame, created: Applied, requests: DataFrame, new_users_may_change: bool
 ) -> Applied:
     """Finish a replay. Sign-ups depend on no other kind, changes on sign-ups, and logins on both."""
-    newcomers = created.outcomes.where(accepted()).select(
-        *USERS.columns, F.col("seq").alias("created_at")
-    )
-    everyone = users.unionByName(newcomers, allowMissingColumns=True)
+    everyone = with_inserted(users, created.outcomes)
     changes = change_passwords(everyone if new_users_may_change else users, requests).outcomes
     changes = pin(changes).frame
 
@@ -123,32 +138,6 @@ def replay_after_sign_ups(
     )
 
 
-def sign_up_requests(requests: DataFrame) -> DataFrame:
-    """The sign-ups in a feed, as rows of the user table."""
-    columns = ("password_digest AS hashed_password", "ts AS last_password_change")
-    sign_ups = requests_of(requests, "create_user", "client_id", "username", *columns)
-    return conform_table(sign_ups, USERS).drop(UNREADABLE)
-
-
-def admit_users(users: DataFrame, sign_ups: DataFrame, high_water: int) -> Applied:
-    """Judge and number sign-ups that already know whether their ``client_exists``."""
-    unique = USERS.unique_columns
-    rows = sign_ups.withColumns({"fault": first_fault(USERS.fields[1:]), "taken": F.lit(False)})
-    rows = pin(_mark_taken(rows, users.withColumn("seq", F.lit(_BEFORE_ANY_REQUEST)))).frame
-    candidates = rows.where("fault IS NULL AND client_exists AND NOT taken")
-    winners = candidates.join(granted_claims(candidates, unique), "seq")
-    judged = with_outcome(
-        _mark_taken(rows, winners),
-        Rule(F.isnotnull("fault"), codes.INVALID, F.col("fault")),
-        Rule(F.col("taken"), codes.USER_TAKEN, "username or client already has a user"),
-        Rule(~F.col("client_exists"), codes.INVALID, "client_id is unknown"),
-    )
-    judged = blank_if_rejected(judged.drop("fault", "taken", "client_exists"), *USERS.value_columns)
-    keyed = assign_keys(judged, "user_id", high_water, where=accepted())
-    added = keyed.rows.where(accepted()).select(*USERS.columns)
-    return Applied(users.unionByName(added), keyed.rows, keyed.high_water)
-
-
 def login_attempts(requests: DataFrame) -> DataFrame:
     """The logins in a feed or stream, copies included."""
     return requests.where("kind = 'login'").selectExpr(
@@ -172,17 +161,13 @@ def _mark_taken(sign_ups: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _name_owners(users: DataFrame) -> DataFrame:
-    kept = [name for name in ("user_id", "hashed_password", "created_at") if name in users.columns]
+    kept = [name for name in ("user_id", "hashed_password", CREATED_AT) if name in users.columns]
     return users.groupBy("username").agg(*(F.min_by(name, "user_id").alias(name) for name in kept))
 
 
 def _with_user(calls: DataFrame, users: DataFrame, on: str, *columns: str) -> DataFrame:
     """Add the user's columns, null if there is no such user by the time of the call."""
-    if "created_at" not in users.columns:
-        return lookup(calls, users.select(on, *columns), on)
-    found = lookup(calls, users.select(on, *columns, "created_at"), on)
-    in_time = {name: F.expr(f"IF(seq <= created_at, NULL, {name})") for name in columns}
-    return found.withColumns(in_time).drop("created_at")
+    return find_existing(calls, on, users, on, "found", columns).drop("found")
 
 
 def _login_outcomes(attempts: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Runs that chain several jobs: the night, the close of day and the report pack."""
+"""Runs that chain several jobs: the night, the close of day, a full replay and the reports."""

@@ -24,6 +24,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=12",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def build_session(
     name: str = "tellerline",
@@ -33,3 +42,21 @@ def build_session(
     """Return a session with ``SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(
+    name: str = "tellerline",
+    cores: int | str = "*",
+    memory: str = "8g",
+    partitions: int = 8,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Return a session on this machine alone, set up for many short stages."""
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(name, f"local[{cores}]", {**local, **(settings or {})})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.scale.joins import lookup, with_presence
+from tellerline.scale.joins import lookup, union_all, with_presence
 from tellerline.scale.scratch import pin
 
 
@@ -91,18 +91,17 @@ def _double(state: DataFrame, types: dict) -> DataFrame:
         "above.lowest AS cycle",
         *types,
     )
-    sums = F.struct(*(F.sum(name).alias(name) for name in types))
-    received = climbing.groupBy(F.col("jump").alias("node")).agg(sums.alias("received"))
-    totals = {
-        name: F.expr(f"{name} + coalesce(received.{name}, 0)").cast(kind)
-        for name, kind in types.items()
-    }
-    arrived = state.where(F.col("jump").isNull()).drop("lowered")
+    arrived = state.where(F.col("jump").isNull()).select("node", "top", "depth", "lowest", *types)
+    passed_up = climbing.selectExpr("jump AS node", "true AS landed_on", *types)
+    own = ("jump", "top", "depth", "lowest", "lowered", "cycle")
     return (
-        extended.unionByName(arrived, allowMissingColumns=True)
-        .join(received, "node", "left")
-        .withColumns({**totals, "landed_on": F.col("received").isNotNull()})
-        .drop("received")
+        union_all([extended, arrived, passed_up], fill_missing=True)
+        .groupBy("node")
+        .agg(
+            *(F.max(name).alias(name) for name in own),
+            *(F.sum(name).cast(kind).alias(name) for name, kind in types.items()),
+            (F.count("landed_on") > 0).alias("landed_on"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.scale.joins import lookup
+from tellerline.scale.joins import broadcast_if_small, lookup
 from tellerline.scale.scratch import pin
 
 # Steps planned as one query, which shuffles or broadcasts the edges only once for all of them.
@@ -21,23 +21,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    edges = pin(edges.toDF("source", "target", "weight")).frame
-    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "0"))
-    nodes = pin(ends.groupBy("node").agg(F.sum("weight").alias("sent"))).frame
-    share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    senders = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    shares = pin(senders.select("node", "target", share)).frame
-    base = nodes.select("node", F.lit(1.0 - damping).alias("score"), F.lit(0.0).alias("change"))
-    sums = F.sum("score").alias("score"), F.sum("change").alias("change")
+    edges = pin(edges.toDF("node", "target", "weight")).frame
+    sent = edges.groupBy("node").agg(F.sum("weight").alias("sent"))
+    shares = lookup(edges, sent, "node").selectExpr(
+        "node", "target", f"{damping}D * weight / sent AS share", "0D AS gift"
+    )
+    # A loop on each node hands it its base score, and keeps it in every step's result.
+    nodes = edges.selectExpr("explode(array(node, target)) AS node").distinct()
+    links = pin(shares.union(nodes.selectExpr("node", "node", "0D", f"1 - {damping}D")))
+    routes = broadcast_if_small(links.frame, links.rows)
 
     def step(scores: DataFrame) -> DataFrame:
-        flows = lookup(shares, scores, "node", "inner")
-        inflows = flows.selectExpr("target", "share * score", "share * change")
-        return base.union(inflows).groupBy("node").agg(*sums)
+        return (
+            lookup(routes, scores, "node", "inner")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("sum(gift + share * score) AS score"), F.expr("sum(share * change) AS change"))
+        )
 
+    ones = links.frame.where("gift > 0").selectExpr("node", "1D AS score", "0D AS change")
     band = F.greatest(F.max("change"), F.lit(0.0)) - F.least(F.min("change"), F.lit(0.0))
     allowed_band = (1 - damping) * tolerance / (1 + tolerance)
-    scores = step(base.withColumn("score", F.lit(1.0))).withColumn("change", F.col("score") - 1)
+    scores = step(ones).withColumn("change", F.col("score") - 1)
     current = None
     while current is None or current["band"] > allowed_band:
         for _ in range(_STEPS_PER_PIN):

@@ -66,8 +66,8 @@ def _best(arrivals: DataFrame, offers: DataFrame) -> DataFrame:
 def _blocks_in_order(edges: DataFrame) -> Iterator[DataFrame]:
     """The edges in spans of time that each fit one task, earliest first."""
     blocks = Blocks.plan(edges, [], ["time"])
-    for number in range(blocks.cuts + 1):
-        yield edges.where(blocks.number == number)
+    for number in range(len(blocks)):
+        yield edges.where(blocks.holds(number))
 
 
 def _sweep(block: DataFrame, arrivals: Pin) -> DataFrame:

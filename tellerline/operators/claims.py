@@ -61,5 +61,5 @@ def _walk_earliest_block(claims: Pin, columns: Sequence[str]) -> DataFrame:
                     taken |= wanted
             yield batch.filter(pa.array(wins, pa.bool_()))
 
-    earliest = claims.frame.where(Blocks.plan(claims.frame, [], ["seq"], claims.rows).is_first)
+    earliest = claims.frame.where(Blocks.plan(claims.frame, [], ["seq"], claims.rows).holds(0))
     return earliest.repartition(1).sortWithinPartitions("seq").mapInArrow(grant, earliest.schema)

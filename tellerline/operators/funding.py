@@ -20,16 +20,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.money import TOTAL
-from tellerline.scale.joins import union_all
-from tellerline.scale.ordering import Blocks, earlier_sum
+from tellerline.scale.joins import broadcast_if_small, lookup, union_all, with_presence
+from tellerline.scale.ordering import BLOCK, Blocks, earlier_sum
 from tellerline.scale.scratch import Pin, pin
 
-_ACCOUNT = ["account"]
-_LEG_ORDER = ["seq", "is_credit"]
+_TRANSFER = ("seq", "payer", "payee", "amount", "credited")
 
 
 def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
@@ -39,88 +38,95 @@ def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
     opening ``balance``, the ``amount`` to debit and the sum ``credited``. A transfer takes effect
     if ``credited`` is not null and the amount is at most the balance.
     """
-    columns = transfers.columns
     pinned = pin(transfers)
-    has_source = F.col("balance").isNotNull()
-    payable = F.col("credited").isNotNull()
-    undecided = pinned.frame.where(has_source).withColumn("funded", F.lit(None).cast("boolean"))
-    blocks = Blocks.plan(_legs(undecided, source, target), _ACCOUNT, _LEG_ORDER, 2 * pinned.rows)
-
-    def pin_progress(rows: DataFrame) -> Pin:
-        return pin(rows, open=F.count_if(F.col("funded").isNull()))
-
-    passes = [pin_progress(_first_bounds(_legs(undecided.where(payable), source, target), blocks))]
-    while still_open := passes[-1]["open"]:
-        last = passes[-1].frame
-        narrowed = _narrowed_bounds(_legs(last, source, target), blocks)
-        shared = _share_out(narrowed, last.where("funded IS NULL"), still_open, source)
-        passes.append(pin_progress(_walk(shared, source, target)))
-
-    decided = [done.frame.where("funded IS NOT NULL").drop("low", "high") for done in passes]
-    legs = _legs(union_all([*decided, undecided.where(~payable)]), source, target)
-    legs = legs.where("funded OR NOT is_credit")
-    moved = earlier_sum(F.when(F.col("funded"), F.col("delta")))
-    settled = _transfers(blocks.scan(legs, moved=moved), "moved")
-    settled = settled.withColumn("balance", (F.col("balance") + F.col("moved")).cast(TOTAL))
-    return settled.select(*columns).unionByName(pinned.frame.where(~has_source))
-
-
-def _legs(transfers: DataFrame, source: str, target: str) -> DataFrame:
-    """Two rows per transfer, one for each account. The debit leg carries the transfer along."""
-    debit = f"{source} AS account, false AS is_credit, -amount AS delta, struct(*) AS transfer"
-    credit = f"{target} AS account, true AS is_credit, credited AS delta, NULL AS transfer"
-    legs = transfers.selectExpr("seq", "funded", f"inline(array(struct({debit}), struct({credit})))")
-    return legs.where("delta IS NOT NULL OR NOT is_credit")
-
-
-def _transfers(legs: DataFrame, *extra: str) -> DataFrame:
-    return legs.where("NOT is_credit").select("transfer.*", *extra)
-
-
-def _worst_case() -> Column:
-    return F.least("delta", F.lit(0))
+    sourced = pinned.frame.where("balance IS NOT NULL").withColumns(
+        {"payer": F.col(source), "payee": F.col(target)}
+    )
+    blocks = Blocks.plan(_legs(sourced), ["account"], ["seq", "is_credit"], 2 * pinned.rows)
+    refused = _uncovered(sourced.where("credited IS NOT NULL"), blocks)
+
+    takes_effect = "credited IS NOT NULL AND NOT refused"
+    legs = _legs(with_presence(sourced, "seq", refused, "refused"), credit_if=takes_effect)
+    settled = blocks.scan(legs, moved=earlier_sum(f"IF({takes_effect}, delta, NULL)"))
+    return (
+        settled.where("NOT is_credit")
+        .withColumn("balance", F.expr("balance + moved").cast(TOTAL))
+        .select(*transfers.columns)
+        .unionByName(pinned.frame.where("balance IS NULL"))
+    )
 
 
-def _best_case() -> Column:
-    return F.greatest("delta", F.lit(0))
+def _uncovered(transfers: DataFrame, blocks: Blocks) -> DataFrame:
+    """The ``seq`` of each transfer whose source lacks the amount at its turn."""
+
+    def pin_pass(rows: DataFrame) -> Pin:
+        bounds = [f"CAST(IF(funded IS NULL, {b}, NULL) AS {TOTAL}) AS {b}" for b in ("low", "high")]
+        return pin(
+            rows.selectExpr(*_TRANSFER, "funded", *bounds),
+            open=F.expr("count_if(funded IS NULL)"),
+            refused=F.expr("count_if(NOT funded)"),
+        )
+
+    passes = [pin_pass(_first_bounds(transfers, blocks))]
+    while passes[-1]["open"]:
+        narrowed = _narrowed_bounds(passes[-1], blocks)
+        passes.append(pin_pass(_walk(_share_out(narrowed, passes[-1]))))
+    refused = union_all(done.frame.where("NOT funded").select("seq") for done in passes)
+    return broadcast_if_small(refused, sum(done["refused"] for done in passes))
+
+
+def _legs(transfers: DataFrame, credit_if: str = "true") -> DataFrame:
+    """Each transfer once for its payer and once for its payee, with the ``delta`` it brings them."""
+    return (
+        transfers.selectExpr("*", "explode(array(false, true)) AS is_credit")
+        .where(f"NOT is_credit OR {credit_if}")
+        .selectExpr(
+            "*",
+            "IF(is_credit, payee, payer) AS account",
+            "IF(is_credit, credited, -amount) AS delta",
+        )
+    )
 
 
-def _first_bounds(legs: DataFrame, blocks: Blocks) -> DataFrame:
-    scanned = blocks.scan(legs, down=earlier_sum(_worst_case()), up=earlier_sum(_best_case()))
-    bounded = _transfers(scanned, "down", "up").withColumns(
-        {"low": F.expr("balance + down").cast(TOTAL), "high": F.expr("balance + up").cast(TOTAL)}
+def _first_bounds(transfers: DataFrame, blocks: Blocks) -> DataFrame:
+    bounded = blocks.scan(
+        _legs(transfers), down=earlier_sum("least(delta, 0)"), up=earlier_sum("greatest(delta, 0)")
     )
     funded = F.expr("CASE WHEN amount <= low THEN true WHEN amount > high THEN false END")
-    return bounded.withColumn("funded", funded).drop("down", "up")
+    return (
+        bounded.where("NOT is_credit")
+        .selectExpr(*_TRANSFER, "balance + down AS low", "balance + up AS high")
+        .withColumn("funded", funded)
+    )
 
 
-def _narrowed_bounds(legs: DataFrame, blocks: Blocks) -> DataFrame:
-    """The open transfers, their bounds narrowed by the decided ones among ``legs``."""
-    actual = F.expr("CASE WHEN funded THEN delta WHEN NOT funded THEN 0 END")
+def _narrowed_bounds(last: Pin, blocks: Blocks) -> DataFrame:
+    """The transfers that a pass left open, their bounds narrowed by those that it decided."""
+    in_doubt = last.frame.where("funded IS NULL").selectExpr("payer AS account").distinct()
+    legs = _legs(last.frame, credit_if="funded IS NOT NULL")
+    actual = "CASE WHEN funded THEN delta WHEN NOT funded THEN 0 END"
     scanned = blocks.scan(
-        legs.where("funded IS NOT NULL OR NOT is_credit").withColumn(
-            "transfer", F.when(F.col("funded").isNull(), F.col("transfer"))
-        ),
-        up=earlier_sum(actual - _worst_case()),
-        down=earlier_sum(actual - _best_case()),
-    )
-    narrowed = _transfers(scanned.where("funded IS NULL"), "up", "down").withColumns(
-        {"low": F.expr("low + up").cast(TOTAL), "high": F.expr("high + down").cast(TOTAL)}
+        lookup(legs, broadcast_if_small(in_doubt, last["open"]), "account", "left_semi"),
+        up=earlier_sum(f"{actual} - least(delta, 0)"),
+        down=earlier_sum(f"{actual} - greatest(delta, 0)"),
     )
-    return narrowed.drop("up", "down")
+    bounds = ("low + up AS low", "high + down AS high")
+    return scanned.where("funded IS NULL").selectExpr(*_TRANSFER, *bounds)
 
 
-def _share_out(transfers: DataFrame, same_keys: DataFrame, count: int, source: str) -> DataFrame:
-    """Partition open transfers: the earliest block together, and the rest by source and block."""
-    by_time = Blocks.plan(same_keys, [], ["seq"], count)
-    by_source = Blocks.plan(same_keys, [source], ["seq"], count)
-    lane = F.when(~by_time.is_first, F.xxhash64(source, by_source.number))
-    return transfers.repartition(by_time.cuts + 1, lane).sortWithinPartitions("seq")
+def _share_out(transfers: DataFrame, last: Pin) -> DataFrame:
+    """Partition open transfers: the earliest block together, and the rest by payer and block."""
+    still_open = last.frame.where("funded IS NULL")
+    by_time = Blocks.plan(still_open, [], ["seq"], last["open"])
+    by_payer = Blocks.plan(still_open, ["payer"], ["seq"], last["open"])
+    lane = F.when(~by_time.holds(0), F.xxhash64("payer", BLOCK))
+    shared = by_payer.numbered(transfers).repartition(len(by_time), lane)
+    return shared.drop(BLOCK).sortWithinPartitions("seq")
 
 
-def _walk(transfers: DataFrame, source: str, target: str) -> DataFrame:
-    """Decide what each partition can, narrowing its later bounds by its own decisions."""
-    inputs = (source, target, "amount", "credited", "low", "high")
+def _walk(transfers: DataFrame) -> DataFrame:
+    """Add ``funded`` where a partition can tell, narrowing later bounds by its own decisions."""
+    inputs = ("payer", "payee", "amount", "credited", "low", "high")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         up, down = defaultdict(int), defaultdict(int)
@@ -137,7 +143,7 @@ def _walk(transfers: DataFrame, source: str, target: str) -> DataFrame:
                     actual = delta if funded else 0
                     up[account] += actual - min(delta, 0)
                     down[account] += actual - max(delta, 0)
-            position = batch.schema.get_field_index("funded")
-            yield batch.set_column(position, "funded", pa.array(verdicts, pa.bool_()))
+            yield batch.append_column("funded", pa.array(verdicts, pa.bool_()))
 
-    return transfers.mapInArrow(decide, transfers.schema)
+    columns = [f"{name} {kind}" for name, kind in transfers.dtypes]
+    return transfers.mapInArrow(decide, ", ".join([*columns, "funded boolean"]))

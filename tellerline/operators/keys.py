@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerline.scale.ordering import Blocks
+from tellerline.scale.ordering import BLOCK, Blocks
 from tellerline.scale.scratch import pin
 
 
@@ -36,13 +36,10 @@ def assign_keys(
     rows = rows.withColumn("_wanted", F.lit(True) if where is None else where)
     pinned = pin(rows, wanted=F.count_if(wanted))
     blocks = Blocks.plan(pinned.frame, [], order, pinned.rows)
-    placed = pinned.frame.withColumn("_block", F.when(wanted, blocks.number))
-    sizes = dict(placed.groupBy("_block").count().collect()) if blocks.cuts else {}
-    offsets = accumulate((sizes.get(block, 0) for block in range(blocks.cuts)), initial=high_water)
-    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), F.col("_block"))
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-
-    numbered = placed.where(F.isnotnull("_block")).withColumn(key, offset + rank)
-    passed_over = placed.where(F.isnull("_block")).withColumn(key, F.lit(None).cast("bigint"))
-    keyed = numbered.unionByName(passed_over).drop("_block", "_wanted")
+    placed = blocks.numbered(pinned.frame)
+    sizes = dict(placed.where(wanted).groupBy(BLOCK).count().collect()) if blocks.cuts else {}
+    offsets = accumulate((sizes.get(block, 0) for block in range(len(blocks))), initial=high_water)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), BLOCK)
+    rank = F.row_number().over(Window.partitionBy(BLOCK, wanted).orderBy(*order))
+    keyed = placed.withColumn(key, F.when(wanted, offset + rank)).drop(BLOCK, "_wanted")
     return Keyed(keyed, high_water + pinned["wanted"])

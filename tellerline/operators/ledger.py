@@ -7,7 +7,7 @@ from tellerline import policy
 from tellerline.functions.money import TOTAL, converted, to_cents
 from tellerline.operators.rates import PAIR, convert_amounts, with_rate
 from tellerline.scale.joins import lookup
-from tellerline.scale.ordering import Blocks, earlier_count, following, later_sum
+from tellerline.scale.ordering import Blocks, earlier_count, later_sum, previous
 from tellerline.scale.scratch import pin
 
 ENDS = ("from_account_id", "to_account_id")
@@ -60,21 +60,16 @@ def account_statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account's debits and credits in posting order, with the balance after each.
 
     The stored balance is the closing one, so balances are worked out backwards from it. It joins
-    the entries as a last row of their account, which spares a second shuffle of the whole ledger.
+    the entries as a first row of their account, which spares a second shuffle of the whole ledger.
     """
-    closings = accounts.select(
-        "account_id",
-        F.lit(2**63 - 1).alias("transaction_id"),
-        F.lit(2).alias("leg"),
-        F.col("balance"),
-    )
+    closings = accounts.select("account_id", "balance")
     entries = _entries(once(ledger, *ENDS, "amount", "exchange_rate", "transaction_date"))
     order = ["transaction_id", "leg"]
     lines = Blocks.plan(_entries(ledger), ["account_id"], order, 2 * ledger.count()).scan(
         entries.unionByName(closings, allowMissingColumns=True),
         earlier=earlier_count(),
-        later_change=later_sum(F.col("delta")),
-        closing=following(F.col("balance")),
+        later_change=later_sum("delta"),
+        closing=previous("balance"),
     )
     return lines.where(F.isnotnull("closing")).selectExpr(
         "account_id",

@@ -63,7 +63,7 @@ def _by_following(attempts: DataFrame, count: int) -> DataFrame:
     """
     digests = F.array("password_digest", "new_password_digest")
     mentions = attempts.select("seq", "user_id", F.posexplode(digests).alias("is_new", "digest"))
-    next_use = following(F.when(F.col("is_new") == 0, F.col("seq")))
+    next_use = following("IF(is_new = 0, seq, NULL)")
     linked = scan_by_key(mentions, ["user_id", "digest"], ["seq", "is_new"], 2 * count, parent=next_use)
     starts = (
         attempts.where("password_digest = hashed_password")

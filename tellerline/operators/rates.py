@@ -88,11 +88,11 @@ def _periods_by_slot(rates: DataFrame) -> tuple[DataFrame, Callable[[str], Colum
 
     Joining on the pair alone would test each row against the pair's whole history. There are as
     many slots as an average pair has quotes, so a row meets only a few periods, and the list has
-    at most twice as many rows as the rate table. Stray dates share the first or last slot.
+    about twice as many rows as the rate table. Stray dates share the first or last slot.
     """
     quotes, pairs, span = rates.agg(
         F.count("*"),
-        F.count_distinct(*PAIR),
+        F.approx_count_distinct(F.struct(*PAIR)),
         F.percentile_approx(epoch_seconds("effective_date"), [0.001, 0.999]),
     ).first()
     first, last = span or (0, 0)
@@ -105,9 +105,9 @@ def _periods_by_slot(rates: DataFrame) -> tuple[DataFrame, Callable[[str], Colum
         return F.greatest(F.least(position, F.lit(slots)), F.lit(0))
 
     periods = scan_by_key(
-        rates, PAIR, ["effective_date"], quotes, until=following(F.col("effective_date"))
+        rates, PAIR, ["effective_date"], quotes, until=following("effective_date")
     )
     touched = F.explode(F.sequence(slot("effective_date"), slot("until")))
     listed = periods.select(*PAIR, "effective_date", "until", "rate", touched)
     listed = listed.toDF("_from", "_to", "_since", "_until", "_rate", "_slot")
-    return broadcast_if_small(listed, 2 * quotes), slot
+    return broadcast_if_small(listed, 3 * quotes), slot

@@ -175,7 +175,7 @@ def _with_freed_at(openings: DataFrame, deletions: DataFrame) -> DataFrame:
     if releases.isEmpty():
         return openings
     events = openings.unionByName(releases, allowMissingColumns=True)
-    freed = scan_by_key(events, ["account_number"], ["seq"], **{FREED_AT: previous(F.col("release"))})
+    freed = scan_by_key(events, ["account_number"], ["seq"], **{FREED_AT: previous("release")})
     return freed.where("release IS NULL").drop("release")
 
 
@@ -206,7 +206,7 @@ def _removed_clients(
     )
     events = pin(events.groupBy("client_id", "seq").agg(F.sum("change").alias("change")))
     counted = scan_by_key(
-        events.frame, ["client_id"], ["seq"], events.rows, ties=earlier_sum(F.col("change"))
+        events.frame, ["client_id"], ["seq"], events.rows, ties=earlier_sum("change")
     )
     free = counted.where("change = 0 AND ties = 0")
     return free.groupBy("client_id").agg(F.min("seq").alias(DELETED_AT))

@@ -78,8 +78,8 @@ def rates_as_known(asks: DataFrame, rates: DataFrame, quotes: DataFrame) -> Data
         PAIR,
         ["ts", "is_ask", "seq"],
         events.rows,
-        number=earlier_sum(F.isnotnull("quote").cast("int")),
-        standing=previous(F.col("stored")),
+        number=earlier_sum("int(quote IS NOT NULL)"),
+        standing=previous("stored"),
     )
     # The odd offset gives every ask a lowest bit of 1, so that none goes unlisted.
     code = F.col("number") * 2 + is_ask.cast("int")
@@ -92,7 +92,7 @@ def rates_as_known(asks: DataFrame, rates: DataFrame, quotes: DataFrame) -> Data
         .select(*PAIR, "bit", "leading", "seq", "is_ask", "quote", "standing")
     )
     best = scan_by_key(
-        listed.frame, [*PAIR, "bit", "leading"], ["seq"], listed.rows, best=earlier_max(F.col("quote"))
+        listed.frame, [*PAIR, "bit", "leading"], ["seq"], listed.rows, best=earlier_max("quote")
     )
     winner = F.max(F.greatest("best", "standing"))
     return best.where(is_ask).groupBy("seq").agg(winner["rate"].alias("exchange_rate"))
@@ -110,10 +110,10 @@ def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame)
         events,
         ["account_id"],
         ["seq", "side"],
-        in_purse=previous(F.col("purse")),
-        opening=previous(F.col("balance")),
-        in_currency=previous(F.col("currency")),
-        closed=previous(F.col("closes")),
+        in_purse=previous("purse"),
+        opening=previous("balance"),
+        in_currency=previous("currency"),
+        closed=previous("closes"),
     )
 
     def of_side(side: int, column: str) -> Column:

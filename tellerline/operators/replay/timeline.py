@@ -40,7 +40,7 @@ def merge_feeds(feeds: Mapping[Table, DataFrame]) -> DataFrame:
     blocks = Blocks.plan(union_all(rows.select("feed", "seq") for rows in labelled), ["feed"], ["seq"])
     calls = union_all((rows.distinct() for rows in labelled), fill_missing=True)
     placed = (
-        blocks.scan(calls, feed_time=earlier_max(F.col("ts")))
+        blocks.scan(calls, feed_time=earlier_max("ts"))
         .withColumn("feed_time", F.greatest("feed_time", "ts"))
         .withColumnRenamed("seq", "feed_seq")
     )

@@ -69,7 +69,7 @@ def judge_moves(employees: DataFrame, departments: DataFrame, changes: DataFrame
 def with_old_department(logged: DataFrame, count: int | None = None) -> DataFrame:
     """Add ``old_department_id``: the previous destination by ``seq``, or the stored department."""
     chained = scan_by_key(
-        logged, ["employee_id"], ["seq"], count, came_from=previous(F.col("new_department_id"))
+        logged, ["employee_id"], ["seq"], count, came_from=previous("new_department_id")
     )
     old = F.coalesce("came_from", "stored_department_id")
     return chained.withColumn("old_department_id", old).drop("came_from")
@@ -92,9 +92,9 @@ def department_stints(employees: DataFrame, movements: DataFrame) -> DataFrame:
     events = moves.distinct().unionByName(hirings, allowMissingColumns=True)
 
     blocks = Blocks.plan(movements, ["employee_id"], ["movement_date", "movement_id"])
-    compared = blocks.scan(events, before=previous(F.col("department_id")))
+    compared = blocks.scan(events, before=previous("department_id"))
     starts = compared.where("before IS NULL OR before != department_id")
-    stints = blocks.scan(starts, earlier=earlier_count(), to_date=following(F.col("from_date")))
+    stints = blocks.scan(starts, earlier=earlier_count(), to_date=following("from_date"))
     return stints.selectExpr(
         "employee_id", "int(earlier + 1) AS stint_no", "department_id", "from_date", "to_date"
     )

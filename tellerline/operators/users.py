@@ -73,7 +73,7 @@ def change_passwords(users: DataFrame, requests: DataFrame) -> Applied:
     )
     known = with_presence(calls.frame.dropna(subset="hashed_password"), "seq", taken, "taken")
     known = known.withColumn("update", F.when(F.col("taken"), update))
-    known = scan_by_key(known, ["user_id"], ["seq"], calls.rows, before=previous(F.col("update")))
+    known = scan_by_key(known, ["user_id"], ["seq"], calls.rows, before=previous("update"))
     unknown = calls.frame.where(F.isnull("hashed_password"))
 
     before = F.coalesce("before", F.struct(*_CREDENTIALS))
@@ -121,7 +121,7 @@ def replay_after_sign_ups(
     resets = changes.where(accepted()).selectExpr("seq", "user_id", "hashed_password AS reset_to")
     timeline = pin(attempts.drop("username").unionByName(resets, allowMissingColumns=True))
     known = timeline.frame.dropna(subset="user_id")
-    known = scan_by_key(known, ["user_id"], ["seq"], timeline.rows, reset=previous(F.col("reset_to")))
+    known = scan_by_key(known, ["user_id"], ["seq"], timeline.rows, reset=previous("reset_to"))
     known = known.where(F.isnull("reset_to")).withColumn(
         "hashed_password", F.coalesce("reset", "hashed_password")
     )

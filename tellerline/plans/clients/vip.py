@@ -63,14 +63,14 @@ def vip_revaluation_history(
 
 def promote(step: Step, threshold: Decimal = VIP_THRESHOLD) -> None:
     """Fill a step with the daily rule."""
-    rated = vip.promote_vip_clients(*map(step.read, (CLIENTS, ACCOUNTS, RATES)), threshold)
+    rated = vip.promote_vip_clients(*step.books.read_all(CLIENTS, ACCOUNTS, RATES), threshold)
     report = step.report_now(rated.select("client_id", "total_bgn", "status", "promoted"))
     _write_statuses(step, report.where("promoted"))
 
 
 def recompute(step: Step, run_time: datetime, threshold: Decimal = VIP_THRESHOLD) -> None:
     """Fill a step with the immediate rule."""
-    tables = map(step.read, (CLIENTS, ACCOUNTS, RATES))
+    tables = step.books.read_all(CLIENTS, ACCOUNTS, RATES)
     rated = vip.recompute_vip_status(*tables, run_time, threshold)
     report = step.report_now(rated.select("client_id", "total_bgn", "old_status", "status"))
     _write_statuses(step, report.where("status IS DISTINCT FROM old_status"))
@@ -78,5 +78,5 @@ def recompute(step: Step, run_time: datetime, threshold: Decimal = VIP_THRESHOLD
 
 def _write_statuses(step: Step, changed: DataFrame) -> None:
     statuses = changed.selectExpr("client_id", "status AS new_status")
-    clients = step.read(CLIENTS).join(statuses, "client_id", "left")
+    clients = step.books.read(CLIENTS).join(statuses, "client_id", "left")
     step.replace(CLIENTS, clients.withColumn("status", F.coalesce("new_status", "status")))

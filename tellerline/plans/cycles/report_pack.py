@@ -52,8 +52,8 @@ def report_name(report: str, run_time: datetime) -> str:
 
 
 def _reports(books: Books, run_time: datetime) -> dict[str, DataFrame]:
-    departments, employees, movements, history, people, accounts = map(
-        books.read, (DEPARTMENTS, EMPLOYEES, MOVEMENTS, STATUS_HISTORY, CLIENTS, ACCOUNTS)
+    departments, employees, movements, history, people, accounts = books.read_all(
+        DEPARTMENTS, EMPLOYEES, MOVEMENTS, STATUS_HISTORY, CLIENTS, ACCOUNTS
     )
     return {
         "department_names": workforce.department_names(departments),

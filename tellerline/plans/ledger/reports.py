@@ -15,7 +15,7 @@ from tellerline.sources.tables import ACCOUNTS, LEDGER, RATES, TRANSFER_REQUESTS
 def account_statements(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every account's statement lines, each with the balance after it."""
     books = Books(spark, source, target)
-    lines = ledger.account_statements(books.read(LEDGER), books.read(ACCOUNTS))
+    lines = ledger.account_statements(*books.read_all(LEDGER, ACCOUNTS))
     return books.run("account_statements", lambda step: step.report(lines))
 
 

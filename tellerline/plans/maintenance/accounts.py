@@ -1,13 +1,10 @@
 """Opening, changing and closing accounts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.functions.outcomes import accepted
 from tellerline.operators import maintenance
-from tellerline.operators.edits import Applied
 from tellerline.plans.steps import apply_feed
 from tellerline.sources.books import Books, Step
 from tellerline.sources.tables import ACCOUNTS, CHANGE_OUTCOMES, CHANGE_REQUESTS, CLIENTS, LEDGER
@@ -15,24 +12,24 @@ from tellerline.sources.tables import ACCOUNTS, CHANGE_OUTCOMES, CHANGE_REQUESTS
 
 def add_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Open the requested accounts. Returns each request's code and new row."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        accounts, clients = books.read(ACCOUNTS), books.read(CLIENTS)
-        return maintenance.add_accounts(accounts, clients, changes, books.high_water(ACCOUNTS))
-
-    report = ("seq", "code", *ACCOUNTS.columns)
-    return apply_feed(books, "add_accounts", CHANGE_REQUESTS, ACCOUNTS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.add_accounts,
+        tables=(ACCOUNTS, CLIENTS),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+        report=("seq", "code", *ACCOUNTS.columns),
+    )
 
 
 def update_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite balances, currencies and names as requested. Returns the next account table."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        return maintenance.update_accounts(books.read(ACCOUNTS), changes)
-
-    return apply_feed(books, "update_accounts", CHANGE_REQUESTS, ACCOUNTS, edit)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.update_accounts,
+        tables=(ACCOUNTS,),
+        feed=CHANGE_REQUESTS,
+    )
 
 
 def update_by_key(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -53,30 +50,29 @@ def update_by_key(spark: SparkSession, source: str, target: str | None = None) -
 
 def delete_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Close the requested accounts that the ledger does not name. Their keys are never reused."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        closed = maintenance.delete_accounts(books.read(ACCOUNTS), books.read(LEDGER), changes)
-        return replace(closed, high_water=books.high_water(ACCOUNTS))
-
-    report = ("seq", "account_id", "code", "deleted")
-    return apply_feed(books, "delete_accounts", CHANGE_REQUESTS, ACCOUNTS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.delete_accounts,
+        tables=(ACCOUNTS, LEDGER),
+        feed=CHANGE_REQUESTS,
+        report=("seq", "account_id", "code", "deleted"),
+    )
 
 
 def apply_account_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply all kinds of account request in their order. Returns the next account table."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        tables = map(books.read, (ACCOUNTS, CLIENTS, LEDGER))
-        return maintenance.apply_account_changes(*tables, changes, books.high_water(ACCOUNTS))
-
-    return apply_feed(books, "apply_account_changes", CHANGE_REQUESTS, ACCOUNTS, edit)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.apply_account_changes,
+        tables=(ACCOUNTS, CLIENTS, LEDGER),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+    )
 
 
 def merge_account_names(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Name every account after its owner and currency. Returns the next account table."""
     books = Books(spark, source, target)
-    renamed = maintenance.merge_account_names(books.read(ACCOUNTS), books.read(CLIENTS))
+    renamed = maintenance.merge_account_names(*books.read_all(ACCOUNTS, CLIENTS))
     books.run("merge_account_names", lambda step: step.replace(ACCOUNTS, renamed))
     return books.read(ACCOUNTS)

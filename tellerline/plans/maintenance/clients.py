@@ -1,11 +1,8 @@
 """Registering, changing and removing clients."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.operators import maintenance
-from tellerline.operators.edits import Applied
 from tellerline.plans.steps import apply_feed
 from tellerline.sources.books import Books
 from tellerline.sources.tables import ACCOUNTS, CHANGE_REQUESTS, CLIENTS, USERS
@@ -13,43 +10,43 @@ from tellerline.sources.tables import ACCOUNTS, CHANGE_REQUESTS, CLIENTS, USERS
 
 def add_clients(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Register the requested clients. Returns each request's code and new row."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        return maintenance.add_clients(books.read(CLIENTS), changes, books.high_water(CLIENTS))
-
-    report = ("seq", "code", *CLIENTS.columns)
-    return apply_feed(books, "add_clients", CHANGE_REQUESTS, CLIENTS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.add_clients,
+        tables=(CLIENTS,),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+        report=("seq", "code", *CLIENTS.columns),
+    )
 
 
 def update_clients(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite personal details as requested. Returns the next client table."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        return maintenance.update_clients(books.read(CLIENTS), changes)
-
-    return apply_feed(books, "update_clients", CHANGE_REQUESTS, CLIENTS, edit)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.update_clients,
+        tables=(CLIENTS,),
+        feed=CHANGE_REQUESTS,
+    )
 
 
 def delete_clients(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Remove the requested clients who have no account or user. Their keys are never reused."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        removed = maintenance.delete_clients(*map(books.read, (CLIENTS, ACCOUNTS, USERS)), changes)
-        return replace(removed, high_water=books.high_water(CLIENTS))
-
-    report = ("seq", "client_id", "code", "deleted")
-    return apply_feed(books, "delete_clients", CHANGE_REQUESTS, CLIENTS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.delete_clients,
+        tables=(CLIENTS, ACCOUNTS, USERS),
+        feed=CHANGE_REQUESTS,
+        report=("seq", "client_id", "code", "deleted"),
+    )
 
 
 def apply_client_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply all kinds of client request in their order. Returns the next client table."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        tables = map(books.read, (CLIENTS, ACCOUNTS, USERS))
-        return maintenance.apply_client_changes(*tables, changes, books.high_water(CLIENTS))
-
-    return apply_feed(books, "apply_client_changes", CHANGE_REQUESTS, CLIENTS, edit)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.apply_client_changes,
+        tables=(CLIENTS, ACCOUNTS, USERS),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.operators import maintenance
-from tellerline.operators.edits import Applied
 from tellerline.plans.steps import apply_feed
 from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
@@ -15,26 +14,26 @@ UNREADABLE_HIRINGS = "quarantine/hirings"
 
 def add_employees(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Hire the requested employees. Returns each request's code, key, salary and start date."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        tables = map(books.read, (EMPLOYEES, DEPARTMENTS))
-        return maintenance.add_employees(*tables, changes, books.high_water(EMPLOYEES))
-
-    report = ("seq", "code", "employee_id", "salary", "start_date")
-    return apply_feed(books, "add_employees", CHANGE_REQUESTS, EMPLOYEES, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.add_employees,
+        tables=(EMPLOYEES, DEPARTMENTS),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+        report=("seq", "code", "employee_id", "salary", "start_date"),
+    )
 
 
 def add_departments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Create the requested departments. Returns each request's code and new row."""
-    books = Books(spark, source, target)
-
-    def edit(changes: DataFrame) -> Applied:
-        departments = books.read(DEPARTMENTS)
-        return maintenance.add_departments(departments, changes, books.high_water(DEPARTMENTS))
-
-    report = ("seq", "code", *DEPARTMENTS.columns)
-    return apply_feed(books, "add_departments", CHANGE_REQUESTS, DEPARTMENTS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        maintenance.add_departments,
+        tables=(DEPARTMENTS,),
+        feed=CHANGE_REQUESTS,
+        inserts=True,
+        report=("seq", "code", *DEPARTMENTS.columns),
+    )
 
 
 def conform_employee_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

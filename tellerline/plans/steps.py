@@ -1,36 +1,48 @@
 """What the jobs that apply a feed have in common."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from tellerline.operators.edits import Applied
+from tellerline.scale.parallel import concurrently
 from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import Table
 
 
+def feed_inputs(books: Books, tables: Sequence[Table], feed: Table, keyed: Table) -> list:
+    """The tables, the feed's unanswered requests and the highest key of ``keyed``, in that order."""
+    reads = [partial(books.read, table) for table in tables]
+    others = [partial(books.unanswered, feed), partial(books.high_water, keyed)]
+    return concurrently(books.spark, reads + others)
+
+
 def apply_feed(
     books: Books,
-    name: str,
+    operator: Callable[..., Applied],
+    tables: Sequence[Table],
     feed: Table,
-    table: Table,
-    edit: Callable[[DataFrame], Applied],
-    report: Sequence[Column | str] | None = None,
+    inserts: bool = False,
+    report: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Apply the feed's unanswered requests to a table, once per delivery.
+    """Apply a feed to the first of ``tables``, once per delivery.
 
-    Commits the next table, its highest key and every outcome together. Returns the ``report``
-    columns of the outcomes, or the next table if none are named.
+    The operator gets the tables, the unanswered requests and, if it ``inserts``, the highest key.
+    The next table and every outcome are committed together, and so is that key, which is why a
+    deleted row's key is never given out again. Returns the ``report`` columns of the outcomes, or
+    the next table if none are named.
     """
+    edited = tables[0]
 
     def work(step: Step) -> None:
-        applied = edit(books.unanswered(feed))
-        step.replace(table, applied.table)
+        *frames, high_water = feed_inputs(books, tables, feed, edited)
+        applied = operator(*frames, high_water) if inserts else operator(*frames)
+        step.replace(edited, applied.table)
+        step.mark(edited.name, applied.high_water if inserts else high_water)
         step.append(feed.outcomes, applied.outcomes)
-        if applied.high_water is not None:
-            step.mark(table.name, applied.high_water)
         if report:
             step.report(applied.outcomes.select(*report))
 
-    reported = books.run_once(name, books.delivery(feed), work)
-    return reported if report else books.read(table)
+    reported = books.run_once(operator.__name__, books.delivery(feed), work)
+    return reported if report else books.read(edited)

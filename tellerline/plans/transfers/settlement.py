@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.models import unusual
 from tellerline.operators import keys, transfers
+from tellerline.plans.steps import feed_inputs
 from tellerline.sources.books import Books, Step, read_tables
 from tellerline.sources.tables import ACCOUNTS, LEDGER, RATES, TRANSFER_OUTCOMES, TRANSFER_REQUESTS
 
@@ -25,9 +26,10 @@ def post_transfers(spark: SparkSession, source: str, target: str | None = None)
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:
-        accounts, requests = books.read(ACCOUNTS), books.unanswered(TRANSFER_REQUESTS)
-        screened = transfers.screen_transfers(accounts, books.read(RATES), requests)
-        posting = transfers.post_transfers(accounts, screened, books.high_water(LEDGER))
+        inputs = feed_inputs(books, (ACCOUNTS, RATES), TRANSFER_REQUESTS, keyed=LEDGER)
+        accounts, rates, requests, high_water = inputs
+        screened = transfers.screen_transfers(accounts, rates, requests)
+        posting = transfers.post_transfers(accounts, screened, high_water)
         step.replace(ACCOUNTS, transfers.with_storable_balance(posting.accounts))
         extend_ledger(step, posting)
         step.report(posting.accounts.select("account_id", "debited", "credited", "balance"))
@@ -58,12 +60,8 @@ def settle(books: Books) -> DataFrame:
     """Commit balances, ledger rows and outcomes together, once per delivery of the feed."""
 
     def work(step: Step) -> None:
-        posting = transfers.settle_transfers(
-            books.read(ACCOUNTS),
-            books.read(RATES),
-            books.unanswered(TRANSFER_REQUESTS),
-            books.high_water(LEDGER),
-        )
+        inputs = feed_inputs(books, (ACCOUNTS, RATES), TRANSFER_REQUESTS, keyed=LEDGER)
+        posting = transfers.settle_transfers(*inputs)
         step.replace(ACCOUNTS, transfers.with_storable_balance(posting.accounts))
         extend_ledger(step, posting)
         results = ("code", "exchange_rate", "credited", "source_balance")

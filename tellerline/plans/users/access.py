@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tellerline.functions.passwords import as_hex
 from tellerline.operators import users
-from tellerline.operators.edits import Applied
 from tellerline.plans.steps import apply_feed
 from tellerline.sources.books import Books
 from tellerline.sources.tables import CLIENTS, USER_REQUESTS, USERS
@@ -12,48 +11,48 @@ from tellerline.sources.tables import CLIENTS, USER_REQUESTS, USERS
 
 def create_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sign up the requested users. Returns each request's code and new row."""
-    books = Books(spark, source, target)
-
-    def edit(requests: DataFrame) -> Applied:
-        stored, clients = books.read(USERS), books.read(CLIENTS)
-        return users.create_users(stored, clients, requests, books.high_water(USERS))
-
-    report = ("seq", "code", "user_id", "client_id", "username", *_credentials())
-    return apply_feed(books, "create_users", USER_REQUESTS, USERS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        users.create_users,
+        tables=(USERS, CLIENTS),
+        feed=USER_REQUESTS,
+        inserts=True,
+        report=("seq", "code", "user_id", "client_id", "username", *_credentials()),
+    )
 
 
 def verify_logins(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Judge login attempts against the stored passwords, and record each user's last success."""
-    books = Books(spark, source, target)
-
-    def edit(requests: DataFrame) -> Applied:
-        return users.verify_logins(books.read(USERS), requests)
-
-    report = ("seq", "user_id", "code")
-    return apply_feed(books, "verify_logins", USER_REQUESTS, USERS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        users.verify_logins,
+        tables=(USERS,),
+        feed=USER_REQUESTS,
+        report=("seq", "user_id", "code"),
+    )
 
 
 def change_passwords(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply password changes in order. Returns each request's code and the user's state after it."""
-    books = Books(spark, source, target)
-
-    def edit(requests: DataFrame) -> Applied:
-        return users.change_passwords(books.read(USERS), requests)
-
-    report = ("seq", "user_id", "code", *_credentials())
-    return apply_feed(books, "change_passwords", USER_REQUESTS, USERS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        users.change_passwords,
+        tables=(USERS,),
+        feed=USER_REQUESTS,
+        report=("seq", "user_id", "code", *_credentials()),
+    )
 
 
 def replay_user_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the whole user feed in order, so that logins see earlier sign-ups and changes."""
-    books = Books(spark, source, target)
-
-    def edit(requests: DataFrame) -> Applied:
-        stored, clients = books.read(USERS), books.read(CLIENTS)
-        return users.replay_user_activity(stored, clients, requests, books.high_water(USERS))
-
-    report = ("seq", "kind", "code")
-    return apply_feed(books, "replay_user_activity", USER_REQUESTS, USERS, edit, report)
+    return apply_feed(
+        Books(spark, source, target),
+        users.replay_user_activity,
+        tables=(USERS, CLIENTS),
+        feed=USER_REQUESTS,
+        inserts=True,
+        report=("seq", "kind", "code"),
+    )
 
 
 def _credentials() -> tuple[Column, str]:

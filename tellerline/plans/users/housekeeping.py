@@ -8,7 +8,8 @@ from tellerline.functions.dates import midnights
 from tellerline.operators import housekeeping
 from tellerline.operators.keys import Keyed
 from tellerline.policy import DEFAULT_RUN_TIME
-from tellerline.sources.books import Books, Step, step_key
+from tellerline.scale.joins import union_all
+from tellerline.sources.books import Books, Step
 from tellerline.sources.tables import PASSWORD_NOTICES, USER_ARCHIVE, USERS
 
 _ARCHIVING = "archive_inactive_users"
@@ -25,7 +26,7 @@ def archive_inactive_users(
     """Daily job: archive users idle for three months. Returns the users of both tables."""
     books = Books(spark, source, target)
     archive(books, run_time)
-    everyone = books.read(USERS).unionByName(books.read(USER_ARCHIVE), allowMissingColumns=True)
+    everyone = union_all(books.read_all(USERS, USER_ARCHIVE), fill_missing=True)
     identity = ("user_id", "username", "client_id", "last_login")
     return everyone.selectExpr(*identity, "archive_date IS NOT NULL AS archived", "archive_date")
 
@@ -59,14 +60,14 @@ def housekeeping_catch_up(
 
     def work(step: Step) -> None:
         nights = midnights(first_night, last_night)
-        missed = [night for night in nights if not books.finished(step_key(_WARNING, night))]
+        missed = [night for night in nights if not books.finished(_WARNING, night)]
         users, mark = books.read(USERS), books.high_water(PASSWORD_NOTICES)
         archival, notices = housekeeping.catch_up(users, missed, mark)
         _write_archival(step, archival)
         _write_notices(step, notices)
         for night in missed:
-            step.finish(step_key(_ARCHIVING, night))
-            step.finish(step_key(_WARNING, night))
+            step.finish(_ARCHIVING, night)
+            step.finish(_WARNING, night)
         step.report(
             archival.users.selectExpr(
                 "user_id",

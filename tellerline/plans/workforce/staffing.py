@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerline.functions.dates import month_start
 from tellerline.models import salaries
 from tellerline.operators import staffing
+from tellerline.plans.steps import feed_inputs
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.sources.books import Books, Step, read_table, read_tables
 from tellerline.sources.tables import (
@@ -24,12 +25,8 @@ def reassign_departments(spark: SparkSession, source: str, target: str | None =
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:
-        moved = staffing.reassign_departments(
-            books.read(EMPLOYEES),
-            books.read(DEPARTMENTS),
-            books.unanswered(CHANGE_REQUESTS),
-            books.high_water(MOVEMENTS),
-        )
+        inputs = feed_inputs(books, (EMPLOYEES, DEPARTMENTS), CHANGE_REQUESTS, keyed=MOVEMENTS)
+        moved = staffing.reassign_departments(*inputs)
         step.replace(EMPLOYEES, moved.employees)
         step.append(MOVEMENTS, moved.movements)
         step.mark(MOVEMENTS.name, moved.high_water)

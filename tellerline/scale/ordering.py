@@ -9,8 +9,7 @@ the same result. Keys of ordinary size are not cut and cost no more than a plain
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,155 +19,168 @@ from tellerline.scale.limits import task_rows
 # Bounds the list of cuts and the broadcast of block totals. Blocks grow rather than exceed it.
 MAX_BLOCKS = 100_000
 
+BLOCK = "_block"
+
 _SAMPLES_PER_BLOCK = 20
-_BLOCK = "_block"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+_BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_WHOLE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of ``value`` over the rows before each row of a key, or else those after it."""
-
-    kind: Literal["sum", "max", "nearest"]
-    value: Column
-    backwards: bool = False
-
-    def running(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate over the rows that precede each row in one window partition."""
-        aggregate = {"sum": F.sum, "max": F.max, "nearest": _last_known}[self.kind]
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    """An aggregate of the SQL expression ``value`` over the rows before, or after, each row.
 
-    def total(self, order: Sequence[str]) -> Column:
-        """What a whole block passes on to the next."""
-        if self.kind != "nearest":
-            return F.sum(self.value) if self.kind == "sum" else F.max(self.value)
-        position = F.when(self.value.isNotNull(), F.struct(*order))
-        return (F.min_by if self.backwards else F.max_by)(self.value, position)
-
-    def merged(self, inside: Column, carried: Column) -> Column:
-        """The aggregate within a block, combined with that of the blocks before it."""
-        if self.kind == "sum":
-            return F.coalesce(inside + carried, inside, carried)
-        return (F.greatest if self.kind == "max" else F.coalesce)(inside, carried)
+    The other fields are SQL templates: the aggregate ``within`` one window partition, the ``total``
+    that a whole block passes on, and how a row's result is ``merged`` with that of other blocks.
+    """
 
-    def finished(self, result: Column) -> Column:
-        return F.coalesce(result, F.lit(0)) if self.kind == "sum" else result
+    value: str
+    within: str
+    total: str
+    merged: str
 
 
-def earlier_sum(value: Column) -> Scan:
+def earlier_sum(value: str) -> Scan:
     """The sum over the key's earlier rows, 0 if there are none."""
-    return Scan("sum", value)
+    within = f"coalesce(sum({{value}}) {_BEFORE}, 0)"
+    return Scan(value, within, "sum({value})", "{own} + coalesce({carried}, 0)")
 
 
 def earlier_count() -> Scan:
     """The number of the key's earlier rows."""
-    return earlier_sum(F.lit(1))
+    return earlier_sum("1")
 
 
-def earlier_max(value: Column) -> Scan:
-    """The greatest value in the key's earlier rows."""
-    return Scan("max", value)
+def later_sum(value: str) -> Scan:
+    """The sum over the key's later rows, 0 if there are none."""
+    within = f"coalesce(sum({{value}}) {_WHOLE}, 0) - coalesce(sum({{value}}) {_SO_FAR}, 0)"
+    return replace(earlier_sum(value), within=within)
 
 
-def previous(value: Column) -> Scan:
-    """The last value that is not null in the key's earlier rows."""
-    return Scan("nearest", value)
+def earlier_max(value: str) -> Scan:
+    """The greatest value in the key's earlier rows."""
+    return Scan(value, f"max({{value}}) {_BEFORE}", "max({value})", "greatest({own}, {carried})")
 
 
-def later_sum(value: Column) -> Scan:
-    """The sum over the key's later rows, 0 if there are none."""
-    return Scan("sum", value, backwards=True)
+def previous(value: str) -> Scan:
+    """The last value that is not null in the key's earlier rows."""
+    total = "max_by({value}, IF(isnull({value}), NULL, struct({order})))"
+    return Scan(value, f"last({{value}}, true) {_BEFORE}", total, "coalesce({own}, {carried})")
 
 
-def following(value: Column) -> Scan:
+def following(value: str) -> Scan:
     """The first value that is not null in the key's later rows."""
-    return Scan("nearest", value, backwards=True)
+    within = "lead({value}) IGNORE NULLS OVER ({window})"
+    total = "min_by({value}, IF(isnull({value}), NULL, struct({order})))"
+    return Scan(value, within, total, "coalesce({own}, {carried})")
 
 
 @dataclass(frozen=True)
 class Blocks:
     """Where hot keys are cut. One plan serves any frames with a like spread of keys.
 
-    ``number`` is a row's block, and rises with ``order`` within a key. Without keys, all rows
-    count as one key and the blocks are numbered from 0 to ``cuts``.
+    Each of the sorted ``cuts`` is a key's hash and a place in ``order``, as JSON. Without keys, all
+    rows count as one key.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: Column
-    number: Column
-    cuts: int
-
-    @property
-    def is_first(self) -> Column:
-        """In a plan without keys, whether a row lies in the earliest block."""
-        return self.number == 0
+    cuts: Sequence[str] = ()
+    cut_type: str = ""
+    hot_hashes: Sequence[int] = ()
 
     @classmethod
     def plan(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
     ) -> Blocks:
         """Find the keys with too many rows for one task. ``count`` may be an upper bound."""
+        uncut = cls(keys, order)
         count = rows.count() if count is None else count
         block_rows = max(task_rows(rows.sparkSession, count), count // MAX_BLOCKS)
-        uncut = cls(keys, order, F.lit(False), F.lit(0), 0)
         if count <= block_rows:
             return uncut
 
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        position = F.struct(key_hash.alias("key_hash"), *order)
         stride = min(_SAMPLES_PER_BLOCK, block_rows)
-        sample = rows.select(position.alias("cut")).sample(stride / block_rows, seed=0)
+        sample = rows.sample(stride / block_rows, seed=0).select(uncut._position().alias("cut"))
         rank = F.row_number().over(Window.partitionBy("cut.key_hash").orderBy("cut"))
-        found = (
+        in_order = F.sort_array(F.collect_list("cut"))
+        cuts, hot_hashes = (
             sample.withColumn("rank", rank)
             .where(F.col("rank") % stride == 0)
-            .agg(F.count("*"), F.collect_set("cut.key_hash"), F.to_json(F.collect_list("cut")))
+            .agg(
+                F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES)),
+                F.collect_set("cut.key_hash"),
+            )
+            .first()
         )
-        cut_count, hot_hashes, cuts_json = found.first()
-        if not cut_count:
-            return uncut
-
-        cut_type = sample.schema["cut"].dataType.simpleString()
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), f"array<{cut_type}>"))
-        is_hot = key_hash.isin(hot_hashes)
-        number = F.when(is_hot, _count_at_most(cuts, cut_count, position)).otherwise(0)
-        return cls(keys, order, is_hot, number, cut_count)
+        return cls(keys, order, cuts, sample.schema["cut"].dataType.simpleString(), hot_hashes)
+
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``: how many cuts lie at or before each row. It is constant for an uncut key.
+
+        This is a binary search with one projection per level, which Spark compiles like any other.
+        """
+        rows = rows.withColumns({"_position": self._position(), BLOCK: F.lit(0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._literals(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            passed = F.when(F.get(pivots, BLOCK) <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + passed)
+        return rows.drop("_position")
+
+    def holds(self, number: int) -> Column:
+        """In a plan without keys, whether a row lies in the given block."""
+        inside = F.lit(True)
+        if number > 0:
+            inside &= self._position() >= self._literals([self.cuts[number - 1]])[0]
+        if number < len(self.cuts):
+            inside &= self._position() < self._literals([self.cuts[number]])[0]
+        return inside
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. ``order`` must tell the rows of a key apart."""
+        values = {name: scan.value for name, scan in scans.items()}
         if not self.cuts:
-            return rows.withColumns(
-                {
-                    name: scan.finished(scan.running(scan.value, self.keys, self.order))
-                    for name, scan in scans.items()
-                }
-            )
+            return rows.selectExpr("*", *_within(scans, values, self.keys, self.order))
 
-        place = [*self.keys, _BLOCK]
-        rows = rows.withColumn(_BLOCK, self.number)
-        inside = [s.running(s.value, place, self.order).alias(name) for name, s in scans.items()]
-        totals = [scan.total(self.order).alias(name) for name, scan in scans.items()]
-        before = [s.running(F.col(name), self.keys, [_BLOCK]).alias(name) for name, s in scans.items()]
+        rows, place = self.numbered(rows), [*self.keys, BLOCK]
+        totals = [
+            F.expr(scan.total.format(value=scan.value, order=", ".join(self.order))).alias(name)
+            for name, scan in scans.items()
+        ]
+        others = _within(scans, {name: name for name in scans}, self.keys, [BLOCK])
         # One row per block of a hot key, so at most about twice MAX_BLOCKS.
         carries = (
-            rows.where(self.is_hot)
+            rows.where(f"{self._key_hash()} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
             .groupBy(*place)
             .agg(*totals)
-            .select(F.struct(*place).alias("_place"), F.struct(*before).alias("_carried"))
+            .select(F.struct(*place).alias("_place"), F.struct(*map(F.expr, others)).alias("_carry"))
         )
-        results = {
-            name: scan.finished(scan.merged(F.col(f"_inside.{name}"), F.col(f"_carried.{name}")))
+        merged = {
+            name: F.expr(scan.merged.format(own=name, carried=f"_carry.{name}"))
             for name, scan in scans.items()
         }
         return (
-            rows.withColumn("_inside", F.struct(*inside))
+            rows.selectExpr("*", *_within(scans, values, place, self.order))
             .join(F.broadcast(carries), F.struct(*place) == F.col("_place"), "left")
-            .withColumns(results)
-            .drop(_BLOCK, "_place", "_inside", "_carried")
+            .withColumns(merged)
+            .drop(BLOCK, "_place", "_carry")
         )
 
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})" if self.keys else "0L"
+
+    def _position(self) -> Column:
+        return F.expr(f"struct({self._key_hash()} AS key_hash, {', '.join(self.order)})")
+
+    def _literals(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{', '.join(cuts)}]"), f"array<{self.cut_type}>", _EXACT_TIMES)
+
 
 def scan_by_key(
     rows: DataFrame,
@@ -182,16 +194,11 @@ def scan_by_key(
     return Blocks.plan(rows, keys, order, count).scan(rows, **scans)
 
 
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _count_at_most(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
-
-    def advance(found: Column, step: Column) -> Column:
-        fits = F.get(sorted_values, found + step - 1) <= value
-        return F.when(fits, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _within(
+    scans: dict[str, Scan], values: dict[str, str], keys: Sequence[str], order: Sequence[str]
+) -> list[str]:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return [
+        f"{scan.within.format(value=values[name], window=window)} AS {name}"
+        for name, scan in scans.items()
+    ]

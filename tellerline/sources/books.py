@@ -10,43 +10,38 @@ Jobs that share a target see each other's results. One job at a time may write t
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerline.scale import scratch
-from tellerline.scale.joins import union_all
 from tellerline.scale.parallel import concurrently
 from tellerline.sources.files import Location
-from tellerline.sources.parquet import empty, export_path, read_parquet
+from tellerline.sources.manifest import Manifest, patched
+from tellerline.sources.parquet import export_path, stream_parquet
 from tellerline.sources.schema import REMOVED, Table
 
 # A table is written whole again once this many patches lie on top of it.
 MAX_PATCHES = 8
 
-_MANIFESTS = "_manifests"
+Work = Callable[["Step"], None]
 
 
-@dataclass
-class Manifest:
-    """What the finished steps of a target add up to."""
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Read tables from a folder of exports, or from the target of earlier jobs."""
+    manifest = Manifest.of(Location(spark, folder))
+    return concurrently(spark, [partial(manifest.read, spark, table) for table in tables])
 
-    version: int = 0
-    # The version at which the tables were last started afresh.
-    origin: int = 0
-    # Folders of each table, and those of its changed rows, oldest first.
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    patches: dict[str, list[str]] = field(default_factory=dict)
-    # The highest key ever given out in each table, and how far each stream has come.
-    marks: dict[str, int] = field(default_factory=dict)
-    # Finished steps, each with the folder of its report if it has one.
-    steps: dict[str, str | None] = field(default_factory=dict)
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read one table from a folder of exports, or from the target of earlier jobs."""
+    return read_tables(spark, folder, table)[0]
 
 
 class Books:
@@ -57,17 +52,25 @@ class Books:
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = spark
-        self.source = Location(spark, source)
         self.target = Location(spark, target or scratch.new_path(spark))
-        self._manifest = _newest_manifest(self.target) or _newest_manifest(self.source) or Manifest()
+        given, written = Manifest.of(Location(spark, source)), Manifest.of(self.target)
+        self._manifest = replace(written, exports=given.exports) if written.version else given
         self._scans: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as the last finished step left it."""
         if table not in self._scans:
-            self._scans[table] = _read(self.spark, self.source.uri, self._manifest, table)
+            self._scans[table] = self._manifest.read(self.spark, table)
         return self._scans[table]
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables, their files listed side by side."""
+        return concurrently(self.spark, [partial(self.read, table) for table in tables])
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The files of a feed or export as a stream."""
+        return stream_parquet(self.spark, table, self._manifest.exports, files_per_batch)
+
     def folders(self, name: str) -> list[str]:
         """Where the current rows of a written table or report lie, apart from any patches."""
         return list(self._manifest.parts[name])
@@ -100,65 +103,59 @@ class Books:
         requests = self.read(feed) if requests is None else requests
         if feed.outcomes.name not in self._manifest.parts:
             return requests
-        # Outcomes are written in batches of rising ``seq``, so this bound skips most of their files.
+        # Outcomes are written in batches of rising ``seq``, so this bound skips most files.
         oldest = requests.agg(F.min("seq")).first()[0]
         answered = self.read(feed.outcomes).where(F.col("seq") >= F.lit(oldest))
         return requests.join(answered, "seq", "left_anti")
 
     def delivery(self, *feeds: Table) -> str:
-        """Names the files now in the feeds. In a step's name, it tells new work from a restart."""
-        paths = (export_path(self.source.uri, feed) for feed in feeds)
+        """Names the files now in the feeds. As an occasion, it tells new work from a restart."""
+        paths = (export_path(self._manifest.exports, feed) for feed in feeds)
         return " ".join(Location(self.spark, path).fingerprint() for path in paths)
 
-    def finished(self, name: str) -> bool:
-        """Whether the named step has been committed."""
-        return name in self._manifest.steps
+    def finished(self, name: str, occasion: object) -> bool:
+        """Whether the named step has been committed for an occasion, such as one night."""
+        return _step_key(name, occasion) in self._manifest.steps
 
-    def run(self, name: str, work: Callable[[Step], None]) -> DataFrame | None:
+    def run(self, name: str, work: Work) -> DataFrame | None:
         """Let ``work`` fill a step, commit it and return its report. Every call runs afresh."""
         step = Step(self, name, deepcopy(self._manifest))
         with scratch.temporary_pins():
             work(step)
             self._manifest = step.commit()
         self._scans = {t: rows for t, rows in self._scans.items() if t.name not in step.touched}
-        return self._report(step.report_path)
+        return step.written_report()
 
-    def run_once(self, name: str, occasion: object, work: Callable[[Step], None]) -> DataFrame | None:
+    def run_once(self, name: str, occasion: object, work: Work) -> DataFrame | None:
         """Like ``run``, but a step already finished for this occasion only returns its report."""
-        key = step_key(name, occasion)
-        if self.finished(key):
-            return self._report(self._manifest.steps[key])
+        if self.finished(name, occasion):
+            report_path = self._manifest.steps[_step_key(name, occasion)]
+            return self.spark.read.parquet(report_path) if report_path else None
 
         def work_and_finish(step: Step) -> None:
             work(step)
-            step.finish(key)
+            step.finish(name, occasion)
 
         return self.run(name, work_and_finish)
 
-    def _report(self, path: str | None) -> DataFrame | None:
-        return self.spark.read.parquet(path) if path else None
-
 
 class Step:
     """Collects the writes of one attempt. Readers see none of them before ``commit``."""
 
     def __init__(self, books: Books, name: str, manifest: Manifest):
         self.books = books
-        self.report_path: str | None = None
         self.touched: set[str] = set()
         self._name = name
-        self._manifest = manifest
+        self._manifest = replace(manifest, version=manifest.version + 1)
+        self._report_path: str | None = None
+        self._report_schema: StructType | None = None
         self._writes: list[Callable[[], None]] = []
-        manifest.version += 1
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it was before this step."""
-        return self.books.read(table)
 
     def start_afresh(self) -> None:
         """Forget all earlier tables, outcomes and progress. Their files stay where they are."""
-        self.touched.update(self._manifest.parts)
-        self._manifest = Manifest(self._manifest.version, origin=self._manifest.version)
+        self.touched.update(self._manifest.parts, self._manifest.patches)
+        version = self._manifest.version
+        self._manifest = Manifest(self._manifest.exports, version, origin=version)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the next version of the table."""
@@ -166,7 +163,8 @@ class Step:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log without copying those it has."""
-        self._parts(table).append(self._plan(table.name, rows.select(*table.columns)))
+        path = self._plan(table.name, rows.select(*table.columns))
+        self._manifest.parts[table.name] = [*self._manifest.folders(table), path]
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Replace or insert rows by key, and drop those marked ``REMOVED``.
@@ -175,57 +173,58 @@ class Step:
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         rows = rows.select(*table.columns, removed.alias(REMOVED))
-        patches = self._manifest.patches.setdefault(table.name, [])
-        if not self._parts(table):
+        base, earlier = self._manifest.folders(table), self._manifest.patches.get(table.name, [])
+        if not base:
             self.replace(table, rows.where(~F.col(REMOVED)))
-        elif len(patches) >= MAX_PATCHES:
-            self.replace(table, _patched(self.read(table), table, [rows]))
+        elif len(earlier) >= MAX_PATCHES:
+            self.replace(table, patched(self.books.read(table), table, [rows]))
         else:
-            patches.append(self._plan(table.name, rows))
+            self._manifest.parts[table.name] = base
+            self._manifest.patches[table.name] = [*earlier, self._plan(table.name, rows)]
 
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of any earlier result of that name."""
-        self._point(name, self._plan(name, rows))
+    def publish(self, name: str, rows: DataFrame) -> str:
+        """Let ``rows`` take the place of any earlier result of that name. Returns their folder."""
+        return self._point(name, self._plan(name, rows))
 
     def publish_now(self, name: str, rows: DataFrame) -> scratch.Written:
         """Like ``publish``, but written at once, so that the rows can be counted and read back."""
-        written = scratch.write(rows, self._new_folder(name))
-        self._point(name, written.path)
-        return written
+        return scratch.write(rows, self._point(name, self._new_folder(name)))
 
     def report(self, rows: DataFrame) -> None:
         """Keep ``rows`` as the step's own result, which a restart returns again."""
-        self.report_path = self._plan(self._name, rows)
-        self._point(self._name, self.report_path)
+        self._report_path, self._report_schema = self.publish(self._name, rows), rows.schema
 
     def report_now(self, rows: DataFrame) -> DataFrame:
         """Like ``report``, but written at once and returned, so other outputs can build on it."""
         written = self.publish_now(self._name, rows)
-        self.report_path = written.path
+        self._report_path, self._report_schema = written.path, rows.schema
         return written.frame
 
     def mark(self, name: str, value: int) -> None:
         """Record a number, such as a table's highest key, along with the tables."""
         self._manifest.marks[name] = value
 
-    def finish(self, key: str) -> None:
-        """Record that committing this step completes the work named ``key``."""
-        self._manifest.steps[key] = self.report_path
+    def finish(self, name: str, occasion: object) -> None:
+        """Record that committing this step completes the named work for an occasion."""
+        report_path = self._report_path if name == self._name else None
+        self._manifest.steps[_step_key(name, occasion)] = report_path
 
     def commit(self) -> Manifest:
         """Run the planned writes side by side, then publish the manifest."""
         concurrently(self.books.spark, self._writes)
-        location = self.books.target / f"{_MANIFESTS}/{self._manifest.version:010d}.json"
-        location.publish_text(json.dumps(asdict(self._manifest), indent=1))
+        self._manifest.publish(self.books.target)
         return self._manifest
 
-    def _point(self, name: str, path: str) -> None:
+    def written_report(self) -> DataFrame | None:
+        """The report of a committed step, if it has one."""
+        if self._report_path is None:
+            return None
+        return self.books.spark.read.schema(self._report_schema).parquet(self._report_path)
+
+    def _point(self, name: str, path: str) -> str:
         self._manifest.parts[name] = [path]
         self._manifest.patches.pop(name, None)
-
-    def _parts(self, table: Table) -> list[str]:
-        exported = _exported(self.books.source.uri, table)
-        return self._manifest.parts.setdefault(table.name, exported)
+        return path
 
     def _plan(self, name: str, rows: DataFrame) -> str:
         path = self._new_folder(name)
@@ -238,50 +237,5 @@ class Step:
         return f"{self.books.target.uri}/{name}/{attempt}"
 
 
-def step_key(name: str, occasion: object) -> str:
-    """How the manifest names one occasion of a step, such as one night of a daily job."""
+def _step_key(name: str, occasion: object) -> str:
     return f"{name} {occasion}"
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read tables from a folder of exports, or from the target of earlier jobs."""
-    location = Location(spark, folder)
-    manifest = _newest_manifest(location) or Manifest()
-    return concurrently(spark, [partial(_read, spark, location.uri, manifest, t) for t in tables])
-
-
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read one table from a folder of exports, or from the target of earlier jobs."""
-    return read_tables(spark, folder, table)[0]
-
-
-def _newest_manifest(folder: Location) -> Manifest | None:
-    manifests = folder / _MANIFESTS
-    names = [name for name in manifests.names() if name.endswith(".json")]
-    return Manifest(**json.loads((manifests / max(names)).read_text())) if names else None
-
-
-def _exported(source: str, table: Table) -> list[str]:
-    return [] if table.starts_empty else [export_path(source, table)]
-
-
-def _read(spark: SparkSession, source: str, manifest: Manifest, table: Table) -> DataFrame:
-    first, *appended = manifest.parts.get(table.name) or _exported(source, table) or [None]
-    rows = read_parquet(spark, table, first) if first else empty(spark, table)
-    if appended:
-        # The first part may be a raw export, whose layout can differ from that of later parts.
-        rows = rows.unionByName(read_parquet(spark, table, *appended))
-    patches = [spark.read.parquet(path) for path in manifest.patches.get(table.name, [])]
-    return _patched(rows, table, patches) if patches else rows
-
-
-def _patched(rows: DataFrame, table: Table, patches: list[DataFrame]) -> DataFrame:
-    typed = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
-    changes = union_all(patch.withColumn("age", F.lit(age)) for age, patch in enumerate(patches))
-    newest = (
-        changes.groupBy(*table.key_columns)
-        .agg(F.max_by(F.struct(*table.value_columns, REMOVED), "age").alias("newest"))
-        .select(*table.key_columns, "newest.*")
-    )
-    untouched = rows.join(changes, table.key_columns, "left_anti").select(*table.columns)
-    return untouched.unionByName(newest.where(~F.col(REMOVED)).selectExpr(*typed))

@@ -14,7 +14,6 @@ from tellerline.operators import maintenance, transfers, vip
 from tellerline.plans.transfers.settlement import extend_ledger
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.sources.books import Books, Step
-from tellerline.sources.parquet import stream_parquet
 from tellerline.sources.tables import (
     ACCOUNTS,
     CHANGE_OUTCOMES,
@@ -46,15 +45,14 @@ def stream_settle_transfers(
 
     def work(step: Step, batch: DataFrame) -> None:
         posting = transfers.settle_transfers(
-            books.read(_RUNNING_ACCOUNTS),
-            books.read(RATES),
+            *books.read_all(_RUNNING_ACCOUNTS, RATES),
             books.unanswered(TRANSFER_REQUESTS, batch),
             books.high_water(LEDGER),
         )
         step.patch(_RUNNING_ACCOUNTS, posting.accounts.where("debited != credited"))
         extend_ledger(step, posting)
 
-    requests = stream_parquet(spark, TRANSFER_REQUESTS, source, files_per_batch)
+    requests = books.stream(TRANSFER_REQUESTS, files_per_batch)
     follow(books, "stream_settle_transfers", requests, work, poll_seconds)
     return (
         books.read(_RUNNING_ACCOUNTS)
@@ -87,7 +85,7 @@ def stream_vip_status(
         high_water = books.high_water(ACCOUNTS)
         editable_up_to = books.mark(_LAST_ACCOUNT_BEFORE_STREAM, default=high_water)
         applied = maintenance.apply_account_changes(
-            *map(books.read, (ACCOUNTS, CLIENTS, LEDGER)),
+            *books.read_all(ACCOUNTS, CLIENTS, LEDGER),
             books.unanswered(CHANGE_REQUESTS, batch),
             high_water,
             editable_up_to,
@@ -98,7 +96,7 @@ def stream_vip_status(
         step.mark(ACCOUNTS.name, applied.high_water)
         step.mark(_LAST_ACCOUNT_BEFORE_STREAM, editable_up_to)
 
-    changes = stream_parquet(spark, CHANGE_REQUESTS, source, files_per_batch)
+    changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     changes = changes.where(F.col("kind").isin(*maintenance.ACCOUNT_KINDS))
     changes = changes.select("seq", "kind", *ACCOUNTS.columns)
     follow(books, "stream_vip_status", changes, work, poll_seconds)

@@ -14,7 +14,6 @@ from tellerline.operators import bursts, users
 from tellerline.scale.joins import lookup
 from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
-from tellerline.sources.parquet import stream_parquet
 from tellerline.sources.schema import REMOVED, Field, Table
 from tellerline.sources.tables import USER_REQUESTS, USERS
 from tellerline.streaming.runner import follow
@@ -75,7 +74,7 @@ def stream_last_login(
         step.patch(LOGIN_TALLIES, tallies)
         step.patch(USERS, moved.withColumn("last_login", F.col("last_success")))
 
-    follow(books, "stream_last_login", _attempts(spark, source, files_per_batch), work, poll_seconds)
+    follow(books, "stream_last_login", _attempts(books, files_per_batch), work, poll_seconds)
     return (
         books.read(USERS)
         .join(books.read(LOGIN_TALLIES), "user_id", "left")
@@ -107,13 +106,13 @@ def stream_failed_login_bursts(
         changed = merged.subtract(earlier).withColumn(REMOVED, F.lit(False))
         step.patch(LOGIN_BURSTS, changed.unionByName(absorbed.withColumn(REMOVED, F.lit(True))))
 
-    attempts = _attempts(spark, source, files_per_batch)
+    attempts = _attempts(books, files_per_batch)
     follow(books, "stream_failed_login_bursts", attempts, work, poll_seconds)
     return books.read(LOGIN_BURSTS).where(F.col("failures") >= min_failures)
 
 
-def _attempts(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    requests = stream_parquet(spark, USER_REQUESTS, source, files_per_batch)
+def _attempts(books: Books, files_per_batch: int | None) -> DataFrame:
+    requests = books.stream(USER_REQUESTS, files_per_batch)
     return users.login_attempts(requests).dropna(subset="username").dropDuplicates(["seq"])
 
 

@@ -6,7 +6,6 @@ from tellerline.operators import staffing
 from tellerline.scale.joins import lookup
 from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
-from tellerline.sources.parquet import stream_parquet
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import (
     CHANGE_OUTCOMES,
@@ -51,7 +50,7 @@ def stream_department_movements(
         step.patch(LIVE_MOVEMENTS, chained.where("logged OR NOT written_as <=> old_department_id"))
         step.append(CHANGE_OUTCOMES, judged)
 
-    changes = stream_parquet(spark, CHANGE_REQUESTS, source, files_per_batch)
+    changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     moves = changes.where("kind = 'move_employee'")
     moves = moves.select("seq", "ts", "kind", "employee_id", "department_id")
     follow(books, "stream_department_movements", moves, work, poll_seconds)

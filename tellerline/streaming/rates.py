@@ -8,7 +8,6 @@ from tellerline.functions.outcomes import accepted
 from tellerline.operators import rates
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.sources.books import Books, Step
-from tellerline.sources.parquet import stream_parquet
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import CHANGE_OUTCOMES, CHANGE_REQUESTS, RATES
 from tellerline.streaming.runner import follow
@@ -46,7 +45,7 @@ def stream_current_rates(
         step.append(CHANGE_OUTCOMES, judged)
 
     books.run("stream_current_rates", open_board)
-    changes = stream_parquet(spark, CHANGE_REQUESTS, source, files_per_batch)
+    changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     quotes = changes.where("kind = 'set_rate'").select("seq", "kind", *RATES.columns)
     follow(books, "stream_current_rates", quotes, work, poll_seconds)
     return books.read(RATE_BOARD).select(*rates.PAIR, "rate", "effective_date", "seq")

@@ -21,25 +21,25 @@ def follow(
     Spark offers a batch again if it stopped before noting it as done. The batch's number is
     committed with its effects, so the second offer is recognised and passed over.
     """
-    progress = f"{name} batches"
+    checkpoint = books.stream_folder(name)
 
     def handle(batch: DataFrame, number: int) -> None:
         with temporary_pins():
             # Even a batch that is passed over must be computed, or the stream's state would miss it.
             pinned = pin(batch)
-            if not pinned.rows or number < books.mark(progress, default=0):
+            if not pinned.rows or number < books.mark(checkpoint, default=0):
                 return
             # A stateful stream's own session has adaptive execution off, and with it skew handling.
             rows = books.spark.read.schema(batch.schema).parquet(pinned.path)
 
             def work_and_advance(step: Step) -> None:
                 work(step, rows)
-                step.mark(progress, number + 1)
+                step.mark(checkpoint, number + 1)
 
             books.run(name, work_and_advance)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer = writer.option("checkpointLocation", books.stream_folder(name))
+    writer = writer.option("checkpointLocation", checkpoint)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

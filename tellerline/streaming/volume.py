@@ -7,7 +7,6 @@ from tellerline.functions.dates import TIMESTAMP, hour_start
 from tellerline.functions.money import MONEY, TOTAL
 from tellerline.operators.rates import PAIR
 from tellerline.sources.books import Books, Step
-from tellerline.sources.parquet import stream_parquet
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import LEDGER
 from tellerline.streaming.runner import follow
@@ -41,7 +40,7 @@ def stream_transfer_volume(
     """
     books = Books(spark, source, target)
     totals = (
-        stream_parquet(spark, LEDGER, source, files_per_batch)
+        books.stream(LEDGER, files_per_batch)
         .dropna(subset="transaction_date")
         .select("transaction_id", hour_start("transaction_date").alias("hour_start"), *PAIR, "amount")
         .dropDuplicates(["transaction_id"])

@@ -26,7 +26,7 @@ def test_scans_match_brute_force(spark, request, events, split):
     rows = spark.createDataFrame(events, "key string, position bigint, value int")
     blocks = ordering.Blocks.plan(rows, ["key"], ["position"])
     assert bool(blocks.cuts) == split
-    value = F.col("value")
+    value = "value"
     scanned = blocks.scan(
         rows,
         count=ordering.earlier_count(),
@@ -52,7 +52,8 @@ def test_scans_match_brute_force(spark, request, events, split):
 def test_no_block_holds_much_more_than_a_task_should(spark, events):
     rows = spark.createDataFrame(events, "key string, position bigint, value int")
     blocks = ordering.Blocks.plan(rows, ["key"], ["position"])
-    sizes = [size for (size,) in tuples(rows.groupBy("key", blocks.number).count(), "count")]
+    placed = blocks.numbered(rows).groupBy("key", ordering.BLOCK)
+    sizes = [size for (size,) in tuples(placed.count(), "count")]
     assert max(sizes) <= 80
 
 

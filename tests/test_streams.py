@@ -63,7 +63,7 @@ def run_with_a_crash(spark, monkeypatch, job, feed, pieces, target):
 
     def commit_and_die(step, commit=Step.commit):
         manifest = commit(step)
-        if manifest.marks[f"{job.__name__} batches"] == 2:
+        if manifest.marks[step.books.stream_folder(job.__name__)] == 2:
             raise OSError("stopped")
         return manifest
 

@@ -35,7 +35,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         return (
             lookup(routes, scores, "node", "inner")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(gift + share * score) AS score"), F.expr("sum(share * change) AS change"))
+            .agg(
+                F.expr("sum(gift + share * score) AS score"),
+                F.expr("sum(share * change) AS change"),
+            )
         )
 
     ones = links.frame.where("gift > 0").selectExpr("node", "1D AS score", "0D AS change")

@@ -57,7 +57,8 @@ def predict_account_inactivity(ledger: DataFrame, month: datetime) -> DataFrame:
 
 
 def _between(start: datetime, end: datetime) -> Column:
-    return F.expr(f"transaction_date >= TIMESTAMP_NTZ '{start}' AND transaction_date < TIMESTAMP_NTZ '{end}'")
+    date = F.col("transaction_date")
+    return (date >= instant(start)) & (date < instant(end))
 
 
 def _silent(start: datetime, end: datetime) -> Column:

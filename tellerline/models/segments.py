@@ -45,7 +45,8 @@ def client_segments(accounts: DataFrame, ledger: DataFrame, segments: int = 6) -
 def _label(points: Pin, position: Column, segments: int) -> DataFrame:
     if points.rows <= segments:
         own_segment = F.monotonically_increasing_id().cast("int")
-        return points.frame.coalesce(1).sortWithinPartitions(*_PROFILE).withColumn("segment", own_segment)
+        in_order = points.frame.coalesce(1).sortWithinPartitions(*_PROFILE)
+        return in_order.withColumn("segment", own_segment)
 
     located = points.frame.withColumn("features", array_to_vector(position))
     for seed in _SEEDS:

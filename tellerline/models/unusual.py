@@ -11,6 +11,8 @@ from tellerline.scale.joins import lookup
 from tellerline.scale.scratch import pin
 from tellerline.sources.tables import TRANSFER_REQUESTS
 
+_PAYER = "from_account_id"
+
 # The whole bank's habits weigh as much as this many of an account's own transfers.
 _PRIOR_TRANSFERS = 3
 
@@ -52,7 +54,7 @@ def unusual_transfer_scores(
     payees = past.frame.groupBy(*ENDS).agg(F.count("*").alias("times_paid"))
     deviation = F.col("size") - past["mean"]
     habits = (
-        past.frame.groupBy("from_account_id")
+        past.frame.groupBy(_PAYER)
         .agg(
             F.count("*").alias("history"),
             F.count("size").alias("sized"),
@@ -60,13 +62,13 @@ def unusual_transfer_scores(
             F.sum(deviation * deviation).alias("squares"),
             part_counts.alias("parts"),
         )
-        .join(payees.groupBy("from_account_id").agg(F.count("*").alias("payees")), "from_account_id")
+        .join(payees.groupBy(_PAYER).agg(F.count("*").alias("payees")), _PAYER)
     )
 
     currencies = accounts.selectExpr("account_id AS from_account_id", "currency AS currency_from")
-    sources = habits.join(currencies, "from_account_id", "full")
+    sources = habits.join(currencies, _PAYER, "full")
     pending = requests.select(*TRANSFER_REQUESTS.columns).distinct()
-    pending = _described(lookup(lookup(pending, sources, "from_account_id"), payees, ENDS), rates)
+    pending = _described(lookup(lookup(pending, sources, _PAYER), payees, ENDS), rates)
     pending = pending.fillna(0, ["history", "sized", "deviations", "squares", "payees"])
 
     weight = F.col("sized") + _PRIOR_TRANSFERS
@@ -103,5 +105,8 @@ def _described(transfers: DataFrame, rates: DataFrame) -> DataFrame:
     into_base = transfers.withColumn("currency_to", F.lit(policy.BASE_CURRENCY))
     rate = F.coalesce("rate", F.when(F.isnotnull("ts"), par()))
     return with_rate(into_base, rates, "ts", "rate").withColumns(
-        {"size": F.ln(F.col("amount") * rate), "part": F.expr(f"int(hour(ts) div {_HOURS_PER_PART})")}
+        {
+            "size": F.ln(F.col("amount") * rate),
+            "part": F.expr(f"int(hour(ts) div {_HOURS_PER_PART})"),
+        }
     )

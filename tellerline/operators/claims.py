@@ -17,9 +17,9 @@ def granted_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     With several columns a refusal frees the claim's other values: of (1, a), (1, b) and (2, b), the
     first and the third are granted. Two kinds of pass alternate, each followed by dropping what
-    clashes with its winners. One grants, everywhere at once, the claims that come first on all their
-    values. The other walks the earliest block of those left in order, so that a chain of clashes
-    does not cost a pass per link. Values must not be null.
+    clashes with its winners. One grants, everywhere at once, the claims that come first on all
+    their values. The other walks the earliest block of those left in order, so that a chain of
+    clashes does not cost a pass per link. Values must not be null.
     """
     claims = claims.select("seq", *columns)
     if len(columns) == 1:

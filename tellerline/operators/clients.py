@@ -26,7 +26,7 @@ def zero_balance_clients(clients: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def lookup_records(records: DataFrame, probes: DataFrame, on: str, key: str) -> DataFrame:
-    """For each distinct text in ``probes``: how many records have it in ``on``, and the lowest key."""
+    """For each distinct text in ``probes``: how many records hold it, and their lowest ``key``."""
     wanted = probes.select(empty_as_null(on).alias("probe")).dropna().distinct()
     matches = records.groupBy(F.col(on).alias("probe")).agg(
         F.count("*").alias("match_count"), F.min(key).alias("first_id")

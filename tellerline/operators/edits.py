@@ -26,8 +26,8 @@ from tellerline.sources.tables import parent_of
 
 Parents = Mapping[Table, DataFrame]
 
-# An insert may carry this column: the ``seq`` at which a row added by the same feed last gave up its
-# unique value. Inserts compete for a value only if they agree in it.
+# An insert may carry this column: the ``seq`` at which a row added by the same feed last gave up
+# its unique value. Inserts compete for a value only if they agree in it.
 FREED_AT = "freed_at"
 
 NO_SUCH_ROW = "no such row"
@@ -38,9 +38,9 @@ _NEVER = 2**63 - 1
 class Applied:
     """What a batch of requests did.
 
-    ``table`` is the table afterwards and ``outcomes`` has one row per request. ``high_water`` is the
-    highest key given out, if rows could be inserted. ``changes``, where given, holds only the rows
-    that differ, with ``REMOVED`` marking deletions.
+    ``table`` is the table afterwards and ``outcomes`` has one row per request. ``high_water`` is
+    the highest key given out, if rows could be inserted. ``changes``, where given, holds only the
+    rows that differ, with ``REMOVED`` marking deletions.
     """
 
     table: DataFrame
@@ -57,7 +57,7 @@ class Batch(NamedTuple):
 
 
 def requests_of(feed: DataFrame, kind: str, *columns: str) -> DataFrame:
-    """One kind of a feed's requests, each once, with ``seq``, ``kind`` and the given expressions."""
+    """One kind of a feed's requests, each once, with ``seq``, ``kind`` and the given columns."""
     return feed.where(F.col("kind") == kind).selectExpr("seq", "kind", *columns).distinct()
 
 
@@ -83,7 +83,7 @@ def update_by_key(
 ) -> Applied:
     """Overwrite the columns that the requests have, nulls too. The last valid request wins.
 
-    A null or unknown key is no error and changes nothing. Outcomes say whether each was ``applied``.
+    A null or unknown key is no error and changes nothing. Outcomes say which were ``applied``.
     """
     judged = _judge_updates(stored, table, updates, parents or {})
     return Applied(_overwritten(stored, table, [judged]).select(*table.columns), judged)
@@ -92,7 +92,7 @@ def update_by_key(
 def delete_by_key(stored: DataFrame, table: Table, deletes: Batch, in_use: DataFrame) -> Applied:
     """Delete rows unless their key is among ``in_use``, the keys that other tables hold.
 
-    A null, unknown or already deleted key is no error. Outcomes say which request ``deleted`` a row.
+    A null, unknown or already deleted key is no error. Outcomes say which ones ``deleted`` a row.
     """
     judged = _judge_deletes(stored, table, deletes, in_use)
     gone = judged.where("deleted").select(table.key)
@@ -158,7 +158,9 @@ def latest_by_key(requests: DataFrame, keys: Sequence[str], columns: Sequence[st
     return requests.groupBy(*keys).agg(F.max_by(F.struct(*columns, "seq"), "seq").alias("latest"))
 
 
-def overwrite(stored: DataFrame, requests: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def overwrite(
+    stored: DataFrame, requests: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
     """Give each stored row the columns of its last request, and set ``edited`` if it has one."""
     matched = F.col("latest").isNotNull()
     values = {name: F.expr(f"IF(latest IS NULL, {name}, latest.{name})") for name in columns}

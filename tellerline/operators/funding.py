@@ -76,7 +76,7 @@ def _uncovered(transfers: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def _legs(transfers: DataFrame, credit_if: str = "true") -> DataFrame:
-    """Each transfer once for its payer and once for its payee, with the ``delta`` it brings them."""
+    """Each transfer once for its payer and once for its payee, with the ``delta`` it brings."""
     return (
         transfers.selectExpr("*", "explode(array(false, true)) AS is_credit")
         .where(f"NOT is_credit OR {credit_if}")

@@ -48,7 +48,9 @@ def flag_password_expiry(
     return _notices(users.where(expired), instant(run_time), high_water)
 
 
-def catch_up(users: DataFrame, nights: Sequence[datetime], high_water: int) -> tuple[Archival, Keyed]:
+def catch_up(
+    users: DataFrame, nights: Sequence[datetime], high_water: int
+) -> tuple[Archival, Keyed]:
     """What archiving and then warning on each of ``nights`` would do, worked out in one pass.
 
     Cutoffs never fall from one night to the next. So a user is warned on an unbroken run of nights,

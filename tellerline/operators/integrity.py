@@ -52,7 +52,7 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
 def check_unique(rows: DataFrame, table: Table) -> DataFrame:
     """One row per primary or unique key value that several rows hold, copies included.
 
-    ``distinct_rows`` is 1 where those rows are mere copies. Only keys and fingerprints are shuffled.
+    ``distinct_rows`` is 1 where they are mere copies. Only keys and fingerprints are shuffled.
     """
     primary_name = table.key if table.key_length == 1 else _COMPOSITE_KEY_NAME
     values = {primary_name: _key_text(table)}
@@ -70,7 +70,9 @@ def check_unique(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def check_references(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+def check_references(
+    rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
+) -> DataFrame:
     """One row per foreign key value that names no parent row. A null names nothing and passes."""
 
     def orphans(field: Field) -> DataFrame:
@@ -79,7 +81,10 @@ def check_references(rows: DataFrame, table: Table, parents: Mapping[Table, Data
         keys = parents[parent].selectExpr(f"{parent.key} AS missing_id")
         dangling = lookup(named.dropna(subset="missing_id"), keys, "missing_id", "left_anti")
         return dangling.selectExpr(
-            f"'{table.name}' AS table_name", f"'{field.name}' AS column_name", "row_id", "missing_id"
+            f"'{table.name}' AS table_name",
+            f"'{field.name}' AS column_name",
+            "row_id",
+            "missing_id",
         )
 
     return union_all(map(orphans, table.foreign_keys)).distinct()

@@ -18,7 +18,7 @@ _SKETCH_BITS = 14
 
 
 def once(ledger: DataFrame, *columns: str) -> DataFrame:
-    """Each transaction once, with only the named columns, so that no more than those is shuffled."""
+    """Each transaction once. Only the named columns are kept, and so only they are shuffled."""
     return ledger.select("transaction_id", *columns).distinct()
 
 
@@ -67,13 +67,13 @@ def account_statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     order = ["transaction_id", "leg"]
     lines = Blocks.plan(_entries(ledger), ["account_id"], order, 2 * ledger.count()).scan(
         entries.unionByName(closings, allowMissingColumns=True),
-        earlier=earlier_count(),
+        line_no=earlier_count(),
         later_change=later_sum("delta"),
         closing=previous("balance"),
     )
     return lines.where(F.isnotnull("closing")).selectExpr(
         "account_id",
-        "earlier + 1 AS line_no",
+        "line_no",
         "transaction_id",
         "IF(leg = 0, 'debit', 'credit') AS side",
         "transaction_date",
@@ -90,7 +90,9 @@ def daily_currency_flows(ledger: DataFrame) -> DataFrame:
     per_pair = (
         once(dated, "flow_date", *PAIR, "amount", "exchange_rate")
         .groupBy("flow_date", *PAIR)
-        .agg(F.sum("amount").alias("sent"), F.sum(converted("amount", "exchange_rate")).alias("got"))
+        .agg(
+            F.sum("amount").alias("sent"), F.sum(converted("amount", "exchange_rate")).alias("got")
+        )
     )
     sides = "stack(2, currency_from, sent, NULL, currency_to, NULL, got) AS (currency, sent, got)"
     # The window sees one row per calendar day, however many transfers a currency has.
@@ -111,7 +113,8 @@ def account_activity(ledger: DataFrame) -> DataFrame:
     """Per account id in the ledger: transfers ``sent`` and ``received``, and ``last_transfer``."""
     # Unlike ``once``, this lets Spark prune the date for callers that do not use it.
     transfers = ledger.dropDuplicates(["transaction_id"])
-    sides = transfers.select(F.posexplode(F.array(*ENDS)).alias("leg", "account_id"), "transaction_date")
+    both_ends = F.posexplode(F.array(*ENDS)).alias("leg", "account_id")
+    sides = transfers.select(both_ends, "transaction_date")
     return sides.groupBy("account_id").agg(
         F.count_if(F.col("leg") == 0).alias("sent"),
         F.count_if(F.col("leg") == 1).alias("received"),
@@ -170,7 +173,8 @@ def _entries(transfers: DataFrame) -> DataFrame:
         F.col("from_account_id").alias("account_id"), to_cents(-F.col("amount")).alias("delta")
     )
     credit = F.struct(
-        F.col("to_account_id").alias("account_id"), converted("amount", "exchange_rate").alias("delta")
+        F.col("to_account_id").alias("account_id"),
+        converted("amount", "exchange_rate").alias("delta"),
     )
     legs = F.posexplode(F.array(debit, credit)).alias("leg", "entry")
     return transfers.select("transaction_id", "transaction_date", legs).select(

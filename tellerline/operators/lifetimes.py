@@ -25,7 +25,7 @@ _IN_TIME = {
 def find_existing(
     requests: DataFrame, on: str, rows: DataFrame, key: str, flag: str, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``flag``, whether a row with ``key`` equal to ``on`` exists, and its ``carry`` columns."""
+    """Add ``flag``, whether a row whose ``key`` is ``on`` exists, and its ``carry`` columns."""
     bounds = [name for name in _IN_TIME if name in rows.columns]
     candidates = rows.selectExpr(f"{key} AS {on}", f"true AS {flag}", *carry, *bounds)
     exists = " AND ".join([f"{flag} IS NOT NULL", *(_IN_TIME[name] for name in bounds)])
@@ -35,6 +35,6 @@ def find_existing(
 
 
 def with_inserted(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The stored rows, and those that the outcomes of an insert accepted with their ``CREATED_AT``."""
+    """The stored rows, and those that an insert's outcomes accepted with their ``CREATED_AT``."""
     inserted = outcomes.where(accepted()).select(*stored.columns, F.col("seq").alias(CREATED_AT))
     return stored.unionByName(inserted, allowMissingColumns=True)

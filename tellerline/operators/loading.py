@@ -19,14 +19,14 @@ ORPHAN = "orphan"
 
 
 def triage(raw: DataFrame, table: Table, loaded_parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each distinct row with its number of ``copies``, and a ``verdict`` and ``reason`` if it fails.
+    """Each distinct row with its number of ``copies``, and any ``verdict`` and ``reason``.
 
     The verdict is the first that applies. ``BAD_COLUMN``: a value is missing or too long.
     ``DUPLICATE``: a row with a lower key and no bad column holds the same unique value. ``ORPHAN``:
     a foreign key names a row that is absent or fails itself, so rejection runs down chains of any
     length. Rows without a verdict break no declared rule.
     """
-    texts = {field.name: empty_as_null(field.name) for field in table.fields if field.type == "string"}
+    texts = {name: empty_as_null(name) for name, kind in raw.dtypes if kind == "string"}
     rows = _count_copies(raw.withColumns(texts), table)
     rows = rows.withColumn("reason", first_fault(table.fields))
     rows = rows.withColumn("verdict", F.when(F.col("reason").isNotNull(), BAD_COLUMN))

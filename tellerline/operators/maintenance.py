@@ -47,13 +47,13 @@ def batch_of(changes: DataFrame, kind: str) -> Batch:
 def add_accounts(
     accounts: DataFrame, clients: DataFrame, changes: DataFrame, high_water: int
 ) -> Applied:
-    """Open accounts for known clients under free numbers. A null balance or currency is rejected."""
+    """Open accounts for known clients under free numbers. Balance and currency must be given."""
     inserts = batch_of(changes, "add_account")
     return edits.append_rows(accounts, ACCOUNTS, inserts, high_water, {CLIENTS: clients})
 
 
 def update_accounts(accounts: DataFrame, changes: DataFrame) -> Applied:
-    """Overwrite balance, currency and name together. A new currency does not convert the balance."""
+    """Overwrite balance, currency and name together. A new currency converts nothing."""
     return edits.update_by_key(accounts, ACCOUNTS, batch_of(changes, "update_account"))
 
 

@@ -25,7 +25,7 @@ def account_flow_rank(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
 def trace_funds(
     ledger: DataFrame, accounts: DataFrame, clients: DataFrame, status: str = policy.BLOCKED_STATUS
 ) -> DataFrame:
-    """Accounts that money of clients with ``status`` could have reached, and by which transfer first."""
+    """Accounts that money of clients with ``status`` could have reached, and by what first."""
     origins = accounts.join(clients.where(F.col("status") == status), "client_id", "left_semi")
     payments = ledger.where("amount > 0").select("transaction_id", *ENDS)
     arrivals = earliest_arrivals(payments, origins.select("account_id"))

@@ -58,13 +58,15 @@ def _by_folding(attempts: DataFrame) -> DataFrame:
 def _by_following(attempts: DataFrame, count: int) -> DataFrame:
     """Link each attempt to the next that names its new password, and follow the links.
 
-    If an attempt succeeds, that next one is the next to succeed. So the successes are the chain that
-    starts at the first attempt to name the initial password.
+    If an attempt succeeds, that next one is the next to succeed. So the successes are the chain
+    that starts at the first attempt to name the initial password.
     """
     digests = F.array("password_digest", "new_password_digest")
     mentions = attempts.select("seq", "user_id", F.posexplode(digests).alias("is_new", "digest"))
     next_use = following("IF(is_new = 0, seq, NULL)")
-    linked = scan_by_key(mentions, ["user_id", "digest"], ["seq", "is_new"], 2 * count, parent=next_use)
+    linked = scan_by_key(
+        mentions, ["user_id", "digest"], ["seq", "is_new"], 2 * count, parent=next_use
+    )
     starts = (
         attempts.where("password_digest = hashed_password")
         .groupBy("user_id")

@@ -77,7 +77,7 @@ def with_rate(rows: DataFrame, rates: DataFrame, at: str, name: str = "exchange_
 
 
 def convert_amounts(rows: DataFrame, rates: DataFrame, at: str = "ts") -> DataFrame:
-    """Add ``exchange_rate`` and ``converted_amount``, which is ``amount`` at that rate, to cents."""
+    """Add ``exchange_rate``, and ``converted_amount``: the ``amount`` at that rate, to cents."""
     return with_rate(rows, rates, at).withColumn(
         "converted_amount", converted("amount", "exchange_rate")
     )

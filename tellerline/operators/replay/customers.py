@@ -1,8 +1,8 @@
 """Replaying the calls on clients, accounts, users, rates and transfers.
 
 Once it is known which deletions succeed, everything else follows kind by kind. So deletions are
-what is guessed: rows of ``kind``, ``id`` and ``DELETED_AT``, with the ``freed_number`` of an account
-that the feed itself had opened.
+what is guessed: rows of ``kind``, ``id`` and ``DELETED_AT``, with the ``freed_number`` of an
+account that the feed itself had opened.
 """
 
 from collections.abc import Mapping
@@ -127,7 +127,9 @@ class CustomerReplay:
         freed = f"IF({CREATED_AT} IS NULL, NULL, account_number) AS freed_number"
         return union_all(
             [
-                closed.selectExpr("'delete_account' AS kind", "account_id AS id", DELETED_AT, freed),
+                closed.selectExpr(
+                    "'delete_account' AS kind", "account_id AS id", DELETED_AT, freed
+                ),
                 removed.selectExpr("'delete_client' AS kind", "client_id AS id", DELETED_AT),
             ],
             fill_missing=True,
@@ -180,7 +182,7 @@ def _with_freed_at(openings: DataFrame, deletions: DataFrame) -> DataFrame:
 
 
 def _closed_accounts(requests: DataFrame, accounts: DataFrame, posted: DataFrame) -> DataFrame:
-    """An account goes at the first request that finds it, unless a transfer has named it by then."""
+    """An account goes at the first request that finds it, unless a transfer named it earlier."""
     reaching = find_existing(requests, "account_id", accounts, "account_id", "found").where("found")
     asked = reaching.groupBy("account_id").agg(F.min("seq").alias(DELETED_AT))
     named = posted.selectExpr("seq", "explode(array(from_account_id, to_account_id)) AS account_id")
@@ -192,7 +194,11 @@ def _closed_accounts(requests: DataFrame, accounts: DataFrame, posted: DataFrame
 
 
 def _removed_clients(
-    requests: DataFrame, clients: DataFrame, accounts: DataFrame, logins: DataFrame, closed: DataFrame
+    requests: DataFrame,
+    clients: DataFrame,
+    accounts: DataFrame,
+    logins: DataFrame,
+    closed: DataFrame,
 ) -> DataFrame:
     """A client goes at the first request that finds them with no account and no user."""
     reaching = find_existing(requests, "client_id", clients, "client_id", "found").where("found")
@@ -218,9 +224,8 @@ def _survivors(rows: DataFrame, table: Table, lives: DataFrame) -> DataFrame:
 
 def _delete_outcomes(changes: DataFrame, table: Table, lives: DataFrame) -> DataFrame:
     deletes = batch_of(changes, _DELETES[table])
-    rows = find_existing(
-        deletes.requests, table.key, lives.withColumn("end", F.col(DELETED_AT)), table.key, "found", ["end"]
-    )
+    lives = lives.withColumn("end", F.col(DELETED_AT))
+    rows = find_existing(deletes.requests, table.key, lives, table.key, "found", ["end"])
     return with_outcome(
         rows,
         Rule(~F.col("found"), codes.OK, NO_SUCH_ROW),

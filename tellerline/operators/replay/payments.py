@@ -26,7 +26,11 @@ def account_versions(accounts: DataFrame, overwrites: DataFrame) -> DataFrame:
 
 
 def settle_amid_changes(
-    requests: DataFrame, accounts: DataFrame, versions: DataFrame, rates: DataFrame, quotes: DataFrame
+    requests: DataFrame,
+    accounts: DataFrame,
+    versions: DataFrame,
+    rates: DataFrame,
+    quotes: DataFrame,
 ) -> DataFrame:
     """Judge each transfer by the accounts, balances and rates as they stand at its turn."""
     located = pin(_with_purses(requests, accounts, versions)).frame
@@ -45,7 +49,8 @@ def closing_balances(versions: DataFrame, judged: DataFrame) -> DataFrame:
         F.max_by("purse", "seq").alias("purse"), F.max_by("balance", "seq").alias("balance")
     )
     legs = "stack(2, from_purse, -amount, to_purse, credited) AS (purse, delta)"
-    moved = judged.where(accepted()).selectExpr(legs).groupBy("purse").agg(F.sum("delta").alias("net"))
+    posted = judged.where(accepted()).selectExpr(legs)
+    moved = posted.groupBy("purse").agg(F.sum("delta").alias("net"))
     closing = (F.col("balance") + or_zero("net")).alias("balance")
     return last.join(moved, "purse", "left").select("account_id", closing)
 

@@ -13,7 +13,10 @@ from tellerline.sources.tables import DEPARTMENTS, EMPLOYEES, MOVEMENTS
 
 
 def replay_staff(
-    stored: Mapping[Table, DataFrame], marks: Mapping[Table, int], changes: DataFrame, effects: Effects
+    stored: Mapping[Table, DataFrame],
+    marks: Mapping[Table, int],
+    changes: DataFrame,
+    effects: Effects,
 ) -> None:
     """Create departments, hire and move. A new department or employee counts from its call on."""
     founded = maintenance.add_departments(stored[DEPARTMENTS], changes, marks[DEPARTMENTS])

@@ -31,13 +31,14 @@ class Effects:
 
 
 def merge_feeds(feeds: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each call once, with its ``feed`` and ``feed_seq``, and a new ``seq`` from 1 across all feeds.
+    """Each call once, with its ``feed`` and ``feed_seq``, and a new ``seq`` across all feeds.
 
     A feed's own order always holds, though its times may run backwards. So a call is placed at the
     latest time that its feed has shown so far, and ties between feeds go by their names.
     """
     labelled = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds.items()]
-    blocks = Blocks.plan(union_all(rows.select("feed", "seq") for rows in labelled), ["feed"], ["seq"])
+    numbers = union_all(rows.select("feed", "seq") for rows in labelled)
+    blocks = Blocks.plan(numbers, ["feed"], ["seq"])
     calls = union_all((rows.distinct() for rows in labelled), fill_missing=True)
     placed = (
         blocks.scan(calls, feed_time=earlier_max("ts"))
@@ -47,8 +48,10 @@ def merge_feeds(feeds: Mapping[Table, DataFrame]) -> DataFrame:
     return pin(assign_keys(placed, "seq", 0, ["feed_time", "feed", "feed_seq"]).rows).frame
 
 
-def until_stable(guess: DataFrame, follow: Callable[[DataFrame], tuple[Result, DataFrame]]) -> Result:
-    """Repeat ``follow``, which returns a result and a better guess, until the guess stays the same."""
+def until_stable(
+    guess: DataFrame, follow: Callable[[DataFrame], tuple[Result, DataFrame]]
+) -> Result:
+    """Repeat ``follow``, which returns a result and a better guess, until the guess stays put."""
     while True:
         result, better = follow(guess)
         better = pin(better).frame

@@ -57,7 +57,8 @@ def judge_moves(employees: DataFrame, departments: DataFrame, changes: DataFrame
     moves = requests_of(changes, "move_employee", *columns)
     moves = moves.withColumn("movement_date", whole_seconds("movement_date"))
     moves = find_existing(moves, "new_department_id", departments, "department_id", "has_place")
-    moves = find_existing(moves, "employee_id", employees, "employee_id", "known", ["department_id"])
+    key = "employee_id"
+    moves = find_existing(moves, key, employees, key, "known", carry=["department_id"])
     judged = with_outcome(
         moves.withColumnRenamed("department_id", "stored_department_id"),
         Rule(~F.col("known"), codes.OK, NO_SUCH_ROW),
@@ -80,7 +81,9 @@ def department_stints(employees: DataFrame, movements: DataFrame) -> DataFrame:
     first_moves = movements.groupBy("employee_id").agg(_first_move())
     # With no date or id of its own, the hiring sorts before all of the employee's movements.
     hirings = employees.join(first_moves, "employee_id", "left").select(
-        "employee_id", _first_department().alias("department_id"), F.col("start_date").alias("from_date")
+        "employee_id",
+        _first_department().alias("department_id"),
+        F.col("start_date").alias("from_date"),
     )
     moves = movements.join(employees, "employee_id", "left_semi").selectExpr(
         "employee_id",
@@ -116,7 +119,8 @@ def monthly_department_headcount(
         entries = (aggregate.format(at=f"TIMESTAMP_NTZ '{at}'") for at in month_starts)
         return F.expr(f"array({', '.join(entries)})")
 
-    last_move = "max(IF(movement_date <= {at}, (movement_date, movement_id, new_department_id), NULL))"
+    move = "(movement_date, movement_id, new_department_id)"
+    last_move = f"max(IF(movement_date <= {{at}}, {move}, NULL))"
     moved = movements.groupBy("employee_id").agg(
         _first_move(), per_month(last_move)["new_department_id"].alias("moved_to")
     )
@@ -135,7 +139,8 @@ def monthly_department_headcount(
         .join(away, "employee_id", "left")
         .select("*", months)
         .where("start_date <= at AND dismissed[month] IS NOT TRUE")
-        .groupBy("at", F.coalesce(F.expr("moved_to[month]"), _first_department()).alias("department_id"))
+        .withColumn("department_id", F.coalesce(F.expr("moved_to[month]"), _first_department()))
+        .groupBy("at", "department_id")
         .agg(F.count("*").alias("headcount"), F.expr("count(dismissed[month]) AS on_leave"))
     )
     return (

@@ -63,24 +63,25 @@ def change_passwords(users: DataFrame, requests: DataFrame) -> Applied:
     """Apply password changes in order. Outcomes carry the user's digest and date afterwards."""
     columns = ("ts", "user_id", "password_digest", "new_password_digest")
     calls = requests_of(requests, "change_password", *columns)
-    calls = pin(_with_user(calls, users, "user_id", *_CREDENTIALS))
-    complete = calls.frame.dropna(subset=["hashed_password", "password_digest", "new_password_digest"])
+    calls = pin(find_existing(calls, "user_id", users, "user_id", "found", _CREDENTIALS))
+    digests = ["hashed_password", "password_digest", "new_password_digest"]
+    complete = calls.frame.dropna(subset=digests)
     taken = pin(successful_changes(complete)).frame
 
     update = F.struct(
         F.col("new_password_digest").alias("hashed_password"),
         whole_seconds("ts").alias("last_password_change"),
     )
-    known = with_presence(calls.frame.dropna(subset="hashed_password"), "seq", taken, "taken")
+    known = with_presence(calls.frame.where("found"), "seq", taken, "taken")
     known = known.withColumn("update", F.when(F.col("taken"), update))
     known = scan_by_key(known, ["user_id"], ["seq"], calls.rows, before=previous("update"))
-    unknown = calls.frame.where(F.isnull("hashed_password"))
+    unknown = calls.frame.where("NOT found")
 
     before = F.coalesce("before", F.struct(*_CREDENTIALS))
     mismatch = ~F.col("password_digest").eqNullSafe(before["hashed_password"])
     judged = with_outcome(
         known.unionByName(unknown, allowMissingColumns=True),
-        Rule(F.isnull("hashed_password"), codes.INVALID, "user does not exist"),
+        Rule(~F.col("found"), codes.INVALID, "user does not exist"),
         Rule(mismatch, codes.WRONG_OLD_PASSWORD, "wrong old password"),
         Rule(F.isnull("new_password_digest"), codes.INVALID, "new password is required"),
     )
@@ -111,13 +112,12 @@ def replay_user_activity(
 def replay_after_sign_ups(
     users: DataFrame, created: Applied, requests: DataFrame, new_users_may_change: bool
 ) -> Applied:
-    """Finish a replay. Sign-ups depend on no other kind, changes on sign-ups, and logins on both."""
+    """Finish a replay. Sign-ups depend on nothing else, changes on them, and logins on both."""
     everyone = with_inserted(users, created.outcomes)
     changes = change_passwords(everyone if new_users_may_change else users, requests).outcomes
     changes = pin(changes).frame
 
-    attempts = login_attempts(requests).distinct()
-    attempts = _with_user(attempts, _name_owners(everyone), "username", "user_id", "hashed_password")
+    attempts = _with_owner(login_attempts(requests).distinct(), everyone)
     resets = changes.where(accepted()).selectExpr("seq", "user_id", "hashed_password AS reset_to")
     timeline = pin(attempts.drop("username").unionByName(resets, allowMissingColumns=True))
     known = timeline.frame.dropna(subset="user_id")
@@ -125,7 +125,8 @@ def replay_after_sign_ups(
     known = known.where(F.isnull("reset_to")).withColumn(
         "hashed_password", F.coalesce("reset", "hashed_password")
     )
-    logins = _login_outcomes(known.drop("reset").unionByName(timeline.frame.where("user_id IS NULL")))
+    unknown = timeline.frame.where("user_id IS NULL")
+    logins = _login_outcomes(known.drop("reset").unionByName(unknown))
 
     strays = requests.where(~F.col("kind").isin(*KINDS)).select("seq", "kind").distinct()
     strays = with_outcome(strays, Rule(F.lit(True), codes.INVALID, "unknown kind"))
@@ -147,8 +148,7 @@ def login_attempts(requests: DataFrame) -> DataFrame:
 
 def judge_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     """Add ``user_id`` and the outcome to login attempts, which may be a stream."""
-    named = _with_user(attempts, _name_owners(users), "username", "user_id", "hashed_password")
-    return _login_outcomes(named)
+    return _login_outcomes(_with_owner(attempts, users))
 
 
 def _mark_taken(sign_ups: DataFrame, holders: DataFrame) -> DataFrame:
@@ -160,14 +160,12 @@ def _mark_taken(sign_ups: DataFrame, holders: DataFrame) -> DataFrame:
     return sign_ups
 
 
-def _name_owners(users: DataFrame) -> DataFrame:
-    kept = [name for name in ("user_id", "hashed_password", CREATED_AT) if name in users.columns]
-    return users.groupBy("username").agg(*(F.min_by(name, "user_id").alias(name) for name in kept))
-
-
-def _with_user(calls: DataFrame, users: DataFrame, on: str, *columns: str) -> DataFrame:
-    """Add the user's columns, null if there is no such user by the time of the call."""
-    return find_existing(calls, on, users, on, "found", columns).drop("found")
+def _with_owner(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the id and digest of whoever owns the username at the time, if anyone does."""
+    carried = ["user_id", "hashed_password"]
+    kept = [name for name in (*carried, CREATED_AT) if name in users.columns]
+    owners = users.groupBy("username").agg(*(F.min_by(c, "user_id").alias(c) for c in kept))
+    return find_existing(attempts, "username", owners, "username", "found", carried).drop("found")
 
 
 def _login_outcomes(attempts: DataFrame) -> DataFrame:

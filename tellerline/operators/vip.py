@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import policy
-from tellerline.functions.dates import instant, instants
+from tellerline.functions.dates import instants
 from tellerline.functions.money import EXACT_TOTAL, par, to_cents
 from tellerline.operators.rates import latest_rates, with_rate
 from tellerline.scale.joins import lookup
@@ -49,7 +49,7 @@ def recompute_vip_status(
     as_of: datetime,
     threshold: Decimal = policy.VIP_THRESHOLD,
 ) -> DataFrame:
-    """Clients under the immediate rule, with ``account_count``, ``total_bgn`` and ``old_status``."""
+    """Clients under the immediate rule, with ``account_count``, ``total_bgn``, ``old_status``."""
     totals = client_total_balances(accounts, rates, as_of).select(
         "client_id", "account_count", to_cents(F.col("total_balance")).alias("total_bgn")
     )

@@ -56,7 +56,7 @@ def senior_high_earners(
     salary: Decimal = policy.HIGH_SALARY,
     years: int = policy.TENURE_YEARS,
 ) -> DataFrame:
-    """Tenured employees paid more than ``salary``, by first name descending, nameless ones first."""
+    """Tenured employees paid more than ``salary``, by first name descending, nameless first."""
     return (
         tenured_employees(employees, as_of, years)
         .where(F.col("salary") > salary)

@@ -31,7 +31,7 @@ def nightly_housekeeping(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Archive idle users, warn the rest of old passwords and promote clients. Returns the actions."""
+    """Archive idle users, warn the rest of old passwords, promote clients. Returns the actions."""
     books = Books(spark, source, target)
     housekeeping.archive(books, run_time)
     housekeeping.warn(books, run_time)

@@ -24,7 +24,7 @@ _KEYED = (DEPARTMENTS, EMPLOYEES, MOVEMENTS, CLIENTS, ACCOUNTS, LEDGER, USERS)
 
 
 def replay_all_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply all three feeds in one common order and write every table. Returns each call's outcome."""
+    """Apply all three feeds in one order and write every table. Returns each call's outcome."""
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:

@@ -37,7 +37,8 @@ def update_by_key(spark: SparkSession, source: str, target: str | None = None) -
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:
-        corrected = maintenance.set_balances(books.read(ACCOUNTS), books.unanswered(CHANGE_REQUESTS))
+        changes = books.unanswered(CHANGE_REQUESTS)
+        corrected = maintenance.set_balances(books.read(ACCOUNTS), changes)
         counts = corrected.outcomes.groupBy("account_id").agg(
             F.count_if("applied").alias("applied"), F.count_if(~accepted()).alias("rejected")
         )

@@ -12,7 +12,7 @@ from tellerline.sources.schema import Table
 
 
 def feed_inputs(books: Books, tables: Sequence[Table], feed: Table, keyed: Table) -> list:
-    """The tables, the feed's unanswered requests and the highest key of ``keyed``, in that order."""
+    """The tables, then the feed's unanswered requests, then the highest key of ``keyed``."""
     reads = [partial(books.read, table) for table in tables]
     others = [partial(books.unanswered, feed), partial(books.high_water, keyed)]
     return concurrently(books.spark, reads + others)

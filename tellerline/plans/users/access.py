@@ -33,7 +33,7 @@ def verify_logins(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def change_passwords(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply password changes in order. Returns each request's code and the user's state after it."""
+    """Apply password changes in order. Returns each one's code and the user's state after it."""
     return apply_feed(
         Books(spark, source, target),
         users.change_passwords,

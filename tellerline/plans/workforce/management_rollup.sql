@@ -23,6 +23,7 @@ downward AS (
 )
 SELECT employee_id, top_id, if(top_id IS NULL, NULL, steps)::INTEGER AS depth,
        (SELECT count(*) FROM employees AS e
-        WHERE e.manager_id = upward.employee_id AND e.employee_id <> e.manager_id) AS direct_reports,
+        WHERE e.manager_id = upward.employee_id
+          AND e.employee_id <> e.manager_id) AS direct_reports,
        all_reports, team_payroll
 FROM upward JOIN downward USING (employee_id)

@@ -15,6 +15,7 @@ logged AS (
     WHERE r.department_id IN (SELECT department_id FROM departments)
 )
 SELECT seq,
-       if(movement_id IS NULL AND employee_id IN (SELECT employee_id FROM employees), -1, 0) AS code,
+       if(movement_id IS NULL AND employee_id IN (SELECT employee_id FROM employees), -1, 0)
+           AS code,
        employee_id, movement_id, old_department_id, new_department_id, movement_date
 FROM requests LEFT JOIN logged USING (seq)

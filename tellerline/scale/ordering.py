@@ -149,6 +149,7 @@ class Blocks:
             return rows.selectExpr("*", *_within(scans, values, self.keys, self.order))
 
         rows, place = self.numbered(rows), [*self.keys, BLOCK]
+        place_key = f"struct({', '.join(place)})"
         totals = [
             F.expr(scan.total.format(value=scan.value, order=", ".join(self.order))).alias(name)
             for name, scan in scans.items()
@@ -159,7 +160,7 @@ class Blocks:
             rows.where(f"{self._key_hash()} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
             .groupBy(*place)
             .agg(*totals)
-            .select(F.struct(*place).alias("_place"), F.struct(*map(F.expr, others)).alias("_carry"))
+            .selectExpr(f"{place_key} AS _place", f"struct({', '.join(others)}) AS _carry")
         )
         merged = {
             name: F.expr(scan.merged.format(own=name, carried=f"_carry.{name}"))
@@ -167,7 +168,7 @@ class Blocks:
         }
         return (
             rows.selectExpr("*", *_within(scans, values, place, self.order))
-            .join(F.broadcast(carries), F.struct(*place) == F.col("_place"), "left")
+            .join(F.broadcast(carries), F.expr(f"{place_key} = _place"), "left")
             .withColumns(merged)
             .drop(BLOCK, "_place", "_carry")
         )

@@ -16,7 +16,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Passes of a loop and batches of a stream repeat their plans, so compiled code is worth keeping.
+    # Passes of a loop and batches of a stream repeat their plans, so compiled code is kept.
     # Without artifact isolation, they also share it between sessions.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

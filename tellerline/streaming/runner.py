@@ -25,7 +25,7 @@ def follow(
 
     def handle(batch: DataFrame, number: int) -> None:
         with temporary_pins():
-            # Even a batch that is passed over must be computed, or the stream's state would miss it.
+            # Even a batch that is passed over is computed, or the stream's state would miss it.
             pinned = pin(batch)
             if not pinned.rows or number < books.mark(checkpoint, default=0):
                 return

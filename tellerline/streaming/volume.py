@@ -42,7 +42,8 @@ def stream_transfer_volume(
     totals = (
         books.stream(LEDGER, files_per_batch)
         .dropna(subset="transaction_date")
-        .select("transaction_id", hour_start("transaction_date").alias("hour_start"), *PAIR, "amount")
+        .withColumn("hour_start", hour_start("transaction_date"))
+        .select("transaction_id", "hour_start", *PAIR, "amount")
         .dropDuplicates(["transaction_id"])
         .groupBy(*HOURLY_VOLUME.key_columns)
         .agg(

@@ -73,8 +73,10 @@ class _Generator(random.Random):
         calls, seq, clock = [], -5, _FEED_START
         for _ in range(count):
             seq += self.rarely(1, 10**12)
-            clock += timedelta(seconds=self.rarely(self.choice([0, 0.25, 20]), 60, 300, 600, 14_400))
-            calls.append({"seq": seq, "ts": self.rarely(clock, clock - timedelta(hours=9)), **make()})
+            pause = self.rarely(self.choice([0, 0.25, 20]), 60, 300, 600, 14_400)
+            clock += timedelta(seconds=pause)
+            stamp = self.rarely(clock, clock - timedelta(hours=9))
+            calls.append({"seq": seq, "ts": stamp, **make()})
         return self.delivered(calls)
 
     def rarely(self, usual, *odd):
@@ -205,12 +207,14 @@ class _Generator(random.Random):
         }
 
     def change(self) -> dict:
-        kinds = [f"{verb}_{noun}" for verb in ("add", "update", "delete") for noun in ("account", "client")]
+        verbs = ("add", "update", "delete")
+        kinds = [f"{verb}_{noun}" for verb in verbs for noun in ("account", "client")]
         kinds += ["set_balance", "set_rate", "add_employee", "move_employee", "delete_account"]
         salaries = ["1200", " +1200.555 ", "-0.005", "99999999.994", "007"]
         bad_salaries = [None, "", " ", "1e3", "12,5", "5.", ".5", "99999999.995", "12\n", "١٢"]
         starts = ["2024-02-29", " 2024-03-01 08:30:00 ", "2023-03-26 03:30:59.9999999"]
-        bad_starts = [None, "", "2023-02-29", "2024-3-1", "2024-03-01T08:30:00", "2024-03-01 25:00:00"]
+        bad_starts = [None, "", "2023-02-29", "2024-3-1"]
+        bad_starts += ["2024-03-01T08:30:00", "2024-03-01 25:00:00"]
         quote = self.quote()
         return {
             "kind": self.rarely(self.choice(kinds), "add_department", "add_department", "other"),

@@ -83,7 +83,8 @@ class SerialBank:
         self._managers = self.employees if full_replay else set(self.employees)
         self.rates = defaultdict(dict)
         for row in read_rows(folder, tables.RATES):
-            self.rates[row["currency_from"], row["currency_to"]][row["effective_date"]] = row["rate"]
+            quotes = self.rates[row["currency_from"], row["currency_to"]]
+            quotes[row["effective_date"]] = row["rate"]
 
     def handle(self, calls: list[dict]) -> list[dict]:
         for call in calls:
@@ -93,7 +94,7 @@ class SerialBank:
 
     def table(self, table: Table) -> list[dict | tuple]:
         if table is tables.RATES:
-            return [(*pair, *quote) for pair, quotes in self.rates.items() for quote in quotes.items()]
+            return [(*pair, *quote) for pair in self.rates for quote in self.rates[pair].items()]
         return list(self.rows[table].values())
 
     def rate(self, source: str, target: str, at: datetime) -> Decimal | None:
@@ -181,7 +182,8 @@ class SerialBank:
 
     def add_account(self, call: dict) -> int:
         balance = fitted(call["balance"])
-        valid = balance is not None and _texts(call, account_number=50, currency=3, account_name=200)
+        texts = _texts(call, account_number=50, currency=3, account_name=200)
+        valid = balance is not None and texts
         taken = self._holds(self.accounts, "account_number", call)
         if not valid or taken or call["client_id"] not in self.clients:
             return -20010
@@ -222,10 +224,12 @@ class SerialBank:
         salary, start = _typed_salary(call["salary_text"]), _typed_date(call["start_text"])
         if salary is None or start is None or not _texts(call, **_PERSON_LIMITS, position=100):
             return -1
-        for column, parents in (("department_id", self.departments), ("manager_id", self._managers)):
+        known = {"department_id": self.departments, "manager_id": self._managers}
+        for column, parents in known.items():
             if call[column] is not None and call[column] not in parents:
                 return -1
-        return self._insert(tables.EMPLOYEES, call, salary=salary, start_date=start, status="active")
+        typed = {"salary": salary, "start_date": start}
+        return self._insert(tables.EMPLOYEES, call, status="active", **typed)
 
     def move_employee(self, call: dict) -> int:
         employee, new = self.employees.get(call["employee_id"]), call["department_id"]

@@ -17,7 +17,8 @@ def test_every_job_is_described_and_every_twin_has_its_job():
 
 
 def test_options_are_typed_like_the_job():
-    line = "housekeeping_catch_up --source a --target b --first-night 2024-01-01 --last-night 2024-01-03"
+    nights = "--first-night 2024-01-01 --last-night 2024-01-03"
+    line = f"housekeeping_catch_up --source a --target b {nights}"
     assert cli.build_parser().parse_args(line.split()).last_night == date(2024, 1, 3)
 
 

@@ -44,7 +44,8 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
     moment = datetime(2023, 3, 26, 3, 30, 59, 999_999)
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Sofia"}):
         row = spark.range(1).select(F.explode(dates.instants([moment])).alias("at"))
-        found = row.select(dates.whole_seconds("at"), dates.hour_start("at"), dates.epoch_seconds("at"))
+        rules = (dates.whole_seconds, dates.hour_start, dates.epoch_seconds)
+        found = row.select(*(rule("at") for rule in rules))
         assert tuples(found) == [
             (datetime(2023, 3, 26, 3, 30, 59), datetime(2023, 3, 26, 3), 1_679_801_459)
         ]

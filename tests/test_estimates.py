@@ -24,10 +24,11 @@ from tests.comparing import duck, records, tuples
 
 
 def test_quantiles_have_a_small_rank_error(spark, bank):
-    sql = "SELECT currency_from, list(amount) FROM (SELECT DISTINCT * FROM bank_transactions) GROUP BY 1"
+    ledger = "SELECT DISTINCT * FROM bank_transactions"
+    sql = f"SELECT currency_from, list(amount) FROM ({ledger}) GROUP BY currency_from"
     amounts = dict(duck(bank).sql(sql).fetchall())
     found = tuples(reports.transfer_amount_quantiles(spark, bank))
-    assert {currency: count for currency, count, *_ in found} == {c: len(a) for c, a in amounts.items()}
+    assert [row[:2] for row in found] == sorted((c, len(a)) for c, a in amounts.items())
     for currency, count, *estimates in found:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in amounts[currency]
@@ -42,10 +43,12 @@ def test_active_accounts_are_within_five_percent(spark, bank):
     dated = [row for row in read_rows(bank, LEDGER) if row["transaction_date"]]
 
     def distinct(month, months, *ends):
-        chosen = (row for row in dated if 0 <= month - month_number(row["transaction_date"]) < months)
+        period = range(month - months + 1, month + 1)
+        chosen = (row for row in dated if month_number(row["transaction_date"]) in period)
         return len({row[f"{end}_account_id"] for row in chosen for end in ends})
 
-    found = {month_number(m): rest for m, *rest in tuples(reports.monthly_active_accounts(spark, bank))}
+    result = reports.monthly_active_accounts(spark, bank)
+    found = {month_number(start): estimates for start, *estimates in tuples(result)}
     assert set(found) == {month_number(row["transaction_date"]) for row in dated}
     for month, estimates in found.items():
         exact = [distinct(month, 1, "from"), *(distinct(month, n, "from", "to") for n in (1, 3))]
@@ -183,7 +186,7 @@ def test_each_kind_of_oddity_raises_its_own_score(spark):
     accounts = [{"account_id": payer, "currency": "BGN"} for payer in (1, 2)]
     tables = {LEDGER: ledger, TRANSFER_REQUESTS: requests, ACCOUNTS: accounts, RATES: []}
     scored = unusual_transfer_scores(*(frame(spark, table, rows) for table, rows in tables.items()))
-    plain, large, stranger, nightly, large_but_usual = sorted(records(scored), key=lambda r: r["seq"])
+    plain, large, stranger, nightly, large_but_usual = records(scored.orderBy("seq"))
 
     assert plain["score"] < 0.5 and large_but_usual["score"] < 0.5
     for row, part in ((large, "amount_score"), (stranger, "payee_score"), (nightly, "hour_score")):
@@ -193,5 +196,6 @@ def test_each_kind_of_oddity_raises_its_own_score(spark):
 
 def test_every_request_gets_a_finite_score(spark, bank):
     scores = tuples(settlement.unusual_transfer_scores(spark, bank), "seq", "score")
-    assert [seq for seq, _ in scores] == sorted({r["seq"] for r in read_rows(bank, TRANSFER_REQUESTS)})
+    asked = {request["seq"] for request in read_rows(bank, TRANSFER_REQUESTS)}
+    assert [seq for seq, _ in scores] == sorted(asked)
     assert all(0 <= score < float("inf") for _, score in scores)

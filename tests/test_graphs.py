@@ -45,7 +45,8 @@ def arrivals_of(edges, origins):
 
 def payments(folder):
     ends = ("transaction_id", "from_account_id", "to_account_id")
-    return {tuple(row[end] for end in ends) for row in read_rows(folder, LEDGER) if row["amount"] > 0}
+    ledger = read_rows(folder, LEDGER)
+    return {tuple(row[end] for end in ends) for row in ledger if row["amount"] > 0}
 
 
 def test_transfer_network_groups(spark, bank):
@@ -55,7 +56,8 @@ def test_transfer_network_groups(spark, bank):
 
 @pytest.mark.usefixtures("cramped")
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
-    edges = [(n, n + 1) for n in range(-100, 100)] + [(999, n) for n in range(200, 320)] + [(7000,) * 2]
+    path = [(n, n + 1) for n in range(-100, 100)]
+    edges = path + [(999, n) for n in range(200, 320)] + [(7000, 7000)]
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
     assert_same_rows(connected_components(frame), groups_of(edges))
 
@@ -63,7 +65,8 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
 def test_duplicate_client_groups(spark, bank):
     sharing, edges = defaultdict(list), []
     for row in read_rows(bank, CLIENTS):
-        first, last, email = ((row[c] or "").strip(" ").lower() for c in ("first_name", "last_name", "email"))
+        texts = (row[column] or "" for column in ("first_name", "last_name", "email"))
+        first, last, email = (text.strip(" ").lower() for text in texts)
         phone = re.sub("[^0-9]", "", row["mobile_phone"] or "")
         edges.append((row["client_id"], row["client_id"]))
         for details in ((first, last, "phone", phone), (first, last, "email", email)):
@@ -91,7 +94,8 @@ def test_account_flow_rank_is_within_one_percent(spark, bank):
 
 def test_trace_funds(spark, bank):
     blocked = {row["client_id"] for row in read_rows(bank, CLIENTS) if row["status"] == "blocked"}
-    origins = {row["account_id"] for row in read_rows(bank, ACCOUNTS) if row["client_id"] in blocked}
+    accounts = read_rows(bank, ACCOUNTS)
+    origins = {row["account_id"] for row in accounts if row["client_id"] in blocked}
     assert_same_rows(network.trace_funds(spark, bank), arrivals_of(payments(bank), origins))
 
 

@@ -45,7 +45,8 @@ def verdicts_by_brute_force(raw, table, loaded):
             key: "orphan"
             for key in loaded[table]
             for field in table.foreign_keys
-            if (value := rows[key][field.name]) is not None and (value,) not in loaded[parent_of(field)]
+            if (value := rows[key][field.name]) is not None
+            and (value,) not in loaded[parent_of(field)]
         }
         if not orphans:
             return verdicts

@@ -44,7 +44,8 @@ def test_scans_match_brute_force(spark, request, events, split):
         later = [v for p, v in mine if p > position and v is not None]
         backwards = (sum(earlier), max(earlier, default=None), earlier[-1] if earlier else None)
         count = sum(p < position for p, _ in mine)
-        expected.append((key, position, own, count, *backwards, sum(later), next(iter(later), None)))
+        forwards = (sum(later), later[0] if later else None)
+        expected.append((key, position, own, count, *backwards, *forwards))
     assert_same_rows(scanned, expected)
 
 

@@ -13,17 +13,19 @@ from tellerline.catalog import jobs, sql_twins
 from tellerline.plans.cycles.report_pack import report_name
 from tellerline.scale import scratch
 from tellerline.sources import books as books_module
-from tellerline.sources import tables
 from tellerline.sources.books import Books, read_table
 from tellerline.sources.files import Location
 from tellerline.sources.schema import REMOVED
 from tellerline.sources.tables import (
     ACCOUNTS,
+    CHANGE_OUTCOMES,
     CHANGE_REQUESTS,
     CLIENTS,
     DEPARTMENTS,
     LEDGER,
     PASSWORD_NOTICES,
+    RATES,
+    TRANSFER_OUTCOMES,
     TRANSFER_REQUESTS,
     USER_ARCHIVE,
     USER_REQUESTS,
@@ -42,7 +44,7 @@ def account(key, balance):
 
 
 def transfer(seq, amount):
-    return {"seq": seq, "ts": NOW, "from_account_id": 1, "to_account_id": 2, "amount": Decimal(amount)}
+    return {"seq": seq, "ts": NOW, "from_account_id": 1, "to_account_id": 2, "amount": amount}
 
 
 def contents(spark, source, target, wanted):
@@ -56,7 +58,7 @@ def contents(spark, source, target, wanted):
         ("nightly_housekeeping", [USERS, USER_ARCHIVE, PASSWORD_NOTICES, CLIENTS]),
         (
             "end_of_day_close",
-            [tables.RATES, ACCOUNTS, LEDGER, CLIENTS, tables.TRANSFER_OUTCOMES, tables.CHANGE_OUTCOMES],
+            [RATES, ACCOUNTS, LEDGER, CLIENTS, TRANSFER_OUTCOMES, CHANGE_OUTCOMES],
         ),
     ],
 )
@@ -89,13 +91,16 @@ def test_a_later_delivery_applies_only_what_is_new(spark, tmp_path, target):
         source = write_bank(tmp_path / day, {ACCOUNTS: accounts, TRANSFER_REQUESTS: requests})
         result = JOBS["settle_transfers"](spark, source, target)
     assert tuples(result, "seq", "source_balance") == [(2, 10)]
-    assert tuples(read_table(spark, target, LEDGER), "transaction_id", "amount") == [(1, 60), (2, 30)]
+    ledger = read_table(spark, target, LEDGER)
+    assert tuples(ledger, "transaction_id", "amount") == [(1, 60), (2, 30)]
+    assert tuples(JOBS["client_total_balances"](spark, target)) == [(1, 100, 2, 0)]
 
 
 @pytest.mark.parametrize("name", ["settle_transfers", "post_transfers"])
 def test_a_balance_that_overflows_fails_the_job_and_posts_nothing(spark, tmp_path, target, name):
     accounts = [account(1, 1), account(2, "9999999999999.99")]
-    source = write_bank(tmp_path / "bank", {ACCOUNTS: accounts, TRANSFER_REQUESTS: [transfer(1, 1)]})
+    stored = {ACCOUNTS: accounts, TRANSFER_REQUESTS: [transfer(1, 1)]}
+    source = write_bank(tmp_path / "bank", stored)
     with pytest.raises(Exception, match="Closing balance out of range for account 2"):
         JOBS[name](spark, source, target)
     assert Books(spark, source, target).read(LEDGER).isEmpty()

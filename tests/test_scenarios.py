@@ -26,6 +26,7 @@ from tellerline.sources.tables import (
     CLIENTS,
     DEPARTMENTS,
     EMPLOYEES,
+    LEDGER,
     PASSWORD_NOTICES,
     RATES,
     TRANSFER_REQUESTS,
@@ -72,7 +73,8 @@ def codes_of(outcomes):
 
 
 def test_a_raised_balance_makes_its_owner_vip(spark):
-    raise_it = feed(spark, CHANGE_REQUESTS, {"kind": "set_balance", "account_id": 1, "balance": 150_000})
+    correction = {"kind": "set_balance", "account_id": 1, "balance": 150_000}
+    raise_it = feed(spark, CHANGE_REQUESTS, correction)
     raised = maintenance.set_balances(accounts_of(spark, (50_000, "BGN"), (0, "EUR")), raise_it)
     people = clients_of(spark, "standard", "standard")
     statuses = vip.recompute_vip_status(people, raised.table, frame(spark, RATES, []), NOW)
@@ -80,7 +82,8 @@ def test_a_raised_balance_makes_its_owner_vip(spark):
 
 
 def test_the_two_vip_rules_differ_in_cents_future_rates_and_demotion(spark):
-    accounts = accounts_of(spark, ("51282.05", "EUR"), (51_100, "USD"), (10, "BGN"), (100_000, "CHF"))
+    holdings = [("51282.05", "EUR"), (51_100, "USD"), (10, "BGN"), (100_000, "CHF")]
+    accounts = accounts_of(spark, *holdings)
     people = clients_of(spark, "standard", "standard", VIP, None, VIP)
     quotes = [quote("EUR", "BGN", "1.95"), quote("USD", "BGN", "1.95")]
     board = frame(spark, RATES, [*quotes, quote("USD", "BGN", "1.96", TOMORROW)])
@@ -106,21 +109,23 @@ def test_a_client_and_account_are_added_changed_and_removed(spark):
         {"kind": "delete_account", **account},
     )
     people = maintenance.add_clients(clients_of(spark), changes, 0).table
-    assert tuples(clients.lookup_records(people, changes, "last_name", "client_id")) == [("Зорева", 1, 1)]
+    matches = clients.lookup_records(people, changes, "last_name", "client_id")
+    assert tuples(matches) == [("Зорева", 1, 1)]
     people = maintenance.update_clients(people, changes).table
     assert tuples(people, "email", "status") == [("ana@x.example", "standard")]
 
     accounts = maintenance.add_accounts(accounts_of(spark), people, changes, 0).table
     accounts = maintenance.update_accounts(accounts, changes).table
     assert tuples(accounts) == [(1, 1, "N1", 2000, "USD", None)]
-    assert maintenance.delete_accounts(accounts, feed(spark, TRANSFER_REQUESTS), changes).table.isEmpty()
+    assert maintenance.delete_accounts(accounts, frame(spark, LEDGER, []), changes).table.isEmpty()
 
 
 def test_every_assignment_is_logged(spark):
     employees = frame(spark, EMPLOYEES, [{"employee_id": 1, "department_id": 1}])
     departments = frame(spark, DEPARTMENTS, [{"department_id": n} for n in (1, 2)])
     moves = [{"kind": "move_employee", "employee_id": 1, "department_id": n} for n in (2, None, 2)]
-    moved = staffing.reassign_departments(employees, departments, feed(spark, CHANGE_REQUESTS, *moves), 0)
+    changes = feed(spark, CHANGE_REQUESTS, *moves)
+    moved = staffing.reassign_departments(employees, departments, changes, 0)
     assert codes_of(moved.outcomes) == [0, -1, 0]
     history = workforce.employee_movements(moved.movements, employees.select("employee_id"))
     assert tuples(history) == [(1, 1, 1, 2, NOW), (2, 1, 2, 2, NOW)]
@@ -134,7 +139,8 @@ def test_money_goes_abroad_and_comes_back_at_the_rates_in_force(spark):
     history = rates.rate_history(board, "EUR").collect()
     assert [row.rate for row in history] == [Decimal("1.96"), Decimal("1.95")]
 
-    requests = feed(spark, TRANSFER_REQUESTS, send(2, 1, 5_000), send(1, 2, 10_000), send(2, 1, 5_000))
+    there_and_back = [send(2, 1, 5_000), send(1, 2, 10_000), send(2, 1, 5_000)]
+    requests = feed(spark, TRANSFER_REQUESTS, *there_and_back)
     accounts = accounts_of(spark, (150_000, "BGN"), (0, "EUR"))
     posting = transfers.settle_transfers(accounts, board, requests, 0)
     assert codes_of(posting.outcomes) == [-20003, 0, 0]
@@ -196,7 +202,8 @@ def test_senior_high_earners_come_in_descending_byte_order(spark):
     veteran = {"salary": 6000, "start_date": datetime(2019, 2, 28, 23)}
     names = ["Zoe", "", "ana", None, "Яна"]
     employees = frame(spark, EMPLOYEES, [{**veteran, "first_name": name} for name in names])
-    found = [row.first_name or "" for row in workforce.senior_high_earners(employees, NOW).collect()]
+    listed = workforce.senior_high_earners(employees, NOW).collect()
+    found = [row.first_name or "" for row in listed]
     assert found == ["", "", "Яна", "ana", "Zoe"]
 
 

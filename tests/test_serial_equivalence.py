@@ -77,7 +77,10 @@ def test_create_users(spark, bank, target):
     result = JOBS["create_users"](spark, bank, target)
     blank = dict.fromkeys(result.columns)
     users = {k: {**u, "password_hex": u["hashed_password"].hex()} for k, u in serial.users.items()}
-    expected = ({**users.get(c["new_key"], blank), "seq": c["seq"], "code": c["code"]} for c in calls)
+    expected = (
+        {**users.get(call["new_key"], blank), "seq": call["seq"], "code": call["code"]}
+        for call in calls
+    )
     assert_same_rows(result, expected)
     assert_books_match(Books(spark, bank, target), serial, USER_REQUESTS, calls, USERS)
 

@@ -110,7 +110,8 @@ def test_transfers_are_posted_exactly_once(spark, monkeypatch, awkward_bank, tmp
     calls = serial.handle(calls_of(awkward_bank, TRANSFER_REQUESTS))
     counts = Counter((call["from_account_id"], call["code"] == 0) for call in calls)
     accounts = serial.accounts.items()
-    assert_same_rows(result, [(k, a["balance"], counts[k, True], counts[k, False]) for k, a in accounts])
+    expected = [(key, a["balance"], counts[key, True], counts[key, False]) for key, a in accounts]
+    assert_same_rows(result, expected)
     books = Books(spark, feed.source, target)
     assert_same_rows(books.read(ACCOUNTS), serial.table(ACCOUNTS))
     assert_same_rows(books.read(LEDGER).distinct(), serial.table(LEDGER))
@@ -136,7 +137,8 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path, target):
 
 def test_a_client_left_without_accounts_keeps_the_last_status(spark, tmp_path, target):
     account = {"account_id": 1, "client_id": 1, "account_number": "N1", "currency": "BGN"}
-    stored = {CLIENTS: [{"client_id": 1, "status": "standard"}], ACCOUNTS: [{**account, "balance": 5}]}
+    client = {"client_id": 1, "status": "standard"}
+    stored = {CLIENTS: [client], ACCOUNTS: [{**account, "balance": 5}]}
     feed = LiveFeed(write_bank(tmp_path / "bank", stored), CHANGE_REQUESTS, tmp_path / "live")
     for seq, kind in enumerate(["set_balance", "delete_account"]):
         feed.deliver([{"seq": seq, "kind": kind, "account_id": 1, "balance": Decimal(200_000)}])
@@ -149,7 +151,8 @@ def test_a_future_quote_reaches_the_board_when_its_time_comes(spark, tmp_path, t
     feed = LiveFeed(write_bank(tmp_path / "bank", {}), CHANGE_REQUESTS, tmp_path / "live")
     quote = {"kind": "set_rate", "currency_from": "EUR", "currency_to": "BGN"}
     for month in (2, 3):
-        feed.deliver([{**quote, "seq": month, "rate": month, "effective_date": datetime(2024, month, 1)}])
+        since = datetime(2024, month, 1)
+        feed.deliver([{**quote, "seq": month, "rate": month, "effective_date": since}])
     job = JOBS["stream_current_rates"]
     assert tuples(job(spark, feed.source, target, files_per_batch=1), "rate") == [(2,)]
     assert tuples(job(spark, feed.source, target, run_time=datetime(2024, 3, 1)), "rate") == [(3,)]

@@ -32,8 +32,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     routes = broadcast_if_small(links.frame, links.rows)
 
     def step(scores: DataFrame) -> DataFrame:
+        # Links too many to broadcast are probed against hashed scores, not sorted at every step.
         return (
-            lookup(routes, scores, "node", "inner")
+            lookup(routes, scores.hint("shuffle_hash"), "node", "inner")
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr("sum(gift + share * score) AS score"),

@@ -32,21 +32,27 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.lit(True).alias("improved"),
     )
     blocks = _blocks_in_order(edges)
-    current = pin(start, improved=F.count_if("improved"))
+    current = _pin_arrivals(start)
     hops = 0
     while current["improved"]:
         offers = _hop(edges, current)
         hops += 1
         if hops > _HOPS_BEFORE_SWEEPS and (block := next(blocks, None)) is not None:
             offers = offers.unionByName(_sweep(block, current))
-        stale, current = current, pin(_best(current.frame, offers), improved=F.count_if("improved"))
+        stale, current = current, _pin_arrivals(_best(current.frame, offers))
         stale.release()
     return current.frame.where(F.col("via").isNotNull()).select("node", "time", "via")
 
 
+def _pin_arrivals(arrivals: DataFrame) -> Pin:
+    earliest = F.expr("min(IF(improved, time, NULL))")
+    return pin(arrivals, improved=F.count_if("improved"), earliest_improved=earliest)
+
+
 def _hop(edges: DataFrame, arrivals: Pin) -> DataFrame:
     frontier = arrivals.frame.where("improved").selectExpr("node AS via", "time AS since")
-    onward = edges.join(broadcast_if_small(frontier, arrivals["improved"]), "via")
+    late_enough = edges.where(F.col("time") > arrivals["earliest_improved"])
+    onward = late_enough.join(broadcast_if_small(frontier, arrivals["improved"]), "via")
     return onward.where("time > since").drop("since")
 
 

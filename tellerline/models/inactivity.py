@@ -31,7 +31,7 @@ def predict_account_inactivity(ledger: DataFrame, month: datetime) -> DataFrame:
             _features(start).alias("features"),
             _silent(start, end).alias("inactive"),
         )
-        .dropna(subset="features")
+        .where(F.isnotnull("features"))
     )
     is_example = F.isnotnull("past_features")
     accounts = pin(

@@ -7,6 +7,7 @@ to the outcomes. Stored and parent rows may have lifetimes (see ``lifetimes``).
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from tellerline.operators.integrity import first_fault
 from tellerline.operators.keys import Keyed, assign_keys
 from tellerline.operators.lifetimes import DELETED_AT, find_existing
 from tellerline.scale.joins import lookup, union_all, with_presence
+from tellerline.scale.parallel import concurrently
 from tellerline.scale.scratch import pin
 from tellerline.sources.schema import REMOVED, Table
 from tellerline.sources.tables import parent_of
@@ -130,8 +132,14 @@ def apply_changes(
     deleted = _judge_deletes(stored.where(editable), table, deletes, in_use)
     ends = deleted.where("deleted").select(table.key, F.col("seq").alias(DELETED_AT))
     lasting = stored.join(ends, table.key, "left").withColumn(REMOVED, F.isnotnull(DELETED_AT))
-    updated = [_judge_updates(lasting.where(editable), table, batch, parents) for batch in updates]
-    inserted = _judge_inserts(lasting, table, inserts, high_water, parents)
+    reachable = lasting.where(editable)
+    inserted, *updated = concurrently(
+        stored.sparkSession,
+        [
+            partial(_judge_inserts, lasting, table, inserts, high_water, parents),
+            *(partial(_judge_updates, reachable, table, batch, parents) for batch in updates),
+        ],
+    )
 
     revised = _overwritten(lasting, table, updated)
     added = inserted.rows.where(accepted()).select(*table.columns)
@@ -235,7 +243,8 @@ def _judge_updates(stored: DataFrame, table: Table, updates: Batch, parents: Par
         Rule(~F.col("found"), codes.OK, NO_SUCH_ROW),
         Rule(F.isnotnull("fault"), updates.code, F.col("fault")),
     )
-    return judged.withColumn("applied", F.col("found") & accepted()).drop("fault", "found")
+    applied = F.col("found") & accepted()
+    return pin(judged.withColumn("applied", applied).drop("fault", "found")).frame
 
 
 def _judge_deletes(stored: DataFrame, table: Table, deletes: Batch, in_use: DataFrame) -> DataFrame:

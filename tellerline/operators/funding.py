@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.money import TOTAL
-from tellerline.scale.joins import broadcast_if_small, lookup, union_all, with_presence
+from tellerline.scale.joins import broadcast_if_small, lookup, with_presence
+from tellerline.scale.limits import largest_task_rows
 from tellerline.scale.ordering import BLOCK, Blocks, earlier_sum
-from tellerline.scale.scratch import Pin, pin
+from tellerline.scale.scratch import Pin, pin, read_pins
 
 _TRANSFER = ("seq", "payer", "payee", "amount", "credited")
+_TASKS_WORTH_HALVING = 4
 
 
 def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
@@ -58,21 +60,42 @@ def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
 
 def _uncovered(transfers: DataFrame, blocks: Blocks) -> DataFrame:
     """The ``seq`` of each transfer whose source lacks the amount at its turn."""
+    first = _pin_pass(_first_bounds(transfers, blocks))
+    passes = [first, *_decide_the_rest(first, blocks)]
+    refused = read_pins(passes).where("NOT funded").select("seq")
+    return broadcast_if_small(refused, sum(done["refused"] for done in passes))
 
-    def pin_pass(rows: DataFrame) -> Pin:
-        bounds = [f"CAST(IF(funded IS NULL, {b}, NULL) AS {TOTAL}) AS {b}" for b in ("low", "high")]
-        return pin(
-            rows.selectExpr(*_TRANSFER, "funded", *bounds),
-            open=F.expr("count_if(funded IS NULL)"),
-            refused=F.expr("count_if(NOT funded)"),
-        )
 
-    passes = [pin_pass(_first_bounds(transfers, blocks))]
-    while passes[-1]["open"]:
-        narrowed = _narrowed_bounds(passes[-1], blocks)
-        passes.append(pin_pass(_walk(_share_out(narrowed, passes[-1]))))
-    refused = union_all(done.frame.where("NOT funded").select("seq") for done in passes)
-    return broadcast_if_small(refused, sum(done["refused"] for done in passes))
+def _decide_the_rest(last: Pin, blocks: Blocks, stalled: bool = False) -> list[Pin]:
+    """Passes that between them decide, once each, the transfers that ``last`` left open.
+
+    Passes stall on an account that keeps running dry, where each decision waits for the one before.
+    They then use the largest tasks allowed. If much is still open, its earlier half is finished
+    first, so that the later half is not shuffled again in pass after pass.
+    """
+    largest = largest_task_rows(last.frame.sparkSession)
+    passes = []
+    while still_open := last["open"]:
+        if stalled and still_open > _TASKS_WORTH_HALVING * largest:
+            middle = last.frame.where("funded IS NULL").agg(F.percentile_approx("seq", 0.5))
+            is_early = F.col("seq") <= middle.first()[0]
+            early = _decide_the_rest(_pin_pass(last.frame.where(is_early)), blocks, stalled)
+            rest = last.frame.where(F.isnotnull("funded") | ~is_early)
+            last = _pin_pass(rest.unionByName(read_pins(early).where(F.isnotnull("funded"))))
+            passes += early
+        shared = _share_out(_narrowed_bounds(last, blocks), last, largest if stalled else None)
+        passes.append(_pin_pass(_walk(shared)))
+        stalled, last = passes[-1]["open"] > last["open"] // 2, passes[-1]
+    return passes
+
+
+def _pin_pass(rows: DataFrame) -> Pin:
+    bounds = [f"CAST(IF(funded IS NULL, {b}, NULL) AS {TOTAL}) AS {b}" for b in ("low", "high")]
+    return pin(
+        rows.selectExpr(*_TRANSFER, "funded", *bounds),
+        open=F.expr("count_if(funded IS NULL)"),
+        refused=F.expr("count_if(NOT funded)"),
+    )
 
 
 def _legs(transfers: DataFrame, credit_if: str = "true") -> DataFrame:
@@ -114,11 +137,11 @@ def _narrowed_bounds(last: Pin, blocks: Blocks) -> DataFrame:
     return scanned.where("funded IS NULL").selectExpr(*_TRANSFER, *bounds)
 
 
-def _share_out(transfers: DataFrame, last: Pin) -> DataFrame:
+def _share_out(transfers: DataFrame, last: Pin, block_rows: int | None) -> DataFrame:
     """Partition open transfers: the earliest block together, and the rest by payer and block."""
     still_open = last.frame.where("funded IS NULL")
-    by_time = Blocks.plan(still_open, [], ["seq"], last["open"])
-    by_payer = Blocks.plan(still_open, ["payer"], ["seq"], last["open"])
+    by_time = Blocks.plan(still_open, [], ["seq"], last["open"], block_rows)
+    by_payer = Blocks.plan(still_open, ["payer"], ["seq"], last["open"], block_rows)
     lane = F.when(~by_time.holds(0), F.xxhash64("payer", BLOCK))
     shared = by_payer.numbered(transfers).repartition(len(by_time), lane)
     return shared.drop(BLOCK).sortWithinPartitions("seq")

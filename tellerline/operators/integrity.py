@@ -79,7 +79,7 @@ def check_references(
         parent = parent_of(field)
         named = rows.selectExpr(f"{table.key} AS row_id", f"{field.name} AS missing_id")
         keys = parents[parent].selectExpr(f"{parent.key} AS missing_id")
-        dangling = lookup(named.dropna(subset="missing_id"), keys, "missing_id", "left_anti")
+        dangling = lookup(named.where(F.isnotnull("missing_id")), keys, "missing_id", "left_anti")
         return dangling.selectExpr(
             f"'{table.name}' AS table_name",
             f"'{field.name}' AS column_name",

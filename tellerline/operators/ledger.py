@@ -84,7 +84,7 @@ def account_statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def daily_currency_flows(ledger: DataFrame) -> DataFrame:
     """Per day and currency, the money that left and entered accounts, and the running net."""
-    dated = ledger.dropna(subset="transaction_date").withColumn(
+    dated = ledger.where(F.isnotnull("transaction_date")).withColumn(
         "flow_date", F.col("transaction_date").cast("date")
     )
     per_pair = (
@@ -151,7 +151,7 @@ def monthly_active_accounts(ledger: DataFrame) -> DataFrame:
     sent, received = (F.hll_sketch_agg(end, _SKETCH_BITS) for end in ENDS)
     month = F.trunc(F.col("transaction_date").cast("date"), "month")
     sketches = (
-        ledger.dropna(subset="transaction_date")
+        ledger.where(F.isnotnull("transaction_date"))
         .groupBy(month.alias("month"))
         .agg(sent.alias("senders"), F.hll_union(sent, received).alias("active"))
     )

@@ -72,7 +72,7 @@ def _count_copies(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def _reject_down_chains(rows: DataFrame, table: Table, field: Field) -> DataFrame:
-    links = rows.dropna(subset=table.key).selectExpr(
+    links = rows.where(F.isnotnull(table.key)).selectExpr(
         f"{table.key} AS node", f"{field.name} AS parent", "verdict IS NOT NULL AS marked"
     )
     rows = with_presence(rows, table.key, descendants(links), "cut_off")

@@ -171,7 +171,7 @@ def _with_deletions(rows: DataFrame, table: Table, deletions: DataFrame) -> Data
 
 
 def _with_freed_at(openings: DataFrame, deletions: DataFrame) -> DataFrame:
-    releases = deletions.dropna(subset="freed_number").selectExpr(
+    releases = deletions.where(F.isnotnull("freed_number")).selectExpr(
         "freed_number AS account_number", f"{DELETED_AT} AS seq", f"{DELETED_AT} AS release"
     )
     if releases.isEmpty():
@@ -219,7 +219,7 @@ def _removed_clients(
 
 
 def _survivors(rows: DataFrame, table: Table, lives: DataFrame) -> DataFrame:
-    return rows.join(lives.dropna(subset=DELETED_AT).select(table.key), table.key, "left_anti")
+    return rows.join(lives.where(F.isnotnull(DELETED_AT)).select(table.key), table.key, "left_anti")
 
 
 def _delete_outcomes(changes: DataFrame, table: Table, lives: DataFrame) -> DataFrame:

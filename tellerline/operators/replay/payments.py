@@ -107,7 +107,7 @@ def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame)
     """Add each end's purse and currency, and the opening ``balance`` of the source's purse."""
     request = ("seq", "ts", "from_account_id", "to_account_id", "amount")
     both = "posexplode(array(from_account_id, to_account_id)) AS (side, account_id)"
-    closings = accounts.dropna(subset=DELETED_AT).selectExpr(
+    closings = accounts.where(F.isnotnull(DELETED_AT)).selectExpr(
         "account_id", f"{DELETED_AT} AS seq", "true AS closes"
     )
     events = union_all([requests.selectExpr(*request, both), versions, closings], fill_missing=True)
@@ -125,7 +125,7 @@ def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame)
         return F.expr(f"max(IF(side = {side} AND closed IS NULL, {column}, NULL))")
 
     return (
-        ends.dropna(subset="side")
+        ends.where(F.isnotnull("side"))
         .groupBy(*request)
         .agg(
             of_side(0, "in_purse").alias("from_purse"),

@@ -15,6 +15,7 @@ from tellerline.graphs.chains import chain_totals
 from tellerline.operators.edits import NO_SUCH_ROW, overwrite, requests_of
 from tellerline.operators.keys import assign_keys
 from tellerline.operators.lifetimes import find_existing
+from tellerline.scale.joins import lookup
 from tellerline.scale.ordering import Blocks, earlier_count, following, previous, scan_by_key
 from tellerline.scale.scratch import pin
 from tellerline.sources.tables import MOVEMENTS
@@ -85,7 +86,8 @@ def department_stints(employees: DataFrame, movements: DataFrame) -> DataFrame:
         _first_department().alias("department_id"),
         F.col("start_date").alias("from_date"),
     )
-    moves = movements.join(employees, "employee_id", "left_semi").selectExpr(
+    known = lookup(movements, employees.select("employee_id"), "employee_id", "left_semi")
+    moves = known.selectExpr(
         "employee_id",
         "new_department_id AS department_id",
         "movement_date AS from_date",

@@ -55,7 +55,7 @@ def create_users(
 
 def verify_logins(users: DataFrame, requests: DataFrame) -> Applied:
     """Judge logins against the stored digests. Only a success moves ``last_login``."""
-    judged = judge_logins(users, login_attempts(requests).distinct())
+    judged = pin(judge_logins(users, login_attempts(requests).distinct()).drop("username")).frame
     return Applied(_with_last_logins(users, judged), judged)
 
 
@@ -120,7 +120,7 @@ def replay_after_sign_ups(
     attempts = _with_owner(login_attempts(requests).distinct(), everyone)
     resets = changes.where(accepted()).selectExpr("seq", "user_id", "hashed_password AS reset_to")
     timeline = pin(attempts.drop("username").unionByName(resets, allowMissingColumns=True))
-    known = timeline.frame.dropna(subset="user_id")
+    known = timeline.frame.where(F.isnotnull("user_id"))
     known = scan_by_key(known, ["user_id"], ["seq"], timeline.rows, reset=previous("reset_to"))
     known = known.where(F.isnull("reset_to")).withColumn(
         "hashed_password", F.coalesce("reset", "hashed_password")

@@ -115,14 +115,19 @@ def vip_revaluation_history(
     at each currency's best rate are dropped before anything is multiplied out by day.
     """
     holdings = accounts.groupBy("client_id", "currency").agg(F.sum("balance").alias("balance"))
-    holdings = lookup(holdings, _rate_series(rates, days), "currency").withColumn(
-        "series", F.coalesce("series", F.array_repeat(par(), len(days)))
+    series = _rate_series(rates, days)
+    ranges = series.selectExpr("currency", "array_min(series) AS low", "array_max(series) AS high")
+    best = F.expr("sum(coalesce(greatest(balance * low, balance * high), balance))")
+    hopeful = (
+        lookup(holdings, ranges, "currency")
+        .groupBy("client_id")
+        .agg(to_cents(best).alias("best"))
+        .where(F.col("best") >= threshold)
     )
-    best = F.expr("sum(greatest(balance * array_max(series), balance * array_min(series)))")
-    hopeful = holdings.groupBy("client_id").agg(to_cents(best).alias("best"))
+    each_day = F.posexplode(F.coalesce("series", F.array_repeat(par(), len(days))))
     daily = (
-        holdings.join(hopeful.where(F.col("best") >= threshold), "client_id", "left_semi")
-        .select("client_id", "balance", F.posexplode("series").alias("day", "rate"))
+        lookup(holdings.join(hopeful, "client_id", "left_semi"), series, "currency")
+        .select("client_id", "balance", each_day.alias("day", "rate"))
         .groupBy("client_id", "day")
         .agg(to_cents(total_at("rate")).alias("total"))
     )

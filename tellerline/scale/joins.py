@@ -14,12 +14,14 @@ def lookup(
 ) -> DataFrame:
     """Join facts, whose keys may be badly skewed, to a summary with one row per key.
 
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
-    A summary that was just grouped or joined by the key needs none, which would leave the hot key
-    to one task. Restating its key as ``greatest(key, key)`` gives it a shuffle of its own.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    nothing after the join relies on its partitioning. A summary that was just grouped by the key
+    needs no shuffle, which would leave the hot key to one task. Restating the key as
+    ``greatest(key, key)`` makes the planner forget the partitioning, before the join and after it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return facts.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    restated = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return facts.join(summary.withColumns(restated), keys, how).withColumns(restated)
 
 
 def with_presence(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:

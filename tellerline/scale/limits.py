@@ -7,7 +7,7 @@ BROADCAST_ROWS_SETTING = "spark.tellerline.broadcastRows"
 
 # Below the first size a split costs more than it saves; above the second a task may spill.
 _MIN_TASK_ROWS = 50_000
-_MAX_TASK_ROWS = 2_000_000
+_MAX_TASK_ROWS = 1_000_000
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -19,6 +19,11 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
     return min(max(half_a_partition, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
 
 
+def largest_task_rows(spark: SparkSession) -> int:
+    """The most rows for one task, where the work cannot be shared out anyway."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_MAX_TASK_ROWS)))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most narrow rows that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))

@@ -94,12 +94,17 @@ class Blocks:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count: int | None = None,
+        block_rows: int | None = None,
     ) -> Blocks:
         """Find the keys with too many rows for one task. ``count`` may be an upper bound."""
         uncut = cls(keys, order)
         count = rows.count() if count is None else count
-        block_rows = max(task_rows(rows.sparkSession, count), count // MAX_BLOCKS)
+        block_rows = max(block_rows or task_rows(rows.sparkSession, count), count // MAX_BLOCKS)
         if count <= block_rows:
             return uncut
 

@@ -7,10 +7,11 @@ frame only once, lets readers prune columns, and tells the planner the true size
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from functools import cached_property
+from queue import Empty, SimpleQueue
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,18 +21,35 @@ from tellerline.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 30
+
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
 _open_scope: ContextVar[list["Pin"] | None] = ContextVar("pins", default=None)
 
 
-@dataclass(frozen=True)
 class Written:
-    """Rows as read back from ``path``, with aggregates taken while they were written."""
-
-    frame: DataFrame
-    path: str
-    metrics: dict[str, Any]
+    """Writes rows to a new folder, counting them and taking the given aggregates on the way.
+
+    ``frame`` reads the rows back, and ``written[name]`` is the aggregate of that name.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, /, **metrics: Column):
+        self._aggregates = [F.count("*").alias("rows"), *(m.alias(n) for n, m in metrics.items())]
+        self._observation = Observation()
+        rows.observe(self._observation, *self._aggregates).write.parquet(path)
+        self.path = path
+        self.frame = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    @cached_property
+    def metrics(self) -> dict[str, Any]:
+        # Observations come by Spark's listener bus, which drops events when it falls behind.
+        arrived: SimpleQueue[dict[str, Any]] = SimpleQueue()
+        threading.Thread(target=lambda: arrived.put(self._observation.get), daemon=True).start()
+        try:
+            return arrived.get(timeout=_OBSERVATION_SECONDS)
+        except Empty:
+            return self.frame.agg(*self._aggregates).first().asDict()
 
     @property
     def rows(self) -> int:
@@ -42,31 +60,30 @@ class Written:
 
 
 class Pin(Written):
-    """Rows in a scratch folder that ``pin`` made for them."""
+    """Rows in a scratch folder of their own."""
+
+    def __init__(self, rows: DataFrame, /, **metrics: Column):
+        super().__init__(rows, new_path(rows.sparkSession), **metrics)
 
     def release(self) -> None:
-        """Remove the files. Nothing that reads ``frame`` may run afterwards."""
+        """Remove that folder. Nothing that reads ``frame`` may run afterwards."""
         Location(self.frame.sparkSession, self.path).remove()
 
 
-def write(rows: DataFrame, path: str, /, **metrics: Column) -> Written:
-    """Write rows to a new folder, counting them and taking the given aggregates on the way."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in {**metrics, "rows": F.count("*")}.items()]
-    rows.observe(observation, *named).write.parquet(path)
-    frame = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Written(frame, path, observation.get)
-
-
 def pin(rows: DataFrame, /, **metrics: Column) -> Pin:
     """Compute rows now and keep them in the shared folder."""
-    written = write(rows, new_path(rows.sparkSession), **metrics)
-    pinned = Pin(written.frame, written.path, written.metrics)
+    pinned = Pin(rows, **metrics)
     if (scope := _open_scope.get()) is not None:
         scope.append(pinned)
     return pinned
 
 
+def read_pins(pins: Sequence[Pin]) -> DataFrame:
+    """The rows of several pins with one schema, as a single scan."""
+    first = pins[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*(each.path for each in pins))
+
+
 @contextmanager
 def temporary_pins() -> Iterator[None]:
     """Release, on leaving the block, whatever was pinned inside it."""

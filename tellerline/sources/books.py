@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerline.scale import scratch
+from tellerline.scale.joins import lookup
 from tellerline.scale.parallel import concurrently
 from tellerline.sources.files import Location
 from tellerline.sources.manifest import Manifest, patched
@@ -106,7 +107,7 @@ class Books:
         # Outcomes are written in batches of rising ``seq``, so this bound skips most files.
         oldest = requests.agg(F.min("seq")).first()[0]
         answered = self.read(feed.outcomes).where(F.col("seq") >= F.lit(oldest))
-        return requests.join(answered, "seq", "left_anti")
+        return lookup(requests, answered.select("seq"), "seq", "left_anti")
 
     def delivery(self, *feeds: Table) -> str:
         """Names the files now in the feeds. As an occasion, it tells new work from a restart."""
@@ -188,7 +189,7 @@ class Step:
 
     def publish_now(self, name: str, rows: DataFrame) -> scratch.Written:
         """Like ``publish``, but written at once, so that the rows can be counted and read back."""
-        return scratch.write(rows, self._point(name, self._new_folder(name)))
+        return scratch.Written(rows, self._point(name, self._new_folder(name)))
 
     def report(self, rows: DataFrame) -> None:
         """Keep ``rows`` as the step's own result, which a restart returns again."""

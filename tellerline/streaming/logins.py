@@ -16,7 +16,7 @@ from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import REMOVED, Field, Table
 from tellerline.sources.tables import USER_REQUESTS, USERS
-from tellerline.streaming.runner import follow
+from tellerline.streaming.runner import each_once, follow
 
 LOGIN_TALLIES = Table(
     "login_tallies",
@@ -57,7 +57,7 @@ def stream_last_login(
     books = Books(spark, source, target)
 
     def work(step: Step, batch: DataFrame) -> None:
-        attempts = users.judge_logins(books.read(USERS), batch).dropna(subset="user_id")
+        attempts = users.judge_logins(books.read(USERS), batch).where(F.isnotnull("user_id"))
         new = _tallied(
             attempts.select(
                 "user_id",
@@ -69,7 +69,7 @@ def stream_last_login(
         )
         earlier = books.read(LOGIN_TALLIES).join(new, "user_id", "left_semi")
         tallies = pin(_tallied(new.unionByName(earlier))).frame
-        moved = books.read(USERS).join(tallies.dropna(subset="last_success"), "user_id")
+        moved = books.read(USERS).join(tallies.where(F.isnotnull("last_success")), "user_id")
         moved = moved.where("last_login IS DISTINCT FROM last_success")
         step.patch(LOGIN_TALLIES, tallies)
         step.patch(USERS, moved.withColumn("last_login", F.col("last_success")))
@@ -113,7 +113,7 @@ def stream_failed_login_bursts(
 
 def _attempts(books: Books, files_per_batch: int | None) -> DataFrame:
     requests = books.stream(USER_REQUESTS, files_per_batch)
-    return users.login_attempts(requests).dropna(subset="username").dropDuplicates(["seq"])
+    return each_once(users.login_attempts(requests).where(F.isnotnull("username")), "seq")
 
 
 def _tallied(tallies: DataFrame) -> DataFrame:

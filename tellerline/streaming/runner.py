@@ -1,13 +1,30 @@
 """Turning each micro-batch of a stream into one step on the books."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tellerline.scale.scratch import pin, temporary_pins
 from tellerline.sources.books import Books, Step
 
 
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose integer ``key`` the stream has seen before, in this batch or any other.
+
+    A stream's deduplication shuffles every copy to one task. Thinning each chunk of rows first
+    keeps a flood of copies of one row from all landing there.
+    """
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield chunk.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def follow(
     books: Books,
     name: str,

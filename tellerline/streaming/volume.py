@@ -9,7 +9,7 @@ from tellerline.operators.rates import PAIR
 from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import LEDGER
-from tellerline.streaming.runner import follow
+from tellerline.streaming.runner import each_once, follow
 
 HOURLY_VOLUME = Table(
     "hourly_transfer_volume",
@@ -39,12 +39,14 @@ def stream_transfer_volume(
     A row counts in its own hour however late it comes, so no watermark ever closes an hour.
     """
     books = Books(spark, source, target)
-    totals = (
+    transfers = (
         books.stream(LEDGER, files_per_batch)
-        .dropna(subset="transaction_date")
+        .where(F.isnotnull("transaction_date"))
         .withColumn("hour_start", hour_start("transaction_date"))
         .select("transaction_id", "hour_start", *PAIR, "amount")
-        .dropDuplicates(["transaction_id"])
+    )
+    totals = (
+        each_once(transfers, "transaction_id")
         .groupBy(*HOURLY_VOLUME.key_columns)
         .agg(
             F.count("*").alias("transfers"),

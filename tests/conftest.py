@@ -11,6 +11,9 @@ from tellerline.scale.limits import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 from tellerline.session import local_session
 from tests.awkward_bank import write_awkward_bank
 
+# Limits so low that a few hundred rows take the paths meant for huge tables.
+CRAMPED = {TASK_ROWS_SETTING: "40", BROADCAST_ROWS_SETTING: "0"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -44,8 +47,7 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def cramped(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few hundred rows take the paths meant for huge tables."""
-    with settings(spark, {TASK_ROWS_SETTING: "40", BROADCAST_ROWS_SETTING: "0"}):
+    with settings(spark, CRAMPED):
         yield
 
 

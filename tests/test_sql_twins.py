@@ -1,19 +1,32 @@
 """Each job that has a SQL twin must return the same names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tellerline.catalog import jobs, sql_twins
 from tests.comparing import assert_matches_sql
+from tests.conftest import CRAMPED, settings
 
 JOBS, TWINS = jobs(), sql_twins()
+SETTINGS = {"sample_bank": {}, "awkward_bank": CRAMPED}
 
 
-@pytest.mark.parametrize("name", TWINS)
-def test_on_realistic_data(spark, sample_bank, name):
-    assert_matches_sql(JOBS[name](spark, sample_bank), TWINS[name], sample_bank)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected comparisons on one bank. Small jobs mostly wait, so several run at a time."""
+    folder = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), TWINS[name], folder)
+
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("cramped")
 @pytest.mark.parametrize("name", TWINS)
-def test_on_awkward_data_with_hot_keys_split(spark, awkward_bank, name):
-    assert_matches_sql(JOBS[name](spark, awkward_bank), TWINS[name], awkward_bank)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

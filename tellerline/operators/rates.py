@@ -1,7 +1,7 @@
 """Exchange rates. A rate holds for exactly its pair: no inverse or cross rate is ever derived."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +59,23 @@ def rate_history(rates: DataFrame, currency: str) -> DataFrame:
     )
 
 
+def rate_coverage_gaps(
+    rates: DataFrame, needs: DataFrame, as_of: datetime, max_age: timedelta
+) -> DataFrame:
+    """The pairs in ``needs`` whose rate is missing, not yet in force or older than ``max_age``."""
+    finding = (
+        F.when(F.isnull("newest_since"), "missing")
+        .when(F.isnull("current_since"), "not_yet_in_force")
+        .when(F.col("current_since") < instant(as_of - max_age), "stale")
+    )
+    return (
+        needs.where("currency_from != currency_to")
+        .join(latest_rates(rates, as_of), list(PAIR), "left")
+        .select(*needs.columns, finding.alias("finding"), "current_since")
+        .where("finding IS NOT NULL")
+    )
+
+
 def with_rate(rows: DataFrame, rates: DataFrame, at: str, name: str = "exchange_rate") -> DataFrame:
     """Add the rate from ``currency_from`` to ``currency_to`` in force at the time in column ``at``.
 

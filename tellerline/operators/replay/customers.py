@@ -22,7 +22,7 @@ from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT, find_existing
 from tellerline.operators.maintenance import batch_of
 from tellerline.operators.replay import payments
 from tellerline.operators.replay.timeline import Effects, until_stable
-from tellerline.scale.joins import union_all
+from tellerline.scale.joins import lookup, union_all
 from tellerline.scale.ordering import earlier_sum, previous, scan_by_key
 from tellerline.scale.parallel import concurrently
 from tellerline.scale.scratch import pin
@@ -41,6 +41,16 @@ from tellerline.sources.tables import (
 _DELETES = {ACCOUNTS: "delete_account", CLIENTS: "delete_client"}
 
 
+@dataclass(frozen=True)
+class _Money:
+    """The calls that set balances, the account versions they leave, and the judged transfers."""
+
+    updated: Applied
+    corrected: Applied
+    versions: DataFrame
+    transfers: DataFrame
+
+
 @dataclass(frozen=True)
 class _World:
     """What follows from one guess. ``clients`` and ``accounts`` are all that ever exist."""
@@ -49,8 +59,7 @@ class _World:
     accounts: DataFrame
     opened: Applied
     signed_up: Applied
-    versions: DataFrame
-    transfers: DataFrame
+    money: _Money
 
 
 class CustomerReplay:
@@ -63,14 +72,18 @@ class CustomerReplay:
         feeds: Mapping[Table, DataFrame],
     ):
         self._stored, self._marks, self._feeds = stored, marks, feeds
-        self._changes = changes = feeds[CHANGE_REQUESTS]
-        self._quoted = rates.upsert_exchange_rates(stored[RATES], changes)
-        self._registered = maintenance.add_clients(stored[CLIENTS], changes, marks[CLIENTS])
-        self._all_clients = pin(with_inserted(stored[CLIENTS], self._registered.outcomes)).frame
-        closings = batch_of(changes, "delete_account").requests
+        self._changes = feeds[CHANGE_REQUESTS]
+        self._side_by_side = partial(concurrently, self._changes.sparkSession)
+        self._quoted = rates.upsert_exchange_rates(stored[RATES], self._changes)
+        closings = batch_of(self._changes, "delete_account").requests
         in_ledger = maintenance.accounts_in_use(stored[LEDGER]).distinct()
-        closings = find_existing(closings, "account_id", in_ledger, "account_id", "in_ledger")
-        self._possible_closings = pin(closings.where("NOT in_ledger")).frame
+        self._registered, self._possible_closings = self._side_by_side(
+            [
+                lambda: maintenance.add_clients(stored[CLIENTS], self._changes, marks[CLIENTS]),
+                lambda: pin(lookup(closings, in_ledger, "account_id", "left_anti")).frame,
+            ]
+        )
+        self._all_clients = pin(with_inserted(stored[CLIENTS], self._registered.outcomes)).frame
 
     def replay(self, effects: Effects) -> None:
         """Find the deletions that succeed, and record all that follows from them."""
@@ -85,19 +98,16 @@ class CustomerReplay:
 
     def _follow(self, deletions: DataFrame) -> tuple[_World, DataFrame]:
         clients, opened, accounts = self._open_accounts(deletions)
-        overwrites = union_all((a.outcomes for a in self._account_updates(accounts)), True)
-        versions = pin(payments.account_versions(accounts, overwrites.where("applied"))).frame
-        requests, quotes = self._feeds[TRANSFER_REQUESTS], self._quoted.outcomes.where(accepted())
         stored_users, sign_ups = self._stored[USERS], self._feeds[USER_REQUESTS]
-        settle = partial(
-            payments.settle_amid_changes, requests, accounts, versions, self._stored[RATES], quotes
+        signed_up, money = self._side_by_side(
+            [
+                lambda: users.create_users(stored_users, clients, sign_ups, self._marks[USERS]),
+                lambda: self._move_money(accounts),
+            ]
         )
-        sign_up = partial(users.create_users, stored_users, clients, sign_ups, self._marks[USERS])
-        judged, signed_up = concurrently(deletions.sparkSession, [settle, sign_up])
-
         all_users = with_inserted(stored_users, signed_up.outcomes)
-        world = _World(clients, accounts, opened, signed_up, versions, judged)
-        return world, self._deletions(clients, accounts, all_users, judged.where(accepted()))
+        better = self._deletions(clients, accounts, all_users, money.transfers.where(accepted()))
+        return _World(clients, accounts, opened, signed_up, money), better
 
     def _open_accounts(self, deletions: DataFrame) -> tuple[DataFrame, Applied, DataFrame]:
         clients = _with_deletions(self._all_clients, CLIENTS, deletions)
@@ -111,11 +121,20 @@ class CustomerReplay:
         accounts = _with_deletions(with_inserted(stored, opened.outcomes), ACCOUNTS, deletions)
         return clients, opened, pin(accounts).frame
 
-    def _account_updates(self, accounts: DataFrame) -> tuple[Applied, Applied]:
-        return (
-            maintenance.update_accounts(accounts, self._changes),
-            maintenance.set_balances(accounts, self._changes),
+    def _move_money(self, accounts: DataFrame) -> _Money:
+        updated, corrected = self._side_by_side(
+            [
+                lambda: maintenance.update_accounts(accounts, self._changes),
+                lambda: maintenance.set_balances(accounts, self._changes),
+            ]
         )
+        overwrites = updated.outcomes.unionByName(corrected.outcomes, allowMissingColumns=True)
+        versions = payments.account_versions(accounts, overwrites.where("applied"))
+        quotes = self._quoted.outcomes.where(accepted())
+        judged = payments.settle_amid_changes(
+            self._feeds[TRANSFER_REQUESTS], accounts, versions, self._stored[RATES], quotes
+        )
+        return _Money(updated, corrected, versions, judged)
 
     def _deletions(
         self, clients: DataFrame, accounts: DataFrame, all_users: DataFrame, posted: DataFrame
@@ -136,14 +155,20 @@ class CustomerReplay:
         )
 
     def _record(self, world: _World, effects: Effects) -> None:
-        edited = maintenance.update_clients(world.clients, self._changes)
-        updated, corrected = self._account_updates(world.accounts)
-        balances = payments.closing_balances(world.versions, world.transfers)
-        closing = updated.table.drop("balance").join(balances, "account_id")
-        posted = assign_keys(world.transfers, LEDGER.key, self._marks[LEDGER], where=accepted())
-        online = users.replay_after_sign_ups(
-            self._stored[USERS], world.signed_up, self._feeds[USER_REQUESTS], True
+        money, calls = world.money, self._feeds[USER_REQUESTS]
+        edited, posted, online = self._side_by_side(
+            [
+                lambda: maintenance.update_clients(world.clients, self._changes),
+                lambda: assign_keys(
+                    money.transfers, LEDGER.key, self._marks[LEDGER], where=accepted()
+                ),
+                lambda: users.replay_after_sign_ups(
+                    self._stored[USERS], world.signed_up, calls, new_users_may_change=True
+                ),
+            ]
         )
+        balances = payments.closing_balances(money.versions, money.transfers)
+        closing = money.updated.table.drop("balance").join(balances, "account_id")
 
         effects.tables[RATES] = self._quoted.table
         effects.tables[USERS] = online.table
@@ -158,7 +183,7 @@ class CustomerReplay:
         for table, applied in inserts.items():
             effects.high_water[table] = applied.high_water
             effects.record(applied.outcomes, table.key)
-        for applied in (self._quoted, edited, updated, corrected):
+        for applied in (self._quoted, edited, money.updated, money.corrected):
             effects.record(applied.outcomes)
         effects.record(online.outcomes.where("kind != 'create_user'"))
         effects.record(_delete_outcomes(self._changes, ACCOUNTS, world.accounts))

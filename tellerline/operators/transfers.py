@@ -5,17 +5,19 @@ sent. Each credit is taken to cents before anything is added up.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerline import codes
+from tellerline import codes, policy
 from tellerline.functions.money import MONEY, TOTAL, or_zero
 from tellerline.functions.outcomes import Rule, accepted, blank_if_rejected, with_outcome
 from tellerline.operators.funding import fund_in_order
 from tellerline.operators.keys import assign_keys
-from tellerline.operators.rates import with_rate
+from tellerline.operators.rates import PAIR, with_rate
 from tellerline.scale.joins import lookup
+from tellerline.scale.ordering import Blocks, previous
 from tellerline.sources.tables import LEDGER, TRANSFER_REQUESTS
 
 
@@ -78,13 +80,7 @@ def ledger_rows(numbered: DataFrame) -> DataFrame:
 
 def price_transfers(accounts: DataFrame, rates: DataFrame, requests: DataFrame) -> DataFrame:
     """Add both currencies, the source's stored ``balance``, the rate and the sum ``credited``."""
-    sources = accounts.selectExpr(
-        "account_id AS from_account_id", "currency AS currency_from", "balance"
-    )
-    targets = accounts.selectExpr("account_id AS to_account_id", "currency AS currency_to")
-    rows = requests.select(*TRANSFER_REQUESTS.columns).distinct()
-    rows = lookup(lookup(rows, sources, "from_account_id"), targets, "to_account_id")
-    return with_credit(with_rate(rows, rates, "ts"))
+    return with_credit(with_rate(_with_accounts(requests, accounts), rates, "ts"))
 
 
 def with_credit(rated: DataFrame) -> DataFrame:
@@ -118,3 +114,39 @@ def outcomes_by_source(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(F.col("from_account_id").alias("account_id")).agg(
         F.count_if(accepted()).alias("accepted"), F.count_if(~accepted()).alias("rejected")
     )
+
+
+def needed_pairs(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per currency pair, the ``accounts`` valued at its rate and the ``requests`` priced at it."""
+    valuations = accounts.select(
+        F.col("currency").alias("currency_from"), F.lit(policy.BASE_CURRENCY).alias("currency_to")
+    )
+    pricings = _with_accounts(requests, accounts).select(*PAIR, "seq").dropna()
+    return (
+        valuations.unionByName(pricings, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.count_if(F.isnull("seq")).alias("accounts"), F.count("seq").alias("requests"))
+    )
+
+
+def repeated_transfer_requests(requests: DataFrame, within: timedelta) -> DataFrame:
+    """Requests like the last one with the same accounts and amount, and made ``within`` its time.
+
+    Each has a ``seq`` of its own, so settlement would pay it again.
+    """
+    terms = ["from_account_id", "to_account_id", "amount"]
+    complete = requests.select(*TRANSFER_REQUESTS.columns).dropna()
+    compared = Blocks.plan(complete, terms, ["seq"]).scan(
+        complete.distinct(), earlier_seq=previous("seq"), earlier_ts=previous("ts")
+    )
+    allowed = F.make_dt_interval(secs=F.lit(within.total_seconds()))
+    return compared.where(F.abs(F.col("ts") - F.col("earlier_ts")) <= allowed)
+
+
+def _with_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    sources = accounts.selectExpr(
+        "account_id AS from_account_id", "currency AS currency_from", "balance"
+    )
+    targets = accounts.selectExpr("account_id AS to_account_id", "currency AS currency_to")
+    rows = requests.select(*TRANSFER_REQUESTS.columns).distinct()
+    return lookup(lookup(rows, sources, "from_account_id"), targets, "to_account_id")

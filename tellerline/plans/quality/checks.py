@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerline.operators import integrity
+from tellerline.operators import conform, integrity
 from tellerline.scale.joins import union_all
-from tellerline.sources.books import read_tables
+from tellerline.sources.books import read_table, read_tables
 from tellerline.sources.schema import Table
-from tellerline.sources.tables import EXPORTS
+from tellerline.sources.tables import CLIENTS, EXPORTS, export_named
 
 
 def check_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -28,5 +28,12 @@ def check_references(spark: SparkSession, source: str) -> DataFrame:
     return union_all(integrity.check_references(exports[t], t, exports) for t in children)
 
 
+def conform_table(spark: SparkSession, source: str, *, table: str = CLIENTS.name) -> DataFrame:
+    """One export as its declared types would hold it: empty text null, dates in whole seconds."""
+    declared = export_named(table)
+    rows = conform.conform_table(read_table(spark, source, declared), declared)
+    return rows.select(*declared.columns)
+
+
 def _read_exports(spark: SparkSession, source: str) -> dict[Table, DataFrame]:
     return dict(zip(EXPORTS, read_tables(spark, source, *EXPORTS)))

@@ -1,13 +1,19 @@
 """Keeping and reading the exchange rate table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerline.operators import rates
+from tellerline.operators import rates, transfers
 from tellerline.policy import DEFAULT_RUN_TIME
-from tellerline.sources.books import Books, Step, read_table
-from tellerline.sources.tables import CHANGE_OUTCOMES, CHANGE_REQUESTS, RATES
+from tellerline.sources.books import Books, Step, read_table, read_tables
+from tellerline.sources.tables import (
+    ACCOUNTS,
+    CHANGE_OUTCOMES,
+    CHANGE_REQUESTS,
+    RATES,
+    TRANSFER_REQUESTS,
+)
 
 
 def upsert_exchange_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -27,6 +33,22 @@ def rate_history(spark: SparkSession, source: str, *, currency: str = "EUR") ->
     return rates.rate_history(read_table(spark, source, RATES), currency)
 
 
+def rate_coverage_gaps(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    max_age_days: int = 4,
+) -> DataFrame:
+    """Currency pairs that accounts or pending transfers need, but that lack a fresh rate.
+
+    Worth running before the close: a missing rate rejects transfers and values balances at par.
+    """
+    quotes, accounts, requests = read_tables(spark, source, RATES, ACCOUNTS, TRANSFER_REQUESTS)
+    needs = transfers.needed_pairs(accounts, requests)
+    return rates.rate_coverage_gaps(quotes, needs, run_time, timedelta(max_age_days))
+
+
 def upsert(books: Books) -> DataFrame:
     """Commit the next rate table and the outcomes, once per delivery of the change feed."""
 

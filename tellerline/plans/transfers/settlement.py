@@ -1,11 +1,13 @@
 """From transfer requests to balances and ledger rows."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.models import unusual
 from tellerline.operators import keys, transfers
 from tellerline.plans.steps import feed_inputs
-from tellerline.sources.books import Books, Step, read_tables
+from tellerline.sources.books import Books, Step, read_table, read_tables
 from tellerline.sources.tables import ACCOUNTS, LEDGER, RATES, TRANSFER_OUTCOMES, TRANSFER_REQUESTS
 
 
@@ -50,6 +52,12 @@ def assign_keys(spark: SparkSession, source: str, target: str | None = None) ->
     return books.run_once("assign_keys", books.delivery(TRANSFER_REQUESTS), work)
 
 
+def repeated_transfer_requests(spark: SparkSession, source: str, *, minutes: int = 60) -> DataFrame:
+    """Pending transfers that soon repeat an earlier one, and so may be double submissions."""
+    requests = read_table(spark, source, TRANSFER_REQUESTS)
+    return transfers.repeated_transfer_requests(requests, timedelta(minutes=minutes))
+
+
 def unusual_transfer_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score pending transfers by how far amount, payee and hour are from the sender's habits."""
     tables = read_tables(spark, source, LEDGER, TRANSFER_REQUESTS, ACCOUNTS, RATES)

@@ -214,6 +214,11 @@ CHANGE_REQUESTS = Table(
 FEEDS = (TRANSFER_REQUESTS, USER_REQUESTS, CHANGE_REQUESTS)
 
 
+def export_named(name: str) -> Table:
+    """The export of that name."""
+    return {table.name: table for table in EXPORTS}[name]
+
+
 def parent_of(field: Field) -> Table:
     """The table whose key a foreign key holds."""
-    return next(table for table in EXPORTS if table.name == field.parent)
+    return export_named(field.parent)

@@ -9,6 +9,16 @@ from datetime import date, datetime
 from tellerline.catalog import Job, jobs
 from tellerline.session import build_session
 
+_HELP = {
+    "source": "folder of exports and feeds, or the target of earlier jobs",
+    "target": "folder for the tables that the job writes",
+    "run_time": "the moment that the run is for, such as '2024-02-29 12:00'",
+    "first_night": "the first day to catch up on, such as 2024-02-15",
+    "last_night": "the last day to catch up on",
+    "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
+    "poll_seconds": "keep running, and look for new files this often",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
@@ -45,7 +55,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             type=_reader(kind),
             required=required,
             default=None if required else parameter.default,
-            help=None if required else "default: %(default)s",
+            help=_HELP.get(name, "default: %(default)s"),
         )
 
 

@@ -51,6 +51,12 @@ def cramped(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def selected_parameters(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of each test that is going to run in the requesting module."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params for item in tests if hasattr(item, "callspec")]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

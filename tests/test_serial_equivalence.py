@@ -1,6 +1,7 @@
 """Jobs that apply a feed in bulk must leave what handling it call by call would leave."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -24,10 +25,50 @@ from tellerline.sources.tables import (
 )
 from tests.building import write_bank
 from tests.comparing import assert_same_rows
+from tests.conftest import selected_parameters
 from tests.serial_bank import SerialBank, calls_of
 
 JOBS = jobs()
 
+# Jobs that handle one kind of call, with that kind and the table they edit.
+SINGLE_KIND = {
+    "add_accounts": ("add_account", ACCOUNTS),
+    "update_accounts": ("update_account", ACCOUNTS),
+    "update_by_key": ("set_balance", ACCOUNTS),
+    "delete_accounts": ("delete_account", ACCOUNTS),
+    "add_clients": ("add_client", CLIENTS),
+    "update_clients": ("update_client", CLIENTS),
+    "delete_clients": ("delete_client", CLIENTS),
+    "add_employees": ("add_employee", EMPLOYEES),
+    "add_departments": ("add_department", DEPARTMENTS),
+    "reassign_departments": ("move_employee", EMPLOYEES),
+    "upsert_exchange_rates": ("set_rate", RATES),
+    "verify_logins": ("login", USERS),
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory):
+    """Each selected job on its bank. Small jobs mostly wait, so several run at a time."""
+
+    def run(job, folder, target):
+        return JOBS[job](spark, folder, target), Books(spark, folder, target)
+
+    with ThreadPoolExecutor(5) as pool:
+        started = {}
+        for chosen in reversed(selected_parameters(request)):
+            folder = request.getfixturevalue(chosen["bank"])
+            target = str(tmp_path_factory.mktemp("target"))
+            started[chosen["job"], folder] = pool.submit(run, chosen["job"], folder, target)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def finished(runs, job, bank):
+    """What the job returned, and the books that it wrote."""
+    return runs[job, bank].result()
+
 
 def assert_books_match(books, serial, feed, calls, *tables):
     for table in tables:
@@ -37,44 +78,30 @@ def assert_books_match(books, serial, feed, calls, *tables):
     assert outcomes.where("reason IS NULL OR (code != 0 AND reason = 'ok')").isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("job", "kind", "tables"),
-    [
-        ("add_accounts", "add_account", [ACCOUNTS]),
-        ("update_accounts", "update_account", [ACCOUNTS]),
-        ("update_by_key", "set_balance", [ACCOUNTS]),
-        ("delete_accounts", "delete_account", [ACCOUNTS]),
-        ("add_clients", "add_client", [CLIENTS]),
-        ("update_clients", "update_client", [CLIENTS]),
-        ("delete_clients", "delete_client", [CLIENTS]),
-        ("add_employees", "add_employee", [EMPLOYEES]),
-        ("add_departments", "add_department", [DEPARTMENTS]),
-        ("reassign_departments", "move_employee", [EMPLOYEES]),
-        ("upsert_exchange_rates", "set_rate", [RATES]),
-        ("verify_logins", "login", [USERS]),
-    ],
-)
-def test_written_tables_and_outcomes(spark, awkward_bank, target, job, kind, tables):
+@pytest.mark.parametrize("job", SINGLE_KIND)
+def test_written_tables_and_outcomes(finished, job, bank):
+    kind, table = SINGLE_KIND[job]
     feed = USER_REQUESTS if kind == "login" else CHANGE_REQUESTS
-    serial = SerialBank(awkward_bank)
-    calls = serial.handle(calls_of(awkward_bank, feed, kind))
-    JOBS[job](spark, awkward_bank, target)
-    assert_books_match(Books(spark, awkward_bank, target), serial, feed, calls, *tables)
+    serial = SerialBank(bank)
+    calls = serial.handle(calls_of(bank, feed, kind))
+    assert_books_match(finished[1], serial, feed, calls, table)
 
 
-def test_settle_transfers(spark, bank, target):
+@pytest.mark.parametrize("job", ["settle_transfers"])
+def test_balances_ledger_and_outcomes_agree(finished, bank):
+    result, books = finished
     serial = SerialBank(bank)
     calls = serial.handle(calls_of(bank, TRANSFER_REQUESTS))
-    assert_same_rows(JOBS["settle_transfers"](spark, bank, target), calls)
-    books = Books(spark, bank, target)
+    assert_same_rows(result, calls)
     assert_books_match(books, serial, TRANSFER_REQUESTS, calls, ACCOUNTS)
     assert_same_rows(books.read(LEDGER).distinct(), serial.table(LEDGER))
 
 
-def test_create_users(spark, bank, target):
+@pytest.mark.parametrize("job", ["create_users"])
+def test_sign_ups_are_first_come_first_served(finished, bank):
+    result, books = finished
     serial = SerialBank(bank)
     calls = serial.handle(calls_of(bank, USER_REQUESTS, "create_user"))
-    result = JOBS["create_users"](spark, bank, target)
     blank = dict.fromkeys(result.columns)
     users = {k: {**u, "password_hex": u["hashed_password"].hex()} for k, u in serial.users.items()}
     expected = (
@@ -82,20 +109,23 @@ def test_create_users(spark, bank, target):
         for call in calls
     )
     assert_same_rows(result, expected)
-    assert_books_match(Books(spark, bank, target), serial, USER_REQUESTS, calls, USERS)
+    assert_books_match(books, serial, USER_REQUESTS, calls, USERS)
 
 
 @pytest.mark.parametrize(
     ("job", "kinds"), [("change_passwords", ["change_password"]), ("replay_user_activity", [])]
 )
-def test_password_changes_chain(spark, bank, target, job, kinds):
+def test_password_changes_chain(finished, bank, kinds):
+    result, books = finished
     serial = SerialBank(bank)
     calls = serial.handle(calls_of(bank, USER_REQUESTS, *kinds))
-    assert_same_rows(JOBS[job](spark, bank, target), calls)
-    assert_books_match(Books(spark, bank, target), serial, USER_REQUESTS, calls, USERS)
+    assert_same_rows(result, calls)
+    assert_books_match(books, serial, USER_REQUESTS, calls, USERS)
 
 
-def test_end_of_day_close(spark, bank, target):
+@pytest.mark.parametrize("job", ["end_of_day_close"])
+def test_each_stage_of_the_close_sees_the_one_before(finished, bank):
+    result, books = finished
     serial = SerialBank(bank)
     quotes = serial.handle(calls_of(bank, CHANGE_REQUESTS, "set_rate"))
     calls = serial.handle(calls_of(bank, TRANSFER_REQUESTS))
@@ -109,14 +139,14 @@ def test_end_of_day_close(spark, bank, target):
         (key, counts[key, True], counts[key, False], totals.get(key), client["status"])
         for key, client in serial.clients.items()
     )
-    assert_same_rows(JOBS["end_of_day_close"](spark, bank, target), expected)
-    books = Books(spark, bank, target)
+    assert_same_rows(result, expected)
     assert_books_match(books, serial, CHANGE_REQUESTS, quotes, RATES)
     assert_books_match(books, serial, TRANSFER_REQUESTS, calls, ACCOUNTS, CLIENTS)
 
 
-def test_replay_all_requests(spark, bank, target):
-    check_full_replay(spark, bank, target)
+@pytest.mark.parametrize("job", ["replay_all_requests"])
+def test_all_feeds_together(finished, bank):
+    check_full_replay(*finished, bank)
 
 
 def test_replay_untangles_calls_that_depend_on_each_other_across_feeds(spark, tmp_path, target):
@@ -149,11 +179,13 @@ def test_replay_untangles_calls_that_depend_on_each_other_across_feeds(spark, tm
         other = USER_REQUESTS if "password" in arguments else CHANGE_REQUESTS
         call = {"seq": seq, "ts": datetime(2024, 2, 20) + timedelta(minutes=seq), "kind": kind}
         feeds[TRANSFER_REQUESTS if kind == "transfer" else other].append({**call, **arguments})
-    calls = check_full_replay(spark, write_bank(tmp_path / "bank", feeds), target)
+    source = write_bank(tmp_path / "bank", feeds)
+    result = JOBS["replay_all_requests"](spark, source, target)
+    calls = check_full_replay(result, Books(spark, source, target), source)
     assert [call["code"] for call in calls] == [code for *_, code in story]
 
 
-def check_full_replay(spark, folder, target):
+def check_full_replay(result, books, folder):
     calls = []
     for feed in FEEDS:
         clock = datetime.min
@@ -164,8 +196,7 @@ def check_full_replay(spark, folder, target):
     serial = SerialBank(folder, full_replay=True)
     calls = serial.handle([{**call, "turn": n} for n, call in enumerate(calls, start=1)])
 
-    assert_same_rows(JOBS["replay_all_requests"](spark, folder, target).drop("reason"), calls)
-    books = Books(spark, folder, target)
+    assert_same_rows(result.drop("reason"), calls)
     for table in (DEPARTMENTS, EMPLOYEES, CLIENTS, ACCOUNTS, RATES, USERS):
         assert_same_rows(books.read(table), serial.table(table))
     for log in (MOVEMENTS, LEDGER):

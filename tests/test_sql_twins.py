@@ -6,7 +6,7 @@ import pytest
 
 from tellerline.catalog import jobs, sql_twins
 from tests.comparing import assert_matches_sql
-from tests.conftest import CRAMPED, settings
+from tests.conftest import CRAMPED, selected_parameters, settings
 
 JOBS, TWINS = jobs(), sql_twins()
 SETTINGS = {"sample_bank": {}, "awkward_bank": CRAMPED}
@@ -16,8 +16,7 @@ SETTINGS = {"sample_bank": {}, "awkward_bank": CRAMPED}
 def comparisons(request, spark):
     """The selected comparisons on one bank. Small jobs mostly wait, so several run at a time."""
     folder = request.getfixturevalue(request.param)
-    tests = (item for item in request.session.items if item.module is request.module)
-    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    selected = dict.fromkeys(chosen["name"] for chosen in selected_parameters(request))
 
     def compare(name):
         assert_matches_sql(JOBS[name](spark, folder), TWINS[name], folder)

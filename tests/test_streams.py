@@ -2,7 +2,9 @@
 
 import random
 import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -23,6 +25,7 @@ from tellerline.sources.tables import (
     TRANSFER_REQUESTS,
     USER_REQUESTS,
 )
+from tellerline.streaming.volume import HOURLY_VOLUME
 from tests.building import arrow_table, read_rows, write_bank
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.serial_bank import SerialBank, calls_of
@@ -41,7 +44,9 @@ class LiveFeed:
 
     def deliver(self, rows):
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
+        hidden = self._folder / "_incoming"
+        pq.write_table(arrow_table(self._table, rows), hidden)
+        hidden.rename(self._folder / f"{number}.parquet")
 
 
 def in_any_order(rows):
@@ -156,3 +161,25 @@ def test_a_future_quote_reaches_the_board_when_its_time_comes(spark, tmp_path, t
     job = JOBS["stream_current_rates"]
     assert tuples(job(spark, feed.source, target, files_per_batch=1), "rate") == [(2,)]
     assert tuples(job(spark, feed.source, target, run_time=datetime(2024, 3, 1)), "rate") == [(3,)]
+
+
+def test_a_polling_stream_picks_up_files_as_they_come(spark, tmp_path, target):
+    feed = LiveFeed(write_bank(tmp_path / "bank", {}), LEDGER, tmp_path / "live")
+    row = {"currency_from": "EUR", "currency_to": "BGN", "transaction_date": datetime(2024, 1, 1)}
+
+    def written_total():
+        return tuples(Books(spark, feed.source, target).read(HOURLY_VOLUME), "total_amount")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = JOBS["stream_transfer_volume"]
+        running = pool.submit(job, spark, feed.source, target, poll_seconds=1)
+        deadline = time.monotonic() + 300
+        try:
+            for key in (1, 2):
+                feed.deliver([{**row, "transaction_id": key, "amount": 5}] * 3)
+                while written_total() != [(5 * key,)]:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()

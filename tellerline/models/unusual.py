@@ -1,6 +1,8 @@
 """How unusual a pending transfer is for the account that sends it."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import policy
@@ -11,14 +13,11 @@ from tellerline.scale.joins import lookup
 from tellerline.scale.scratch import pin
 from tellerline.sources.tables import TRANSFER_REQUESTS
 
-_PAYER = "from_account_id"
-
 # The whole bank's habits weigh as much as this many of an account's own transfers.
 _PRIOR_TRANSFERS = 3
 
 # The day is cut into parts of this many hours.
 _HOURS_PER_PART = 3
-_DAY_PARTS = range(24 // _HOURS_PER_PART)
 
 # Keeps an account that always pays the same sum from making a cent's difference look extreme.
 _MIN_VARIANCE = 0.05
@@ -38,60 +37,29 @@ def unusual_transfer_scores(
     An account with little ``history`` leans on the habits of the whole bank. A request without a
     positive amount is no payment, so it has no amount score.
     """
-    payments = ledger.where("amount > 0")
-    payments = once(payments, *ENDS, "amount", "currency_from", "transaction_date")
-    payments = _described(payments.withColumnRenamed("transaction_date", "ts"), rates)
-    part_counts = F.array(*(F.expr(f"count_if(part = {part})") for part in _DAY_PARTS))
-    past = pin(
+    payments = ledger.where("amount > 0").withColumnRenamed("transaction_date", "ts")
+    payments = _described(once(payments, *ENDS, "amount", "currency_from", "ts"), rates)
+    bank = pin(
         payments.select(*ENDS, "size", "part"),
         mean=F.coalesce(F.avg("size"), F.lit(0.0)),
         variance=F.coalesce(F.var_pop("size"), F.lit(1.0)),
-        **{f"part_{part}": part_counts[part] for part in _DAY_PARTS},
+        parts=F.to_json(_part_counts()),
     )
-    bank_parts = [past[f"part_{part}"] + 1 for part in _DAY_PARTS]
-    prior_parts = F.lit([_PRIOR_TRANSFERS * count / sum(bank_parts) for count in bank_parts])
-
-    payees = past.frame.groupBy(*ENDS).agg(F.count("*").alias("times_paid"))
-    deviation = F.col("size") - past["mean"]
-    habits = (
-        past.frame.groupBy(_PAYER)
-        .agg(
-            F.count("*").alias("history"),
-            F.count("size").alias("sized"),
-            F.sum(deviation).alias("deviations"),
-            F.sum(deviation * deviation).alias("squares"),
-            part_counts.alias("parts"),
-        )
-        .join(payees.groupBy(_PAYER).agg(F.count("*").alias("payees")), _PAYER)
-    )
-
+    payees = bank.frame.groupBy(*ENDS).agg(F.count("*").alias("times_paid"))
     currencies = accounts.selectExpr("account_id AS from_account_id", "currency AS currency_from")
-    sources = habits.join(currencies, _PAYER, "full")
-    pending = requests.select(*TRANSFER_REQUESTS.columns).distinct()
-    pending = _described(lookup(lookup(pending, sources, _PAYER), payees, ENDS), rates)
-    pending = pending.fillna(0, ["history", "sized", "deviations", "squares", "payees"])
-
-    weight = F.col("sized") + _PRIOR_TRANSFERS
-    shift = F.col("deviations") / weight
-    variance = (F.col("squares") + _PRIOR_TRANSFERS * past["variance"]) / weight - shift * shift
-    amount_score = F.pow(deviation - shift, 2) / (2 * F.greatest(variance, F.lit(_MIN_VARIANCE)))
-
-    # Witten-Bell smoothing: each payee was new once, which tells how likely the next is to be.
-    chances = F.coalesce("times_paid", F.col("payees") + 1)
-    payee_score = F.ln((F.col("history") + F.col("payees") + 1) / chances)
+    payers = _habits(bank.frame, payees).join(currencies, "from_account_id", "full")
 
-    parts = F.coalesce(F.zip_with("parts", prior_parts, lambda own, bank: own + bank), prior_parts)
-    hour_score = F.ln(F.array_max(parts) / F.get(parts, "part"))
-
-    scored = pending.select(
+    pending = requests.select(*TRANSFER_REQUESTS.columns).distinct()
+    pending = lookup(lookup(pending, payers, "from_account_id"), payees, ENDS)
+    scored = _described(pending, rates).select(
         "seq",
         *ENDS,
-        F.when(F.isnotnull("rate"), converted("amount", "rate")).alias("amount_bgn"),
-        "history",
+        converted("amount", "rate").alias("amount_bgn"),
+        or_zero("history").alias("history"),
         F.isnull("times_paid").alias("new_payee"),
-        amount_score.alias("amount_score"),
-        payee_score.alias("payee_score"),
-        hour_score.alias("hour_score"),
+        _amount_score(bank["mean"], bank["variance"]).alias("amount_score"),
+        _payee_score().alias("payee_score"),
+        _hour_score(json.loads(bank["parts"])).alias("hour_score"),
     )
     total = or_zero("amount_score") + F.col("payee_score") + F.col("hour_score")
     return scored.withColumn("score", total)
@@ -110,3 +78,48 @@ def _described(transfers: DataFrame, rates: DataFrame) -> DataFrame:
             "part": F.expr(f"int(hour(ts) div {_HOURS_PER_PART})"),
         }
     )
+
+
+def _part_counts() -> Column:
+    return F.array(*(F.count_if(F.col("part") == part) for part in range(24 // _HOURS_PER_PART)))
+
+
+def _habits(payments: DataFrame, payees: DataFrame) -> DataFrame:
+    """Per paying account, the sums from which its usual amounts, payees and hours follow."""
+    variety = payees.groupBy("from_account_id").agg(F.count("*").alias("payees"))
+    return (
+        payments.groupBy("from_account_id")
+        .agg(
+            F.count("*").alias("history"),
+            F.count("size").alias("sized"),
+            F.sum("size").alias("sizes"),
+            F.sum(F.pow("size", 2)).alias("squares"),
+            _part_counts().alias("parts"),
+        )
+        .join(variety, "from_account_id")
+    )
+
+
+def _amount_score(bank_mean: float, bank_variance: float) -> Column:
+    weight = or_zero("sized") + _PRIOR_TRANSFERS
+    mean = (or_zero("sizes") + _PRIOR_TRANSFERS * bank_mean) / weight
+    mean_square = (or_zero("squares") + _PRIOR_TRANSFERS * (bank_variance + bank_mean**2)) / weight
+    variance = F.greatest(mean_square - F.pow(mean, 2), F.lit(_MIN_VARIANCE))
+    return F.pow(F.col("size") - mean, 2) / (2 * variance)
+
+
+def _payee_score() -> Column:
+    # Witten-Bell smoothing: each payee was new once, which tells how likely the next is to be.
+    firsts = or_zero("payees") + 1
+    return F.ln((or_zero("history") + firsts) / F.coalesce("times_paid", firsts))
+
+
+def _hour_score(bank_counts: list[int]) -> Column:
+    total = sum(bank_counts) + len(bank_counts)
+    counts = F.array(
+        *(
+            or_zero(F.col("parts")[part]) + _PRIOR_TRANSFERS * (count + 1) / total
+            for part, count in enumerate(bank_counts)
+        )
+    )
+    return F.ln(F.array_max(counts) / F.get(counts, "part"))

@@ -190,7 +190,7 @@ def _add_fault(rows: DataFrame, applies: Column, reason: str) -> DataFrame:
 
 def _with_value_faults(conformed: DataFrame, table: Table, parents: Parents) -> DataFrame:
     """Add ``fault``: the first column or foreign key rule that the row's values break."""
-    fault = F.coalesce(_unreadable(), first_fault(table.fields[table.key_length :]))
+    fault = F.coalesce(_unreadable(), first_fault(table.value_fields))
     rows = conformed.withColumn("fault", fault).drop(UNREADABLE)
     for field in table.foreign_keys:
         parent = parent_of(field)

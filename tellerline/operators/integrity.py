@@ -1,6 +1,6 @@
 """Checks of a table against its declared rules. Each lists what breaks them and changes nothing."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
         rows.where(first_fault(checked).isNotNull())
         .selectExpr(
             f"'{table.name}' AS table_name",
-            f"{_key_text(table)} AS row_key",
+            f"{_key_text(table.key_fields)} AS row_key",
             f"inline(array({findings}))",
         )
         .where("rule IS NOT NULL")
@@ -54,20 +54,26 @@ def check_unique(rows: DataFrame, table: Table) -> DataFrame:
 
     ``distinct_rows`` is 1 where they are mere copies. Only keys and fingerprints are shuffled.
     """
-    primary_name = table.key if table.key_length == 1 else _COMPOSITE_KEY_NAME
-    values = {primary_name: _key_text(table)}
-    values |= {name: f"nullif(string({name}), '')" for name in table.unique_columns}
-    keys = ", ".join(f"struct('{k}' AS key_name, {v} AS key_value)" for k, v in values.items())
-    return (
-        rows.select(F.expr(f"inline(array({keys}))"), row_fingerprint(table).alias("fingerprint"))
-        .where("key_value IS NOT NULL")
-        .groupBy("key_name", "key_value", "fingerprint")
-        .count()
-        .groupBy("key_name", "key_value")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
-        .select(F.lit(table.name).alias("table_name"), "*")
-    )
+
+    def clashes(fields: Sequence[Field]) -> DataFrame:
+        columns = [field.name for field in fields]
+        return (
+            rows.groupBy(*columns, row_fingerprint(table))
+            .count()
+            .groupBy(*columns)
+            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+            .selectExpr(
+                f"'{table.name}' AS table_name",
+                f"'{columns[0] if len(columns) == 1 else _COMPOSITE_KEY_NAME}' AS key_name",
+                f"IF(row_count > 1, {_key_text(fields)}, NULL) AS key_value",
+                "row_count",
+                "distinct_rows",
+            )
+            .where("key_value != ''")
+        )
+
+    keys = [table.key_fields, *([field] for field in table.fields if field.unique)]
+    return union_all(map(clashes, keys))
 
 
 def check_references(
@@ -104,7 +110,7 @@ def _broken_rule(field: Field) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _key_text(table: Table) -> str:
+def _key_text(fields: Sequence[Field]) -> str:
     def text(field: Field) -> str:
         cast = f"string({field.name})"
         if field.type != TIMESTAMP:
@@ -112,5 +118,5 @@ def _key_text(table: Table) -> str:
         # The cast drops trailing zeros, and date_format would go through the session's zone.
         return f"rpad(IF(contains({cast}, '.'), {cast}, {cast} || '.'), 26, '0')"
 
-    parts = [text(field) for field in table.fields[: table.key_length]]
+    parts = [text(field) for field in fields]
     return parts[0] if len(parts) == 1 else f"concat_ws('|', {', '.join(parts)})"

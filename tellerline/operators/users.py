@@ -37,7 +37,7 @@ def create_users(
     rows = requests_of(requests, "create_user", "client_id", "username", *columns)
     rows = conform_table(rows, USERS).drop(UNREADABLE)
     rows = find_existing(rows, "client_id", clients, "client_id", "client_exists")
-    rows = rows.withColumns({"fault": first_fault(USERS.fields[1:]), "taken": F.lit(False)})
+    rows = rows.withColumns({"fault": first_fault(USERS.value_fields), "taken": F.lit(False)})
     rows = pin(_mark_taken(rows, users.withColumn("seq", F.lit(_BEFORE_ANY_REQUEST)))).frame
 
     candidates = rows.where("fault IS NULL AND client_exists AND NOT taken")
@@ -111,17 +111,7 @@ def replay_after_sign_ups(
     everyone = with_inserted(users, created.outcomes)
     changes = change_passwords(everyone if new_users_may_change else users, requests).outcomes
     changes = pin(changes).frame
-
-    attempts = _with_owner(login_attempts(requests).distinct(), everyone)
-    resets = changes.where(accepted()).selectExpr("seq", "user_id", "hashed_password AS reset_to")
-    timeline = pin(attempts.drop("username").unionByName(resets, allowMissingColumns=True))
-    known = timeline.frame.where(F.isnotnull("user_id"))
-    known = scan_by_key(known, ["user_id"], ["seq"], timeline.rows, reset=previous("reset_to"))
-    known = known.where(F.isnull("reset_to")).withColumn(
-        "hashed_password", F.coalesce("reset", "hashed_password")
-    )
-    unknown = timeline.frame.where("user_id IS NULL")
-    logins = _login_outcomes(known.drop("reset").unionByName(unknown))
+    logins = _logins_between_changes(everyone, requests, changes.where(accepted()))
 
     strays = requests.where(~F.col("kind").isin(*KINDS)).select("seq", "kind").distinct()
     strays = with_outcome(strays, Rule(F.lit(True), codes.INVALID, "unknown kind"))
@@ -146,6 +136,21 @@ def judge_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     return _login_outcomes(_with_owner(attempts, users))
 
 
+def _logins_between_changes(users: DataFrame, requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Judge each login against the digest that the user's last earlier change left."""
+    attempts = _with_owner(login_attempts(requests).distinct(), users).drop("username")
+    resets = changes.selectExpr("seq", "user_id", "hashed_password AS reset_to")
+    events = pin(attempts.unionByName(resets, allowMissingColumns=True))
+    owned, unowned = (events.frame.where(test("user_id")) for test in (F.isnotnull, F.isnull))
+    current = (
+        scan_by_key(owned, ["user_id"], ["seq"], events.rows, latest=previous("reset_to"))
+        .where("reset_to IS NULL")
+        .withColumn("hashed_password", F.coalesce("latest", "hashed_password"))
+        .drop("latest")
+    )
+    return _login_outcomes(current.unionByName(unowned))
+
+
 def _mark_taken(sign_ups: DataFrame, holders: DataFrame) -> DataFrame:
     """Set ``taken`` where a holder with a lower ``seq`` has the same client or username."""
     for column in USERS.unique_columns:

@@ -56,6 +56,7 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": str(partitions),
+        "spark.buffer.pageSize": "2m",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -47,6 +47,14 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def key_fields(self) -> tuple[Field, ...]:
+        return self.fields[: self.key_length]
+
+    @property
+    def value_fields(self) -> tuple[Field, ...]:
+        return self.fields[self.key_length :]
+
     @property
     def key_columns(self) -> list[str]:
         return self.columns[: self.key_length]

@@ -17,7 +17,7 @@ from tellerline.plans.ledger import reports
 from tellerline.plans.transfers import settlement
 from tellerline.plans.workforce import staffing
 from tellerline.policy import DEFAULT_RUN_TIME
-from tellerline.sources.books import read_table
+from tellerline.sources.books import read_table, read_tables
 from tellerline.sources.tables import ACCOUNTS, EMPLOYEES, LEDGER, RATES, TRANSFER_REQUESTS
 from tests.building import frame, read_rows
 from tests.comparing import duck, records, tuples
@@ -194,6 +194,24 @@ def test_each_kind_of_oddity_raises_its_own_score(spark):
         assert row["score"] - row[part] == pytest.approx(plain["score"] - plain[part])
 
 
+def test_tampered_requests_outscore_the_real_ones(spark, sample_bank):
+    # Every tenth request is tampered with for the test: a larger sum, to a stranger, at night.
+    rng, requests, tampered = random.Random(6), {}, set()
+    for request in read_rows(sample_bank, TRANSFER_REQUESTS):
+        if request["seq"] not in requests and 0 < (request["amount"] or 0) < 10**9:
+            requests[request["seq"]] = request
+    for seq in rng.sample(sorted(requests), len(requests) // 10):
+        night = requests[seq]["ts"].replace(hour=3)
+        requests[seq].update(amount=requests[seq]["amount"] * 30, to_account_id=-1, ts=night)
+        tampered.add(seq)
+
+    ledger, accounts, rates = read_tables(spark, sample_bank, LEDGER, ACCOUNTS, RATES)
+    pending = frame(spark, TRANSFER_REQUESTS, requests.values())
+    scored = unusual_transfer_scores(ledger, pending, accounts, rates)
+    seqs, scores = zip(*tuples(scored, "seq", "score"))
+    assert area_under_curve(scores, np.isin(seqs, list(tampered))) > 0.85
+
+
 def test_every_request_gets_a_finite_score(spark, bank):
     scores = tuples(settlement.unusual_transfer_scores(spark, bank), "seq", "score")
     asked = {request["seq"] for request in read_rows(bank, TRANSFER_REQUESTS)}

@@ -10,13 +10,16 @@ _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 1_000_000
 _BROADCAST_ROWS = 1_000_000
 
+# Pieces reach partitions by hash, so it takes several for each partition to even the load out.
+_PIECES_PER_PARTITION = 8
+
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one task should walk through in order."""
     if configured := spark.conf.get(TASK_ROWS_SETTING, None):
         return int(configured)
-    half_a_partition = total_rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(half_a_partition, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(total_rows // pieces, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
 
 
 def largest_task_rows(spark: SparkSession) -> int:

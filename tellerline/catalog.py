@@ -28,5 +28,6 @@ def jobs() -> dict[str, Job]:
 
 def sql_twins() -> dict[str, str]:
     """DuckDB SQL over views named like the tables, for each job at its default settings."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    folders = (Path(package.__file__).parent for package in (plans, streaming))
+    files = sorted(file for folder in folders for file in folder.rglob("*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

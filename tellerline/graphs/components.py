@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerline.scale.joins import lookup
 from tellerline.scale.limits import task_rows
-from tellerline.scale.scratch import pin
+from tellerline.scale.scratch import pin, temporary_pins
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,6 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns each ``node`` with ``group_id``, the lowest id of its group, and ``group_size``.
     """
+    with temporary_pins() as keep:
+        names = keep(pin(_group_names(edges))).frame
+    groups = names.groupBy("name").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(names, groups, "name").select("node", "group_id", "group_size")
+
+
+def _group_names(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``name`` that it shares with just the nodes connected to it."""
     links = pin(_undirected(edges.toDF("a", "b")))
     renamings = []
     while True:
@@ -38,11 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         names = lookup(renaming, names.toDF("name", "final_name"), "name").select(
             "node", F.coalesce("final_name", "name").alias("name")
         )
-    names = pin(names).frame
-    groups = names.groupBy("name").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(names, groups, "name").select("node", "group_id", "group_size")
+    return names
 
 
 def _undirected(links: DataFrame) -> DataFrame:

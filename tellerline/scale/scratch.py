@@ -7,7 +7,7 @@ frame only once, lets readers prune columns, and tells the planner the true size
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -21,6 +21,8 @@ from tellerline.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Options = Mapping[str, str] | None
+
 _OBSERVATION_SECONDS = 30
 
 _own_folders: dict[str, str] = {}
@@ -31,13 +33,15 @@ _open_scope: ContextVar[list["Pin"] | None] = ContextVar("pins", default=None)
 class Written:
     """Writes rows to a new folder, counting them and taking the given aggregates on the way.
 
-    ``frame`` reads the rows back, and ``written[name]`` is the aggregate of that name.
+    ``frame`` reads the rows back, and ``written[name]`` is the aggregate of that name. ``options``
+    go to the Parquet writer.
     """
 
-    def __init__(self, rows: DataFrame, path: str, /, **metrics: Column):
+    def __init__(self, rows: DataFrame, path: str, options: Options = None, /, **metrics: Column):
         self._aggregates = [F.count("*").alias("rows"), *(m.alias(n) for n, m in metrics.items())]
         self._observation = Observation()
-        rows.observe(self._observation, *self._aggregates).write.parquet(path)
+        observed = rows.observe(self._observation, *self._aggregates)
+        observed.write.options(**(options or {})).parquet(path)
         self.path = path
         self.frame = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -62,17 +66,17 @@ class Written:
 class Pin(Written):
     """Rows in a scratch folder of their own."""
 
-    def __init__(self, rows: DataFrame, /, **metrics: Column):
-        super().__init__(rows, new_path(rows.sparkSession), **metrics)
+    def __init__(self, rows: DataFrame, options: Options = None, /, **metrics: Column):
+        super().__init__(rows, new_path(rows.sparkSession), options, **metrics)
 
     def release(self) -> None:
         """Remove that folder. Nothing that reads ``frame`` may run afterwards."""
         Location(self.frame.sparkSession, self.path).remove()
 
 
-def pin(rows: DataFrame, /, **metrics: Column) -> Pin:
+def pin(rows: DataFrame, options: Options = None, /, **metrics: Column) -> Pin:
     """Compute rows now and keep them in the shared folder."""
-    pinned = Pin(rows, **metrics)
+    pinned = Pin(rows, options, **metrics)
     if (scope := _open_scope.get()) is not None:
         scope.append(pinned)
     return pinned
@@ -85,12 +89,22 @@ def read_pins(pins: Sequence[Pin]) -> DataFrame:
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
-    """Release, on leaving the block, whatever was pinned inside it."""
-    scope: list[Pin] = []
+def temporary_pins() -> Iterator[Callable[[Pin], Pin]]:
+    """Release, on leaving the block, whatever was pinned inside it.
+
+    Yields a function that spares a pin, which then belongs to the enclosing block, if any.
+    """
+    outer, scope = _open_scope.get(), []
+
+    def keep(pinned: Pin) -> Pin:
+        scope.remove(pinned)
+        if outer is not None:
+            outer.append(pinned)
+        return pinned
+
     token = _open_scope.set(scope)
     try:
-        yield
+        yield keep
     finally:
         _open_scope.reset(token)
         for pinned in scope:
@@ -115,4 +129,4 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="tellerline-")
+    return tempfile.gettempdir()

@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tellerline.scale.limits import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
-from tellerline.session import local_session
+from tellerline.session import local_session, overridden
 from tests.awkward_bank import write_awkward_bank
 
 # Limits so low that a few hundred rows take the paths meant for huge tables.
@@ -47,7 +46,7 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def cramped(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, CRAMPED):
+    with overridden(spark, CRAMPED):
         yield
 
 
@@ -55,19 +54,3 @@ def selected_parameters(request: pytest.FixtureRequest) -> list[dict]:
     """The parameters of each test that is going to run in the requesting module."""
     tests = (item for item in request.session.items if item.module is request.module)
     return [item.callspec.params for item in tests if hasattr(item, "callspec")]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerline.functions import dates
+from tellerline.session import overridden
 from tests.comparing import tuples
-from tests.conftest import settings
 
 
 @pytest.mark.parametrize(
@@ -42,7 +42,7 @@ def test_the_tenure_cutoff_agrees_with_months_between(spark):
 
 def test_times_in_a_daylight_saving_gap_stay_put(spark):
     moment = datetime(2023, 3, 26, 3, 30, 59, 999_999)
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Sofia"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Sofia"}):
         row = spark.range(1).select(F.explode(dates.instants([moment])).alias("at"))
         rules = (dates.whole_seconds, dates.hour_start, dates.epoch_seconds)
         found = row.select(*(rule("at") for rule in rules))

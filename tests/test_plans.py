@@ -10,8 +10,8 @@ from tellerline.catalog import jobs
 from tellerline.scale import scratch
 from tellerline.scale.joins import lookup
 from tellerline.scale.limits import BROADCAST_ROWS_SETTING
+from tellerline.session import overridden
 from tellerline.sources.files import Location
-from tests.conftest import settings
 
 JOBS = jobs()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,9 +48,9 @@ def test_top_earners_are_cut_before_the_shuffle(spark, sample_bank, plan_of):
 
 
 def test_rates_are_broadcast_only_within_the_limit(spark, sample_bank, plan_of):
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
         small = plan_of(JOBS["convert_amounts"](spark, sample_bank))
-        with settings(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        with overridden(spark, {BROADCAST_ROWS_SETTING: "100"}):
             large = plan_of(JOBS["convert_amounts"](spark, sample_bank))
     assert "BroadcastHashJoin" in small
     assert "Broadcast" not in large and "SortMergeJoin" in large
@@ -63,7 +63,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, NO_AUTOMATIC_BROADCAST | sensitive):
+    with overridden(spark, NO_AUTOMATIC_BROADCAST | sensitive):
         joined = lookup(facts, facts.groupBy("key").count(), "key")
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)

@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tellerline.catalog import jobs, sql_twins
+from tellerline.session import overridden
 from tests.comparing import assert_matches_sql
-from tests.conftest import CRAMPED, selected_parameters, settings
+from tests.conftest import CRAMPED, selected_parameters
 
 JOBS, TWINS = jobs(), sql_twins()
 SETTINGS = {"sample_bank": {}, "awkward_bank": CRAMPED}
@@ -21,7 +22,7 @@ def comparisons(request, spark):
     def compare(name):
         assert_matches_sql(JOBS[name](spark, folder), TWINS[name], folder)
 
-    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+    with overridden(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -21,7 +21,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    edges = pin(edges.toDF("node", "target", "weight")).frame
+    given = pin(edges.toDF("node", "target", "weight"))
+    edges = given.frame
     sent = edges.groupBy("node").agg(F.sum("weight").alias("sent"))
     shares = lookup(edges, sent, "node").selectExpr(
         "node", "target", f"{damping}D * weight / sent AS share", "0D AS gift"
@@ -29,6 +30,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     # A loop on each node hands it its base score, and keeps it in every step's result.
     nodes = edges.selectExpr("explode(array(node, target)) AS node").distinct()
     links = pin(shares.union(nodes.selectExpr("node", "node", "0D", f"1 - {damping}D")))
+    given.release()
     routes = broadcast_if_small(links.frame, links.rows)
 
     def step(scores: DataFrame) -> DataFrame:
@@ -54,4 +56,5 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         scores = current.frame
         if stale:
             stale.release()
+    links.release()
     return scores.select("node", (F.col("score") / (current["mean"] or 1.0)).alias("score"))

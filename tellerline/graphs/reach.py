@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.scale.joins import broadcast_if_small
+from tellerline.scale.joins import broadcast_if_small, lookup
+from tellerline.scale.limits import task_rows
 from tellerline.scale.ordering import Blocks
-from tellerline.scale.scratch import Pin, pin
+from tellerline.scale.scratch import Pin, pin, read_pins, temporary_pins
 
 _FROM_THE_START = -(2**63)
 
@@ -20,64 +21,52 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Follow ``edges`` (time, source, target) from ``origins``, with strictly rising times.
 
     Returns each ``node`` reached, origins aside, with the earliest ``time`` and the node it came
-    ``via``. Each pass takes one hop from the nodes whose arrival has just improved. A long thin
-    trail would need a pass per hop, so later passes also sweep one block of the edges in time
-    order, which follows any number of hops within it.
+    ``via``. The edges are read once. Each pass takes one hop from the *frontier*, the nodes whose
+    arrival has just improved, and then drops the edges that can no longer improve any. A long thin
+    trail would need a pass per hop, so later passes also sweep the earliest block of edges in time
+    order, which follows any number of hops within it. So does the pass at which all fit one block.
     """
-    edges = edges.toDF("time", "via", "node")
-    start = origins.toDF("node").select(
-        "node",
-        F.lit(_FROM_THE_START).alias("time"),
-        F.lit(None).cast("bigint").alias("via"),
-        F.lit(True).alias("improved"),
-    )
-    blocks = _blocks_in_order(edges)
-    current = _pin_arrivals(start)
-    hops = 0
-    while current["improved"]:
-        offers = _hop(edges, current)
-        hops += 1
-        if hops > _HOPS_BEFORE_SWEEPS and (block := next(blocks, None)) is not None:
-            offers = offers.unionByName(_sweep(block, current))
-        stale, current = current, _pin_arrivals(_best(current.frame, offers))
-        stale.release()
-    return current.frame.where(F.col("via").isNotNull()).select("node", "time", "via")
+    start = origins.toDF("node").distinct()
+    start = start.selectExpr("node", f"{_FROM_THE_START}L AS time", "bigint(NULL) AS via")
+    with temporary_pins() as keep:
+        frontiers = [pin(start, earliest=F.min("time"))]
+        useful = pin(_still_useful(edges.toDF("time", "via", "node"), frontiers[-1]))
+        while useful.rows:
+            offers = _hop(useful.frame, frontiers[-1])
+            few = useful.rows <= task_rows(edges.sparkSession, useful.rows)
+            if few or len(frontiers) > _HOPS_BEFORE_SWEEPS:
+                earliest = Blocks.plan(useful.frame, [], ["time"], useful.rows).holds(0)
+                offers = offers.unionByName(_sweep(useful.frame.where(earliest), frontiers[-1]))
+            frontiers.append(pin(_first_offers(offers), earliest=F.min("time")))
+            stale, useful = useful, pin(_still_useful(useful.frame, frontiers[-1]))
+            stale.release()
+        return keep(pin(_first_offers(read_pins(frontiers).where("via IS NOT NULL")))).frame
 
 
-def _pin_arrivals(arrivals: DataFrame) -> Pin:
-    earliest = F.expr("min(IF(improved, time, NULL))")
-    return pin(arrivals, improved=F.count_if("improved"), earliest_improved=earliest)
+def _still_useful(edges: DataFrame, frontier: Pin) -> DataFrame:
+    """The edges after the frontier's earliest arrival, and before any that their target has."""
+    arrivals = frontier.frame.selectExpr("node", "time AS arrival")
+    late_enough = edges.where(F.col("time") > F.lit(frontier["earliest"]))
+    targeted = lookup(late_enough, broadcast_if_small(arrivals, frontier.rows), "node")
+    return targeted.where("arrival IS NULL OR time < arrival").drop("arrival")
 
 
-def _hop(edges: DataFrame, arrivals: Pin) -> DataFrame:
-    frontier = arrivals.frame.where("improved").selectExpr("node AS via", "time AS since")
-    late_enough = edges.where(F.col("time") > arrivals["earliest_improved"])
-    onward = late_enough.join(broadcast_if_small(frontier, arrivals["improved"]), "via")
-    return onward.where("time > since").drop("since")
+def _hop(edges: DataFrame, frontier: Pin) -> DataFrame:
+    return lookup(edges, _departures(frontier), "via", "inner").where("time > since").drop("since")
 
 
-def _best(arrivals: DataFrame, offers: DataFrame) -> DataFrame:
-    known = arrivals.selectExpr("node", "time", "via", "time AS known_time")
-    return (
-        known.unionByName(offers, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.min("time").alias("time"),
-            F.min_by("via", "time").alias("via"),
-            (~F.min("time").eqNullSafe(F.min("known_time"))).alias("improved"),
-        )
-    )
+def _departures(frontier: Pin) -> DataFrame:
+    departures = frontier.frame.selectExpr("node AS via", "time AS since")
+    return broadcast_if_small(departures, frontier.rows)
 
 
-def _blocks_in_order(edges: DataFrame) -> Iterator[DataFrame]:
-    """The edges in spans of time that each fit one task, earliest first."""
-    blocks = Blocks.plan(edges, [], ["time"])
-    for number in range(len(blocks)):
-        yield edges.where(blocks.holds(number))
+def _first_offers(offers: DataFrame) -> DataFrame:
+    first = F.min("time").alias("time"), F.min_by("via", "time").alias("via")
+    return offers.groupBy("node").agg(*first)
 
 
-def _sweep(block: DataFrame, arrivals: Pin) -> DataFrame:
-    """The first usable edge into each node, given the known arrivals and those found on the way."""
+def _sweep(block: DataFrame, frontier: Pin) -> DataFrame:
+    """The first usable edge into each node, from the frontier or from nodes reached on the way."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached: dict[int, int] = {}
@@ -90,10 +79,9 @@ def _sweep(block: DataFrame, arrivals: Pin) -> DataFrame:
                 taken.append(is_first)
             yield batch.filter(pa.array(taken, pa.bool_()))
 
-    known = arrivals.frame.selectExpr("node AS via", "time AS since")
     return (
         block.distinct()
-        .join(broadcast_if_small(known, arrivals.rows), "via", "left")
+        .join(_departures(frontier), "via", "left")
         .selectExpr("time", "via", "node", "coalesce(since < time, false) AS is_open")
         .repartition(1)
         .sortWithinPartitions("time")

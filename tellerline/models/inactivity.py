@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.dates import instant, month_start
+from tellerline.models.fitting import fit_until_converged
 from tellerline.operators.ledger import once
 from tellerline.scale.scratch import pin
 
@@ -48,7 +49,7 @@ def predict_account_inactivity(ledger: DataFrame, month: datetime) -> DataFrame:
         array_to_vector(F.col("past_features")).alias("features"),
         F.col("was_inactive").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
+    model = fit_until_converged(LogisticRegression(regParam=1e-3, tol=1e-5), examples)
     terms = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
     log_odds = sum(terms, F.lit(model.intercept))
     # Further digits would only reflect the order in which the tasks' sums were added.

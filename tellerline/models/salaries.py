@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.dates import instant
+from tellerline.models.fitting import fit_until_converged
 
 _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 
@@ -35,7 +36,8 @@ def salary_benchmark(employees: DataFrame, as_of: datetime) -> DataFrame:
         encoder = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=2**31 - 1)
         assembler = VectorAssembler(inputCols=["indicators", "years"], outputCol="features")
         design = assembler.transform(encoder.fit(paid).transform(paid))
-        fitted = LinearRegression(maxIter=2_000, tol=1e-14).fit(design).transform(design)
+        model = fit_until_converged(LinearRegression(maxIter=2_000, tol=1e-14), design)
+        fitted = model.transform(design)
 
     expected = F.exp("prediction")
     return fitted.select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import policy
+from tellerline.models.fitting import fit_until_converged
 from tellerline.operators.ledger import account_activity
 from tellerline.scale.joins import lookup
 from tellerline.scale.scratch import Pin, pin
@@ -53,7 +54,7 @@ def _label(points: Pin, position: Column, segments: int) -> DataFrame:
         means = KMeans(
             k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=0.01
         )
-        labelled = means.fit(located).transform(located).drop("features")
+        labelled = fit_until_converged(means, located).transform(located).drop("features")
         pinned = pin(labelled, used=F.size(F.collect_set("segment")))
         if pinned["used"] == segments:
             return pinned.frame

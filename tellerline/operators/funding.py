@@ -19,6 +19,7 @@ No decision is ever revised, so the result is exactly that of serial execution.
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,13 +150,22 @@ def _share_out(transfers: DataFrame, last: Pin, block_rows: int | None) -> DataF
 
 def _walk(transfers: DataFrame) -> DataFrame:
     """Add ``funded`` where a partition can tell, narrowing later bounds by its own decisions."""
-    inputs = ("payer", "payee", "amount", "credited", "low", "high")
+    accounts, sums = ("payer", "payee"), ("amount", "credited", "low", "high")
+
+    def cents(money: pa.Array) -> list[int]:
+        money = money.cast(pa.decimal128(38, 2))
+        halves = np.frombuffer(money.buffers()[1], np.int64, 2 * len(money), 16 * money.offset)
+        lows, highs = halves[0::2], halves[1::2]
+        if (highs == lows >> 63).all():
+            return lows.tolist()
+        return [high << 64 | low for low, high in zip(lows.view("u8").tolist(), highs.tolist())]
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         up, down = defaultdict(int), defaultdict(int)
         for batch in batches:
             verdicts = []
-            rows = zip(*(batch[name].to_pylist() for name in inputs))
+            columns = [batch[name].to_pylist() for name in accounts]
+            rows = zip(*columns, *(cents(batch[name]) for name in sums))
             for payer, payee, amount, credited, low, high in rows:
                 funded = amount <= low + up[payer]
                 if not funded and amount <= high + down[payer]:

@@ -17,7 +17,8 @@ from tellerline.operators.funding import fund_in_order
 from tellerline.operators.keys import assign_keys
 from tellerline.operators.rates import PAIR, with_rate
 from tellerline.scale.joins import lookup
-from tellerline.scale.ordering import Blocks, previous
+from tellerline.scale.ordering import earlier_max, scan_by_key
+from tellerline.scale.scratch import pin
 from tellerline.sources.tables import LEDGER, TRANSFER_REQUESTS
 
 
@@ -130,17 +131,42 @@ def needed_pairs(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def repeated_transfer_requests(requests: DataFrame, within: timedelta) -> DataFrame:
-    """Requests like the last one with the same accounts and amount, and made ``within`` its time.
+    """Requests made ``within`` the time of an earlier one with the same accounts and amount.
 
-    Each has a ``seq`` of its own, so settlement would pay it again.
+    Each has a ``seq`` of its own, so settlement would pay it again. ``earlier_seq`` and
+    ``earlier_ts`` name the first such request. Times need not rise with ``seq``.
+
+    With time cut into slots of that length, a request's reach is its own slot, an end of the one
+    before and a start of the one after. So running minimums of ``seq``, forwards and backwards
+    through each slot, find the answer without comparing pairs.
     """
     terms = ["from_account_id", "to_account_id", "amount"]
-    complete = requests.select(*TRANSFER_REQUESTS.columns).dropna()
-    compared = Blocks.plan(complete, terms, ["seq"]).scan(
-        complete.distinct(), earlier_seq=previous("seq"), earlier_ts=previous("ts")
+    complete = requests.select(*TRANSFER_REQUESTS.columns).dropna().distinct()
+    recurring = complete.groupBy(*terms).count().where("count > 1").drop("count")
+    width = max(within // timedelta(microseconds=1), 1)
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', ts)"
+    offers = [("slot", "true", "place", "false"), ("slot", "false", "-place", "false")]
+    asks = [("slot", "true", f"{width}L", "true")]
+    if within:
+        asks += [("slot + 1", "true", "place", "true"), ("slot - 1", "false", "-place", "true")]
+    roles = ", ".join(value for role in offers + asks for value in role)
+    events = pin(
+        lookup(complete, recurring, terms, "left_semi")
+        .selectExpr("*", f"{micros} DIV {width} AS slot", f"{micros} % {width} AS place")
+        .selectExpr("*", f"stack({len(offers + asks)}, {roles}) AS (lane, forwards, step, asks)")
+    )
+    scanned = scan_by_key(
+        events.frame,
+        [*terms, "lane", "forwards"],
+        ["step", "asks", "seq"],
+        events.rows,
+        first=earlier_max("IF(asks, NULL, struct(~seq AS earliness, seq, ts))"),
+    )
+    firsts = scanned.where("asks AND first.seq < seq").groupBy(*TRANSFER_REQUESTS.columns)
+    return firsts.agg(
+        F.min("first.seq").alias("earlier_seq"),
+        F.min_by("first.ts", "first.seq").alias("earlier_ts"),
     )
-    allowed = F.make_dt_interval(secs=F.lit(within.total_seconds()))
-    return compared.where(F.abs(F.col("ts") - F.col("earlier_ts")) <= allowed)
 
 
 def _with_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:

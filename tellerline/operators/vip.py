@@ -22,7 +22,7 @@ from tellerline import policy
 from tellerline.functions.dates import instants
 from tellerline.functions.money import EXACT_TOTAL, par, to_cents
 from tellerline.operators.rates import latest_rates, with_rate
-from tellerline.scale.joins import lookup
+from tellerline.scale.joins import broadcast_if_small, lookup
 
 
 def client_total_balances(
@@ -54,7 +54,7 @@ def recompute_vip_status(
         "client_id", "account_count", to_cents(F.col("total_balance")).alias("total_bgn")
     )
     return clients.join(totals, "client_id", "left").withColumns(
-        {"old_status": F.col("status"), "status": _immediate_status("total_bgn", threshold)}
+        {"old_status": F.col("status"), "status": immediate_status("total_bgn", threshold)}
     )
 
 
@@ -95,7 +95,7 @@ def vip_rule_differences(
         .select(
             "client_id",
             "immediate_total",
-            _immediate_status("immediate_total", threshold).alias("immediate_status"),
+            immediate_status("immediate_total", threshold).alias("immediate_status"),
             "daily_total",
             _daily_status("daily_total", threshold).alias("daily_status"),
         )
@@ -115,7 +115,7 @@ def vip_revaluation_history(
     at each currency's best rate are dropped before anything is multiplied out by day.
     """
     holdings = accounts.groupBy("client_id", "currency").agg(F.sum("balance").alias("balance"))
-    series = _rate_series(rates, days)
+    series = broadcast_if_small(_rate_series(rates, days), _currencies(rates) * len(days))
     ranges = series.selectExpr("currency", "array_min(series) AS low", "array_max(series) AS high")
     best = F.expr("sum(coalesce(greatest(balance * low, balance * high), balance))")
     hopeful = (
@@ -149,10 +149,10 @@ def vip_revaluation_history(
 
 def with_base_rates(accounts: DataFrame, rates: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``current_rate`` and ``newest_rate`` into the base currency, null where there is none."""
-    board = latest_rates(_into_base(rates), as_of).selectExpr(
+    board = latest_rates(into_base(rates), as_of).selectExpr(
         "currency_from AS currency", "current_rate", "newest_rate"
     )
-    return lookup(accounts, board, "currency")
+    return lookup(accounts, broadcast_if_small(board, rates.count()), "currency")
 
 
 def total_at(rate: str) -> Column:
@@ -160,14 +160,28 @@ def total_at(rate: str) -> Column:
     return F.sum(F.col("balance") * F.coalesce(rate, par())).cast(EXACT_TOTAL)
 
 
-def _into_base(rates: DataFrame) -> DataFrame:
+def into_base(rates: DataFrame) -> DataFrame:
+    """The quotes from other currencies into the base currency."""
     base = policy.BASE_CURRENCY
     return rates.where((F.col("currency_to") == base) & (F.col("currency_from") != base))
 
 
+def immediate_status(total: str, threshold: Decimal) -> Column:
+    """The status for the named total, or the present ``status`` if it is null."""
+    return (
+        F.when(F.col(total) >= threshold, policy.VIP_STATUS)
+        .when(F.col(total) < threshold, policy.STANDARD_STATUS)
+        .otherwise(F.col("status"))
+    )
+
+
+def _currencies(rates: DataFrame) -> int:
+    return into_base(rates).select("currency_from").distinct().count()
+
+
 def _rate_series(rates: DataFrame, days: Sequence[datetime]) -> DataFrame:
     """Per quoted ``currency``, the array ``series`` of its rates on the given days."""
-    quotes = _into_base(rates)
+    quotes = into_base(rates)
     calendar = quotes.select("currency_from", "currency_to").distinct()
     daily = with_rate(calendar.withColumn("day", F.explode(instants(days))), quotes, "day", "rate")
     entry = F.struct("day", F.coalesce("rate", par()).alias("rate"))
@@ -176,13 +190,5 @@ def _rate_series(rates: DataFrame, days: Sequence[datetime]) -> DataFrame:
     )
 
 
-def _immediate_status(total: str, threshold: Decimal) -> Column:
-    return (
-        F.when(F.col(total) >= threshold, policy.VIP_STATUS)
-        .when(F.col(total) < threshold, policy.STANDARD_STATUS)
-        .otherwise(F.col("status"))
-    )
-
-
 def _daily_status(total: str, threshold: Decimal) -> Column:
     return F.when(F.col(total) >= threshold, policy.VIP_STATUS).otherwise(F.col("status"))

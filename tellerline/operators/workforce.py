@@ -90,10 +90,10 @@ def lowest_payroll_department(employees: DataFrame, departments: DataFrame) -> D
 
 
 def average_salary_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each staffed department's mean salary, to cents."""
+    """Each staffed department's mean salary, to cents. Departments of one name count as one."""
     # ``avg`` keeps six places, and cutting that to two can move the mean by a cent.
-    mean = (F.col("payroll") / F.col("staff")).cast(SALARY)
-    return _payrolls(employees, departments).select("department", mean.alias("avg_salary"))
+    mean = (F.sum("payroll").cast("decimal(20,2)") / F.sum("staff")).cast(SALARY)
+    return _payrolls(employees, departments).groupBy("department").agg(mean.alias("avg_salary"))
 
 
 def recent_multi_department(

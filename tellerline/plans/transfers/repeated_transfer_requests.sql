@@ -1,4 +1,6 @@
-SELECT *, lag(seq) OVER alike AS earlier_seq, lag(ts) OVER alike AS earlier_ts
-FROM (SELECT DISTINCT * FROM transfer_requests WHERE COLUMNS(*) IS NOT NULL)
-WINDOW alike AS (PARTITION BY from_account_id, to_account_id, amount ORDER BY seq)
-QUALIFY ts BETWEEN earlier_ts - INTERVAL 1 HOUR AND earlier_ts + INTERVAL 1 HOUR
+WITH complete AS (SELECT DISTINCT * FROM transfer_requests WHERE COLUMNS(*) IS NOT NULL)
+SELECT later.*, min(earlier.seq) AS earlier_seq, arg_min(earlier.ts, earlier.seq) AS earlier_ts
+FROM complete later JOIN complete earlier USING (from_account_id, to_account_id, amount)
+WHERE earlier.seq < later.seq
+  AND later.ts BETWEEN earlier.ts - INTERVAL 1 HOUR AND earlier.ts + INTERVAL 1 HOUR
+GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerline.models import unusual
 from tellerline.operators import keys, transfers
 from tellerline.plans.steps import feed_inputs
+from tellerline.scale.scratch import pin, temporary_pins
 from tellerline.sources.books import Books, Step, read_table, read_tables
 from tellerline.sources.tables import ACCOUNTS, LEDGER, RATES, TRANSFER_OUTCOMES, TRANSFER_REQUESTS
 
@@ -61,7 +62,8 @@ def repeated_transfer_requests(spark: SparkSession, source: str, *, minutes: int
 def unusual_transfer_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score pending transfers by how far amount, payee and hour are from the sender's habits."""
     tables = read_tables(spark, source, LEDGER, TRANSFER_REQUESTS, ACCOUNTS, RATES)
-    return unusual.unusual_transfer_scores(*tables)
+    with temporary_pins() as keep:
+        return keep(pin(unusual.unusual_transfer_scores(*tables))).frame
 
 
 def settle(books: Books) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH payrolls AS (
     SELECT name, (sum(salary) * 100)::HUGEINT AS cents, count(*) AS staff
     FROM employees JOIN departments USING (department_id)
-    GROUP BY department_id, name
+    GROUP BY name
 )
 SELECT name AS department,
        ((sign(cents) * ((2 * abs(cents) + staff) // (2 * staff)))::BIGINT * 0.01)::DECIMAL(10, 2)

@@ -7,7 +7,7 @@ frame only once, lets readers prune columns, and tells the planner the true size
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -27,7 +27,7 @@ _OBSERVATION_SECONDS = 30
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
-_open_scope: ContextVar[list["Pin"] | None] = ContextVar("pins", default=None)
+_open_scope: ContextVar["Scope | None"] = ContextVar("pins", default=None)
 
 
 class Written:
@@ -78,7 +78,7 @@ def pin(rows: DataFrame, options: Options = None, /, **metrics: Column) -> Pin:
     """Compute rows now and keep them in the shared folder."""
     pinned = Pin(rows, options, **metrics)
     if (scope := _open_scope.get()) is not None:
-        scope.append(pinned)
+        scope.pins.append(pinned)
     return pinned
 
 
@@ -88,26 +88,35 @@ def read_pins(pins: Sequence[Pin]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(each.path for each in pins))
 
 
-@contextmanager
-def temporary_pins() -> Iterator[Callable[[Pin], Pin]]:
-    """Release, on leaving the block, whatever was pinned inside it.
+class Scope:
+    """The pins of one block. Calling it spares a pin, which then belongs to the enclosing block."""
 
-    Yields a function that spares a pin, which then belongs to the enclosing block, if any.
-    """
-    outer, scope = _open_scope.get(), []
+    def __init__(self, outer: "Scope | None"):
+        self.pins: list[Pin] = []
+        self._outer = outer
 
-    def keep(pinned: Pin) -> Pin:
-        scope.remove(pinned)
-        if outer is not None:
-            outer.append(pinned)
+    def __call__(self, pinned: Pin) -> Pin:
+        self.pins.remove(pinned)
+        if self._outer is not None:
+            self._outer.pins.append(pinned)
         return pinned
 
+    def everything(self) -> None:
+        """Spare all that has been pinned so far."""
+        for pinned in list(self.pins):
+            self(pinned)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[Scope]:
+    """Release, on leaving the block, whatever was pinned inside it and not spared."""
+    scope = Scope(_open_scope.get())
     token = _open_scope.set(scope)
     try:
-        yield keep
+        yield scope
     finally:
         _open_scope.reset(token)
-        for pinned in scope:
+        for pinned in scope.pins:
             pinned.release()
 
 

@@ -56,6 +56,36 @@ def test_rates_are_broadcast_only_within_the_limit(spark, sample_bank, plan_of):
     assert "Broadcast" not in large and "SortMergeJoin" in large
 
 
+@pytest.mark.parametrize("name", ["client_total_balances", "vip_revaluation_history"])
+def test_accounts_are_not_shuffled_by_currency(spark, awkward_bank, plan_of, name):
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(JOBS[name](spark, awkward_bank), "simple")
+    assert "BroadcastHashJoin [currency#" in plan and "SortMergeJoin [currency#" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["account_flow_rank", "transfer_network_groups", "trace_funds", "unusual_transfer_scores"],
+)
+def test_only_the_pin_behind_the_result_is_kept(spark, awkward_bank, name):
+    folder = Location(spark, scratch.new_path(spark).rpartition("/")[0])
+    before = len(folder.names())
+    assert not JOBS[name](spark, awkward_bank).isEmpty()
+    assert len(folder.names()) == before + 1
+
+
+def test_tracing_reads_the_ledger_once(spark, monkeypatch, awkward_bank):
+    files = []
+
+    def noting_pin(rows, **metrics):
+        files.extend(rows.inputFiles())
+        return scratch.pin(rows, **metrics)
+
+    monkeypatch.setattr("tellerline.graphs.reach.pin", noting_pin)
+    JOBS["trace_funds"](spark, awkward_bank)
+    assert sum("bank_transactions" in file for file in files) == 1
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan_of):
     facts = spark.range(60_000).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     sensitive = {

@@ -16,6 +16,8 @@ _HELP = {
     "first_night": "the first day to catch up on, such as 2024-02-15",
     "last_night": "the last day to catch up on",
     "files_per_batch": "the most files in one micro-batch (default: all that have arrived)",
+    "first_review": "the hour of the first review, such as '2024-02-15 00:00'",
+    "feeds_end": "'no' if more requests are to come for the time so far (default: yes)",
     "poll_seconds": "keep running, and look for new files this often",
 }
 
@@ -60,4 +62,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _reader(kind: type) -> Callable[[str], object]:
+    if kind is bool:
+        return lambda text: bool(("no", "yes").index(text))
     return kind.fromisoformat if kind in (date, datetime) else kind

@@ -1,5 +1,6 @@
 """Bringing raw rows to a table's declared types."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from tellerline import policy
 from tellerline.functions.dates import TIMESTAMP, instant, whole_seconds
 from tellerline.functions.text import empty_as_null, parse_decimal, parse_timestamp
+from tellerline.scale.joins import union_all
 from tellerline.sources.schema import RUN_TIME, Field, Table
 
 # Names the first column whose value could not be read or does not fit; null if there is none.
 UNREADABLE = "unreadable_column"
 
+# Whether any of the row's values is a default.
+DEFAULTED = "defaulted"
+
 
 def conform_table(
     raw: DataFrame, table: Table, run_time: datetime = policy.DEFAULT_RUN_TIME
@@ -42,6 +47,17 @@ def conform_table(
     return conformed.withColumns(dates) if dates else conformed
 
 
+def conform_layouts(layouts: Iterable[DataFrame], table: Table, run_time: datetime) -> DataFrame:
+    """Raw rows of several layouts as one table, with ``UNREADABLE`` and ``DEFAULTED``."""
+    with_default = {field.name for field in table.fields if field.default is not None}
+    return union_all(
+        conform_table(raw, table, run_time)
+        .select(*table.columns, UNREADABLE)
+        .withColumn(DEFAULTED, F.lit(not with_default.issubset(raw.columns)))
+        for raw in layouts
+    )
+
+
 def _default(field: Field, run_time: datetime) -> Column:
     return instant(run_time) if field.default is RUN_TIME else F.lit(field.default).cast(field.type)
 

@@ -20,6 +20,7 @@ from tellerline.operators.conform import UNREADABLE, conform_table
 from tellerline.operators.integrity import first_fault
 from tellerline.operators.keys import Keyed, assign_keys
 from tellerline.operators.lifetimes import DELETED_AT, find_existing
+from tellerline.operators.precedence import stamps_of
 from tellerline.scale.joins import lookup, union_all, with_presence
 from tellerline.scale.parallel import concurrently
 from tellerline.scale.scratch import pin
@@ -42,13 +43,15 @@ class Applied:
 
     ``table`` is the table afterwards and ``outcomes`` has one row per request. ``high_water`` is
     the highest key given out, if rows could be inserted. ``changes``, where given, holds only the
-    rows that differ, with ``REMOVED`` marking deletions.
+    rows that differ, with ``REMOVED`` marking deletions. ``stamps``, where given, say which request
+    last overwrote each value (see ``precedence``).
     """
 
     table: DataFrame
     outcomes: DataFrame
     high_water: int | None = None
     changes: DataFrame | None = None
+    stamps: DataFrame | None = None
 
 
 class Batch(NamedTuple):
@@ -88,7 +91,8 @@ def update_by_key(
     A null or unknown key is no error and changes nothing. Outcomes say which were ``applied``.
     """
     judged = _judge_updates(stored, table, updates, parents or {})
-    return Applied(_overwritten(stored, table, [judged]).select(*table.columns), judged)
+    revised = _overwritten(stored, table, [judged]).select(*table.columns)
+    return Applied(revised, judged, stamps=stamps_of(table, judged.where("applied")))
 
 
 def delete_by_key(stored: DataFrame, table: Table, deletes: Batch, in_use: DataFrame) -> Applied:
@@ -107,7 +111,8 @@ def upsert_by_key(stored: DataFrame, table: Table, upserts: Batch) -> Applied:
     winners = latest_by_key(judged.where(accepted()), table.key_columns, table.value_columns)
     winners = winners.select(*table.key_columns, "latest.*")
     untouched = stored.join(winners, table.key_columns, "left_anti")
-    return Applied(untouched.unionByName(winners, allowMissingColumns=True), judged)
+    merged = untouched.unionByName(winners, allowMissingColumns=True)
+    return Applied(merged, judged, changes=winners, stamps=stamps_of(table, winners))
 
 
 def apply_changes(
@@ -151,6 +156,7 @@ def apply_changes(
         outcomes=union_all(rows.select(*shared) for rows in judged),
         high_water=inserted.high_water,
         changes=differing.unionByName(added.withColumn(REMOVED, F.lit(False))),
+        stamps=stamps_of(table, *(rows.where("applied") for rows in updated)),
     )
 
 

@@ -45,7 +45,7 @@ def flag_password_expiry(
 ) -> Keyed:
     """A numbered notice for each user whose password is older than ``months``, warned or not."""
     expired = F.col("last_password_change") < instant(months_before(run_time, months))
-    return _notices(users.where(expired), instant(run_time), high_water)
+    return numbered_notices(users.where(expired), instant(run_time), high_water)
 
 
 def catch_up(
@@ -71,10 +71,11 @@ def catch_up(
             "warned_on": F.slice(instants(nights), fresh + 1, F.greatest(active - fresh, F.lit(0))),
         }
     )
-    return Archival(scheduled), _notices(scheduled, F.explode("warned_on"), high_water)
+    return Archival(scheduled), numbered_notices(scheduled, F.explode("warned_on"), high_water)
 
 
-def _notices(users: DataFrame, date: Column, high_water: int) -> Keyed:
+def numbered_notices(users: DataFrame, date: Column, high_water: int) -> Keyed:
+    """A notice for each row, numbered by ``date`` and then by user."""
     notices = users.select("user_id", "username", date.alias("notification_date"))
     keyed = assign_keys(notices, "notification_id", high_water, ["notification_date", "user_id"])
     return Keyed(keyed.rows.select(*PASSWORD_NOTICES.columns), keyed.high_water)

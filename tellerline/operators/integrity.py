@@ -41,7 +41,7 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
         rows.where(first_fault(checked).isNotNull())
         .selectExpr(
             f"'{table.name}' AS table_name",
-            f"{_key_text(table.key_fields)} AS row_key",
+            f"{key_text(table.key_fields)} AS row_key",
             f"inline(array({findings}))",
         )
         .where("rule IS NOT NULL")
@@ -65,7 +65,7 @@ def check_unique(rows: DataFrame, table: Table) -> DataFrame:
             .selectExpr(
                 f"'{table.name}' AS table_name",
                 f"'{columns[0] if len(columns) == 1 else _COMPOSITE_KEY_NAME}' AS key_name",
-                f"IF(row_count > 1, {_key_text(fields)}, NULL) AS key_value",
+                f"IF(row_count > 1, {key_text(fields)}, NULL) AS key_value",
                 "row_count",
                 "distinct_rows",
             )
@@ -81,19 +81,32 @@ def check_references(
 ) -> DataFrame:
     """One row per foreign key value that names no parent row. A null names nothing and passes."""
 
-    def orphans(field: Field) -> DataFrame:
-        parent = parent_of(field)
-        named = rows.selectExpr(f"{table.key} AS row_id", f"{field.name} AS missing_id")
+    def orphans(parent: Table) -> DataFrame:
+        names = [field.name for field in table.foreign_keys if parent_of(field) is parent]
+        pairs = ", ".join(f"'{name}', {name}" for name in names)
+        named = rows.selectExpr(
+            f"{table.key} AS row_id", f"stack({len(names)}, {pairs}) AS (column_name, missing_id)"
+        )
         keys = parents[parent].selectExpr(f"{parent.key} AS missing_id")
         dangling = lookup(named.where(F.isnotnull("missing_id")), keys, "missing_id", "left_anti")
-        return dangling.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{field.name}' AS column_name",
-            "row_id",
-            "missing_id",
-        )
+        label = f"'{table.name}' AS table_name"
+        return dangling.selectExpr(label, "column_name", "row_id", "missing_id")
+
+    return union_all(map(orphans, dict.fromkeys(map(parent_of, table.foreign_keys)))).distinct()
+
+
+def key_text(fields: Sequence[Field]) -> str:
+    """SQL for the text that names a row by these fields."""
+
+    def text(field: Field) -> str:
+        cast = f"string({field.name})"
+        if field.type != TIMESTAMP:
+            return cast
+        # The cast drops trailing zeros, and date_format would go through the session's zone.
+        return f"rpad(IF(contains({cast}, '.'), {cast}, {cast} || '.'), 26, '0')"
 
-    return union_all(map(orphans, table.foreign_keys)).distinct()
+    parts = [text(field) for field in fields]
+    return parts[0] if len(parts) == 1 else f"concat_ws('|', {', '.join(parts)})"
 
 
 def _byte_count(field: Field) -> str:
@@ -108,15 +121,3 @@ def _broken_rule(field: Field) -> str:
     if field.max_bytes:
         cases.append(f"WHEN octet_length({field.name}) > {field.max_bytes} THEN 'too_long'")
     return f"CASE {' '.join(cases)} END"
-
-
-def _key_text(fields: Sequence[Field]) -> str:
-    def text(field: Field) -> str:
-        cast = f"string({field.name})"
-        if field.type != TIMESTAMP:
-            return cast
-        # The cast drops trailing zeros, and date_format would go through the session's zone.
-        return f"rpad(IF(contains({cast}, '.'), {cast}, {cast} || '.'), 26, '0')"
-
-    parts = [text(field) for field in fields]
-    return parts[0] if len(parts) == 1 else f"concat_ws('|', {', '.join(parts)})"

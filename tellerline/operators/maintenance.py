@@ -69,14 +69,21 @@ def delete_accounts(accounts: DataFrame, ledger: DataFrame, changes: DataFrame)
 
 
 def apply_account_changes(
+    accounts: DataFrame, clients: DataFrame, ledger: DataFrame, changes: DataFrame, high_water: int
+) -> Applied:
+    """Apply all four kinds of account request together."""
+    return edit_accounts(accounts, clients, accounts_in_use(ledger), changes, high_water)
+
+
+def edit_accounts(
     accounts: DataFrame,
     clients: DataFrame,
-    ledger: DataFrame,
+    in_use: DataFrame,
     changes: DataFrame,
     high_water: int,
     editable_up_to: int | None = None,
 ) -> Applied:
-    """Apply all four kinds of account request together.
+    """Like ``apply_account_changes``, given the ids that the ledger names instead of the ledger.
 
     When a feed is applied in pieces, ``editable_up_to`` is the highest key from before the first
     piece. Accounts added since then stay out of reach, as they would within one piece.
@@ -87,7 +94,7 @@ def apply_account_changes(
         inserts=batch_of(changes, "add_account"),
         updates=[batch_of(changes, "update_account"), batch_of(changes, "set_balance")],
         deletes=batch_of(changes, "delete_account"),
-        in_use=accounts_in_use(ledger),
+        in_use=in_use,
         high_water=high_water,
         parents={CLIENTS: clients},
         editable=None if editable_up_to is None else F.col("account_id") <= editable_up_to,

@@ -22,17 +22,11 @@ def upsert_exchange_rates(rates: DataFrame, changes: DataFrame) -> edits.Applied
     return edits.upsert_by_key(rates, RATES, batch_of(changes, "set_rate"))
 
 
-def judge_quotes(changes: DataFrame) -> DataFrame:
-    """The quotes in a change feed, in the rate table's types and each with its outcome."""
-    return edits.judge_rows(batch_of(changes, "set_rate"), RATES)
-
-
-def rate_board(known: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
+def rate_board(quotes: DataFrame, as_of: datetime) -> DataFrame:
     """Each pair's row in force. On equal dates the higher ``seq`` wins, and any beats none."""
     winner = F.max(F.struct("effective_date", "seq", "rate"))
     return (
-        known.unionByName(quotes, allowMissingColumns=True)
-        .where(F.col("effective_date") <= instant(as_of))
+        quotes.where(F.col("effective_date") <= instant(as_of))
         .groupBy(*PAIR)
         .agg(winner.alias("winner"))
         .select(*PAIR, "winner.*")

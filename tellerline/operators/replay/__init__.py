@@ -5,5 +5,5 @@ circle: a transfer keeps an account from being closed, a closed account frees it
 client cannot open the account that a later transfer needs. Those are solved by guessing, working
 out what follows, and repeating until the guess reproduces itself. A call depends only on earlier
 ones, so each pass is right up to a later call than the one before, and the only stable guess is
-what serial execution gives.
+what serial execution gives. Transfers before that call are not settled again.
 """

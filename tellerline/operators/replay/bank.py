@@ -1,12 +1,14 @@
 """The whole replay."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import codes
 from tellerline.operators.replay.customers import CustomerReplay
+from tellerline.operators.replay.nights import NIGHTS, night_feed
 from tellerline.operators.replay.staff import replay_staff
 from tellerline.operators.replay.timeline import Effects, merge_feeds
 from tellerline.scale.joins import union_all
@@ -16,21 +18,29 @@ from tellerline.sources.tables import CHANGE_REQUESTS
 
 
 def replay_all_requests(
-    stored: Mapping[Table, DataFrame], marks: Mapping[Table, int], feeds: Mapping[Table, DataFrame]
+    stored: Mapping[Table, DataFrame],
+    marks: Mapping[Table, int],
+    feeds: Mapping[Table, DataFrame],
+    nights: Sequence[datetime] = (),
 ) -> tuple[Effects, DataFrame]:
     """The effects of all feeds on the ``stored`` tables, whose highest keys are ``marks``.
 
     Also returns one row per call: its ``turn`` in the common order, its outcome, and the
-    ``new_key`` that it drew, if any. Later calls may use such a key.
+    ``new_key`` that it drew, if any. Later calls may use such a key. At each of ``nights``,
+    the nightly jobs run after just the calls of earlier moments.
     """
-    calls = merge_feeds(feeds)
+    spark = feeds[CHANGE_REQUESTS].sparkSession
+    turns = merge_feeds({**feeds, NIGHTS: night_feed(spark, nights)} if nights else feeds)
+    is_night = F.col("feed") == NIGHTS.name
+    schedule = dict(sorted(turns.where(is_night).select("ts", "seq").collect())) if nights else {}
+    calls = turns.where(~is_night)
     merged = {feed: calls.where(F.col("feed") == feed.name) for feed in feeds}
     effects = Effects()
     concurrently(
-        calls.sparkSession,
+        spark,
         [
             lambda: replay_staff(stored, marks, merged[CHANGE_REQUESTS], effects),
-            lambda: CustomerReplay(stored, marks, merged).replay(effects),
+            lambda: CustomerReplay(stored, marks, merged, schedule).replay(effects),
         ],
     )
     journal = calls.join(union_all(effects.outcomes), "seq", "left").selectExpr(
@@ -42,5 +52,6 @@ def replay_all_requests(
         "coalesce(reason, 'unknown kind') AS reason",
         "new_key",
         "from_account_id",
+        "ts",
     )
     return effects, journal

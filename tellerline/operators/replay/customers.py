@@ -20,12 +20,12 @@ from tellerline.operators.edits import FREED_AT, NO_SUCH_ROW, Applied
 from tellerline.operators.keys import assign_keys
 from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT, find_existing, with_inserted
 from tellerline.operators.maintenance import batch_of
-from tellerline.operators.replay import payments
-from tellerline.operators.replay.timeline import Effects, until_stable
+from tellerline.operators.replay import nights, payments
+from tellerline.operators.replay.timeline import Effects, first_difference
 from tellerline.scale.joins import lookup, union_all
 from tellerline.scale.ordering import earlier_sum, previous, scan_by_key
 from tellerline.scale.parallel import concurrently
-from tellerline.scale.scratch import pin
+from tellerline.scale.scratch import pin, temporary_pins
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import (
     ACCOUNTS,
@@ -58,20 +58,24 @@ class _World:
     clients: DataFrame
     accounts: DataFrame
     opened: Applied
-    signed_up: Applied
+    online: nights.Online
     money: _Money
 
 
 class CustomerReplay:
-    """Works out the effects of the calls in ``feeds`` on the ``stored`` tables."""
+    """Works out the effects of the calls in ``feeds`` on the ``stored`` tables.
+
+    With a ``schedule``, the nightly jobs run between them.
+    """
 
     def __init__(
         self,
         stored: Mapping[Table, DataFrame],
         marks: Mapping[Table, int],
         feeds: Mapping[Table, DataFrame],
+        schedule: nights.Schedule,
     ):
-        self._stored, self._marks, self._feeds = stored, marks, feeds
+        self._stored, self._marks, self._feeds, self._schedule = stored, marks, feeds, schedule
         self._changes = feeds[CHANGE_REQUESTS]
         self._side_by_side = partial(concurrently, self._changes.sparkSession)
         self._quoted = rates.upsert_exchange_rates(stored[RATES], self._changes)
@@ -90,24 +94,38 @@ class CustomerReplay:
         none = self._changes.selectExpr(
             "kind", "seq AS id", f"seq AS {DELETED_AT}", "account_number AS freed_number"
         ).limit(0)
-        # A first guess that ignores new transfers and users is cheap, and nearly right.
-        clients, _, accounts = self._open_accounts(none)
-        no_transfers = self._feeds[TRANSFER_REQUESTS].limit(0)
-        guess = pin(self._deletions(clients, accounts, self._stored[USERS], no_transfers)).frame
-        self._record(until_stable(guess, self._follow), effects)
-
-    def _follow(self, deletions: DataFrame) -> tuple[_World, DataFrame]:
+        with temporary_pins() as keep:
+            # A first guess that ignores new transfers and users is cheap, and nearly right.
+            clients, _, accounts = self._open_accounts(none)
+            no_transfers = self._feeds[TRANSFER_REQUESTS].limit(0)
+            guess = keep(pin(self._deletions(clients, accounts, self._stored[USERS], no_transfers)))
+
+        settled = payments.Settled()
+        while True:
+            with temporary_pins() as keep:
+                world, better = self._follow(guess.frame, settled)
+                stale, guess = guess, keep(pin(better))
+                turn = first_difference(stale.frame, guess.frame)
+                if turn is None:
+                    keep.everything()
+                    break
+                # Up to the first wrong deletion the pass was right, so those transfers stand.
+                sound = world.money.transfers.where(F.col("seq").between(settled.until, turn - 1))
+                settled = payments.Settled((*settled.parts, keep(pin(sound))), turn)
+            stale.release()
+        self._record(world, effects)
+
+    def _follow(self, deletions: DataFrame, settled: payments.Settled) -> tuple[_World, DataFrame]:
         clients, opened, accounts = self._open_accounts(deletions)
-        stored_users, sign_ups = self._stored[USERS], self._feeds[USER_REQUESTS]
-        signed_up, money = self._side_by_side(
+        sign_ups = (self._stored[USERS], clients, self._feeds[USER_REQUESTS], self._marks[USERS])
+        online, money = self._side_by_side(
             [
-                lambda: users.create_users(stored_users, clients, sign_ups, self._marks[USERS]),
-                lambda: self._move_money(accounts),
+                lambda: nights.sign_up_and_archive(*sign_ups, self._schedule),
+                lambda: self._move_money(accounts, settled),
             ]
         )
-        all_users = with_inserted(stored_users, signed_up.outcomes)
-        better = self._deletions(clients, accounts, all_users, money.transfers.where(accepted()))
-        return _World(clients, accounts, opened, signed_up, money), better
+        better = self._deletions(clients, accounts, online.users, money.transfers.where(accepted()))
+        return _World(clients, accounts, opened, online, money), better
 
     def _open_accounts(self, deletions: DataFrame) -> tuple[DataFrame, Applied, DataFrame]:
         clients = _with_deletions(self._all_clients, CLIENTS, deletions)
@@ -121,7 +139,7 @@ class CustomerReplay:
         accounts = _with_deletions(with_inserted(stored, opened.outcomes), ACCOUNTS, deletions)
         return clients, opened, pin(accounts).frame
 
-    def _move_money(self, accounts: DataFrame) -> _Money:
+    def _move_money(self, accounts: DataFrame, settled: payments.Settled) -> _Money:
         updated, corrected = self._side_by_side(
             [
                 lambda: maintenance.update_accounts(accounts, self._changes),
@@ -132,7 +150,7 @@ class CustomerReplay:
         versions = payments.account_versions(accounts, overwrites.where("applied"))
         quotes = self._quoted.outcomes.where(accepted())
         judged = payments.settle_amid_changes(
-            self._feeds[TRANSFER_REQUESTS], accounts, versions, self._stored[RATES], quotes
+            self._feeds[TRANSFER_REQUESTS], accounts, versions, self._stored[RATES], quotes, settled
         )
         return _Money(updated, corrected, versions, judged)
 
@@ -156,17 +174,17 @@ class CustomerReplay:
 
     def _record(self, world: _World, effects: Effects) -> None:
         money, calls = world.money, self._feeds[USER_REQUESTS]
-        edited, posted, online = self._side_by_side(
+        edited, posted, activity = self._side_by_side(
             [
                 lambda: maintenance.update_clients(world.clients, self._changes),
                 lambda: assign_keys(
                     money.transfers, LEDGER.key, self._marks[LEDGER], where=accepted()
                 ),
-                lambda: users.replay_after_sign_ups(
-                    self._stored[USERS], world.signed_up, calls, new_users_may_change=True
-                ),
+                lambda: world.online.activity or users.judge_activity(world.online.users, calls),
             ]
         )
+        signed_up = world.online.signed_up
+        online = users.apply_activity(signed_up, activity, calls)
         balances = payments.closing_balances(money.versions, money.transfers)
         closing = money.updated.table.drop("balance").join(balances, "account_id")
 
@@ -179,7 +197,7 @@ class CustomerReplay:
         effects.appended[LEDGER] = transfers.ledger_rows(posted.rows)
         effects.high_water[LEDGER] = posted.high_water
         effects.record(posted.rows, LEDGER.key)
-        inserts = {CLIENTS: self._registered, ACCOUNTS: world.opened, USERS: world.signed_up}
+        inserts = {CLIENTS: self._registered, ACCOUNTS: world.opened, USERS: signed_up}
         for table, applied in inserts.items():
             effects.high_water[table] = applied.high_water
             effects.record(applied.outcomes, table.key)
@@ -188,6 +206,11 @@ class CustomerReplay:
         effects.record(online.outcomes.where("kind != 'create_user'"))
         effects.record(_delete_outcomes(self._changes, ACCOUNTS, world.accounts))
         effects.record(_delete_outcomes(self._changes, CLIENTS, world.clients))
+        if self._schedule:
+            nights.record_housekeeping(activity, self._schedule, self._marks, effects)
+            holdings = payments.holdings(world.accounts, money.versions, money.transfers)
+            known = (self._stored[RATES], self._quoted.outcomes.where(accepted()))
+            nights.record_promotions(world.clients, holdings, *known, self._schedule, effects)
 
 
 def _with_deletions(rows: DataFrame, table: Table, deletions: DataFrame) -> DataFrame:
@@ -228,10 +251,11 @@ def _removed_clients(
     """A client goes at the first request that finds them with no account and no user."""
     reaching = find_existing(requests, "client_id", clients, "client_id", "found").where("found")
     ties = accounts.unionByName(logins, allowMissingColumns=True)
+    ended = closed.unionByName(logins, allowMissingColumns=True).where(F.isnotnull(DELETED_AT))
     events = union_all(
         [
             ties.select("client_id", or_zero(CREATED_AT).alias("seq"), F.lit(1).alias("change")),
-            closed.selectExpr("client_id", f"{DELETED_AT} AS seq", "-1 AS change"),
+            ended.selectExpr("client_id", f"{DELETED_AT} AS seq", "-1 AS change"),
             reaching.selectExpr("client_id", "seq", "0 AS change"),
         ]
     )

@@ -1,17 +1,27 @@
 """Settling transfers while accounts and rates change between them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.functions.money import or_zero, par
+from tellerline.functions.money import TOTAL, or_zero, par
 from tellerline.functions.outcomes import accepted
 from tellerline.operators import transfers
 from tellerline.operators.funding import fund_in_order
 from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT
 from tellerline.operators.rates import PAIR
-from tellerline.scale.joins import union_all
-from tellerline.scale.ordering import earlier_max, earlier_sum, previous, scan_by_key
-from tellerline.scale.scratch import pin
+from tellerline.scale.joins import lookup, union_all
+from tellerline.scale.ordering import earlier_max, earlier_sum, following, previous, scan_by_key
+from tellerline.scale.scratch import Pin, pin, read_pins
+
+
+@dataclass(frozen=True)
+class Settled:
+    """The judged transfers that are final: all those before the turn ``until``."""
+
+    parts: tuple[Pin, ...] = ()
+    until: int = 0
 
 
 def account_versions(accounts: DataFrame, overwrites: DataFrame) -> DataFrame:
@@ -31,16 +41,26 @@ def settle_amid_changes(
     versions: DataFrame,
     rates: DataFrame,
     quotes: DataFrame,
+    settled: Settled,
 ) -> DataFrame:
-    """Judge each transfer by the accounts, balances and rates as they stand at its turn."""
-    located = pin(_with_purses(requests, accounts, versions)).frame
+    """Judge each transfer by the accounts, balances and rates as they stand at its turn.
+
+    Those already ``settled`` are returned as they are, and only add to the opening balances.
+    """
+    located = _with_purses(requests.where(F.col("seq") >= settled.until), accounts, versions)
+    if settled.parts:
+        moved = _net_by_purse(read_pins(settled.parts)).withColumnRenamed("purse", "from_purse")
+        opening = (F.col("balance") + or_zero("net")).cast(TOTAL)
+        located = lookup(located, moved, "from_purse").withColumn("balance", opening).drop("net")
+    located = pin(located).frame
     same_currency = F.col("currency_from") == F.col("currency_to")
     known = rates_as_known(located.where(~same_currency), rates, quotes)
     rated = located.join(known, "seq", "left").withColumn(
         "exchange_rate", F.when(same_currency, par()).otherwise(F.col("exchange_rate"))
     )
     funded = fund_in_order(transfers.with_credit(rated), "from_purse", "to_purse")
-    return pin(transfers.judge_transfers(funded)).frame
+    judged = pin(transfers.judge_transfers(funded)).frame
+    return read_pins(settled.parts).unionByName(judged) if settled.parts else judged
 
 
 def closing_balances(versions: DataFrame, judged: DataFrame) -> DataFrame:
@@ -48,11 +68,29 @@ def closing_balances(versions: DataFrame, judged: DataFrame) -> DataFrame:
     last = versions.groupBy("account_id").agg(
         F.max_by("purse", "seq").alias("purse"), F.max_by("balance", "seq").alias("balance")
     )
-    legs = "stack(2, from_purse, -amount, to_purse, credited) AS (purse, delta)"
-    posted = judged.where(accepted()).selectExpr(legs)
-    moved = posted.groupBy("purse").agg(F.sum("delta").alias("net"))
     closing = (F.col("balance") + or_zero("net")).alias("balance")
-    return last.join(moved, "purse", "left").select("account_id", closing)
+    return last.join(_net_by_purse(judged), "purse", "left").select("account_id", closing)
+
+
+def holdings(accounts: DataFrame, versions: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each change of a client's ``balance`` in a ``currency``, at the ``seq`` that makes it.
+
+    What is put in a purse counts from then until the account is next overwritten, or closed.
+    """
+    scans = {"earlier": previous("currency"), "replaced_at": following("seq")}
+    purses = scan_by_key(versions, ["account_id"], ["seq"], **scans)
+    owners = accounts.select("account_id", "client_id", DELETED_AT)
+    purses = lookup(purses, owners, "account_id").selectExpr(
+        "purse",
+        "client_id",
+        "coalesce(currency, earlier) AS currency",
+        f"coalesce(replaced_at, {DELETED_AT}) AS until",
+    )
+    legs = "stack(2, from_purse, -amount, to_purse, credited) AS (purse, balance)"
+    moved = judged.where(accepted()).selectExpr("seq", legs)
+    sums = lookup(moved.unionByName(versions.select(*moved.columns)), purses, "purse")
+    both_ends = "stack(2, seq, balance, until, -balance) AS (seq, balance)"
+    return sums.selectExpr("client_id", "currency", both_ends).where("seq IS NOT NULL")
 
 
 def rates_as_known(asks: DataFrame, rates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -103,6 +141,12 @@ def rates_as_known(asks: DataFrame, rates: DataFrame, quotes: DataFrame) -> Data
     return best.where(is_ask).groupBy("seq").agg(winner["rate"].alias("exchange_rate"))
 
 
+def _net_by_purse(judged: DataFrame) -> DataFrame:
+    legs = "stack(2, from_purse, -amount, to_purse, credited) AS (purse, delta)"
+    posted = judged.where(accepted()).selectExpr(legs)
+    return posted.groupBy("purse").agg(F.sum("delta").alias("net"))
+
+
 def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each end's purse and currency, and the opening ``balance`` of the source's purse."""
     request = ("seq", "ts", "from_account_id", "to_account_id", "amount")

@@ -1,13 +1,19 @@
 """Replaying the calls on departments and employees, which touch no other table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerline.functions.outcomes import accepted
 from tellerline.operators import edits, maintenance, staffing
 from tellerline.operators.lifetimes import CREATED_AT, with_inserted
-from tellerline.operators.replay.timeline import Effects, until_stable
+from tellerline.operators.replay.timeline import Effects
+from tellerline.scale.joins import with_presence
+from tellerline.scale.ordering import Blocks
+from tellerline.scale.scratch import Pin, pin, read_pins
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import DEPARTMENTS, EMPLOYEES, MOVEMENTS
 
@@ -21,18 +27,7 @@ def replay_staff(
     """Create departments, hire and move. A new department or employee counts from its call on."""
     founded = maintenance.add_departments(stored[DEPARTMENTS], changes, marks[DEPARTMENTS])
     departments = with_inserted(stored[DEPARTMENTS], founded.outcomes)
-    hirings = maintenance.batch_of(changes, "add_employee")
-
-    def hire(earlier_hires: DataFrame) -> tuple[edits.Applied, DataFrame]:
-        managers = stored[EMPLOYEES].unionByName(earlier_hires, allowMissingColumns=True)
-        parents = {DEPARTMENTS: departments, EMPLOYEES: managers}
-        hired = edits.append_rows(stored[EMPLOYEES], EMPLOYEES, hirings, marks[EMPLOYEES], parents)
-        hires = hired.outcomes.where(accepted())
-        return hired, hires.selectExpr("employee_id", f"seq AS {CREATED_AT}")
-
-    # Which key a new manager has depends on which of the earlier hirings succeed.
-    nobody = changes.selectExpr("employee_id", f"seq AS {CREATED_AT}").limit(0)
-    hired = until_stable(nobody, hire)
+    hired = hire_in_order(stored[EMPLOYEES], departments, changes, marks[EMPLOYEES])
     employees = with_inserted(stored[EMPLOYEES], hired.outcomes)
     moved = staffing.reassign_departments(employees, departments, changes, marks[MOVEMENTS])
 
@@ -41,3 +36,56 @@ def replay_staff(
     for table, applied in ((DEPARTMENTS, founded), (EMPLOYEES, hired), (MOVEMENTS, moved)):
         effects.high_water[table] = applied.high_water
         effects.record(applied.outcomes, table.key)
+
+
+def hire_in_order(
+    employees: DataFrame, departments: DataFrame, changes: DataFrame, high_water: int
+) -> edits.Applied:
+    """Hire employees whose manager may be an earlier hire, in at most two passes.
+
+    New keys are consecutive, so a new manager exists if enough earlier hirings have succeeded. The
+    first pass takes all new managers on trust. A hiring's *slack* is then how many refusals before
+    it would still leave its manager's key drawn, and only those numbers are walked in order.
+    """
+    hirings = maintenance.batch_of(changes, "add_employee")
+    is_new = F.col("manager_id") > high_water
+
+    def hire(requests: DataFrame) -> edits.Applied:
+        trusted = F.when(is_new & ~F.col("refused"), F.col("manager_id"))
+        unchecked = {"new_manager": trusted, "manager_id": F.nullif("manager_id", trusted)}
+        batch = hirings._replace(requests=requests.withColumns(unchecked))
+        parents = {DEPARTMENTS: departments}
+        return edits.append_rows(employees, EMPLOYEES, batch, high_water, parents)
+
+    hired = hire(hirings.requests.withColumn("refused", F.lit(False)))
+    doubtful = hired.outcomes.where(accepted() & F.isnotnull("new_manager"))
+    refusals = _refusals(pin(doubtful.selectExpr("seq", "employee_id - 1 - new_manager AS slack")))
+    if any(part.rows for part in refusals):
+        hired = hire(with_presence(hirings.requests, "seq", read_pins(refusals), "refused"))
+
+    manager = F.coalesce("manager_id", F.when(accepted(), F.col("new_manager")))
+    outcomes = hired.outcomes.withColumn("manager_id", manager).drop("new_manager", "refused")
+    table = with_inserted(employees, outcomes).drop(CREATED_AT)
+    return replace(hired, table=table, outcomes=outcomes)
+
+
+def _refusals(doubtful: Pin) -> list[Pin]:
+    """The ``seq`` of each hiring with more refusals before it than its slack, block by block."""
+    blocks, parts = Blocks.plan(doubtful.frame, [], ["seq"], doubtful.rows), []
+    for number in range(len(blocks) if doubtful.rows else 0):
+        block = doubtful.frame.where(blocks.holds(number))
+        parts.append(pin(_walk(block, refused_before=sum(part.rows for part in parts))))
+    return parts
+
+
+def _walk(block: DataFrame, refused_before: int) -> DataFrame:
+    def refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = refused_before
+        for batch in batches:
+            refused = []
+            for slack in batch["slack"].to_pylist():
+                refused.append(count > slack)
+                count += refused[-1]
+            yield batch.select(["seq"]).filter(pa.array(refused, pa.bool_()))
+
+    return block.repartition(1).sortWithinPartitions("seq").mapInArrow(refuse, "seq bigint")

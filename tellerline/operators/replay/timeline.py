@@ -1,29 +1,31 @@
 """One order for the calls of several feeds, and the tools that the parts of a replay share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.operators.keys import assign_keys
+from tellerline.operators.lifetimes import DELETED_AT
 from tellerline.scale.joins import union_all
 from tellerline.scale.ordering import Blocks, earlier_max
 from tellerline.scale.scratch import pin
 from tellerline.sources.schema import Table
 
-Result = TypeVar("Result")
-
 
 @dataclass
 class Effects:
-    """What calls did: the next ``tables``, the rows ``appended`` to logs, and the highest keys."""
+    """What calls did: the next ``tables``, the rows ``appended`` to logs, and the highest keys.
+
+    ``actions`` are those of the nightly jobs, each an ``event``, its time and its subject.
+    """
 
     tables: dict[Table, DataFrame] = field(default_factory=dict)
     appended: dict[Table, DataFrame] = field(default_factory=dict)
     high_water: dict[Table, int] = field(default_factory=dict)
     outcomes: list[DataFrame] = field(default_factory=list)
+    actions: list[DataFrame] = field(default_factory=list)
 
     def record(self, outcomes: DataFrame, new_key: str = "bigint(NULL)") -> None:
         """Note the outcomes of some calls, with the column that holds the key each one drew."""
@@ -48,14 +50,7 @@ def merge_feeds(feeds: Mapping[Table, DataFrame]) -> DataFrame:
     return pin(assign_keys(placed, "seq", 0, ["feed_time", "feed", "feed_seq"]).rows).frame
 
 
-def until_stable(
-    guess: DataFrame, follow: Callable[[DataFrame], tuple[Result, DataFrame]]
-) -> Result:
-    """Repeat ``follow``, which returns a result and a better guess, until the guess stays put."""
-    while True:
-        result, better = follow(guess)
-        better = pin(better).frame
-        tally = guess.unionByName(better).groupBy(*better.columns).count()
-        if tally.where("count != 2").isEmpty():
-            return result
-        guess = better
+def first_difference(guess: DataFrame, better: DataFrame) -> int | None:
+    """The earliest turn at which just one of two guesses removes a row."""
+    tally = guess.unionByName(better).groupBy(*better.columns).count()
+    return tally.where("count != 2").agg(F.min(DELETED_AT)).first()[0]

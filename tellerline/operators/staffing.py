@@ -77,6 +77,33 @@ def with_old_department(logged: DataFrame, count: int | None = None) -> DataFram
     return chained.withColumn("old_department_id", old).drop("came_from")
 
 
+def splice_moves(written: DataFrame, logged: DataFrame) -> DataFrame:
+    """Fit newly ``logged`` moves in among the ``written`` ones, which also have a ``seq``.
+
+    Returns the new moves with their ``old_department_id``, and the written ones that now follow a
+    new one, with theirs corrected. A new move ``is_late`` if a written one comes after it.
+    """
+    movers = logged.select("employee_id").distinct()
+    earlier = lookup(written, movers, "employee_id", "left_semi").withColumn("logged", F.lit(False))
+    moves = pin(logged.unionByName(earlier, allowMissingColumns=True))
+    chained = scan_by_key(
+        moves.frame,
+        ["employee_id"],
+        ["seq"],
+        moves.rows,
+        before=previous("struct(logged, new_department_id)"),
+        next_written=following("IF(logged, NULL, struct(old_department_id))"),
+    )
+    old = (
+        F.when(F.col("before.logged"), F.col("before.new_department_id"))
+        .when(F.isnotnull("next_written"), F.col("next_written.old_department_id"))
+        .otherwise(F.col("stored_department_id"))
+    )
+    changed = chained.where("logged OR before.logged")
+    columns = {"old_department_id": old, "is_late": F.isnotnull("next_written")}
+    return changed.withColumns(columns).drop("before", "next_written")
+
+
 def department_stints(employees: DataFrame, movements: DataFrame) -> DataFrame:
     """Each employee's unbroken stays in one department, from their start date on."""
     first_moves = movements.groupBy("employee_id").agg(_first_move())

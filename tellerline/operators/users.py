@@ -5,6 +5,8 @@ reader sees to that; for other frames, use ``functions.passwords.hash_secrets``.
 never matches. If several users share a name, the one with the lowest id owns it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,33 +18,55 @@ from tellerline.operators.conform import UNREADABLE, conform_table
 from tellerline.operators.edits import Applied, overwrite, requests_of
 from tellerline.operators.integrity import first_fault
 from tellerline.operators.keys import assign_keys
-from tellerline.operators.lifetimes import CREATED_AT, find_existing, with_inserted
+from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT, find_existing, with_inserted
 from tellerline.operators.password_chains import successful_changes
+from tellerline.operators.precedence import stamps_of
 from tellerline.scale.joins import lookup, union_all, with_presence
-from tellerline.scale.ordering import previous, scan_by_key
+from tellerline.scale.ordering import earlier_max, previous, scan_by_key
 from tellerline.scale.scratch import pin
 from tellerline.sources.tables import USERS
 
 KINDS = ("create_user", "login", "change_password")
 
 _CREDENTIALS = ("hashed_password", "last_password_change")
-_BEFORE_ANY_REQUEST = -(2**63)
+_BEFORE_ANY_REQUEST, _NEVER = -(2**63), 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Activity:
+    """All ``users`` who ever exist, as they begin, with the judged ``logins`` and ``changes``."""
+
+    users: DataFrame
+    logins: DataFrame
+    changes: DataFrame
 
 
 def create_users(
-    users: DataFrame, clients: DataFrame, requests: DataFrame, high_water: int
+    users: DataFrame,
+    clients: DataFrame,
+    requests: DataFrame,
+    high_water: int,
+    releases: DataFrame | None = None,
 ) -> Applied:
-    """Add users, at most one per client and per username. Outcomes carry the new row."""
+    """Add users, at most one per client and per username. Outcomes carry the new row.
+
+    ``releases`` are the ``client_id`` and ``username`` that users added by these same requests give
+    up again, each with the ``seq`` at which they do.
+    """
     columns = ("password_digest AS hashed_password", "ts AS last_password_change")
     rows = requests_of(requests, "create_user", "client_id", "username", *columns)
     rows = conform_table(rows, USERS).drop(UNREADABLE)
     rows = find_existing(rows, "client_id", clients, "client_id", "client_exists")
     rows = rows.withColumns({"fault": first_fault(USERS.value_fields), "taken": F.lit(False)})
-    rows = pin(_mark_taken(rows, users.withColumn("seq", F.lit(_BEFORE_ANY_REQUEST)))).frame
+    holders = users.withColumn("seq", F.lit(_BEFORE_ANY_REQUEST))
+    rows = pin(_mark_taken(rows, holders, USERS.unique_columns)).frame
 
+    claimed = USERS.unique_columns
+    if releases is not None:
+        rows, claimed = _with_tenancies(rows, releases)
     candidates = rows.where("fault IS NULL AND client_exists AND NOT taken")
     judged = with_outcome(
-        _mark_taken(rows, granted_claims(candidates, USERS.unique_columns)),
+        _mark_taken(rows, granted_claims(candidates, claimed), claimed),
         Rule(F.isnotnull("fault"), codes.INVALID, F.col("fault")),
         Rule(F.col("taken"), codes.USER_TAKEN, "username or client already has a user"),
         Rule(~F.col("client_exists"), codes.INVALID, "client_id is unknown"),
@@ -50,13 +74,13 @@ def create_users(
     judged = blank_if_rejected(judged.drop("fault", "taken", "client_exists"), *USERS.value_columns)
     keyed = assign_keys(judged, "user_id", high_water, where=accepted())
     added = keyed.rows.where(accepted()).select(*USERS.columns)
-    return Applied(users.unionByName(added), keyed.rows, keyed.high_water)
+    return Applied(users.drop(DELETED_AT).unionByName(added), keyed.rows, keyed.high_water)
 
 
 def verify_logins(users: DataFrame, requests: DataFrame) -> Applied:
     """Judge logins against the stored digests. Only a success moves ``last_login``."""
     judged = pin(judge_logins(users, login_attempts(requests).distinct()).drop("username")).frame
-    return Applied(_with_last_logins(users, judged), judged)
+    return Applied(_with_last_logins(users, judged), judged, stamps=_login_stamps(judged))
 
 
 def change_passwords(users: DataFrame, requests: DataFrame) -> Applied:
@@ -101,18 +125,23 @@ def replay_user_activity(
     New users can log in from their creation on. Password changes reach stored users only.
     """
     created = create_users(users, clients, requests, high_water)
-    return replay_after_sign_ups(users, created, requests, new_users_may_change=False)
+    activity = judge_activity(with_inserted(users, created.outcomes), requests, changeable=users)
+    return apply_activity(created, activity, requests)
 
 
-def replay_after_sign_ups(
-    users: DataFrame, created: Applied, requests: DataFrame, new_users_may_change: bool
-) -> Applied:
-    """Finish a replay. Sign-ups depend on nothing else, changes on them, and logins on both."""
-    everyone = with_inserted(users, created.outcomes)
-    changes = change_passwords(everyone if new_users_may_change else users, requests).outcomes
+def judge_activity(
+    users: DataFrame, requests: DataFrame, changeable: DataFrame | None = None
+) -> Activity:
+    """Judge the password changes, of ``changeable`` users if those are given, and then logins."""
+    changes = change_passwords(users if changeable is None else changeable, requests).outcomes
     changes = pin(changes).frame
-    logins = _logins_between_changes(everyone, requests, changes.where(accepted()))
+    logins = _logins_between_changes(users, requests, changes.where(accepted()))
+    return Activity(users, pin(logins).frame, changes)
 
+
+def apply_activity(created: Applied, activity: Activity, requests: DataFrame) -> Applied:
+    """All users as sign-ups and their activity leave them, and the outcomes of the whole feed."""
+    everyone, logins, changes = activity.users, activity.logins, activity.changes
     strays = requests.where(~F.col("kind").isin(*KINDS)).select("seq", "kind").distinct()
     strays = with_outcome(strays, Rule(F.lit(True), codes.INVALID, "unknown kind"))
     judged = (created.outcomes, changes, logins, strays)
@@ -121,6 +150,7 @@ def replay_after_sign_ups(
         _with_last_logins(table, logins).select(*USERS.columns),
         union_all(rows.select("seq", "kind", "code", "reason") for rows in judged),
         created.high_water,
+        stamps=_login_stamps(logins),
     )
 
 
@@ -136,6 +166,12 @@ def judge_logins(users: DataFrame, attempts: DataFrame) -> DataFrame:
     return _login_outcomes(_with_owner(attempts, users))
 
 
+def successful_logins(logins: DataFrame) -> DataFrame:
+    """The ``seq``, ``user_id`` and ``last_login`` of the judged logins that succeeded."""
+    last_login = whole_seconds("ts").alias("last_login")
+    return logins.where(accepted()).select("seq", "user_id", last_login)
+
+
 def _logins_between_changes(users: DataFrame, requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Judge each login against the digest that the user's last earlier change left."""
     attempts = _with_owner(login_attempts(requests).distinct(), users).drop("username")
@@ -151,17 +187,51 @@ def _logins_between_changes(users: DataFrame, requests: DataFrame, changes: Data
     return _login_outcomes(current.unionByName(unowned))
 
 
-def _mark_taken(sign_ups: DataFrame, holders: DataFrame) -> DataFrame:
-    """Set ``taken`` where a holder with a lower ``seq`` has the same client or username."""
-    for column in USERS.unique_columns:
-        since = holders.groupBy(column).agg(F.min("seq").alias("held_since"))
-        taken = F.expr("taken OR coalesce(held_since < seq, false)")
-        sign_ups = lookup(sign_ups, since, column).withColumn("taken", taken).drop("held_since")
+def _mark_taken(sign_ups: DataFrame, holders: DataFrame, columns: list[str]) -> DataFrame:
+    """Set ``taken`` where a holder with a lower ``seq`` still has the same value in a column."""
+    held = F.min("seq").alias("since"), F.max(F.expr(_end(holders))).alias("until")
+    taken = F.expr("taken OR coalesce(since < seq AND seq <= until, false)")
+    for column in columns:
+        sign_ups = lookup(sign_ups, holders.groupBy(column).agg(*held), column)
+        sign_ups = sign_ups.withColumn("taken", taken).drop("since", "until")
     return sign_ups
 
 
+def _end(users: DataFrame) -> str:
+    return f"coalesce({DELETED_AT}, {_NEVER}L)" if DELETED_AT in users.columns else f"{_NEVER}L"
+
+
+def _with_tenancies(sign_ups: DataFrame, releases: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add, and name, a column for each unique value that also says when it was last released."""
+    names = [f"{column}_tenancy" for column in USERS.unique_columns]
+    for column, name in zip(USERS.unique_columns, names):
+        ends = releases.selectExpr(column, "seq", "seq AS release")
+        events = sign_ups.unionByName(ends, allowMissingColumns=True)
+        scanned = scan_by_key(events, [column], ["seq"], freed=previous("release"))
+        tenancy = F.to_json(F.struct(column, "freed"))
+        own = scanned.where("release IS NULL").withColumn(name, tenancy)
+        sign_ups = pin(own.drop("release", "freed")).frame
+    return sign_ups, names
+
+
+def _with_successive_owners(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """Like ``_with_owner``, where a name passes on when all holders with lower ids are gone."""
+    queued = scan_by_key(users, ["username"], ["user_id"], ahead=earlier_max(_end(users)))
+    tenures = queued.selectExpr(
+        "username",
+        f"greatest(ahead, {CREATED_AT}, {_BEFORE_ANY_REQUEST}L) AS seq",
+        f"struct(user_id, hashed_password, {_end(users)} AS until) AS tenure",
+    ).where("seq < tenure.until")
+    events = pin(attempts.unionByName(tenures, allowMissingColumns=True))
+    owned = scan_by_key(events.frame, ["username"], ["seq"], events.rows, last=previous("tenure"))
+    owner = (f"IF(seq < last.until, last.{c}, NULL) AS {c}" for c in ("user_id", "hashed_password"))
+    return owned.where("tenure IS NULL").selectExpr(*attempts.columns, *owner)
+
+
 def _with_owner(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Add the id and digest of whoever owns the username at the time, if anyone does."""
+    if DELETED_AT in users.columns:
+        return _with_successive_owners(attempts, users)
     carried = ["user_id", "hashed_password"]
     kept = [name for name in (*carried, CREATED_AT) if name in users.columns]
     owners = users.groupBy("username").agg(*(F.min_by(c, "user_id").alias(c) for c in kept))
@@ -179,5 +249,9 @@ def _login_outcomes(attempts: DataFrame) -> DataFrame:
 
 
 def _with_last_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
-    successes = logins.where(accepted()).withColumn("last_login", whole_seconds("ts"))
-    return overwrite(users, successes, "user_id", ["last_login"]).select(*users.columns)
+    moved = overwrite(users, successful_logins(logins), "user_id", ["last_login"])
+    return moved.select(*users.columns)
+
+
+def _login_stamps(logins: DataFrame) -> DataFrame:
+    return stamps_of(USERS, successful_logins(logins))

@@ -1,13 +1,19 @@
 """Rebuilding the bank's state from an export and all the requests made since."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerline.functions.dates import midnights
 from tellerline.operators.replay import bank
+from tellerline.policy import DEFAULT_RUN_TIME
+from tellerline.scale.joins import union_all
 from tellerline.scale.parallel import concurrently
 from tellerline.sources.books import Books, Step
+from tellerline.sources.schema import Table
 from tellerline.sources.tables import (
     ACCOUNTS,
     CLIENTS,
@@ -16,11 +22,15 @@ from tellerline.sources.tables import (
     FEEDS,
     LEDGER,
     MOVEMENTS,
+    PASSWORD_NOTICES,
     RATES,
     USERS,
 )
 
 _KEYED = (DEPARTMENTS, EMPLOYEES, MOVEMENTS, CLIENTS, ACCOUNTS, LEDGER, USERS)
+WRITTEN = (*_KEYED, RATES)
+
+_NIGHTLY_JOBS = ("archive_inactive_users", "flag_password_expiry", "promote_vip_clients")
 
 
 def replay_all_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -28,21 +38,58 @@ def replay_all_requests(spark: SparkSession, source: str, target: str | None = N
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:
-        marks = concurrently(spark, [partial(books.high_water, table) for table in _KEYED])
-        effects, journal = bank.replay_all_requests(
-            {table: books.read(table) for table in (*_KEYED, RATES)},
-            dict(zip(_KEYED, marks)),
-            {feed: books.unanswered(feed) for feed in FEEDS},
-        )
-        for table, rows in effects.tables.items():
-            step.replace(table, rows)
-        for table, rows in effects.appended.items():
-            step.append(table, rows)
-        for table, high_water in effects.high_water.items():
-            step.mark(table.name, high_water)
-        journal = step.report_now(journal)
-        for feed in FEEDS:
-            step.append(feed.outcomes, journal.where(F.col("feed") == feed.name))
+        apply_calls(step, {feed: books.unanswered(feed) for feed in FEEDS})
 
     report = books.run_once("replay_all_requests", books.delivery(*FEEDS), work)
-    return report.drop("from_account_id")
+    return report.drop("from_account_id", "ts")
+
+
+def run_business_days(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    first_night: date = DEFAULT_RUN_TIME.date() - timedelta(days=14),
+    last_night: date = DEFAULT_RUN_TIME.date(),
+) -> DataFrame:
+    """Replay all feeds with the nightly jobs at each midnight. Returns every call and action.
+
+    Calls and nights see each other's effects: a login keeps its user from being archived, and an
+    archived user frees their name and client. All is committed together, and the nights and calls
+    that have already run are left out.
+    """
+    books = Books(spark, source, target)
+
+    def work(step: Step) -> None:
+        nights = midnights(first_night, last_night)
+        missed = [night for night in nights if not books.finished("flag_password_expiry", night)]
+        feeds = {feed: books.unanswered(feed) for feed in FEEDS}
+        journal, actions = apply_calls(step, feeds, missed)
+        for night in missed:
+            for job in _NIGHTLY_JOBS:
+                step.finish(job, night)
+        calls = journal.selectExpr("feed AS event", "ts AS event_time", "seq AS subject_id", "code")
+        step.report(union_all([calls, *actions], fill_missing=True))
+
+    occasion = f"{first_night} to {last_night} {books.delivery(*FEEDS)}"
+    return books.run_once("run_business_days", occasion, work)
+
+
+def apply_calls(
+    step: Step, feeds: Mapping[Table, DataFrame], nights: Sequence[datetime] = ()
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Fill a step with all effects and outcomes. Returns the calls and the nightly actions."""
+    books, keyed = step.books, (*_KEYED, PASSWORD_NOTICES)
+    marks = concurrently(books.spark, [partial(books.high_water, table) for table in keyed])
+    stored = dict(zip(WRITTEN, books.read_all(*WRITTEN)))
+    effects, journal = bank.replay_all_requests(stored, dict(zip(keyed, marks)), feeds, nights)
+    for table, rows in effects.tables.items():
+        step.replace(table, rows)
+    for table, rows in effects.appended.items():
+        step.append(table, rows)
+    for table, high_water in effects.high_water.items():
+        step.mark(table.name, high_water)
+    journal = step.report_now(journal)
+    for feed in FEEDS:
+        step.append(feed.outcomes, journal.where(F.col("feed") == feed.name))
+    return journal, effects.actions

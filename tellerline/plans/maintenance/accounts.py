@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerline.functions.outcomes import accepted
 from tellerline.operators import maintenance
-from tellerline.plans.steps import apply_feed
+from tellerline.plans.steps import apply_feed, latest_wins
 from tellerline.sources.books import Books, Step
 from tellerline.sources.tables import ACCOUNTS, CHANGE_OUTCOMES, CHANGE_REQUESTS, CLIENTS, LEDGER
 
@@ -42,7 +42,8 @@ def update_by_key(spark: SparkSession, source: str, target: str | None = None) -
         counts = corrected.outcomes.groupBy("account_id").agg(
             F.count_if("applied").alias("applied"), F.count_if(~accepted()).alias("rejected")
         )
-        counted = corrected.table.join(counts, "account_id", "left")
+        accounts = latest_wins(step, ACCOUNTS, corrected.table, corrected.stamps)
+        counted = accounts.join(counts, "account_id", "left")
         step.replace(ACCOUNTS, step.report_now(counted.fillna(0, ["applied", "rejected"])))
         step.append(CHANGE_OUTCOMES, corrected.outcomes)
 

@@ -1,12 +1,17 @@
 """Checks of all exports against their declared rules. They only read."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.operators import conform, integrity
+from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.scale.joins import union_all
-from tellerline.sources.books import read_table, read_tables
+from tellerline.sources.books import Books, read_tables
+from tellerline.sources.parquet import read_layouts
 from tellerline.sources.schema import Table
-from tellerline.sources.tables import CLIENTS, EXPORTS, export_named
+from tellerline.sources.tables import CLIENTS, EXPORTS, export_named, parent_of
 
 
 def check_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -23,17 +28,32 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_references(spark: SparkSession, source: str) -> DataFrame:
     """Foreign key values without a parent row."""
-    exports = _read_exports(spark, source)
-    children = (table for table in EXPORTS if table.foreign_keys)
+    children = [table for table in EXPORTS if table.foreign_keys]
+    parents = [parent_of(field) for table in children for field in table.foreign_keys]
+    exports = _read_exports(spark, source, list({*children, *parents}))
     return union_all(integrity.check_references(exports[t], t, exports) for t in children)
 
 
-def conform_table(spark: SparkSession, source: str, *, table: str = CLIENTS.name) -> DataFrame:
-    """One export as its declared types would hold it: empty text null, dates in whole seconds."""
-    declared = export_named(table)
-    rows = conform.conform_table(read_table(spark, source, declared), declared)
-    return rows.select(*declared.columns)
-
-
-def _read_exports(spark: SparkSession, source: str) -> dict[Table, DataFrame]:
-    return dict(zip(EXPORTS, read_tables(spark, source, *EXPORTS)))
+def conform_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str = CLIENTS.name,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """One export in its declared types, with defaults for the columns that a file omits.
+
+    A bad row has null for a value that cannot be read, and names it in ``unreadable_column``.
+    """
+    books, declared = Books(spark, source, source), export_named(table)
+    if books.has(table):
+        layouts = [books.read(declared)]
+    else:
+        layouts = read_layouts(spark, declared, books.export(declared))
+    return conform.conform_layouts(layouts, declared, run_time).drop(conform.DEFAULTED)
+
+
+def _read_exports(
+    spark: SparkSession, source: str, tables: Sequence[Table] = EXPORTS
+) -> dict[Table, DataFrame]:
+    return dict(zip(tables, read_tables(spark, source, *tables)))

@@ -1 +1,2 @@
-SELECT client_id, nullif(COLUMNS(* EXCLUDE client_id), '') FROM bank_clients
+SELECT client_id, nullif(COLUMNS(* EXCLUDE client_id), ''), NULL::VARCHAR AS unreadable_column
+FROM bank_clients

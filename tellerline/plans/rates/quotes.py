@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.operators import rates, transfers
+from tellerline.plans.steps import latest_wins
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.sources.books import Books, Step, read_table, read_tables
 from tellerline.sources.tables import (
@@ -54,7 +55,7 @@ def upsert(books: Books) -> DataFrame:
 
     def work(step: Step) -> None:
         merged = rates.upsert_exchange_rates(books.read(RATES), books.unanswered(CHANGE_REQUESTS))
-        step.replace(RATES, step.report_now(merged.table))
+        step.replace(RATES, step.report_now(latest_wins(step, RATES, merged.table, merged.stamps)))
         step.append(CHANGE_OUTCOMES, merged.outcomes)
 
     return books.run_once("upsert_exchange_rates", books.delivery(CHANGE_REQUESTS), work)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from tellerline.operators import precedence
 from tellerline.operators.edits import Applied
 from tellerline.scale.parallel import concurrently
 from tellerline.sources.books import Books, Step
@@ -18,6 +19,18 @@ def feed_inputs(books: Books, tables: Sequence[Table], feed: Table, keyed: Table
     return concurrently(books.spark, reads + others)
 
 
+def latest_wins(step: Step, table: Table, rows: DataFrame, stamps: DataFrame | None) -> DataFrame:
+    """The edited ``rows``, less what earlier steps' later requests overrule. Records the stamps."""
+    if stamps is None:
+        return rows
+    books, stamp_table = step.books, precedence.stamp_table(table)
+    if books.has(stamp_table.name):
+        stored, earlier = books.read_all(table, stamp_table)
+        rows, stamps = precedence.overrule_late_writes(table, stored, earlier, rows, stamps)
+    step.patch(stamp_table, stamps)
+    return rows
+
+
 def apply_feed(
     books: Books,
     operator: Callable[..., Applied],
@@ -38,7 +51,7 @@ def apply_feed(
     def work(step: Step) -> None:
         *frames, high_water = feed_inputs(books, tables, feed, edited)
         applied = operator(*frames, high_water) if inserts else operator(*frames)
-        step.replace(edited, applied.table)
+        step.replace(edited, latest_wins(step, edited, applied.table, applied.stamps))
         step.mark(edited.name, applied.high_water if inserts else high_water)
         step.append(feed.outcomes, applied.outcomes)
         if report:

@@ -24,11 +24,13 @@ from tellerline.scale import scratch
 from tellerline.scale.joins import lookup
 from tellerline.scale.parallel import concurrently
 from tellerline.sources.files import Location
-from tellerline.sources.manifest import Manifest, patched
-from tellerline.sources.parquet import export_path, stream_parquet
+from tellerline.sources.manifest import Manifest, combined, patched
+from tellerline.sources.parquet import export_path, read_parquet, stream_parquet
 from tellerline.sources.schema import REMOVED, Table
 
-# A table is written whole again once this many patches lie on top of it.
+# The most folders of a log, and the most patches on top of a table. Beyond that, the newest and
+# smallest are merged, so reading and writing stay cheap however many steps there have been.
+MAX_PARTS = 16
 MAX_PATCHES = 8
 
 Work = Callable[["Step"], None]
@@ -68,6 +70,19 @@ class Books:
         """Several tables, their files listed side by side."""
         return concurrently(self.spark, [partial(self.read, table) for table in tables])
 
+    def allow_missing(self, table: Table) -> None:
+        """Let the table start empty if it has neither been written nor exported."""
+        if not self.has(table.name) and not Location(self.spark, self.export(table)).exists():
+            self._manifest.parts[table.name] = []
+
+    def has(self, name: str) -> bool:
+        """Whether a step has written the table or report of that name."""
+        return name in self._manifest.parts
+
+    def export(self, table: Table) -> str:
+        """Where the table's export lies."""
+        return export_path(self._manifest.exports, table)
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed or export as a stream."""
         return stream_parquet(self.spark, table, self._manifest.exports, files_per_batch)
@@ -91,7 +106,7 @@ class Books:
     def high_water(self, table: Table) -> int:
         """The highest key that the table ever held, or 0."""
         recorded = self.mark(table.name)
-        if recorded is not None and table.name in self._manifest.parts:
+        if recorded is not None and self.has(table.name):
             return recorded
         stored = self.read(table).agg(F.max(table.key)).first()[0]
         return max((mark for mark in (recorded, stored) if mark is not None), default=0)
@@ -102,7 +117,7 @@ class Books:
         Feeds deliver at least once, so a later delivery may repeat what was already applied.
         """
         requests = self.read(feed) if requests is None else requests
-        if feed.outcomes.name not in self._manifest.parts:
+        if not self.has(feed.outcomes.name):
             return requests
         # Outcomes are written in batches of rising ``seq``, so this bound skips most files.
         oldest = requests.agg(F.min("seq")).first()[0]
@@ -111,8 +126,7 @@ class Books:
 
     def delivery(self, *feeds: Table) -> str:
         """Names the files now in the feeds. As an occasion, it tells new work from a restart."""
-        paths = (export_path(self._manifest.exports, feed) for feed in feeds)
-        return " ".join(Location(self.spark, path).fingerprint() for path in paths)
+        return " ".join(Location(self.spark, self.export(feed)).fingerprint() for feed in feeds)
 
     def finished(self, name: str, occasion: object) -> bool:
         """Whether the named step has been committed for an occasion, such as one night."""
@@ -163,9 +177,13 @@ class Step:
         self.publish(table.name, rows.select(*table.columns))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log without copying those it has."""
-        path = self._plan(table.name, rows.select(*table.columns))
-        self._manifest.parts[table.name] = [*self._manifest.folders(table), path]
+        """Add rows to a log. Its first part, which may be the export, is never copied."""
+        parts, rows = self._manifest.folders(table), rows.select(*table.columns)
+        if len(parts) >= MAX_PARTS:
+            kept = max(self._worth_keeping([[part] for part in parts]), 1)
+            rows = read_parquet(self.books.spark, table, *parts[kept:]).unionByName(rows)
+            parts = parts[:kept]
+        self._manifest.parts[table.name] = [*parts, self._plan(table.name, rows)]
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Replace or insert rows by key, and drop those marked ``REMOVED``.
@@ -177,11 +195,16 @@ class Step:
         base, earlier = self._manifest.folders(table), self._manifest.patches.get(table.name, [])
         if not base:
             self.replace(table, rows.where(~F.col(REMOVED)))
-        elif len(earlier) >= MAX_PATCHES:
-            self.replace(table, patched(self.books.read(table), table, [rows]))
-        else:
-            self._manifest.parts[table.name] = base
-            self._manifest.patches[table.name] = [*earlier, self._plan(table.name, rows)]
+            return
+        if len(earlier) >= MAX_PATCHES:
+            kept = self._worth_keeping([base, *([patch] for patch in earlier)]) - 1
+            if kept < 0:
+                self.replace(table, patched(self.books.read(table), table, [rows]))
+                return
+            rows = combined(table, [*map(self.books.spark.read.parquet, earlier[kept:]), rows])
+            earlier = earlier[:kept]
+        self._manifest.parts[table.name] = base
+        self._manifest.patches[table.name] = [*earlier, self._plan(table.name, rows)]
 
     def publish(self, name: str, rows: DataFrame) -> str:
         """Let ``rows`` take the place of any earlier result of that name. Returns their folder."""
@@ -222,6 +245,17 @@ class Step:
             return None
         return self.books.spark.read.schema(self._report_schema).parquet(self._report_path)
 
+    def _worth_keeping(self, layers: list[list[str]]) -> int:
+        """How many of the oldest layers to leave as they are when merging the others.
+
+        The merge stops at a layer that outweighs all newer ones, so a row is rarely copied again.
+        """
+        sizes = [sum(Location(self.books.spark, path).size() for path in each) for each in layers]
+        merged = sizes.pop()
+        while sizes and sizes[-1] <= 2 * merged:
+            merged += sizes.pop()
+        return len(sizes)
+
     def _point(self, name: str, path: str) -> str:
         self._manifest.parts[name] = [path]
         self._manifest.patches.pop(name, None)

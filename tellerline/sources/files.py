@@ -36,6 +36,16 @@ class Location:
         modified = self._files.getFileStatus(self._path).getModificationTime()
         return f"{self.uri}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def parquet_layout(self) -> str:
+        """The schema in this Parquet file's footer, as text. No rows are read."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._spark._jsc.hadoopConfiguration(), self._path)
+        return footer.getFileMetaData().getSchema().toString()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -63,12 +63,17 @@ class Manifest:
 
 def patched(rows: DataFrame, table: Table, patches: list[DataFrame]) -> DataFrame:
     """The rows after each patch in turn has replaced, inserted or removed those with its keys."""
+    typed = [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields]
+    untouched = rows.join(union_all(patches), table.key_columns, "left_anti")
+    changed = combined(table, patches).where(~F.col(REMOVED)).selectExpr(*typed)
+    return untouched.select(*table.columns).unionByName(changed)
+
+
+def combined(table: Table, patches: list[DataFrame]) -> DataFrame:
+    """One patch with the effect of all, which are given oldest first."""
     changes = union_all(patch.withColumn("age", F.lit(age)) for age, patch in enumerate(patches))
-    newest = (
+    return (
         changes.groupBy(*table.key_columns)
         .agg(F.max_by(F.struct(*table.value_columns, REMOVED), "age").alias("newest"))
         .select(*table.key_columns, "newest.*")
     )
-    typed = [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields]
-    untouched = rows.join(changes, table.key_columns, "left_anti").select(*table.columns)
-    return untouched.unionByName(newest.where(~F.col(REMOVED)).selectExpr(*typed))

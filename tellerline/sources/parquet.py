@@ -1,11 +1,18 @@
 """Parquet scans held to a declared schema."""
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.functions.passwords import hash_secrets
+from tellerline.scale.parallel import concurrently
 from tellerline.sources.files import Location
 from tellerline.sources.schema import Table
 
+# Unless told otherwise, a stream silently skips files that are a week older than its newest.
+_ANY_FILE_AGE = "36500d"
+
 
 class SchemaError(ValueError):
     """A file lacks a column that its table requires."""
@@ -31,6 +38,28 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return _without_secrets(stored.selectExpr(*declared), table)
 
 
+def read_layouts(spark: SparkSession, table: Table, path: str) -> list[DataFrame]:
+    """One raw scan for each layout among the files, with those of the table's columns that it has.
+
+    A single scan would show an omitted column as nulls. Each layout must have the required columns
+    that have no default.
+    """
+    files = sorted(spark.read.schema(table.ddl).parquet(path).inputFiles())
+    files = [unquote(file) for file in files]
+    footers = concurrently(spark, [Location(spark, file).parquet_layout for file in files])
+    layouts = defaultdict(list)
+    for file, footer in zip(files, footers):
+        layouts[footer].append(file)
+
+    essential = table.only(*(field.name for field in table.fields if field.default is None))
+    scans = []
+    for alike in layouts.values():
+        stored = spark.read.parquet(*alike)
+        present = _checked_columns(stored, essential)
+        scans.append(stored.select(*(name for name in table.columns if name in present)))
+    return scans or [empty(spark, table)]
+
+
 def stream_parquet(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -39,7 +68,7 @@ def stream_parquet(
     declared = spark.read.schema(table.ddl).parquet(location.uri)
     if files := declared.inputFiles():
         _checked_columns(spark.read.parquet(files[0]), table)
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a folder or a pattern, so a single file is named by a pattern.

@@ -5,15 +5,21 @@ handled takes effect with the batch that brings it.
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerline.functions.money import TOTAL
+from tellerline.functions.money import MONEY, TOTAL, or_zero
 from tellerline.operators import maintenance, transfers, vip
+from tellerline.operators.edits import Applied
+from tellerline.plans.steps import latest_wins
 from tellerline.plans.transfers.settlement import extend_ledger
 from tellerline.policy import DEFAULT_RUN_TIME
+from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
+from tellerline.sources.manifest import patched
+from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import (
     ACCOUNTS,
     CHANGE_OUTCOMES,
@@ -24,10 +30,18 @@ from tellerline.sources.tables import (
     TRANSFER_OUTCOMES,
     TRANSFER_REQUESTS,
 )
+from tellerline.streaming.clock import run_clock, when_quotes_fall_due
 from tellerline.streaming.runner import follow
 
 # Where a batch happens to end must not decide whether a passing peak in a balance stops the stream.
-_RUNNING_ACCOUNTS = ACCOUNTS.with_type("balance", TOTAL)
+# So an account holds as much as its column can, and this table has the rest.
+EXCESS_BALANCES = Table(
+    "excess_balances", (*ACCOUNTS.key_fields, Field("excess", TOTAL)), starts_empty=True
+)
+_LARGEST_BALANCE = Decimal("9999999999999.99")
+
+# The accounts that the ledger names, which cannot be closed.
+ACCOUNTS_IN_USE = Table("accounts_in_use", ACCOUNTS.key_fields, starts_empty=True)
 
 _LAST_ACCOUNT_BEFORE_STREAM = "stream_vip_status last editable account"
 
@@ -40,22 +54,34 @@ def stream_settle_transfers(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Settle transfers as they arrive. Returns each account's balance and request counts."""
+    """Settle transfers as they arrive. Returns each account's balance and request counts.
+
+    Without an exported ledger, it starts empty. What a balance has beyond the account table's range
+    is kept in ``excess_balances``, which only this stream reads.
+    """
     books = Books(spark, source, target)
+    books.allow_missing(LEDGER)
+
+    def accounts() -> DataFrame:
+        balance = (F.col("balance") + or_zero("excess")).cast(TOTAL)
+        whole = books.read(ACCOUNTS).join(books.read(EXCESS_BALANCES), "account_id", "left")
+        return whole.withColumn("balance", balance)
 
     def work(step: Step, batch: DataFrame) -> None:
-        posting = transfers.settle_transfers(
-            *books.read_all(_RUNNING_ACCOUNTS, RATES),
-            books.unanswered(TRANSFER_REQUESTS, batch),
-            books.high_water(LEDGER),
-        )
-        step.patch(_RUNNING_ACCOUNTS, posting.accounts.where("debited != credited"))
+        requests, high_water = books.unanswered(TRANSFER_REQUESTS, batch), books.high_water(LEDGER)
+        posting = transfers.settle_transfers(accounts(), books.read(RATES), requests, high_water)
+        held = F.greatest(F.least("balance", F.lit(_LARGEST_BALANCE)), F.lit(-_LARGEST_BALANCE))
+        split = {"balance": held.cast(MONEY), "excess": (F.col("balance") - held).cast(TOTAL)}
+        changed = posting.accounts.where("debited != credited OR excess IS NOT NULL")
+        changed = pin(changed.withColumns(split)).frame
+        step.patch(ACCOUNTS, changed)
+        step.replace(EXCESS_BALANCES, changed.where("excess != 0"))
         extend_ledger(step, posting)
 
     requests = books.stream(TRANSFER_REQUESTS, files_per_batch)
     follow(books, "stream_settle_transfers", requests, work, poll_seconds)
     return (
-        books.read(_RUNNING_ACCOUNTS)
+        accounts()
         .select("account_id", "balance")
         .join(transfers.outcomes_by_source(books.read(TRANSFER_OUTCOMES)), "account_id", "left")
         .fillna(0, ["accepted", "rejected"])
@@ -73,32 +99,67 @@ def stream_vip_status(
 ) -> DataFrame:
     """Apply account changes as they arrive, and keep statuses in step. Returns the holders.
 
-    All holders are valued after each batch, so that new rates take effect too. Only the accounts
-    and clients that changed are written.
+    All holders are valued after each batch, at the end of a run without one, and whenever a quote
+    takes effect as the run time advances while polling. Only the accounts and clients that changed
+    are written, and the statuses returned are the written ones.
     """
-    books = Books(spark, source, target)
+    books, clock = Books(spark, source, target), run_clock(run_time, poll_seconds)
+    name = "stream_vip_status"
 
     def valued(accounts: DataFrame) -> DataFrame:
-        return vip.recompute_vip_status(books.read(CLIENTS), accounts, books.read(RATES), run_time)
+        return vip.recompute_vip_status(books.read(CLIENTS), accounts, books.read(RATES), clock())
+
+    def review(step: Step, accounts: DataFrame) -> None:
+        step.patch(CLIENTS, valued(accounts).where("status IS DISTINCT FROM old_status"))
+
+    def review_stored() -> None:
+        books.run(name, lambda step: review(step, books.read(ACCOUNTS)))
 
     def work(step: Step, batch: DataFrame) -> None:
-        high_water = books.high_water(ACCOUNTS)
-        editable_up_to = books.mark(_LAST_ACCOUNT_BEFORE_STREAM, default=high_water)
-        applied = maintenance.apply_account_changes(
-            *books.read_all(ACCOUNTS, CLIENTS, LEDGER),
-            books.unanswered(CHANGE_REQUESTS, batch),
-            high_water,
-            editable_up_to,
-        )
-        step.patch(ACCOUNTS, applied.changes)
-        step.patch(CLIENTS, valued(applied.table).where("status IS DISTINCT FROM old_status"))
+        applied = edit_accounts(step, books.unanswered(CHANGE_REQUESTS, batch))
+        review(step, applied.table)
         step.append(CHANGE_OUTCOMES, applied.outcomes)
-        step.mark(ACCOUNTS.name, applied.high_water)
-        step.mark(_LAST_ACCOUNT_BEFORE_STREAM, editable_up_to)
 
+    note_accounts_in_use(books)
     changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     changes = changes.where(F.col("kind").isin(*maintenance.ACCOUNT_KINDS))
     changes = changes.select("seq", "kind", *ACCOUNTS.columns)
-    follow(books, "stream_vip_status", changes, work, poll_seconds)
+    batches_before = books.mark(books.stream_folder(name))
+    refresh = when_quotes_fall_due(books, clock, run_time, review_stored)
+    follow(books, name, changes, work, poll_seconds, on_poll=refresh)
+    if books.mark(books.stream_folder(name)) == batches_before:
+        review_stored()
     holders = valued(books.read(ACCOUNTS)).where(F.isnotnull("account_count"))
-    return holders.select("client_id", "account_count", "total_bgn", "status")
+    return holders.selectExpr("client_id", "account_count", "total_bgn", "old_status AS status")
+
+
+def note_accounts_in_use(books: Books) -> None:
+    """Extend ``ACCOUNTS_IN_USE`` by the ledger rows added since. A changed export is read again."""
+    covered = f"{ACCOUNTS_IN_USE.name} {books.delivery(LEDGER)}"
+    since, high_water = books.mark(covered), books.high_water(LEDGER)
+
+    def work(step: Step) -> None:
+        ledger = books.read(LEDGER)
+        if since is None:
+            step.replace(ACCOUNTS_IN_USE, maintenance.accounts_in_use(ledger).distinct())
+        else:
+            added = ledger.where(F.col(LEDGER.key) > since)
+            step.patch(ACCOUNTS_IN_USE, maintenance.accounts_in_use(added).distinct())
+        step.mark(covered, high_water)
+
+    if since != high_water:
+        books.run(ACCOUNTS_IN_USE.name, work)
+
+
+def edit_accounts(step: Step, requests: DataFrame) -> Applied:
+    """Fill a step with the accounts that a batch changes, after ``note_accounts_in_use``."""
+    books = step.books
+    high_water = books.high_water(ACCOUNTS)
+    editable_up_to = books.mark(_LAST_ACCOUNT_BEFORE_STREAM, default=high_water)
+    stored, *others = books.read_all(ACCOUNTS, CLIENTS, ACCOUNTS_IN_USE)
+    applied = maintenance.edit_accounts(stored, *others, requests, high_water, editable_up_to)
+    changes = pin(latest_wins(step, ACCOUNTS, applied.changes, applied.stamps)).frame
+    step.patch(ACCOUNTS, changes)
+    step.mark(ACCOUNTS.name, applied.high_water)
+    step.mark(_LAST_ACCOUNT_BEFORE_STREAM, editable_up_to)
+    return Applied(patched(stored, ACCOUNTS, [changes]), applied.outcomes)

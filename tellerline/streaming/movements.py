@@ -1,9 +1,11 @@
-"""The department movement log, kept from a live feed."""
+"""Employees' departments and the movement log, kept from a live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerline.operators import staffing
-from tellerline.scale.joins import lookup
+from tellerline.operators.edits import overwrite
+from tellerline.operators.keys import assign_keys
 from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import Field, Table
@@ -16,9 +18,9 @@ from tellerline.sources.tables import (
 )
 from tellerline.streaming.runner import follow
 
-# Keyed by ``seq``, because a late request would shift consecutive numbers.
+# The stream's rows of the log, each with the ``seq`` by which a late request finds its place.
 LIVE_MOVEMENTS = Table(
-    "live_department_movements", (Field("seq", "bigint"), *MOVEMENTS.fields[1:]), starts_empty=True
+    "live_department_movements", (Field("seq", "bigint"), *MOVEMENTS.fields), starts_empty=True
 )
 
 
@@ -30,28 +32,33 @@ def stream_department_movements(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Log reassignments as they arrive, in any order. Returns the log.
+    """Move employees and log it as requests arrive, in any order. Returns the movements logged.
 
-    A late request takes its place by ``seq``, and the movement after it is corrected to start from
-    the late one's destination.
+    A late request takes its place by ``seq``: it leaves the employee where they are, and the
+    movement after it is corrected to start from its destination. Its key still follows on from
+    those already given out.
     """
     books = Books(spark, source, target)
 
     def work(step: Step, batch: DataFrame) -> None:
+        employees, departments, _ = books.read_all(EMPLOYEES, DEPARTMENTS, MOVEMENTS)
         requests = books.unanswered(CHANGE_REQUESTS, batch)
-        judged = staffing.judge_moves(books.read(EMPLOYEES), books.read(DEPARTMENTS), requests)
-        judged = pin(judged).frame
-        new = judged.where("logged")
-        movers = new.select("employee_id", "stored_department_id").distinct()
-        earlier = lookup(books.read(LIVE_MOVEMENTS), movers, "employee_id", "inner")
-        earlier = earlier.withColumnRenamed("old_department_id", "written_as")
-        moves = pin(new.unionByName(earlier, allowMissingColumns=True))
-        chained = staffing.with_old_department(moves.frame, moves.rows)
-        step.patch(LIVE_MOVEMENTS, chained.where("logged OR NOT written_as <=> old_department_id"))
+        judged = pin(staffing.judge_moves(employees, departments, requests)).frame
+        spliced = staffing.splice_moves(books.read(LIVE_MOVEMENTS), judged.where("logged"))
+        keyed = assign_keys(spliced, "new_key", books.high_water(MOVEMENTS), where=F.col("logged"))
+        movements = keyed.rows.withColumn(MOVEMENTS.key, F.coalesce("new_key", MOVEMENTS.key))
+        current = movements.where("logged AND NOT is_late")
+        destinations = current.withColumnRenamed("new_department_id", "department_id")
+        moved = overwrite(employees, destinations, EMPLOYEES.key, ["department_id"])
+
+        step.patch(EMPLOYEES, moved.where("edited"))
+        step.patch(MOVEMENTS, movements)
+        step.patch(LIVE_MOVEMENTS, movements)
+        step.mark(MOVEMENTS.name, keyed.high_water)
         step.append(CHANGE_OUTCOMES, judged)
 
     changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     moves = changes.where("kind = 'move_employee'")
     moves = moves.select("seq", "ts", "kind", "employee_id", "department_id")
     follow(books, "stream_department_movements", moves, work, poll_seconds)
-    return books.read(LIVE_MOVEMENTS)
+    return books.read(LIVE_MOVEMENTS).drop(MOVEMENTS.key)

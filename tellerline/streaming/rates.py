@@ -1,21 +1,23 @@
-"""The board of rates in force, kept from a live feed of quotes."""
+"""The rate table and a board of the rates in force, kept from a live feed of quotes."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerline.functions.outcomes import accepted
 from tellerline.operators import rates
+from tellerline.operators.edits import Applied
+from tellerline.operators.precedence import stamp_table
+from tellerline.plans.steps import latest_wins
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import CHANGE_OUTCOMES, CHANGE_REQUESTS, RATES
+from tellerline.streaming.clock import run_clock, when_quotes_fall_due
 from tellerline.streaming.runner import follow
 
-_SEQ = Field("seq", "bigint")
-
-LIVE_QUOTES = Table("live_quotes", (_SEQ, *RATES.fields), starts_empty=True)
-RATE_BOARD = Table("rate_board", (*RATES.fields, _SEQ), key_length=2, starts_empty=True)
+RATE_BOARD = Table(
+    "rate_board", (*RATES.fields, Field("seq", "bigint")), key_length=2, starts_empty=True
+)
 
 
 def stream_current_rates(
@@ -27,25 +29,34 @@ def stream_current_rates(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each pair's rate in force up to date as quotes arrive, in any order. Returns the board.
+    """Merge quotes into the rate table as they arrive, in any order. Returns the rates in force.
 
-    Quotes dated after the run time are kept, and reach the board when a later run's time has come.
+    A quote dated after the run time reaches the board when that time has come: in a later run, or
+    as the run time advances while the stream polls.
     """
-    books = Books(spark, source, target)
+    books, clock = Books(spark, source, target), run_clock(run_time, poll_seconds)
 
-    def open_board(step: Step) -> None:
-        known = (books.read(RATES), books.read(LIVE_QUOTES))
-        step.replace(RATE_BOARD, rates.rate_board(*known, run_time))
+    def rebuild_board() -> None:
+        stamps = books.read(stamp_table(RATES)).withColumnRenamed("rate", "seq")
+        board = rates.rate_board(books.read(RATES).join(stamps, RATES.key_columns, "left"), clock())
+        books.run(RATE_BOARD.name, lambda step: step.replace(RATE_BOARD, board))
 
     def work(step: Step, batch: DataFrame) -> None:
-        judged = rates.judge_quotes(books.unanswered(CHANGE_REQUESTS, batch))
-        valid = judged.where(accepted())
-        step.replace(RATE_BOARD, rates.rate_board(books.read(RATE_BOARD), valid, run_time))
-        step.append(LIVE_QUOTES, valid)
-        step.append(CHANGE_OUTCOMES, judged)
+        merged = merge_quotes(step, books.unanswered(CHANGE_REQUESTS, batch))
+        candidates = books.read(RATE_BOARD).unionByName(merged.changes)
+        step.replace(RATE_BOARD, rates.rate_board(candidates, clock()))
+        step.append(CHANGE_OUTCOMES, merged.outcomes)
 
-    books.run("stream_current_rates", open_board)
+    rebuild_board()
     changes = books.stream(CHANGE_REQUESTS, files_per_batch)
     quotes = changes.where("kind = 'set_rate'").select("seq", "kind", *RATES.columns)
-    follow(books, "stream_current_rates", quotes, work, poll_seconds)
+    refresh = when_quotes_fall_due(books, clock, run_time, rebuild_board)
+    follow(books, "stream_current_rates", quotes, work, poll_seconds, on_poll=refresh)
     return books.read(RATE_BOARD).select(*rates.PAIR, "rate", "effective_date", "seq")
+
+
+def merge_quotes(step: Step, requests: DataFrame) -> Applied:
+    """Fill a step with the rows of the rate table that the requests set."""
+    merged = rates.upsert_exchange_rates(step.books.read(RATES), requests)
+    step.patch(RATES, latest_wins(step, RATES, merged.changes, merged.stamps))
+    return merged

@@ -1,5 +1,6 @@
 """Turning each micro-batch of a stream into one step on the books."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -7,8 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tellerline.scale.scratch import pin, temporary_pins
+from tellerline.session import overridden
 from tellerline.sources.books import Books, Step
 
+# Streams remember every id they have seen, which must not have to fit on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose integer ``key`` the stream has seen before, in this batch or any other.
@@ -32,19 +42,21 @@ def follow(
     work: Callable[[Step, DataFrame], None],
     poll_seconds: int | None = None,
     output_mode: str = "append",
+    on_poll: Callable[[], None] | None = None,
 ) -> None:
     """Call ``work`` on each micro-batch until the stream is drained, or for good if polling.
 
     Spark offers a batch again if it stopped before noting it as done. The batch's number is
-    committed with its effects, so the second offer is recognised and passed over.
+    committed with its effects, so the second offer is recognised and passed over. While polling,
+    ``on_poll`` is called between batches, whether or not files arrive.
     """
-    checkpoint = books.stream_folder(name)
+    checkpoint, writing = books.stream_folder(name), threading.Lock()
 
     def handle(batch: DataFrame, number: int) -> None:
-        with temporary_pins():
+        with writing, temporary_pins():
             # Even a batch that is passed over is computed, or the stream's state would miss it.
             pinned = pin(batch)
-            if not pinned.rows or number < books.mark(checkpoint, default=0):
+            if number < books.mark(checkpoint, default=0):
                 return
             # A stateful stream's own session has adaptive execution off, and with it skew handling.
             rows = books.spark.read.schema(batch.schema).parquet(pinned.path)
@@ -61,8 +73,12 @@ def follow(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.start()
+    with overridden(books.spark, _STATE_ON_DISK):
+        query = writer.start()
     try:
+        while poll_seconds and on_poll and not query.awaitTermination(poll_seconds):
+            with writing:
+                on_poll()
         query.awaitTermination()
     finally:
         query.stop()

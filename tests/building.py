@@ -1,7 +1,11 @@
 """Building small tables from dictionaries. Columns that a row leaves out are null."""
 
+import os
 import re
+import shutil
+import time
 from collections.abc import Iterable
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,3 +51,23 @@ def write_bank(folder: Path, tables: dict[Table, list[dict]]) -> str:
 def read_rows(folder: str, table: Table) -> list[dict]:
     """A table's stored rows, copies included, read without Spark."""
     return pq.read_table(Path(folder, f"{table.name}.parquet")).to_pylist()
+
+
+class LiveFeed:
+    """A copy of a bank in which some tables start empty and receive a file at a time."""
+
+    def __init__(self, bank: str, table: Table, folder: Path, *others: Table):
+        names = [f"{each.name}.parquet" for each in (table, *others)]
+        self.source = str(shutil.copytree(bank, folder, ignore=shutil.ignore_patterns(*names)))
+        self._table = table
+        for name in names:
+            (folder / name).mkdir()
+
+    def deliver(self, rows: Iterable[dict], table: Table | None = None, age=timedelta(0)) -> None:
+        """Add a file, by default to the first table."""
+        table = table or self._table
+        folder = Path(self.source, f"{table.name}.parquet")
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(table, rows), hidden := folder / "_incoming")
+        os.utime(hidden, (time.time() - age.total_seconds(),) * 2)
+        hidden.rename(folder / f"{number}.parquet")

@@ -25,7 +25,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_bank() -> str:
     """Realistic exports and feeds of a few thousand rows each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +54,8 @@ def selected_parameters(request: pytest.FixtureRequest) -> list[dict]:
     """The parameters of each test that is going to run in the requesting module."""
     tests = (item for item in request.session.items if item.module is request.module)
     return [item.callspec.params for item in tests if hasattr(item, "callspec")]
+
+
+def folder_named_by(variable: str) -> str:
+    """The folder in an environment variable. A test that needs it is skipped if it is unset."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")

@@ -2,10 +2,12 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from hashlib import sha256
 
+from tellerline.functions.dates import months_before
 from tellerline.sources import tables
 from tellerline.sources.schema import Table
 from tests.building import read_rows
@@ -19,6 +21,7 @@ _PERSON_LIMITS = {
     "email": 100,
 }
 _OPTIONAL = ("middle_name", "email", "account_name")
+_VIP = "VIP клиент"
 
 
 def fitted(value: Decimal | None, digits: int = 15, places: int = 2) -> Decimal | None:
@@ -36,6 +39,17 @@ def calls_of(folder: str, feed: Table, *kinds: str) -> list[dict]:
     return [call for call in calls if not kinds or call["kind"] in kinds]
 
 
+def calls_in_order(folder: str, feeds: Iterable[Table], *timed: dict) -> list[dict]:
+    """The feeds' calls by their moments, after any ``timed`` events with the same ``clock``."""
+    calls = [{**event, "feed": "", "seq": 0} for event in timed]
+    for feed in feeds:
+        clock = datetime.min
+        for call in calls_of(folder, feed):
+            clock = max(clock, call["ts"])
+            calls.append({**call, "feed": feed.name, "clock": clock})
+    return sorted(calls, key=lambda call: (call["clock"], call["feed"], call["seq"]))
+
+
 def _digest(password: str | None) -> bytes | None:
     return password and sha256(password.encode()).digest()
 
@@ -103,12 +117,34 @@ class SerialBank:
         quotes = self.rates[source, target]
         return quotes.get(max((date for date in quotes if date <= at), default=None))
 
-    def totals(self, at: datetime) -> dict[int, Decimal]:
+    def totals(self, at: datetime, places: int = 2) -> dict[int, Decimal]:
         exact = defaultdict(Decimal)
         for account in self.accounts.values():
             rate = self.rate(account["currency"], "BGN", at)
             exact[account["client_id"]] += account["balance"] * (1 if rate is None else rate)
-        return {client: fitted(total, 38) for client, total in exact.items()}
+        return {client: fitted(total, 38, places) for client, total in exact.items()}
+
+    def night(self, call: dict) -> None:
+        cutoff = months_before(call["clock"], 3)
+
+        def overdue(column: str) -> list[int]:
+            return sorted(key for key, u in self.users.items() if (u[column] or cutoff) < cutoff)
+
+        call["archive"] = {key: self.users.pop(key) for key in overdue("last_login")}
+        call["password_notice"] = {key: self.users[key] for key in overdue("last_password_change")}
+        call["vip_promotion"] = []
+        for key, total in self.totals(datetime.max, places=6).items():
+            if total >= 100_000 and key in self.clients and self.clients[key]["status"] != _VIP:
+                self.clients[key]["status"] = _VIP
+                call["vip_promotion"].append(key)
+
+    def review(self, call: dict) -> None:
+        call["transitions"] = []
+        for key, total in self.totals(call["clock"]).items():
+            status = _VIP if total >= 100_000 else "standard"
+            if key in self.clients and (old := self.clients[key]["status"]) != status:
+                self.clients[key]["status"] = status
+                call["transitions"].append((call["clock"], key, old, status, total))
 
     def transfer(self, call: dict) -> int:
         call.update(exchange_rate=None, credited=None, source_balance=None)

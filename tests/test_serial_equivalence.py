@@ -1,5 +1,6 @@
 """Jobs that apply a feed in bulk must leave what handling it call by call would leave."""
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -26,7 +27,7 @@ from tellerline.sources.tables import (
 from tests.building import write_bank
 from tests.comparing import assert_same_rows
 from tests.conftest import selected_parameters
-from tests.serial_bank import SerialBank, calls_of
+from tests.serial_bank import SerialBank, calls_in_order, calls_of
 
 JOBS = jobs()
 
@@ -57,6 +58,8 @@ def runs(request, spark, tmp_path_factory):
     with ThreadPoolExecutor(5) as pool:
         started = {}
         for chosen in reversed(selected_parameters(request)):
+            if chosen["bank"] == "sample_bank" and not os.environ.get("TEST_DATA_DIR"):
+                continue
             folder = request.getfixturevalue(chosen["bank"])
             target = str(tmp_path_factory.mktemp("target"))
             started[chosen["job"], folder] = pool.submit(run, chosen["job"], folder, target)
@@ -186,13 +189,7 @@ def test_replay_untangles_calls_that_depend_on_each_other_across_feeds(spark, tm
 
 
 def check_full_replay(result, books, folder):
-    calls = []
-    for feed in FEEDS:
-        clock = datetime.min
-        for call in calls_of(folder, feed):
-            clock = max(clock, call["ts"])
-            calls.append({**call, "feed": feed.name, "clock": clock})
-    calls.sort(key=lambda call: (call["clock"], call["feed"], call["seq"]))
+    calls = calls_in_order(folder, FEEDS)
     serial = SerialBank(folder, full_replay=True)
     calls = serial.handle([{**call, "turn": n} for n, call in enumerate(calls, start=1)])
 

@@ -1,15 +1,12 @@
 """Streams must reach the batch result, however the feed is cut up and wherever they are stopped."""
 
 import random
-import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -26,29 +23,13 @@ from tellerline.sources.tables import (
     USER_REQUESTS,
 )
 from tellerline.streaming.volume import HOURLY_VOLUME
-from tests.building import arrow_table, read_rows, write_bank
+from tests.building import LiveFeed, read_rows, write_bank
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.serial_bank import SerialBank, calls_of
 
 JOBS, TWINS = jobs(), sql_twins()
 
 
-class LiveFeed:
-    """A copy of a bank in which one table starts empty and receives a file at a time."""
-
-    def __init__(self, bank: str, table, folder: Path):
-        name = f"{table.name}.parquet"
-        self.source = str(shutil.copytree(bank, folder, ignore=shutil.ignore_patterns(name)))
-        self._table, self._folder = table, folder / name
-        self._folder.mkdir()
-
-    def deliver(self, rows):
-        number = len(list(self._folder.iterdir()))
-        hidden = self._folder / "_incoming"
-        pq.write_table(arrow_table(self._table, rows), hidden)
-        hidden.rename(self._folder / f"{number}.parquet")
-
-
 def in_any_order(rows):
     random.Random(1).shuffle(rows)
     return [rows[0::3], rows[1::3], rows[2::3] + rows[:20]]
@@ -61,7 +42,10 @@ def in_rising_ranges(rows):
 
 
 def run_with_a_crash(spark, monkeypatch, job, feed, pieces, target):
-    """The second batch commits, but the stream dies before Spark can note that it did."""
+    """The second batch commits, but the stream dies before Spark can note that it did.
+
+    The third file is a backfill that kept its original time.
+    """
     first, second, third = pieces
     feed.deliver(first)
     job(spark, feed.source, target)
@@ -76,7 +60,7 @@ def run_with_a_crash(spark, monkeypatch, job, feed, pieces, target):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Step, "commit", commit_and_die)
         job(spark, feed.source, target)
-    feed.deliver(third)
+    feed.deliver(third, age=timedelta(days=30))
     return job(spark, feed.source, target)
 
 

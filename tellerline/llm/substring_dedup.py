@@ -79,7 +79,8 @@ def remove_repeated_passages(
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return plan.count(bucket)
 
-    super_kmers = texts.mapInArrow(plan.scatter, _SUPER_KMERS)
+    # Which copy of a string travels depends on the order of rows, and a retried task must agree.
+    super_kmers = texts.sortWithinPartitions("identity").mapInArrow(plan.scatter, _SUPER_KMERS)
     spans = merged_spans(super_kmers.groupBy("bucket").applyInArrow(count, _SPANS))
     pieces = F.regexp_extract_all("text", F.lit(f"(?:^{SPACE}++)?{WORD}{SPACE}*"), 0)
     return cut_spans(docs, spans, pieces, "")

@@ -4,7 +4,8 @@ The corpus is read once and stored as blocks of hashed words. A block sends each
 n-grams, with its own count, to the shard that owns the n-gram's hash. The shard adds the counts up
 and answers with the totals in the order asked, so no key travels back. An n-gram leaves a block
 once however often it occurs there, which keeps the shards even when a few words are everywhere.
-The table of counts is never gathered in one place, and has no limit on its size.
+With very many blocks, *cohorts* of them pool their questions first, so that no task hears of one
+n-gram too often. The table of counts is never gathered in one place, and has no limit on its size.
 
 Words and n-grams are known by 64-bit hashes. Among a trillion distinct ones, about one in twenty
 million shares its count with another.
@@ -12,6 +13,7 @@ million shares its count with another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tellerline.llm.arrays import (
     from_binary,
     hashed_words,
+    offsets_of,
     run_offsets,
     split_words,
     text_slices,
@@ -33,13 +36,16 @@ from tellerline.llm.frames import bucket_count, stage
 from tellerline.scale.joins import union_all
 from tellerline.scale.scratch import Pin
 
-# Text in one block. A task needs about fifty times as much memory, and a shard gets an n-gram at
-# most once from each block, so this is worth raising with the executors' size.
+# Text in one block. A task needs about fifty times as much memory. Larger blocks shuffle less.
 BLOCK_BYTES = 2 << 20
 
 _WORDS_PER_SHARD = 1_000_000
+_ASKERS_PER_TASK = 100_000
 _INDEX_BYTES = 4
 
+_QUESTIONS = "shard bigint, block bigint, keys binary, counts binary"
+_ANSWERS = "shard bigint, block bigint, counts binary, total bigint, known bigint"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -121,10 +127,7 @@ def corpus_counts(blocks: Pin, tally: Callable[[Block], tuple[np.ndarray, np.nda
                     }
                 )
 
-    questions = blocks.frame.mapInArrow(ask, "shard long, block long, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(
-        _answer, "shard long, block long, counts binary, total long, known long"
-    )
+    answers = _answers(blocks.frame.mapInArrow(ask, _QUESTIONS), blocks.rows, np.uint32)
     return stage(answers, **{name: F.nvl(F.sum(name), F.lit(0)) for name in ("total", "known")})
 
 
@@ -150,19 +153,50 @@ def map_counted(
     return together.applyInArrow(apply, schema)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Reply to each block with a shard's totals. The first reply also sums up the shard."""
-    keys, offsets = from_binary(questions["keys"], np.uint64)
-    counts, _ = from_binary(questions["counts"], np.uint32)
-    slots = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(slots, counts).astype(np.int64)
-    is_first = np.arange(len(questions)) == 0
+def _answers(questions: DataFrame, askers: int, count_type: type) -> DataFrame:
+    """The answer to each question. Too many askers are pooled into cohorts that ask for them."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, slots, totals = _summed(asked, count_type)
+        return _replies(asked, totals[slots], totals.sum(), np.count_nonzero(totals))
+
+    if askers <= _ASKERS_PER_TASK:
+        return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+
+    def pool(asked: pa.Table) -> pa.Table:
+        keys, _, totals = _summed(asked, count_type)
+        address = {"shard": asked["shard"][:1], "block": asked["cohort"][:1]}
+        return pa.table({**address, "keys": [keys.tobytes()], "counts": [totals.tobytes()]})
+
+    def relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        _, slots, _ = _summed(asked, count_type)
+        totals, _ = from_binary(answered["counts"], np.int64)
+        return _replies(asked, totals[slots], *(answered[c][0].as_py() for c in ("total", "known")))
+
+    cohorts = math.ceil(askers / _ASKERS_PER_TASK)
+    assigned = stage(questions.withColumn("cohort", F.pmod(F.xxhash64("block"), F.lit(cohorts))))
+    pooled = assigned.frame.groupBy("shard", "cohort").applyInArrow(pool, _QUESTIONS)
+    answered = stage(_answers(pooled, cohorts, np.int64)).frame.groupBy("shard", "block")
+    return assigned.frame.groupBy("shard", "cohort").cogroup(answered).applyInArrow(relay, _ANSWERS)
+
+
+def _summed(asked: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some questions, the index of each key among them, and their totals."""
+    keys, slots = np.unique(from_binary(asked["keys"], np.uint64)[0], return_inverse=True)
+    counts, _ = from_binary(asked["counts"], count_type)
+    return keys, slots, np.bincount(slots, counts).astype(np.int64)
+
+
+def _replies(asked: pa.Table, counts: np.ndarray, total: int, known: int) -> pa.Table:
+    """Hand each question its part of the counts. The first reply carries the shard's sums."""
+    offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy()) // counts.itemsize
+    is_first = (np.arange(len(asked)) == 0).astype(np.int64)
     return pa.table(
         {
-            "shard": questions["shard"],
-            "block": questions["block"],
-            "counts": to_binary(totals[slots], offsets),
-            "total": is_first * totals.sum(),
-            "known": is_first * np.int64(np.count_nonzero(totals)),
+            "shard": asked["shard"],
+            "block": asked["block"],
+            "counts": to_binary(counts, offsets),
+            "total": is_first * total,
+            "known": is_first * known,
         }
     )

@@ -1,7 +1,6 @@
 """Ids and decoded texts against the tokenizers library, and speculation against plain merging."""
 
 import hashlib
-import os
 import random
 from pathlib import Path
 
@@ -15,6 +14,7 @@ from tellerline.llm.arrays import offsets_of
 from tellerline.llm.bpe import WordTokenizer, decode_documents, encode_documents
 from tellerline.llm.bpe_merges import Merges
 from tests.comparing import assert_same_rows, records, tuples
+from tests.conftest import folder_named_by
 from tests.llm.corpus import (
     ODD_DOCS,
     assert_passed_through,
@@ -35,12 +35,12 @@ TRICKY = [
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return recipe.tokenizer()
+    return recipe.tokenizer(folder_named_by("TOKENIZER_DIR"))
 
 
 @pytest.fixture(scope="module")
 def library():
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], recipe.TOKENIZER_FILE))
+    loaded = Tokenizer.from_file(str(Path(folder_named_by("TOKENIZER_DIR"), recipe.TOKENIZER_FILE)))
 
     def round_trip(text):
         ids = loaded.encode(text or "", add_special_tokens=False).ids
@@ -118,4 +118,4 @@ def test_digests_of_the_sample(spark, library):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="supported"):
-        WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        WordTokenizer(Path(folder_named_by("TOKENIZER_DIR"), "byte_bpe_50k.json"))

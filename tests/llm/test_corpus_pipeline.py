@@ -1,5 +1,6 @@
 """The stages on planted and odd documents, each working on what the one before it kept."""
 
+import os
 import random
 from collections import Counter
 
@@ -10,6 +11,8 @@ from tellerline.llm import recipe
 from tests.comparing import records
 from tests.llm.corpus import ODD_DOCS, sample_rows, table, words_of
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
+
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
 
 CLEAN, GERMAN, FOREIGN, COPY, QUOTING, NEAR_COPY, REPEATED, VERY_LONG = range(5_000, 5_008)

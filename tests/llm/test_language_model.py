@@ -43,8 +43,9 @@ class PlainModel:
         return len(grams), known, self.total, base, sum(math.log10(self.chance(g)) for g in grams)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_follow_the_formula_across_blocks(spark, order):
+@pytest.mark.parametrize(("order", "cohort"), [(1, 3), (2, 8), (3, 10**5), (4, 10**5)])
+def test_scores_follow_the_formula_across_blocks(spark, monkeypatch, order, cohort):
+    monkeypatch.setattr("tellerline.llm.blocks._ASKERS_PER_TASK", cohort)
     chance = random.Random(3)
     docs = [(n, prose(chance, chance.randrange(60), vocabulary=9 + n // 9)) for n in range(300)]
     docs += [*ODD_DOCS, (901, prose(chance, 30_000, vocabulary=30).upper())]

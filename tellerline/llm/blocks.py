@@ -43,8 +43,11 @@ _WORDS_PER_SHARD = 1_000_000
 _ASKERS_PER_TASK = 100_000
 _INDEX_BYTES = 4
 
-_QUESTIONS = "shard bigint, block bigint, keys binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, total bigint, known bigint"
+# Most counts are tiny. Each takes one byte, and those from this one up are also listed in full.
+_LARGE_COUNT = 255
+
+_QUESTIONS = "shard bigint, block bigint, keys binary, small binary, large binary"
+_ANSWERS = "shard bigint, block bigint, small binary, large binary, total bigint, known bigint"
 
 
 @dataclass(frozen=True)
@@ -123,11 +126,11 @@ def corpus_counts(blocks: Pin, tally: Callable[[Block], tuple[np.ndarray, np.nda
                         "shard": owners[offsets[:-1]],
                         "block": pa.repeat(block, len(offsets) - 1),
                         "keys": to_binary(keys, offsets),
-                        "counts": to_binary(counts.astype(np.uint32), offsets),
+                        **_packed(counts, offsets),
                     }
                 )
 
-    answers = _answers(blocks.frame.mapInArrow(ask, _QUESTIONS), blocks.rows, np.uint32)
+    answers = _answers(blocks.frame.mapInArrow(ask, _QUESTIONS), blocks.rows)
     return stage(answers, **{name: F.nvl(F.sum(name), F.lit(0)) for name in ("total", "known")})
 
 
@@ -140,51 +143,50 @@ def map_counted(
     """Call ``work`` with each block and, from each of ``counts``, the totals of what it tallied."""
     kinds = range(len(counts))
     answers = union_all(
-        counts[kind].frame.select("block", "shard", "counts", F.lit(kind).alias("kind"))
-        for kind in kinds
+        counts[kind].frame.drop("total", "known").withColumn("kind", F.lit(kind)) for kind in kinds
     )
 
     def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
         ordered = answered.sort_by("shard")
-        parts = (ordered["counts"].filter(pc.equal(ordered["kind"], kind)) for kind in kinds)
-        return work(Block.from_row(block, 0), [from_binary(part, np.int64)[0] for part in parts])
+        totals = [_unpacked(ordered.filter(pc.equal(ordered["kind"], kind))) for kind in kinds]
+        return work(Block.from_row(block, 0), totals)
 
     together = blocks.frame.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(apply, schema)
 
 
-def _answers(questions: DataFrame, askers: int, count_type: type) -> DataFrame:
+def _answers(questions: DataFrame, askers: int) -> DataFrame:
     """The answer to each question. Too many askers are pooled into cohorts that ask for them."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        _, slots, totals = _summed(asked, count_type)
+        _, slots, totals = _summed(asked)
         return _replies(asked, totals[slots], totals.sum(), np.count_nonzero(totals))
 
     if askers <= _ASKERS_PER_TASK:
         return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
 
     def pool(asked: pa.Table) -> pa.Table:
-        keys, _, totals = _summed(asked, count_type)
+        keys, _, totals = _summed(asked)
         address = {"shard": asked["shard"][:1], "block": asked["cohort"][:1]}
-        return pa.table({**address, "keys": [keys.tobytes()], "counts": [totals.tobytes()]})
+        whole = offsets_of([len(keys)])
+        return pa.table({**address, "keys": to_binary(keys, whole), **_packed(totals, whole)})
 
     def relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        _, slots, _ = _summed(asked, count_type)
-        totals, _ = from_binary(answered["counts"], np.int64)
-        return _replies(asked, totals[slots], *(answered[c][0].as_py() for c in ("total", "known")))
+        _, slots, _ = _summed(asked)
+        sums = (answered[name][0].as_py() for name in ("total", "known"))
+        return _replies(asked, _unpacked(answered)[slots], *sums)
 
     cohorts = math.ceil(askers / _ASKERS_PER_TASK)
     assigned = stage(questions.withColumn("cohort", F.pmod(F.xxhash64("block"), F.lit(cohorts))))
     pooled = assigned.frame.groupBy("shard", "cohort").applyInArrow(pool, _QUESTIONS)
-    answered = stage(_answers(pooled, cohorts, np.int64)).frame.groupBy("shard", "block")
+    answered = stage(_answers(pooled, cohorts)).frame.groupBy("shard", "block")
     return assigned.frame.groupBy("shard", "cohort").cogroup(answered).applyInArrow(relay, _ANSWERS)
 
 
-def _summed(asked: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of some questions, the index of each key among them, and their totals."""
     keys, slots = np.unique(from_binary(asked["keys"], np.uint64)[0], return_inverse=True)
-    counts, _ = from_binary(asked["counts"], count_type)
-    return keys, slots, np.bincount(slots, counts).astype(np.int64)
+    return keys, slots, np.bincount(slots, _unpacked(asked)).astype(np.int64)
 
 
 def _replies(asked: pa.Table, counts: np.ndarray, total: int, known: int) -> pa.Table:
@@ -195,8 +197,24 @@ def _replies(asked: pa.Table, counts: np.ndarray, total: int, known: int) -> pa.
         {
             "shard": asked["shard"],
             "block": asked["block"],
-            "counts": to_binary(counts, offsets),
+            **_packed(counts, offsets),
             "total": is_first * total,
             "known": is_first * known,
         }
     )
+
+
+def _packed(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """A ragged array of counts as the columns ``small`` and ``large``."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "small": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large": to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
+    }
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    """The counts of all the rows."""
+    counts = from_binary(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_binary(rows["large"], np.int64)[0]
+    return counts

@@ -2,7 +2,8 @@
 
 ``plans`` and ``streaming`` hold the jobs, which read and write folders. ``operators`` holds their
 logic as functions of DataFrames. ``scale`` and ``graphs`` hold the building blocks that keep that
-logic distributed when one key owns much of the data.
+logic distributed when one key owns much of the data. ``llm`` stands apart, and prepares text
+corpora for training.
 """
 
 __version__ = "0.1.0"

@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-# No job reads the clock, so that a rerun repeats its result. This is the run time of a call that
+# No job reads the date, so that a rerun repeats its result. This is the run time of a call that
 # names none; the command line always asks for one.
 DEFAULT_RUN_TIME = datetime(2024, 2, 29, 12)
 

@@ -169,6 +169,78 @@ def test_leave_days_count_overlaps_once(run):
     assert found == [(1, 2023, 2, 0, 0, 2), (1, 2024, 2, 2, 2, 5)]
 
 
+def test_headcount_at_the_edges_of_moves_and_absences(run):
+    hires = {1: day(1, 1, 2020), 2: day(1, 12, 2023), 3: day(2, 2)}
+    staff = [{"employee_id": n, "department_id": 1, "start_date": at} for n, at in hires.items()]
+    moves = rows(MOVEMENTS, (2, 1, 9, 1, day(1)), (1, 1, 2, 9, day(1)), (3, 1, 1, 9, day(5)))
+    periods = rows(
+        STATUS_HISTORY,
+        (1, 1, "sick", day(1, 12, 2023), day(1)),
+        (2, 1, "vacation", day(20, 11, 2023), day(2, 12, 2023)),
+        (3, 2, "dismissed", day(1), day(1, 2)),
+        (4, 2, "maternity", day(1), None),
+        (5, 2, "Sick", day(1, 12, 2023), None),
+    )
+    stored = {
+        DEPARTMENTS: [{"department_id": key} for key in (1, 2, 3)],
+        EMPLOYEES: staff,
+        MOVEMENTS: moves * 2,
+        STATUS_HISTORY: periods * 2,
+    }
+    counted = tuples(run("monthly_department_headcount", stored))
+    assert len(counted) == 12 * 3
+    assert [(start.month, *rest) for start, *rest in counted if any(rest[1:])] == [
+        *((month, 2, 1, 0) for month in range(3, 12)),
+        (12, 1, 1, 0),
+        (12, 2, 1, 1),
+        (1, 1, 1, 0),
+        (2, 1, 1, 1),
+    ]
+
+
+def test_revaluation_starts_at_par_and_rounds_each_total_once(run):
+    quotes = rows(
+        RATES,
+        ("EUR", "BGN", day(1), 2),
+        ("EUR", "BGN", day(10) + timedelta(seconds=1), Decimal("1.5")),
+        ("EUR", "BGN", day(29, 2), 3),
+        ("EUR", "USD", day(20), 9),
+        ("USD", "BGN", day(1, 1, 2020), Decimal("0.5")),
+    )
+    accounts = rows(
+        ACCOUNTS,
+        (1, 1, "A", 50_000, "EUR"),
+        (2, 2, "B", Decimal("199999.99"), "USD"),
+        (3, 3, "C", Decimal("99999.99"), "USD"),
+        (4, 3, "D", Decimal("99999.99"), "USD"),
+        (5, 4, "E", 50_000, "eur"),
+    )
+    history = run("vip_revaluation_history", {ACCOUNTS: accounts, RATES: quotes})
+    assert tuples(history) == [(1, 11, 3, 50_000, 150_000), (2, 91, 0, 100_000, 100_000)]
+
+
+def test_rates_that_are_missing_early_or_stale(run):
+    limit, second = NOW - timedelta(days=4), timedelta(seconds=1)
+    currencies = enumerate(["BGN", "EUR", "USD", "USD", "CHF"])
+    requests = [(1, NOW, 0, 1), (2, NOW, 2, 0), (3, NOW, 2, 3), (4, NOW, 2, 99)]
+    stored = {
+        ACCOUNTS: [{"account_id": key, "currency": code} for key, code in currencies],
+        RATES: rows(
+            RATES,
+            ("EUR", "BGN", limit, 2),
+            ("USD", "BGN", limit - second, 2),
+            ("USD", "BGN", NOW + second, 2),
+            ("CHF", "BGN", NOW + second, 2),
+        ),
+        TRANSFER_REQUESTS: rows(TRANSFER_REQUESTS, *requests) * 2,
+    }
+    assert tuples(run("rate_coverage_gaps", stored)) == [
+        ("BGN", "EUR", 0, 1, "missing", None),
+        ("CHF", "BGN", 1, 0, "not_yet_in_force", None),
+        ("USD", "BGN", 2, 1, "stale", limit - second),
+    ]
+
+
 def test_the_rate_audit(run):
     bookings = enumerate([(2, day(5)), (3, day(5)), (2, day(4)), (2, None)])
     ledger = rows(LEDGER, *((key, 1, 2, 10, "EUR", "BGN", *booked) for key, booked in bookings))

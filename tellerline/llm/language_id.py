@@ -5,9 +5,14 @@ after an escape from each longer one (method C, with exclusion). The counts are
 training, so a text has an exact code length under every tree, whatever was scored before it. The
 language that compresses it best wins.
 
+Some language wins even for a text that is in none of them. So the score also weighs the trees
+against a *stranger*: a coder that knows no language, and learns the frequencies of single bytes as
+it reads. A tree needs about half the stranger's bits for its own language, and more for any other.
+
 A *gram* is a byte with the bytes before it, as one integer whose lowest byte is the latest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -100,8 +105,7 @@ class Languages:
         choices, scores = np.full(len(texts), len(self.trees)), np.zeros(len(texts))
         if self.trees:
             lengths = self.code_lengths(texts)
-            as_noise = 8.0 * pc.binary_length(texts).fill_null(0).to_numpy()
-            margins = lengths.min(axis=0) - np.vstack([lengths, as_noise])
+            margins = lengths.min(axis=0) - np.vstack([lengths, stranger_code_lengths(texts)])
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             judged = has_letter.to_numpy(zero_copy_only=False)
             choices[judged] = lengths.argmin(axis=0)[judged]
@@ -109,6 +113,26 @@ class Languages:
         return pa.StructArray.from_arrays([names.take(choices), scores], ["lang_pred", "score"])
 
 
+def stranger_code_lengths(texts: pa.Array) -> np.ndarray:
+    """The bits for each text if a byte is as likely as its count so far in that text, plus a half.
+
+    This is the Krichevsky-Trofimov estimator, whose product depends on the final counts alone.
+    """
+
+    def log_rising(start: float, counts: np.ndarray) -> np.ndarray:
+        distinct, slots = np.unique(counts, return_inverse=True)
+        return np.array([math.lgamma(start + n) for n in distinct])[slots] - math.lgamma(start)
+
+    counts = np.zeros((len(texts), 256), np.int64)
+    for grams, sizes in _gram_slabs(texts, order=0):
+        present = np.flatnonzero(sizes)
+        cells = np.repeat(256 * np.arange(len(present)), sizes[present]) + grams.astype(np.int64)
+        counts[present] += np.bincount(cells, minlength=256 * len(present)).reshape(-1, 256)
+    owners, values = np.nonzero(counts)
+    chosen = np.bincount(owners, log_rising(0.5, counts[owners, values]), len(texts))
+    return (log_rising(256 * 0.5, counts.sum(axis=1)) - chosen) / math.log(2)
+
+
 def learn_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 8 << 20) -> Languages:
     """Learn from the rows that have both a ``lang`` and some ``text``.
 
@@ -138,10 +162,10 @@ def learn_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 8 << 20
 def identify_languages(docs: DataFrame, languages: Languages) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole ``text`` alone.
 
-    The score is the chance of that language against the others and against random bytes, so it is
-    low both for a close call and for a script that no tree knows. Of languages that tie, the first
-    by name wins. A text that is null or has no letter gets ``und`` and 0, as do all texts if there
-    was nothing to learn from. Every row comes back, repeated ones too.
+    The score is the chance of that language against the others and against none, so it is low both
+    for a close call and for a language or script that no tree knows. Of languages that tie, the
+    first by name wins. A text that is null or has no letter gets ``und`` and 0, as do all texts if
+    there was nothing to learn from. Every row comes back, repeated ones too.
     """
 
     @F.arrow_udf("lang_pred string, score double")

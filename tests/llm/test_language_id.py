@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from tellerline.llm import language_id, queries
+from tellerline.llm import language_id, queries, recipe
 from tellerline.llm.language_id import identify_languages, learn_languages
 from tests.comparing import records, tuples
 from tests.llm.corpus import assert_passed_through, documents, sample_folder, sample_rows, table
@@ -64,6 +64,32 @@ def test_held_out_documents_are_recognised(spark):
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
     hits = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
     assert sum(hits) >= 0.97 * len(hits)
+    accepted = [row["score"] >= recipe.MIN_LANGUAGE_SCORE for row in rows if row["held_out"]]
+    assert sum(accepted) >= 0.97 * len(accepted)
+
+
+def test_the_strangers_code_lengths_are_exact(monkeypatch):
+    def by_hand(text):
+        data = (text or "").encode()
+        chances = ((data[:n].count(byte) + 0.5) / (n + 128) for n, byte in enumerate(data))
+        return -sum(map(math.log2, chances))
+
+    monkeypatch.setattr(language_id, "_SLAB_BYTES", 37)
+    for texts in ([None, "a", "", "abracadabra " * 20, "ж\0é" * 30, "z"], [None, ""], []):
+        found = language_id.stranger_code_lengths(pa.array(texts, pa.string()))
+        assert found.tolist() == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_unknown_languages_in_a_known_script_score_low(spark):
+    # Made up for the test: Finnish, Italian and a hex dump, none of which the documents are in.
+    foreign = [
+        "Kaikki lapset menivät aamulla kouluun ja söivät siellä lounasta yhdessä. " * 3,
+        "Domani mattina andremo al mercato per comprare frutta, verdura e formaggio fresco. " * 3,
+        random.Random(1).randbytes(300).hex(),
+    ]
+    languages = learn_languages(queries.read_documents(spark, sample_folder()))
+    rows = records(identify_languages(documents(spark, enumerate(foreign)), languages))
+    assert [row["score"] < 0.01 for row in rows] == [True] * len(foreign)
 
 
 def test_ties_unknown_scripts_and_texts_without_letters(spark):

@@ -46,7 +46,8 @@ def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
         {"payer": F.col(source), "payee": F.col(target)}
     )
     blocks = Blocks.plan(_legs(sourced), ["account"], ["seq", "is_credit"], 2 * pinned.rows)
-    refused = _uncovered(sourced.where("credited IS NOT NULL"), blocks)
+    payable = sourced.where("credited IS NOT NULL")
+    refused = _uncovered(_legs_to_bound(payable, pinned.rows), blocks)
 
     takes_effect = "credited IS NOT NULL AND NOT refused"
     legs = _legs(with_presence(sourced, "seq", refused, "refused"), credit_if=takes_effect)
@@ -59,9 +60,9 @@ def fund_in_order(transfers: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
-def _uncovered(transfers: DataFrame, blocks: Blocks) -> DataFrame:
+def _uncovered(legs: DataFrame, blocks: Blocks) -> DataFrame:
     """The ``seq`` of each transfer whose source lacks the amount at its turn."""
-    first = _pin_pass(_first_bounds(transfers, blocks))
+    first = _pin_pass(_first_bounds(legs, blocks))
     passes = [first, *_decide_the_rest(first, blocks)]
     refused = read_pins(passes).where("NOT funded").select("seq")
     return broadcast_if_small(refused, sum(done["refused"] for done in passes))
@@ -112,9 +113,27 @@ def _legs(transfers: DataFrame, credit_if: str = "true") -> DataFrame:
     )
 
 
-def _first_bounds(transfers: DataFrame, blocks: Blocks) -> DataFrame:
+def _legs_to_bound(transfers: DataFrame, count: int) -> DataFrame:
+    """The legs that have to be sorted, and whether each is ``in_doubt`` or sure to take effect.
+
+    Most payers open with more than could ever leave them. A plain sum finds them and spares their
+    legs the sort, which is worth its stages only in a batch too large for one task.
+    """
+    if count <= largest_task_rows(transfers.sparkSession):
+        return _legs(transfers).withColumn("in_doubt", F.lit(True))
+    lowest = F.expr("min(IF(is_credit, NULL, balance)) + sum(least(delta, 0))").alias("lowest")
+    worst = _legs(transfers, credit_if="credited < 0").groupBy("account").agg(lowest)
+    short = pin(worst.where("lowest < 0").select("account"))
+    at_risk = broadcast_if_small(short.frame, short.rows)
+    legs = _legs(with_presence(transfers, "payer", at_risk, "in_doubt"))
+    return lookup(legs, at_risk, "account", "left_semi")
+
+
+def _first_bounds(legs: DataFrame, blocks: Blocks) -> DataFrame:
     bounded = blocks.scan(
-        _legs(transfers), down=earlier_sum("least(delta, 0)"), up=earlier_sum("greatest(delta, 0)")
+        legs,
+        down=earlier_sum("IF(in_doubt, least(delta, 0), delta)"),
+        up=earlier_sum("IF(in_doubt, greatest(delta, 0), delta)"),
     )
     funded = F.expr("CASE WHEN amount <= low THEN true WHEN amount > high THEN false END")
     return (

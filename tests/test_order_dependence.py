@@ -46,6 +46,15 @@ def test_a_hot_account_keeps_running_dry(spark):
     check_funding(spark, openings, transfers)
 
 
+@pytest.mark.parametrize("poorest", [0, 10_000])
+def test_rich_payers_feed_and_drain_the_others(spark, poorest):
+    rng = random.Random(6)
+    openings = {0: 10_000, 1: 10_000, 2: poorest, 3: poorest + 5}
+    transfers = [(rng.randrange(3), rng.randrange(3), n % 20, n % 20) for n in range(90)]
+    # The last account covers its own payment, unless the negative credit before it is counted.
+    check_funding(spark, openings, [*transfers, (0, 3, -1, -1), (3, 0, 5, 5), (3, 0, 0, 0)])
+
+
 def test_a_refused_claim_frees_its_other_value(spark):
     rng = random.Random(7)
     chain = [(n // 2, (n + 1) // 2) for n in range(120)]

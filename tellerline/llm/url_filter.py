@@ -7,6 +7,7 @@ URLs are reduced to their distinct stems first. A site that holds a third of all
 judged a few times, not once for every page.
 """
 
+import json
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +70,7 @@ def _listed(rules: DataFrame) -> Pin:
     )
     listed = rules.where(host != "").select(
         _digest(host, path).alias("digest"),
-        F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape"),
+        _shape(host, path).alias("shape"),
         ruling.alias("ruling"),
     )
     unknown = F.count("*") - F.count_if(F.col("ruling.verdict").isin(ALLOW, BLOCK))
@@ -78,14 +79,9 @@ def _listed(rules: DataFrame) -> Pin:
 
 def _deciding_rules(stems: DataFrame, listed: Pin, shapes: list[tuple[int, int]]) -> DataFrame:
     """The digest of each ``stem`` that some rule fits, with the best ``rule`` and ``verdict``."""
-    expanded = stems.withColumn("shape", F.explode(F.lit([list(shape) for shape in shapes])))
-    probes = expanded.select(
-        _digest(F.col("host"), F.col("path")).alias("stem"),
-        _digest(*_expression(F.col("shape")[0], F.col("shape")[1])).alias("probe"),
-    )
     rules = listed.frame.select(_short_hash("digest"), "digest", "ruling")
     hits = lookup(
-        probes.select(_short_hash("probe"), "stem", "probe"),
+        _probes(stems, shapes).select(_short_hash("probe"), "stem", "probe"),
         broadcast_if_small(rules, listed.rows),
         "short_hash",
         "inner",
@@ -95,6 +91,24 @@ def _deciding_rules(stems: DataFrame, listed: Pin, shapes: list[tuple[int, int]]
     return best.select("stem", "ruling.rule", "ruling.verdict")
 
 
+def _probes(stems: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+    """The digest of each ``stem``, with that of each expression in a rule's shape as ``probe``.
+
+    Shapes larger than the stem are passed over, so its own size bounds its number of probes.
+    """
+    host, path = F.col("host"), F.col("path")
+    measured = stems.withColumns({"stem": _digest(host, path), "own": _shape(host, path)})
+    own, in_use = F.col("own"), F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
+    fitting = F.filter(in_use, lambda shape: (shape[0] <= own[0]) & (shape[1] <= own[1]))
+    probe = _digest(*_expression(F.col("shape")[0], F.col("shape")[1]))
+    return measured.withColumn("shape", F.explode(fitting)).select("stem", probe.alias("probe"))
+
+
+def _shape(host: Column, path: Column) -> Column:
+    """The number of labels in the host, and the length of the path."""
+    return F.array(F.size(F.split(host, r"\.")), F.length(path))
+
+
 def _expression(labels: Column, length: Column) -> tuple[Column, Column]:
     """The last labels of ``host`` and the first characters of ``path``, as far as they go."""
     suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tellerline.llm import recipe
+from tellerline.llm import recipe, url_filter
 from tellerline.llm.url_filter import judge_urls
 from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus import assert_passed_through, lowered, table, with_clashing_columns
@@ -61,6 +61,13 @@ def test_random_rules_without_a_broadcast(spark, cramped):
     assert_same_rows(judged, (judged_by_hand(url, rules, "block") for url in urls))
 
 
+def test_rules_of_many_shapes_do_not_multiply_the_probes(spark):
+    shapes = [(labels, length) for labels in range(1, 11) for length in range(500)]
+    stems = table(spark, "host string, path string", [("a.example", "/xy")])
+    probes = tuples(url_filter._probes(stems, shapes), "probe")
+    assert len(probes) == len(set(probes)) == 2 * 4
+
+
 def test_a_clash_of_short_hashes_is_no_match(spark, monkeypatch):
     monkeypatch.setattr("tellerline.llm.url_filter._SHORT_HASH_BYTES", 1)
     rules = [(f"site{n}", "/", "block") for n in range(0, 900, 3)]

@@ -1,4 +1,4 @@
-"""Encoding texts to token ids and back, with a byte pair vocabulary that marks the ends of words.
+"""Encoding texts to token ids and back, with a byte pair vocabulary.
 
 Nothing is shuffled. A task takes a few megabytes of text at a time, encodes each distinct word in
 them once (see ``bpe_merges``) and assembles the texts' ids from those. The vocabulary travels with
@@ -7,6 +7,7 @@ the tasks, so only the submitting machine needs the file.
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,37 +27,48 @@ _SLICE_BYTES = 6 << 20
 
 # The bytes that a vocabulary writes as themselves. The others become U+0100 and up, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+_BYTE_LETTERS = "".join(
+    chr(0x100 + _OTHER_BYTES.index(byte) if byte in _OTHER_BYTES else byte) for byte in range(256)
+)
 
 # Below this character, text is in NFC already and all versions of Unicode agree on its letters.
 _END_OF_LATIN = chr(0x180)
 
-# The preparation of text that a supported tokenizer file asks for.
+# The preparation of text that a word tokenizer's file asks for.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+
+# The words of a file whose pre-tokenizer is ByteLevel, and places where one of them always ends.
+_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_AFTER_A_WORD = re.compile(rb"(?<=[!-~])(?=\s)")
+
+# Options of special tokens and of models that are not supported.
 _MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
-class WordTokenizer:
-    """A JSON file of the ``tokenizers`` library: lower-cased byte-level BPE with word ends.
+class Tokenizer(ABC):
+    """The byte-level BPE model of a JSON file of the ``tokenizers`` library.
 
-    Files of any other kind raise ``ValueError``. That library only supplies its Unicode tables,
-    for text beyond the Latin alphabets, since results depend on their version.
+    A text is cut into *chunks* at white space, and each distinct chunk into words by ``pattern``.
+    That library only supplies its Unicode tables, for text beyond the Latin alphabets, since
+    results depend on their version.
     """
 
-    def __init__(self, path: str | Path):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        pattern, model = _word_pattern(spec), spec["model"]
-        ids = model["vocab"]
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        names = {number: name for name, number in {**ids, **special}.items()}
+    def __init__(self, spec: dict, pattern: str):
+        model = spec["model"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        special = _special_tokens(spec)
+        names = {number: self._written(name) for name, number in ids.items() if name not in special}
+        names |= {number: name.encode() for name, number in special.items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 1)])
 
-        letters = _byte_letters()
-        self._inner_ids = np.array([ids[letter] for letter in letters])
-        self._final_ids = np.array([ids[x + model["end_of_word_suffix"]] for x in letters])
+        self._inner_ids = np.array([ids[letter] for letter in _BYTE_LETTERS])
+        self._final_ids = np.array([ids[letter + suffix] for letter in _BYTE_LETTERS])
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         spelled = {n: self._symbols(pa.array([name]))[0].tolist() for name, n in special.items()}
@@ -68,7 +80,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        chunks, offsets = split_words(texts)
+        chunks, offsets = self._chunks(texts)
         chunks = chunks.dictionary_encode()
         words = self._words(chunks.dictionary)
         distinct = words.values.dictionary_encode()
@@ -77,24 +89,24 @@ class WordTokenizer:
         return _concatenated(chunk_ids.take(chunks.indices), offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The names of each row's tokens, joined by spaces. Null and unknown ids are skipped."""
+        """The text of each row's tokens. Null and unknown ids are skipped."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         unknown = (numbers < 0) | (numbers >= len(self._names))
         names = self._names.take(pa.array(numbers, mask=unknown))
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         if names.null_count:
             offsets = offsets_of(names.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, names.drop_null()), " ")
+        return self._joined(pa.ListArray.from_arrays(offsets, names.drop_null()))
 
     def _words(self, chunks: pa.Array) -> pa.ListArray:
-        """The special tokens and normalised words in each run of text between white space."""
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        """The special tokens and the words in each chunk."""
         splitter = pre_tokenizers.Split(Regex(self._word.pattern), "removed", invert=True)
 
         def plain(text: str) -> list[str]:
             if text.isascii() or max(text) < _END_OF_LATIN:
-                return self._word.findall(text.lower())
-            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+                return self._word.findall(self._normalised(text, is_latin=True))
+            found = splitter.pre_tokenize_str(self._normalised(text, is_latin=False))
+            return [word for word, _ in found]
 
         def split(chunk: bytes) -> list[str]:
             parts = self._special.split(chunk.decode(errors="replace"))
@@ -113,13 +125,89 @@ class WordTokenizer:
         symbols[last] = self._final_ids[data[last]]
         return symbols, offsets
 
+    @abstractmethod
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts as a ragged array of chunks. No word reaches from one into the next."""
+
+    @abstractmethod
+    def _normalised(self, text: str, is_latin: bool) -> str:
+        """The text as the vocabulary expects it."""
+
+    @abstractmethod
+    def _written(self, name: str) -> bytes:
+        """What the token of that name contributes to a decoded text."""
 
-def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, decode: bool = False) -> DataFrame:
+    @abstractmethod
+    def _joined(self, tokens: pa.ListArray) -> pa.Array:
+        """The text of each list of written tokens."""
+
+
+class WordTokenizer(Tokenizer):
+    """Lower-cased BPE that drops white space and marks the ends of words.
+
+    Its file has no decoder, so a decoded text is the tokens' names, joined by spaces. Files of any
+    other kind raise ``ValueError``.
+    """
+
+    def __init__(self, path: str | Path):
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        super().__init__(spec, _word_pattern(spec))
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return split_words(texts)
+
+    def _normalised(self, text: str, is_latin: bool) -> str:
+        if is_latin:
+            return text.lower()
+        return normalizers.Lowercase().normalize_str(normalizers.NFC().normalize_str(text))
+
+    def _written(self, name: str) -> bytes:
+        return name.encode()
+
+    def _joined(self, tokens: pa.ListArray) -> pa.Array:
+        return pc.binary_join(tokens, b" ").view(pa.string())
+
+
+class LosslessTokenizer(Tokenizer):
+    """BPE that keeps case and white space, so that decoding gives back exactly the text.
+
+    Ids that stop within a character decode to U+FFFD. Files of any other kind raise ``ValueError``.
+    """
+
+    def __init__(self, path: str | Path):
+        match spec := json.loads(Path(path).read_text(encoding="utf-8")):
+            case {
+                "model": {"type": "BPE", **model},
+                "normalizer": None,
+                "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, **splitting},
+                "decoder": {"type": "ByteLevel"},
+            } if splitting.get("use_regex", True) and not any(map(model.get, _MODEL_OPTIONS)):
+                super().__init__(spec, _BYTE_LEVEL_WORD)
+            case _:
+                raise ValueError("Only plain byte-level BPE without a normaliser is supported")
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        lists = pa.array([_AFTER_A_WORD.split(text) for text in encoded], pa.list_(pa.binary()))
+        return lists.values, lists.offsets.to_numpy()
+
+    def _normalised(self, text: str, is_latin: bool) -> str:
+        return text
+
+    def _written(self, name: str) -> bytes:
+        return bytes(map(_BYTE_LETTERS.index, name))
+
+    def _joined(self, tokens: pa.ListArray) -> pa.Array:
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``, and their number as ``n_tokens``.
 
-    No special token is added, but one that stands in a text gets its id. A text that is null, empty
-    or all white space has no ids. Every row comes back, repeated ones too. With ``decode``, the
-    same pass also adds what ``decode_documents`` would.
+    No special token is added, but one that stands in a text gets its id. A null or empty text has
+    no ids, nor has one of white space that the tokenizer drops. Every row comes back, repeated ones
+    too. With ``decode``, the same pass also adds what ``decode_documents`` would.
     """
     outputs = {"ids": "array<int>", "decoded": "string"} if decode else {"ids": "array<int>"}
 
@@ -137,11 +225,10 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, decode: bool = F
     return docs.withColumn(name, encode("text")).withColumns(columns).drop(name)
 
 
-def decode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Add ``decoded``: the tokens of the row's ``ids`` as the vocabulary writes them, with spaces.
+def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``decoded``: the text that the tokenizer reads back from the row's ``ids``.
 
-    That is how a tokenizer file without a decoder is read back. Null and unknown ids are skipped,
-    and a null or empty array gives an empty text.
+    Null and unknown ids are skipped, and a null or empty array gives an empty text.
     """
 
     @F.arrow_udf("string")
@@ -163,18 +250,18 @@ def _word_pattern(spec: dict) -> str:
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
-            "added_tokens": added,
             "decoder": None,
         } if suffix and steps == _NORMALIZERS and " " not in "".join(regex.findall(pattern, "a b")):
-            if not any(token[option] for token in added for option in _MATCHING_OPTIONS):
-                return pattern
+            return pattern
     raise ValueError("Only lower-cased byte-level BPE with word ends and no decoder is supported")
 
 
-def _byte_letters() -> list[str]:
-    """The character that stands for each byte in a vocabulary."""
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256)]
+def _special_tokens(spec: dict) -> dict[str, int]:
+    """The id of each special token, provided that all match literally and lie within a chunk."""
+    for token in spec["added_tokens"]:
+        if any(map(token.get, _MATCHING_OPTIONS)) or re.search(r"\s", token["content"]):
+            raise ValueError(f"The special token {token['content']!r} is not supported")
+    return {token["content"]: token["id"] for token in spec["added_tokens"]}
 
 
 def _concatenated(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:

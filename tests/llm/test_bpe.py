@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tellerline.llm import queries, recipe
 from tellerline.llm.arrays import offsets_of
-from tellerline.llm.bpe import WordTokenizer, decode_documents, encode_documents
+from tellerline.llm.bpe import LosslessTokenizer, WordTokenizer, decode_documents, encode_documents
 from tellerline.llm.bpe_merges import Merges
 from tests.comparing import assert_same_rows, records, tuples
 from tests.conftest import folder_named_by
@@ -24,6 +24,8 @@ from tests.llm.corpus import (
     table,
 )
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
+
 # Made-up fragments that tokenizers tend to disagree on.
 TRICKY = [
     *"'s 'LL n't <|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| </w>".split(),
@@ -80,11 +82,15 @@ def test_just_the_wrong_proposals_are_merged_again(seed, monkeypatch):
     assert again == [word for word, mine, right in zip(words, proposed, expected) if mine != right]
 
 
-def test_tricky_texts_and_single_characters(tokenizer, library):
+def tricky_texts():
     chance = random.Random(7)
     texts = ["".join(chance.choices(TRICKY, k=chance.randrange(9))) for _ in range(4_000)]
     points = [*range(0x600), *chance.sample(range(0xE000, 0x32000), 4_000)]
-    texts += [f"{chr(point)} a{chr(point)}B .{chr(point)}1" for point in points]
+    return texts + [f"{chr(point)} a{chr(point)}B .{chr(point)}1" for point in points]
+
+
+def test_tricky_texts_and_single_characters(tokenizer, library):
+    texts = tricky_texts()
     ids = tokenizer.encode(pa.array(texts))
     found = zip(ids.to_pylist(), tokenizer.decode(ids).to_pylist())
     assert [text for text, both in zip(texts, found) if both != library(text)] == []
@@ -116,6 +122,26 @@ def test_digests_of_the_sample(spark, library):
     assert_same_rows(queries.token_digests(spark, sample_folder()), map(digests, sample_rows()))
 
 
+def test_lossless_ids_equal_the_librarys_and_decode_to_the_text(spark):
+    path = Path(folder_named_by("TOKENIZER_DIR"), LOSSLESS_FILE)
+    lossless, loaded = LosslessTokenizer(path), Tokenizer.from_file(str(path))
+    chance, gaps = random.Random(3), [*"   \n\t\xa0a.é1", "'s", "<|endoftext|>"]
+    texts = [*tricky_texts(), *(row["text"] for row in sample_rows()[:200]), " " * 50_000 + "x"]
+    texts += ["".join(chance.choices(gaps, k=9)) for _ in range(2_000)]
+    docs = [*ODD_DOCS, *enumerate(texts)]
+    rows = records(encode_documents(documents(spark, docs), lossless, decode=True))
+    assert len(rows) == len(docs)
+    for row in rows:
+        assert row["decoded"] == (row["text"] or "")
+        assert row["ids"] == loaded.encode(row["decoded"], add_special_tokens=False).ids
+
+    cut_short = [row["ids"][1:-1] for row in rows]
+    expected = loaded.decode_batch(cut_short, skip_special_tokens=False)
+    assert lossless.decode(pa.array(cut_short)).to_pylist() == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="supported"):
-        WordTokenizer(Path(folder_named_by("TOKENIZER_DIR"), "byte_bpe_50k.json"))
+        WordTokenizer(Path(folder_named_by("TOKENIZER_DIR"), LOSSLESS_FILE))
+    with pytest.raises(ValueError, match="supported"):
+        LosslessTokenizer(Path(folder_named_by("TOKENIZER_DIR"), recipe.TOKENIZER_FILE))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.operators.integrity import key_text
-from tellerline.sources.schema import Table
+from tellerline.sources.schema import REMOVED, Table
 
 
 def changed_rows(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
@@ -12,15 +12,24 @@ def changed_rows(before: DataFrame, after: DataFrame, table: Table) -> DataFrame
 
     Has the key as ``row_key``, and the other columns as they are afterwards.
     """
+    change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+    return _differing(before, after, table).selectExpr(
+        f"{key_text(table.key_fields)} AS row_key", f"{change} AS change", "new.*"
+    )
+
+
+def patch_between(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """The rows that are new or changed, and the keys that are gone, which are ``REMOVED``."""
+    removed = F.isnull("new").alias(REMOVED)
+    return _differing(before, after, table).select(*table.key_columns, "new.*", removed)
+
+
+def _differing(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """The keys whose values differ, with those as the structs ``old`` and ``new``."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         values = F.struct(*table.value_columns).alias(name)
         return rows.distinct().select(*table.key_columns, values)
 
-    change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    return (
-        packed(before, "old")
-        .join(packed(after, "new"), table.key_columns, "full")
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(f"{key_text(table.key_fields)} AS row_key", f"{change} AS change", "new.*")
-    )
+    both = packed(before, "old").join(packed(after, "new"), table.key_columns, "full")
+    return both.where("old IS DISTINCT FROM new")

@@ -27,7 +27,8 @@ def replay_all_requests(
 
     Also returns one row per call: its ``turn`` in the common order, its outcome, and the
     ``new_key`` that it drew, if any. Later calls may use such a key. At each of ``nights``,
-    the nightly jobs run after just the calls of earlier moments.
+    the nightly jobs run after just the calls of earlier moments. No log is read: in place of the
+    ledger, ``stored`` has ``ACCOUNTS_IN_USE``.
     """
     spark = feeds[CHANGE_REQUESTS].sparkSession
     turns = merge_feeds({**feeds, NIGHTS: night_feed(spark, nights)} if nights else feeds)

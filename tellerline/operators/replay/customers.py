@@ -29,6 +29,7 @@ from tellerline.scale.scratch import pin, temporary_pins
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import (
     ACCOUNTS,
+    ACCOUNTS_IN_USE,
     CHANGE_REQUESTS,
     CLIENTS,
     LEDGER,
@@ -80,7 +81,7 @@ class CustomerReplay:
         self._side_by_side = partial(concurrently, self._changes.sparkSession)
         self._quoted = rates.upsert_exchange_rates(stored[RATES], self._changes)
         closings = batch_of(self._changes, "delete_account").requests
-        in_ledger = maintenance.accounts_in_use(stored[LEDGER]).distinct()
+        in_ledger = stored[ACCOUNTS_IN_USE]
         self._registered, self._possible_closings = self._side_by_side(
             [
                 lambda: maintenance.add_clients(stored[CLIENTS], self._changes, marks[CLIENTS]),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.functions.dates import midnights
+from tellerline.operators.maintenance import accounts_in_use
 from tellerline.operators.replay import bank
+from tellerline.operators.replay.timeline import Effects
 from tellerline.policy import DEFAULT_RUN_TIME
 from tellerline.scale.joins import union_all
 from tellerline.scale.parallel import concurrently
@@ -16,6 +18,7 @@ from tellerline.sources.books import Books, Step
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import (
     ACCOUNTS,
+    ACCOUNTS_IN_USE,
     CLIENTS,
     DEPARTMENTS,
     EMPLOYEES,
@@ -38,7 +41,7 @@ def replay_all_requests(spark: SparkSession, source: str, target: str | None = N
     books = Books(spark, source, target)
 
     def work(step: Step) -> None:
-        apply_calls(step, {feed: books.unanswered(feed) for feed in FEEDS})
+        _rewrite_tables(step, {feed: books.unanswered(feed) for feed in FEEDS})
 
     report = books.run_once("replay_all_requests", books.delivery(*FEEDS), work)
     return report.drop("from_account_id", "ts")
@@ -64,7 +67,7 @@ def run_business_days(
         nights = midnights(first_night, last_night)
         missed = [night for night in nights if not books.finished("flag_password_expiry", night)]
         feeds = {feed: books.unanswered(feed) for feed in FEEDS}
-        journal, actions = apply_calls(step, feeds, missed)
+        journal, actions = _rewrite_tables(step, feeds, missed)
         for night in missed:
             for job in _NIGHTLY_JOBS:
                 step.finish(job, night)
@@ -75,16 +78,19 @@ def run_business_days(
     return books.run_once("run_business_days", occasion, work)
 
 
-def apply_calls(
-    step: Step, feeds: Mapping[Table, DataFrame], nights: Sequence[datetime] = ()
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Fill a step with all effects and outcomes. Returns the calls and the nightly actions."""
+def log_calls(
+    step: Step,
+    stored: Mapping[Table, DataFrame],
+    feeds: Mapping[Table, DataFrame],
+    nights: Sequence[datetime] = (),
+) -> tuple[Effects, DataFrame]:
+    """Replay calls on ``stored``, and fill a step with their outcomes, log rows and highest keys.
+
+    Returns the effects, whose tables the caller must write in the same step, and the calls.
+    """
     books, keyed = step.books, (*_KEYED, PASSWORD_NOTICES)
     marks = concurrently(books.spark, [partial(books.high_water, table) for table in keyed])
-    stored = dict(zip(WRITTEN, books.read_all(*WRITTEN)))
     effects, journal = bank.replay_all_requests(stored, dict(zip(keyed, marks)), feeds, nights)
-    for table, rows in effects.tables.items():
-        step.replace(table, rows)
     for table, rows in effects.appended.items():
         step.append(table, rows)
     for table, high_water in effects.high_water.items():
@@ -92,4 +98,16 @@ def apply_calls(
     journal = step.report_now(journal)
     for feed in FEEDS:
         step.append(feed.outcomes, journal.where(F.col("feed") == feed.name))
+    return effects, journal
+
+
+def _rewrite_tables(
+    step: Step, feeds: Mapping[Table, DataFrame], nights: Sequence[datetime] = ()
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Fill a step with all effects and outcomes. Returns the calls and the nightly actions."""
+    stored = dict(zip(WRITTEN, step.books.read_all(*WRITTEN)))
+    stored[ACCOUNTS_IN_USE] = accounts_in_use(stored[LEDGER]).distinct()
+    effects, journal = log_calls(step, stored, feeds, nights)
+    for table, rows in effects.tables.items():
+        step.replace(table, rows)
     return journal, effects.actions

@@ -22,6 +22,7 @@ from tellerline.sources.manifest import patched
 from tellerline.sources.schema import Field, Table
 from tellerline.sources.tables import (
     ACCOUNTS,
+    ACCOUNTS_IN_USE,
     CHANGE_OUTCOMES,
     CHANGE_REQUESTS,
     CLIENTS,
@@ -40,9 +41,6 @@ EXCESS_BALANCES = Table(
 )
 _LARGEST_BALANCE = Decimal("9999999999999.99")
 
-# The accounts that the ledger names, which cannot be closed.
-ACCOUNTS_IN_USE = Table("accounts_in_use", ACCOUNTS.key_fields, starts_empty=True)
-
 _LAST_ACCOUNT_BEFORE_STREAM = "stream_vip_status last editable account"
 
 
@@ -135,22 +133,26 @@ def stream_vip_status(
 
 def note_accounts_in_use(books: Books) -> None:
     """Extend ``ACCOUNTS_IN_USE`` by the ledger rows added since. A changed export is read again."""
-    covered = f"{ACCOUNTS_IN_USE.name} {books.delivery(LEDGER)}"
-    since, high_water = books.mark(covered), books.high_water(LEDGER)
+    since, high_water = books.mark(_ledger_covered(books)), books.high_water(LEDGER)
 
     def work(step: Step) -> None:
         ledger = books.read(LEDGER)
         if since is None:
             step.replace(ACCOUNTS_IN_USE, maintenance.accounts_in_use(ledger).distinct())
+            step.mark(_ledger_covered(books), high_water)
         else:
-            added = ledger.where(F.col(LEDGER.key) > since)
-            step.patch(ACCOUNTS_IN_USE, maintenance.accounts_in_use(added).distinct())
-        step.mark(covered, high_water)
+            extend_accounts_in_use(step, ledger.where(F.col(LEDGER.key) > since), high_water)
 
     if since != high_water:
         books.run(ACCOUNTS_IN_USE.name, work)
 
 
+def extend_accounts_in_use(step: Step, added: DataFrame, high_water: int) -> None:
+    """Fill a step with the accounts of the ``added`` rows, which end the ledger at that key."""
+    step.patch(ACCOUNTS_IN_USE, maintenance.accounts_in_use(added).distinct())
+    step.mark(_ledger_covered(step.books), high_water)
+
+
 def edit_accounts(step: Step, requests: DataFrame) -> Applied:
     """Fill a step with the accounts that a batch changes, after ``note_accounts_in_use``."""
     books = step.books
@@ -163,3 +165,8 @@ def edit_accounts(step: Step, requests: DataFrame) -> Applied:
     step.mark(ACCOUNTS.name, applied.high_water)
     step.mark(_LAST_ACCOUNT_BEFORE_STREAM, editable_up_to)
     return Applied(patched(stored, ACCOUNTS, [changes]), applied.outcomes)
+
+
+def _ledger_covered(books: Books) -> str:
+    """The name of the mark that says up to which ledger key ``ACCOUNTS_IN_USE`` is complete."""
+    return f"{ACCOUNTS_IN_USE.name} {books.delivery(LEDGER)}"

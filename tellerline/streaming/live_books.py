@@ -1,5 +1,6 @@
 """All the bank's tables, kept from the three live feeds together."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -7,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.functions.dates import instant
-from tellerline.operators.differences import changed_rows
-from tellerline.plans.cycles.replay import WRITTEN, apply_calls
+from tellerline.operators.differences import changed_rows, patch_between
+from tellerline.operators.replay.footprint import NAMED_BY, footprint
+from tellerline.plans.cycles.replay import WRITTEN, log_calls
 from tellerline.scale.joins import union_all
 from tellerline.scale.scratch import pin
 from tellerline.sources.books import Books, Step, read_tables
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import ACCOUNTS, EMPLOYEES, FEEDS, LEDGER, MOVEMENTS, RATES, USERS
+from tellerline.streaming.accounts import extend_accounts_in_use, note_accounts_in_use
 from tellerline.streaming.runner import follow
 
 # Calls that have arrived, but that a call of a lagging feed may still precede.
@@ -45,7 +48,7 @@ def stream_live_books(
     Each feed must come in rising ranges of ``seq``, but any may lag. A call waits until every feed
     has passed its moment, so the tables are those that ``replay_all_requests`` would write. With
     ``feeds_end``, the calls still waiting are applied when all files are read, unless the stream
-    was polling.
+    was polling. A batch writes only the rows that it changes, and does not read the ledger.
     """
     books, name = Books(spark, source, target), "stream_live_books"
     stored = read_tables(spark, source, *WRITTEN)
@@ -58,13 +61,14 @@ def stream_live_books(
     def apply(step: Step, calls: DataFrame, is_ready: Column) -> None:
         if not (ready := calls.where(is_ready)).isEmpty():
             feeds = {f: ready.where(_is_of(f)).select(*streams[f].columns) for f in FEEDS}
-            apply_calls(step, feeds)
+            _patch_tables(step, ready, feeds)
         step.publish(_WAITING, calls.where(~is_ready))
 
     def work(step: Step, batch: DataFrame) -> None:
         calls = unanswered(batch)
         apply(step, calls, _passed_by_every_feed(calls))
 
+    note_accounts_in_use(books)
     labelled = (rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items())
     follow(books, name, union_all(labelled, fill_missing=True), work, poll_seconds)
     if feeds_end and poll_seconds is None and books.has(_WAITING):
@@ -79,6 +83,16 @@ def stream_live_books(
     return union_all(changes, fill_missing=True).select(*_SUMMARY)
 
 
+def _patch_tables(step: Step, calls: DataFrame, feeds: Mapping[Table, DataFrame]) -> None:
+    """Replay the calls, split into their ``feeds``, on the rates and on the rows that they name."""
+    whole = dict(zip(NAMED_BY, step.books.read_all(*NAMED_BY)))
+    stored = {**footprint(whole, calls), RATES: step.books.read(RATES)}
+    effects, _ = log_calls(step, stored, feeds)
+    for table, rows in effects.tables.items():
+        step.patch(table, patch_between(stored[table], rows, table))
+    extend_accounts_in_use(step, effects.appended[LEDGER], effects.high_water[LEDGER])
+
+
 def _is_of(feed: Table) -> Column:
     return F.col("feed") == feed.name
 

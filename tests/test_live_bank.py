@@ -8,11 +8,16 @@ from tellerline.functions.dates import midnights
 from tellerline.operators.maintenance import ACCOUNT_KINDS
 from tellerline.plans.cycles.replay import WRITTEN
 from tellerline.sources.books import Books
+from tellerline.sources.manifest import Manifest
 from tellerline.sources.tables import (
     ACCOUNTS,
+    ACCOUNTS_IN_USE,
     CHANGE_REQUESTS,
     CLIENTS,
+    DEPARTMENTS,
+    EMPLOYEES,
     FEEDS,
+    LEDGER,
     PASSWORD_NOTICES,
     RATES,
     TRANSFER_REQUESTS,
@@ -123,6 +128,60 @@ def test_live_books_wait_for_a_lagging_feed(spark, awkward_bank, tmp_path, targe
     assert [row for row in tuples(changes) if row[0] == "accounts"] == sorted(expected)
 
 
+def test_live_books_find_each_row_that_matters_and_write_only_changes(spark, tmp_path, target):
+    # The people and passwords are made up for the test. Each call meets its rows in just one way.
+    person = {"first_name": "Ана", "last_name": "Зорева", "address": "x", "mobile_phone": "1"}
+    terms = {**person, "position": "Teller", "salary_text": "1", "start_text": "2024-01-01"}
+    money, secret = {"balance": 9, "currency": "BGN"}, {"hashed_password": sha256(b"pw").digest()}
+    changes = [
+        ("add_department", {"department_name": "D1"}),
+        ("add_employee", {**terms, "manager_id": 1, "department_id": 2}),
+        ("move_employee", {"employee_id": 2, "department_id": 3}),
+        ("add_account", {**money, "client_id": 9, "account_number": "N1"}),
+        ("delete_client", {"client_id": 2}),
+        ("delete_client", {"client_id": 11}),
+        ("delete_client", {"client_id": 21}),
+        ("delete_account", {"account_id": 3}),
+        ("delete_account", {"account_id": 4}),
+    ]
+    online = [
+        ("login", {"username": "U2"}),
+        ("change_password", {"user_id": 3, "new_password": "other"}),
+        ("create_user", {"client_id": 14, "username": "free"}),
+        ("create_user", {"client_id": 22, "username": "U5"}),
+    ]
+    payments = [("transfer", {"from_account_id": 5, "to_account_id": 6, "amount": 1})]
+
+    def feed(story):
+        common = {"ts": START, "password": "pw"}
+        return [{**common, "seq": n, "kind": kind, **own} for n, (kind, own) in enumerate(story)]
+
+    ids = range(1, 10)
+    stored = {
+        DEPARTMENTS: [{"department_id": n, "name": f"D{n}"} for n in ids],
+        EMPLOYEES: [{"employee_id": n, "department_id": 9} for n in ids],
+        CLIENTS: [{"client_id": n} for n in range(1, 30)],
+        ACCOUNTS: [dict(money, account_id=n, client_id=n, account_number=f"N{n}") for n in ids],
+        USERS: [dict(secret, user_id=n, client_id=10 + n, username=f"U{n}") for n in ids],
+        LEDGER: [{"transaction_id": 1, "from_account_id": 8, "to_account_id": 3}],
+        CHANGE_REQUESTS: feed(changes),
+        USER_REQUESTS: feed(online),
+        TRANSFER_REQUESTS: feed(payments),
+    }
+    source = write_bank(tmp_path / "bank", stored)
+    JOBS["stream_live_books"](spark, source, target)
+
+    books, serial = Books(spark, source, target), SerialBank(source, full_replay=True)
+    serial.handle(calls_in_order(source, FEEDS))
+    assert_tables_match(books, serial, WRITTEN)
+    assert tuples(books.read(ACCOUNTS_IN_USE)) == [(3,), (5,), (6,), (8,)]
+    patches = Manifest.of(books.target).patches
+    keys = {DEPARTMENTS: [], EMPLOYEES: [2, 10], CLIENTS: [21], ACCOUNTS: [4, 5, 6], USERS: [2, 3]}
+    for table, changed in keys.items():
+        assert books.folders(table.name) == [books.export(table)]
+        assert tuples(spark.read.parquet(*patches[table.name]), table.key) == list(zip(changed))
+
+
 def test_hourly_reviews(spark, bank, tmp_path, target):
     serial = SerialBank(bank)
     last_stored = serial.marks[ACCOUNTS]

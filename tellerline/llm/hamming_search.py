@@ -7,24 +7,35 @@ Punjani and Fleet, "Fast exact search in Hamming space with multi-index hashing"
 
 Each radius is one equi-join, for the queries that are still open. Equal queries are searched once,
 and of any number of rows with one code only the k that can win are indexed.
+
+A query makes thousands of probes, so they are neither broadcast nor shuffled. The index is shared
+out in *cells*, by segment and the high half of its value. A query travels once to each cell within
+the radius, and its probes are made by the task that holds the cell.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerline.llm.frames import let, stage
-from tellerline.scale.joins import broadcast_if_small, lookup
+from tellerline.scale.joins import lookup
+from tellerline.scale.limits import largest_task_rows
 from tellerline.scale.scratch import Pin, read_pins, temporary_pins
+from tellerline.session import overridden
 
 # Segments should have about log2 of the number of rows in bits. Shorter ones than these return too
 # much of the index for each probe, and longer ones need too many probes for a remote query.
 _SEGMENT_BITS = range(16, 25)
 
+# Lets a join on cell and key use sides that are partitioned by cell alone.
+_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+_PLACE = ("cell", "slice")
 _PROBES_PER_TASK = 1_000_000
 _HIT = "struct<distance: int, id: bigint>"
 
@@ -98,31 +109,54 @@ class _Layout:
             values.append((aligned % 2**self.width).cast("int"))
         return F.array(*values)
 
-    def key(self, value: Column) -> Column:
-        """The index key of a value of the row's ``segment``."""
-        return (F.shiftleft(F.col("segment").cast("bigint"), self.width) + value).alias("key")
+    @property
+    def low_bits(self) -> int:
+        """How many bits of a segment vary within one cell."""
+        return self.width // 2
 
-    def with_flips(self, rows: DataFrame, radius: int) -> DataFrame:
-        """Repeat each row with every ``flips`` of a segment that has ``radius`` bits set.
+    def cell(self, value: Column) -> Column:
+        """The cell of a value of the row's ``segment``."""
+        return F.shiftright(value, self.low_bits).cast("bigint") * self.count + F.col("segment")
 
-        They are put together from two halves, which keeps the lists in the plan short.
-        """
-        low_bits = self.width // 2
+    def high_flips(self, radius: int) -> Column:
+        """The masks of the high half that the low half can bring to ``radius`` bits."""
+        ones = range(radius - self.low_bits, radius + 1)
+        return F.expr(_masks(self.width - self.low_bits, ones, self.low_bits))
 
-        def masks(bits: int, ones: int, shift: int) -> str:
-            chosen = (mask << shift for mask in range(1 << bits) if mask.bit_count() == ones)
-            return f"CAST(array({', '.join(map(str, chosen))}) AS array<int>)"
+    def low_flips(self, ones: Column) -> Column:
+        """The masks of the low half that have so many bits set."""
+        lists = (_masks(self.low_bits, [count]) for count in range(self.low_bits + 1))
+        return F.get(F.expr(f"array({', '.join(lists)})"), ones)
 
-        halves = ", ".join(
-            f"({masks(self.width - low_bits, ones, low_bits)}, {masks(low_bits, radius - ones, 0)})"
-            for ones in range(radius + 1)
-        )
-        return (
-            rows.selectExpr("*", f"inline(array({halves})) AS (highs, lows)")
-            .withColumn("high", F.explode("highs"))
-            .withColumn("low", F.explode("lows"))
-            .select(*rows.columns, F.expr("high | low").alias("flips"))
-        )
+
+@dataclass(frozen=True)
+class _Index:
+    """Each row under each of its segments. Cells are cut into enough ``slices`` to fit a task."""
+
+    entries: Pin
+    slices: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, layout: _Layout) -> _Index:
+        segmented = rows.select("id", layout.parts().alias("other_parts"))
+        listed = segmented.select("*", F.posexplode("other_parts").alias("segment", "key"))
+        entries = stage(listed.withColumn("cell", layout.cell(F.col("key"))).drop("segment"))
+        fullest = entries.frame.groupBy("cell").count().agg(F.max("count")).first()[0]
+        return cls(entries, math.ceil(fullest / largest_task_rows(rows.sparkSession)))
+
+    def beside(self, visits: DataFrame, probes: int) -> tuple[DataFrame, DataFrame]:
+        """The visits to each ``cell`` and its entries, partitioned alike for so many probes."""
+        spark = visits.sparkSession
+        busy = min(probes / _PROBES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = math.ceil(max(busy, self.entries.rows / largest_task_rows(spark), 2))
+        visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self.slices - 1))))
+        entries = self.entries.frame.withColumn("slice", F.pmod(F.hash("id"), F.lit(self.slices)))
+        return visits.repartition(tasks, *_PLACE), entries.repartition(tasks, *_PLACE)
+
+
+def _masks(bits: int, ones: Container[int], shift: int = 0) -> str:
+    chosen = (mask << shift for mask in range(1 << bits) if mask.bit_count() in ones)
+    return f"CAST(array({', '.join(map(str, chosen))}) AS array<int>)"
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -134,25 +168,24 @@ def _search(codes: DataFrame, rows: Pin, layout: _Layout, k: int) -> DataFrame:
     state = stage(codes.withColumn("best", F.array().cast(f"array<{_HIT}>")), open=F.count("*"))
     if not k or not state.rows:
         return state.frame
-    segmented = rows.frame.select("id", layout.parts().alias("other_parts"))
-    entries = segmented.select("*", F.posexplode("other_parts").alias("segment", "value"))
-    index = stage(entries.select(layout.key(F.col("value")), "id", "other_parts"))
+    index = _Index.of(rows.frame, layout)
 
     waiting, passes = state.frame, []
     while state["open"]:
         radius = len(passes)
         probes = state["open"] * layout.count * math.comb(layout.width, radius)
-        if (tasks := min(math.ceil(probes / _PROBES_PER_TASK), state["open"])) > 1:
-            waiting = waiting.repartition(tasks, "code")
-        best = _improved(waiting, _hits(waiting, index, layout, radius, k), k)
+        best = _improved(waiting, _hits(waiting, index, layout, radius, k, probes), k)
         covered = F.nvl(_kth_distance(k) < layout.count * (radius + 1), F.lit(False))
-        state = stage(best.withColumn("done", covered), open=F.count_if(~F.col("done")))
+        with overridden(codes.sparkSession, _JOIN_WITHIN_CELLS):
+            state = stage(best.withColumn("done", covered), open=F.count_if(~F.col("done")))
         waiting = state.frame.where(~F.col("done")).drop("done")
         passes.append(state)
     return read_pins(passes).where("done").drop("done")
 
 
-def _hits(waiting: DataFrame, index: Pin, layout: _Layout, radius: int, k: int) -> DataFrame:
+def _hits(
+    waiting: DataFrame, index: _Index, layout: _Layout, radius: int, k: int, probe_count: int
+) -> DataFrame:
     """The rows that each query first meets at this radius, unless it already has k nearer ones.
 
     A row is taken only from the first of its nearest segments, so it is never found twice. Found
@@ -164,11 +197,13 @@ def _hits(waiting: DataFrame, index: Pin, layout: _Layout, radius: int, k: int)
         .select("*", F.posexplode("parts").alias("segment", "value"))
         .where(layout.count * radius + F.col("segment") <= F.col("bound"))
     )
-    probes = layout.with_flips(segments, radius).select(
-        layout.key(F.expr("value ^ flips")), "code", "bound", "parts", "segment"
-    )
+    visits = segments.withColumn("high", F.explode(layout.high_flips(radius)))
+    visits = visits.withColumn("cell", layout.cell(F.expr("value ^ high")))
+    visits, entries = index.beside(visits, probe_count)
+    lows = F.explode(layout.low_flips(radius - F.bit_count("high")))
+    probes = visits.withColumn("low", lows).withColumn("key", F.expr("value ^ high ^ low"))
     apart = [F.expr(f"bit_count(parts[{s}] ^ other_parts[{s}])") for s in range(layout.count)]
-    met = probes.join(broadcast_if_small(index.frame, index.rows), "key")
+    met = probes.join(entries.hint("shuffle_hash"), [*_PLACE, "key"])
     met = met.where(sum(apart) <= F.col("bound"))
     for segment, bits in enumerate(apart):
         met = met.where(bits >= F.when(segment < F.col("segment"), radius + 1).otherwise(radius))

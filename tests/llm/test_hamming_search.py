@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tellerline.llm import queries
+from tellerline.llm import hamming_search, queries
 from tellerline.llm.hamming_search import nearest_codes, sign_code
 from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus import sample_folder, sample_rows, table, with_clashing_columns
@@ -55,3 +55,20 @@ def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, float("nan"), None, 2.0, 3.0, -0.5, 0.1], [], None]
     rows = table(spark, "n int, vector array<double>", enumerate(vectors))
     assert tuples(rows.select("n", sign_code("vector"))) == [(0, b"\x86\x80"), (1, None), (2, None)]
+
+
+def test_probes_are_neither_broadcast_nor_shuffled(spark, cramped, monkeypatch, capsys):
+    chance, stage = random.Random(1), hamming_search.stage
+
+    def explaining(rows, **metrics):
+        if "done" in rows.columns:
+            rows.explain()
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(hamming_search, "stage", explaining)
+    # A common first byte puts all rows in one cell, which is too full for a task.
+    corpus = [(n, b"\x07" + chance.randbytes(3)) for n in range(200)]
+    found = nearest_codes(codes(spark, corpus), codes(spark, corpus[:5]), 3)
+    assert_same_rows(found, nearest_by_hand(corpus, corpus[:5], 3))
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and not [line for line in exchanges if "Broadcast" in line or "key#" in line]

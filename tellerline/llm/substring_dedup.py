@@ -8,8 +8,9 @@ only route and order: windows count as equal when their words are.
 
 A passage that many documents share would flood a bucket. Copies of a string are folded into one
 before the shuffle and again as a bucket fills, and the windows of very frequent minimisers are
-dealt out by their own hash. Samples find those minimisers and the packing dictionary. They affect
-balance and size, never the result.
+dealt out by their own hash. A passage folded before the shuffle leaves one span, however long it is.
+Samples find the frequent minimisers and the packing dictionary. They affect balance and size, never
+the result.
 """
 
 from collections.abc import Iterator
@@ -133,7 +134,7 @@ class _Partitioning:
                 "repeated": np.zeros(len(owners), bool),
                 "packed": pa.array(packed, pa.binary()),
             }
-            yield self._folded(pa.record_batch(super_kmers))
+            yield _with_settled_joined(self._folded(pa.record_batch(super_kmers)), owners)
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans of words that a bucket's repeated windows cover."""
@@ -200,6 +201,15 @@ def _parted(super_kmers: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     return super_kmers.select(_SPAN_COLUMNS).filter(pc.invert(pending)), super_kmers.filter(pending)
 
 
+def _with_settled_joined(super_kmers: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
+    """Make one row of each run of settled rows. All rows of each text must be there, in order."""
+    pending = super_kmers["packed"].is_valid().to_numpy(zero_copy_only=False)
+    cuts = run_offsets(owners, np.where(pending, np.arange(len(owners)), -1))
+    stop = super_kmers.schema.get_field_index("stop")
+    joined = super_kmers.take(cuts[:-1])
+    return joined.set_column(stop, "stop", super_kmers["stop"].take(cuts[1:] - 1))
+
+
 def _windows(offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows start among the words of several texts, and in which text."""
     return ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))

@@ -74,3 +74,16 @@ def test_windows_with_one_hash_are_told_apart_by_their_words(monkeypatch):
 @pytest.mark.parametrize("docs", [[], ODD_DOCS[:4]])
 def test_tables_without_a_window(spark, docs):
     assert_cleaned(remove_repeated_passages(documents(spark, docs)), docs, 35)
+
+
+def test_a_copied_passage_leaves_one_span_however_long_it_is(spark, monkeypatch):
+    counts, merge = [], substring_dedup.merged_spans
+    monkeypatch.setattr(
+        substring_dedup, "merged_spans", lambda spans: counts.append(spans.count()) or merge(spans)
+    )
+    passage = prose(random.Random(5), 600)
+    docs = [(n, passage) for n in range(300)]
+    assert_cleaned(remove_repeated_passages(documents(spark, docs)), docs, 35)
+    # Each task sends the windows of its first copy to be counted, and one span for any other.
+    tasks, windows = 3, 600 - 35 + 1
+    assert counts == [tasks * windows + len(docs) - tasks]

@@ -1,9 +1,9 @@
 """Weighted PageRank with a proven bound on every node's error."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.scale.joins import broadcast_if_small, lookup
+from tellerline.scale.joins import broadcast_if_small, lookup, union_all
 from tellerline.scale.scratch import pin
 
 # Steps planned as one query, which shuffles or broadcasts the edges only once for all of them.
@@ -16,45 +16,52 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     A node without outgoing edges shares its score with all nodes alike. That only rescales the
     solution, so the steps let such scores leak away and the result is scaled once at the end.
 
-    Each step also carries the ``change`` of every score. If all changes lie in a band around zero
-    of width w * (1 - damping), no scaled score is off by more than the fraction w / (1 - w).
+    Each node has a ``change`` that is not yet in its score. A step adds it and passes its shares
+    on, unless it is so small that it can wait for more. Settled parts of the graph thus send
+    nothing. If all waiting changes lie in a band around zero of width w * (1 - damping), no scaled
+    score is off by more than the fraction w / (1 - w).
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     given = pin(edges.toDF("node", "target", "weight"))
     edges = given.frame
     sent = edges.groupBy("node").agg(F.sum("weight").alias("sent"))
-    shares = lookup(edges, sent, "node").selectExpr(
-        "node", "target", f"{damping}D * weight / sent AS share", "0D AS gift"
-    )
-    # A loop on each node hands it its base score, and keeps it in every step's result.
-    nodes = edges.selectExpr("explode(array(node, target)) AS node").distinct()
-    links = pin(shares.union(nodes.selectExpr("node", "node", "0D", f"1 - {damping}D")))
+    share = f"{damping}D * weight / sent AS share"
+    links = pin(lookup(edges, sent, "node").selectExpr("node", "target", share))
     given.release()
     routes = broadcast_if_small(links.frame, links.rows)
 
-    def step(scores: DataFrame) -> DataFrame:
-        # Links too many to broadcast are probed against hashed scores, not sorted at every step.
-        return (
-            lookup(routes, scores.hint("shuffle_hash"), "node", "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.expr("sum(gift + share * score) AS score"),
-                F.expr("sum(share * change) AS change"),
-            )
-        )
-
-    ones = links.frame.where("gift > 0").selectExpr("node", "1D AS score", "0D AS change")
     band = F.greatest(F.max("change"), F.lit(0.0)) - F.least(F.min("change"), F.lit(0.0))
     allowed_band = (1 - damping) * tolerance / (1 + tolerance)
-    scores = step(ones).withColumn("change", F.col("score") - 1)
-    current = None
-    while current is None or current["band"] > allowed_band:
-        for _ in range(_STEPS_PER_PIN):
-            scores = step(scores)
-        stale, current = current, pin(scores, band=band, mean=F.avg("score"))
-        scores = current.frame
-        if stale:
-            stale.release()
+    is_due = F.abs("change") > allowed_band / 4
+
+    def step(changes: DataFrame) -> DataFrame:
+        # Links too many to broadcast are probed against hashed changes, not sorted at every step.
+        due = changes.where(is_due).hint("shuffle_hash")
+        arrived = lookup(routes, due, "node", "inner").groupBy(F.col("target").alias("node"))
+        # The next lookup implies this filter. Stating it lets both readers share one shuffle.
+        known = F.isnotnull(F.greatest("node", "node"))
+        return arrived.agg(F.expr("sum(share * change) AS change")).where(known)
+
+    def booked(changes: DataFrame, score: Column) -> DataFrame:
+        score = F.when(is_due, score + F.col("change")).otherwise(score)
+        waiting = F.when(is_due, 0.0).otherwise(F.col("change"))
+        return changes.select("node", score.alias("score"), waiting.alias("change"))
+
+    ends = links.frame.selectExpr("stack(2, node, 0D, target, share) AS (node, share)")
+    ones = ends.groupBy("node").agg((F.sum("share") - damping).alias("change"))
+    metrics = {"band": band, "mean": F.expr("avg(score + change)")}
+    current = pin(ones.withColumn("score", F.lit(1.0)), **metrics)
+    while current["band"] > allowed_band:
+        changes = current.frame.select("node", "change")
+        parts = [booked(current.frame, F.col("score"))]
+        for _ in range(_STEPS_PER_PIN - 1):
+            changes = step(changes)
+            parts.append(booked(changes, F.lit(0.0)))
+        totals = union_all([*parts, step(changes)], fill_missing=True).groupBy("node")
+        scores = totals.agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+        stale, current = current, pin(scores, **metrics)
+        stale.release()
     links.release()
-    return scores.select("node", (F.col("score") / (current["mean"] or 1.0)).alias("score"))
+    score = F.expr("score + change") / (current["mean"] or 1.0)
+    return current.frame.select("node", score.alias("score"))

@@ -7,6 +7,7 @@ from tellerline import policy
 from tellerline.functions.money import TOTAL, converted, to_cents
 from tellerline.operators.rates import PAIR, convert_amounts, with_rate
 from tellerline.scale.joins import lookup
+from tellerline.scale.limits import partitions_for
 from tellerline.scale.ordering import Blocks, earlier_count, later_sum, previous
 from tellerline.scale.scratch import pin
 
@@ -23,10 +24,21 @@ def once(ledger: DataFrame, *columns: str) -> DataFrame:
 
 
 def outgoing_transfers(ledger: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """The transfers sent from the given accounts."""
-    wanted = account_ids.toDF("from_account_id").distinct()
-    sent = lookup(ledger, wanted, "from_account_id", "left_semi")
-    return once(sent, "from_account_id", "amount", *PAIR, "exchange_rate")
+    """The transfers sent from the given accounts.
+
+    The number of tasks follows the ledger's size. The few senders whose transfers would overfill a
+    task are matched by a broadcast, so those transfers are never gathered by sender.
+    """
+    sender, count = "from_account_id", ledger.count()
+    tasks = partitions_for(ledger.sparkSession, count)
+    rows = ledger.select("transaction_id", sender, "amount", *PAIR, "exchange_rate")
+    is_busy = Blocks.plan(rows, [f"bigint({sender})"], ["transaction_id"], count).is_cut()
+    wanted = account_ids.toDF(sender).distinct()
+    busy = rows.where(is_busy).join(F.broadcast(wanted.where(is_busy)), sender, "left_semi")
+    others = rows.where(~is_busy).repartition(tasks, sender)
+    hashed = wanted.repartition(tasks, sender).hint("shuffle_hash")
+    sent = busy.unionByName(others.join(hashed, sender, "left_semi")).select(*rows.columns)
+    return sent.repartition(tasks, "transaction_id").distinct()
 
 
 def amounts_in_base_currency(ledger: DataFrame, rates: DataFrame) -> DataFrame:

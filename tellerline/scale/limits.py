@@ -1,5 +1,7 @@
 """How much one task or one broadcast may hold. These limits change plans, never results."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.tellerline.taskRows"
@@ -27,6 +29,12 @@ def largest_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_MAX_TASK_ROWS)))
 
 
+def partitions_for(spark: SparkSession, total_rows: int) -> int:
+    """The session's shuffle partitions, or more if each would get too many of ``total_rows``."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(total_rows / largest_task_rows(spark)))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most narrow rows that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))

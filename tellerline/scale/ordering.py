@@ -147,6 +147,11 @@ class Blocks:
             inside &= self._position() < self._literals([self.cuts[number]])[0]
         return inside
 
+    def is_cut(self) -> Column:
+        """Whether a row's key is one of those with too many rows for one task."""
+        hashes = ", ".join(f"{each}L" for each in self.hot_hashes)
+        return F.expr(f"{self._key_hash()} IN ({hashes})") if hashes else F.lit(False)
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. ``order`` must tell the rows of a key apart."""
         values = {name: scan.value for name, scan in scans.items()}
@@ -162,7 +167,7 @@ class Blocks:
         others = _within(scans, {name: name for name in scans}, self.keys, [BLOCK])
         # One row per block of a hot key, so at most about twice MAX_BLOCKS.
         carries = (
-            rows.where(f"{self._key_hash()} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
+            rows.where(self.is_cut())
             .groupBy(*place)
             .agg(*totals)
             .selectExpr(f"{place_key} AS _place", f"struct({', '.join(others)}) AS _carry")

@@ -11,7 +11,7 @@ from tellerline.operators import transfers
 from tellerline.operators.funding import fund_in_order
 from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT
 from tellerline.operators.rates import PAIR
-from tellerline.scale.joins import lookup, union_all
+from tellerline.scale.joins import broadcast_if_small, lookup, union_all, with_presence
 from tellerline.scale.ordering import earlier_max, earlier_sum, following, previous, scan_by_key
 from tellerline.scale.scratch import Pin, pin, read_pins
 
@@ -32,7 +32,7 @@ def account_versions(accounts: DataFrame, overwrites: DataFrame) -> DataFrame:
     openings = accounts.withColumn("seq", or_zero(CREATED_AT))
     columns = ("account_id", "seq", "balance", "currency")
     versions = openings.select(*columns).unionByName(overwrites.select(*columns))
-    return versions.withColumn("purse", F.concat_ws("@", "account_id", "seq"))
+    return versions.withColumn("purse", _purse(F.col("account_id"), F.col("seq")))
 
 
 def settle_amid_changes(
@@ -55,11 +55,12 @@ def settle_amid_changes(
     located = pin(located).frame
     same_currency = F.col("currency_from") == F.col("currency_to")
     known = rates_as_known(located.where(~same_currency), rates, quotes)
-    rated = located.join(known, "seq", "left").withColumn(
-        "exchange_rate", F.when(same_currency, par()).otherwise(F.col("exchange_rate"))
-    )
-    funded = fund_in_order(transfers.with_credit(rated), "from_purse", "to_purse")
-    judged = pin(transfers.judge_transfers(funded)).frame
+    foreign = pin(located.where(~same_currency).join(known, "seq", "left")).frame
+    others = located.where(F.nvl(same_currency, F.lit(True)))
+    others = others.withColumn("exchange_rate", F.when(same_currency, par()))
+    priced = transfers.with_credit(others.unionByName(foreign))
+    checked = lookup(priced.drop("balance"), _shortfalls(priced), "seq")
+    judged = pin(transfers.judge_transfers(checked).drop("balance")).frame
     return read_pins(settled.parts).unionByName(judged) if settled.parts else judged
 
 
@@ -141,6 +142,27 @@ def rates_as_known(asks: DataFrame, rates: DataFrame, quotes: DataFrame) -> Data
     return best.where(is_ask).groupBy("seq").agg(winner["rate"].alias("exchange_rate"))
 
 
+def _shortfalls(priced: DataFrame) -> DataFrame:
+    """The ``seq`` of each transfer that finds too little in its purse, with that ``balance``.
+
+    A purse that opens with more than could ever leave it covers any choice of its transfers. So
+    only the transfers out of and into the other purses are put in order.
+    """
+    ends = ("from_purse", "to_purse")
+    moves = priced.select("seq", *ends, "balance", "amount", "credited").dropna(subset="balance")
+    legs = "stack(2, from_purse, balance, -amount, to_purse, NULL, credited)"
+    losses = moves.selectExpr(f"{legs} AS (purse, balance, delta)")
+    losses = losses.where("balance IS NOT NULL OR delta < 0")
+    worst = losses.groupBy("purse").agg(F.expr("min(balance) + sum(least(delta, 0)) AS lowest"))
+    at_risk = pin(worst.where("lowest < 0").select("purse"))
+    purses, marked = broadcast_if_small(at_risk.frame, at_risk.rows), moves
+    for end in ends:
+        marked = with_presence(marked, end, purses, f"{end}_at_risk")
+    doubtful = marked.where("from_purse_at_risk OR to_purse_at_risk").select(*moves.columns)
+    short = pin(fund_in_order(doubtful, *ends).where("balance < amount").select("seq", "balance"))
+    return broadcast_if_small(short.frame, short.rows)
+
+
 def _net_by_purse(judged: DataFrame) -> DataFrame:
     legs = "stack(2, from_purse, -amount, to_purse, credited) AS (purse, delta)"
     posted = judged.where(accepted()).selectExpr(legs)
@@ -149,17 +171,17 @@ def _net_by_purse(judged: DataFrame) -> DataFrame:
 
 def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each end's purse and currency, and the opening ``balance`` of the source's purse."""
-    request = ("seq", "ts", "from_account_id", "to_account_id", "amount")
-    both = "posexplode(array(from_account_id, to_account_id)) AS (side, account_id)"
+    sides = "stack(2, 0, from_account_id, ts, amount, 1, to_account_id, NULL, NULL)"
+    both = requests.selectExpr("seq", f"{sides} AS (side, account_id, ts, amount)")
     closings = accounts.where(F.isnotnull(DELETED_AT)).selectExpr(
         "account_id", f"{DELETED_AT} AS seq", "true AS closes"
     )
-    events = union_all([requests.selectExpr(*request, both), versions, closings], fill_missing=True)
+    events = union_all([both, versions.drop("purse"), closings], fill_missing=True)
     ends = scan_by_key(
         events,
         ["account_id"],
         ["seq", "side"],
-        in_purse=previous("purse"),
+        set_at=previous("IF(side IS NULL AND closes IS NULL, seq, NULL)"),
         opening=previous("balance"),
         in_currency=previous("currency"),
         closed=previous("closes"),
@@ -168,14 +190,26 @@ def _with_purses(requests: DataFrame, accounts: DataFrame, versions: DataFrame)
     def of_side(side: int, column: str) -> Column:
         return F.expr(f"max(IF(side = {side} AND closed IS NULL, {column}, NULL))")
 
+    def end(side: int, name: str) -> list[Column]:
+        account = F.expr(f"max(IF(side = {side}, account_id, NULL))")
+        return [
+            account.alias(f"{name}_account_id"),
+            _purse(account, of_side(side, "set_at")).alias(f"{name}_purse"),
+            of_side(side, "in_currency").alias(f"currency_{name}"),
+        ]
+
     return (
         ends.where(F.isnotnull("side"))
-        .groupBy(*request)
+        .groupBy("seq")
         .agg(
-            of_side(0, "in_purse").alias("from_purse"),
-            of_side(0, "in_currency").alias("currency_from"),
+            F.max("ts").alias("ts"),
+            F.max("amount").alias("amount"),
             of_side(0, "opening").alias("balance"),
-            of_side(1, "in_purse").alias("to_purse"),
-            of_side(1, "in_currency").alias("currency_to"),
+            *end(0, "from"),
+            *end(1, "to"),
         )
     )
+
+
+def _purse(account: Column, set_at: Column) -> Column:
+    return F.when(set_at.isNotNull(), F.concat_ws("@", account, set_at))

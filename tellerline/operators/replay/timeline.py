@@ -1,18 +1,25 @@
 """One order for the calls of several feeds, and the tools that the parts of a replay share."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerline.operators.keys import assign_keys
 from tellerline.operators.lifetimes import DELETED_AT
 from tellerline.scale.joins import union_all
-from tellerline.scale.ordering import Blocks, earlier_max
-from tellerline.scale.scratch import pin
+from tellerline.scale.limits import task_rows
+from tellerline.scale.ordering import BLOCK, Blocks, earlier_max
+from tellerline.scale.scratch import pin, temporary_pins
 from tellerline.sources.schema import Table
 
+_COMMON_ORDER = ("feed_time", "feed", "seq")
+
+# A call has the columns of all feeds, so a task can sort fewer calls than ordinary rows.
+_MAX_STRETCH_ROWS = 100_000
+
 
 @dataclass
 class Effects:
@@ -37,20 +44,52 @@ def merge_feeds(feeds: Mapping[Table, DataFrame]) -> DataFrame:
 
     A feed's own order always holds, though its times may run backwards. So a call is placed at the
     latest time that its feed has shown so far, and ties between feeds go by their names.
+
+    Whole calls are shuffled once, to their stretch of the common order. There they lose their
+    copies and are ranked.
     """
-    labelled = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds.items()]
-    numbers = union_all(rows.select("feed", "seq") for rows in labelled)
-    blocks = Blocks.plan(numbers, ["feed"], ["seq"])
-    calls = union_all((rows.distinct() for rows in labelled), fill_missing=True)
-    placed = (
-        blocks.scan(calls, feed_time=earlier_max("ts"))
-        .withColumn("feed_time", F.greatest("feed_time", "ts"))
-        .withColumnRenamed("seq", "feed_seq")
-    )
-    return pin(assign_keys(placed, "seq", 0, ["feed_time", "feed", "feed_seq"]).rows).frame
+    labelled = (rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds.items())
+    shown = F.max("ts").over(Window.partitionBy("stretch", "feed").orderBy("seq"))
+    rank = F.row_number().over(Window.partitionBy("stretch").orderBy(*_COMMON_ORDER))
+    with temporary_pins() as keep:
+        calls, stretches = _in_stretches(union_all(labelled, fill_missing=True))
+        calls = calls.repartition(stretches, "stretch").distinct()
+        placed = calls.withColumn("feed_time", F.greatest("feed_time", shown))
+        ranked = keep(pin(placed.withColumn("rank", rank).drop("feed_time"))).frame
+    sizes = dict(ranked.groupBy("stretch").count().collect()) if stretches > 1 else {}
+    offsets = accumulate((sizes.get(stretch, 0) for stretch in range(stretches)), initial=0)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "stretch")
+    numbered = ranked.withColumnRenamed("seq", "feed_seq").withColumn("seq", offset + F.col("rank"))
+    return numbered.drop("stretch", "rank")
 
 
 def first_difference(guess: DataFrame, better: DataFrame) -> int | None:
     """The earliest turn at which just one of two guesses removes a row."""
     tally = guess.unionByName(better).groupBy(*better.columns).count()
     return tally.where("count != 2").agg(F.min(DELETED_AT)).first()[0]
+
+
+def _in_stretches(calls: DataFrame) -> tuple[DataFrame, int]:
+    """Add each call's ``stretch``, and the ``feed_time`` at which its feed enters that stretch.
+
+    Also returns the number of stretches. Each holds one range of ``seq`` of each feed, so the
+    ranges are found from the numbers and times alone.
+    """
+    times = calls.select("feed", "seq", "ts")
+    by_feed = Blocks.plan(times, ["feed"], ["seq"])
+    if not by_feed.cuts:
+        return calls.selectExpr("*", "0 AS stretch", "CAST(NULL AS timestamp_ntz) AS feed_time"), 1
+    placed = by_feed.scan(times, shown=earlier_max("ts"))
+    placed = pin(placed.selectExpr("feed", "seq", "greatest(shown, ts) AS feed_time"))
+    size = min(task_rows(calls.sparkSession, placed.rows), _MAX_STRETCH_ROWS)
+    stretches = Blocks.plan(placed.frame, [], _COMMON_ORDER, placed.rows, size)
+    starts = pin(
+        stretches.numbered(placed.frame)
+        .groupBy("feed", F.col(BLOCK).alias("stretch"))
+        .agg(F.min(F.struct("seq", "feed_time")).alias("first"))
+        .select("feed", "stretch", "first.*")
+        .dropDuplicates(["feed", "seq"])
+    ).frame
+    ranges = Blocks.starting_at(starts, ["feed", "seq"])
+    entries = F.broadcast(ranges.numbered(starts).drop("feed", "seq"))
+    return ranges.numbered(calls).join(entries, BLOCK, "left").drop(BLOCK), len(stretches)

@@ -123,6 +123,15 @@ class Blocks:
         )
         return cls(keys, order, cuts, sample.schema["cut"].dataType.simpleString(), hot_hashes)
 
+    @classmethod
+    def starting_at(cls, starts: DataFrame, order: Sequence[str]) -> Blocks:
+        """A plan without keys that cuts at each of ``starts``, which are collected."""
+        places = starts.select(cls([], order)._position().alias("cut"))
+        in_order = F.sort_array(F.collect_list("cut"))
+        listed = F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES))
+        cuts = places.agg(listed).first()[0]
+        return cls([], order, cuts, places.schema["cut"].dataType.simpleString(), [0])
+
     def __len__(self) -> int:
         return len(self.cuts) + 1
 

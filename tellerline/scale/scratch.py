@@ -24,6 +24,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Options = Mapping[str, str] | None
 
 _OBSERVATION_SECONDS = 30
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
@@ -67,7 +68,7 @@ class Pin(Written):
     """Rows in a scratch folder of their own."""
 
     def __init__(self, rows: DataFrame, options: Options = None, /, **metrics: Column):
-        super().__init__(rows, new_path(rows.sparkSession), options, **metrics)
+        super().__init__(rows, new_path(rows.sparkSession), options or _COMPACT, **metrics)
 
     def release(self) -> None:
         """Remove that folder. Nothing that reads ``frame`` may run afterwards."""

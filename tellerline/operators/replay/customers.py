@@ -25,7 +25,7 @@ from tellerline.operators.replay.timeline import Effects, first_difference
 from tellerline.scale.joins import lookup, union_all
 from tellerline.scale.ordering import earlier_sum, previous, scan_by_key
 from tellerline.scale.parallel import concurrently
-from tellerline.scale.scratch import pin, temporary_pins
+from tellerline.scale.scratch import Pin, pin, temporary_pins
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import (
     ACCOUNTS,
@@ -101,10 +101,10 @@ class CustomerReplay:
             no_transfers = self._feeds[TRANSFER_REQUESTS].limit(0)
             guess = keep(pin(self._deletions(clients, accounts, self._stored[USERS], no_transfers)))
 
-        settled = payments.Settled()
+        settled, archivals = payments.Settled(), None
         while True:
             with temporary_pins() as keep:
-                world, better = self._follow(guess.frame, settled)
+                world, better = self._follow(guess.frame, settled, archivals)
                 stale, guess = guess, keep(pin(better))
                 turn = first_difference(stale.frame, guess.frame)
                 if turn is None:
@@ -113,15 +113,18 @@ class CustomerReplay:
                 # Up to the first wrong deletion the pass was right, so those transfers stand.
                 sound = world.money.transfers.where(F.col("seq").between(settled.until, turn - 1))
                 settled = payments.Settled((*settled.parts, keep(pin(sound))), turn)
+                archivals = world.online.archivals and keep(world.online.archivals)
             stale.release()
         self._record(world, effects)
 
-    def _follow(self, deletions: DataFrame, settled: payments.Settled) -> tuple[_World, DataFrame]:
+    def _follow(
+        self, deletions: DataFrame, settled: payments.Settled, archivals: Pin | None
+    ) -> tuple[_World, DataFrame]:
         clients, opened, accounts = self._open_accounts(deletions)
         sign_ups = (self._stored[USERS], clients, self._feeds[USER_REQUESTS], self._marks[USERS])
         online, money = self._side_by_side(
             [
-                lambda: nights.sign_up_and_archive(*sign_ups, self._schedule),
+                lambda: nights.sign_up_and_archive(*sign_ups, self._schedule, archivals),
                 lambda: self._move_money(accounts, settled),
             ]
         )

@@ -20,7 +20,7 @@ from tellerline.operators.lifetimes import CREATED_AT, DELETED_AT, find_existing
 from tellerline.operators.replay.timeline import Effects, first_difference
 from tellerline.operators.users import Activity
 from tellerline.scale.joins import broadcast_if_small, lookup
-from tellerline.scale.scratch import pin, temporary_pins
+from tellerline.scale.scratch import Pin, pin, temporary_pins
 from tellerline.sources.schema import Table
 from tellerline.sources.tables import CLIENTS, PASSWORD_NOTICES, USER_ARCHIVE, USERS
 
@@ -33,11 +33,12 @@ Schedule = Mapping[datetime, int]
 
 @dataclass(frozen=True)
 class Online:
-    """The sign-ups, all ``users`` with their lifetimes, and their ``activity`` if it was needed."""
+    """The sign-ups and all ``users`` with their lifetimes. The rest is needed only for nights."""
 
     signed_up: Applied
     users: DataFrame
     activity: Activity | None = None
+    archivals: Pin | None = None
 
 
 def night_feed(spark: SparkSession, nights: Sequence[datetime]) -> DataFrame:
@@ -46,16 +47,25 @@ def night_feed(spark: SparkSession, nights: Sequence[datetime]) -> DataFrame:
 
 
 def sign_up_and_archive(
-    stored: DataFrame, clients: DataFrame, requests: DataFrame, high_water: int, schedule: Schedule
+    stored: DataFrame,
+    clients: DataFrame,
+    requests: DataFrame,
+    high_water: int,
+    schedule: Schedule,
+    guess: Pin | None = None,
 ) -> Online:
-    """Who is a user when, given which clients exist when."""
-    signed_up = users.create_users(stored, clients, requests, high_water)
-    everyone = with_inserted(stored, signed_up.outcomes)
-    if not schedule:
-        return Online(signed_up, everyone)
-
-    with temporary_pins() as keep:
-        guess = keep(pin(_archivals(users.judge_activity(everyone, requests), schedule)))
+    """Who is a user when, given which clients exist when.
+
+    The ``archivals`` of an earlier result make a good first ``guess``, which may be released.
+    """
+    if guess is None:
+        signed_up = users.create_users(stored, clients, requests, high_water)
+        everyone = with_inserted(stored, signed_up.outcomes)
+        if not schedule:
+            return Online(signed_up, everyone)
+        with temporary_pins() as keep:
+            guess = keep(pin(_archivals(users.judge_activity(everyone, requests), schedule)))
+
     while True:
         ends = guess.frame.select("user_id", DELETED_AT)
         releases = guess.frame.where(F.isnotnull(CREATED_AT)).withColumnRenamed(DELETED_AT, "seq")
@@ -68,7 +78,7 @@ def sign_up_and_archive(
             stale, guess = guess, keep(pin(_archivals(activity, schedule)))
             if first_difference(stale.frame, guess.frame) is None:
                 keep.everything()
-                return Online(signed_up, activity.users, activity)
+                return Online(signed_up, activity.users, activity, guess)
         stale.release()
 
 
@@ -109,6 +119,8 @@ def record_promotions(
     series = pin(reviews.rate_series(rates, quotes, night, len(schedule)))
     shifts = holdings.withColumn("night", night).where(F.col("night") < len(schedule))
     shifts = shifts.groupBy("client_id", "currency", "night").agg(F.sum("balance").alias("balance"))
+    # Gathering a client's few shifts first saves shuffling their copies, one for each later night.
+    shifts = shifts.repartition("client_id")
     qualifying = (
         lookup(shifts, broadcast_if_small(series.frame, series.rows * len(schedule)), "currency")
         .withColumn("night", F.explode(F.sequence("night", F.lit(len(schedule) - 1))))

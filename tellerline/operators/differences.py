@@ -29,7 +29,8 @@ def _differing(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         values = F.struct(*table.value_columns).alias(name)
-        return rows.distinct().select(*table.key_columns, values)
+        # Partitioned by key, the rows lose their copies and are joined in one shuffle.
+        return rows.repartition(*table.key_columns).distinct().select(*table.key_columns, values)
 
     both = packed(before, "old").join(packed(after, "new"), table.key_columns, "full")
     return both.where("old IS DISTINCT FROM new")

@@ -58,6 +58,7 @@ class Books:
         self.target = Location(spark, target or scratch.new_path(spark))
         given, written = Manifest.of(Location(spark, source)), Manifest.of(self.target)
         self._manifest = replace(written, exports=given.exports) if written.version else given
+        self._given = given
         self._scans: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
@@ -70,6 +71,18 @@ class Books:
         """Several tables, their files listed side by side."""
         return concurrently(self.spark, [partial(self.read, table) for table in tables])
 
+    def log_versions(self, log: Table) -> tuple[DataFrame, DataFrame]:
+        """A log as in the source and as it is now, less rows that both read from the same files."""
+        before, after = self._given.read(self.spark, log), self.read(log)
+        old, new = self._given.folders(log), self._manifest.folders(log)
+        if new[: len(old)] != old or log.name in self._given.patches | self._manifest.patches:
+            return before, after
+        added = new[len(old) :]
+        keys = read_parquet(self.spark, log, *added) if added else after.limit(0)
+        may_differ = F.col(log.key) >= F.lit(keys.agg(F.min(log.key)).first()[0])
+        may_differ |= F.isnull(log.key)
+        return before.where(may_differ), after.where(may_differ)
+
     def allow_missing(self, table: Table) -> None:
         """Let the table start empty if it has neither been written nor exported."""
         if not self.has(table.name) and not Location(self.spark, self.export(table)).exists():

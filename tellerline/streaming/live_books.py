@@ -22,6 +22,8 @@ from tellerline.streaming.runner import follow
 # Calls that have arrived, but that a call of a lagging feed may still precede.
 _WAITING = "waiting_calls"
 
+_LOGS = (LEDGER, MOVEMENTS)
+
 # The value that the summary of changes shows for a row of each table.
 _SHOWN = {
     ACCOUNTS: ["balance"],
@@ -51,7 +53,8 @@ def stream_live_books(
     was polling. A batch writes only the rows that it changes, and does not read the ledger.
     """
     books, name = Books(spark, source, target), "stream_live_books"
-    stored = read_tables(spark, source, *WRITTEN)
+    edited = [table for table in WRITTEN if table not in _LOGS]
+    stored = read_tables(spark, source, *edited)
     streams = {feed: books.stream(feed, files_per_batch) for feed in FEEDS}
 
     def unanswered(*frames: DataFrame) -> DataFrame:
@@ -74,11 +77,13 @@ def stream_live_books(
     if feeds_end and poll_seconds is None and books.has(_WAITING):
         books.run(name, lambda step: apply(step, unanswered(), F.lit(True)))
 
+    versions = dict(zip(edited, zip(stored, books.read_all(*edited))))
+    versions.update({log: books.log_versions(log) for log in _LOGS})
     changes = (
-        changed_rows(before, after, table).selectExpr(
+        changed_rows(*versions[table], table).selectExpr(
             f"'{table.name}' AS table_name", "row_key", "change", *_SHOWN.get(table, [])
         )
-        for table, before, after in zip(WRITTEN, stored, books.read_all(*WRITTEN))
+        for table in WRITTEN
     )
     return union_all(changes, fill_missing=True).select(*_SUMMARY)
 

@@ -59,6 +59,8 @@ class LiveFeed:
     def __init__(self, bank: str, table: Table, folder: Path, *others: Table):
         names = [f"{each.name}.parquet" for each in (table, *others)]
         self.source = str(shutil.copytree(bank, folder, ignore=shutil.ignore_patterns(*names)))
+        # The copy has the mode of the original, which may be read-only.
+        folder.chmod(0o700)
         self._table = table
         for name in names:
             (folder / name).mkdir()

@@ -19,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start side by side would each restore the other's settings, and leave them on.
+_starting = threading.Lock()
+
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose integer ``key`` the stream has seen before, in this batch or any other.
@@ -73,7 +76,7 @@ def follow(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with overridden(books.spark, _STATE_ON_DISK):
+    with _starting, overridden(books.spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         while poll_seconds and on_poll and not query.awaitTermination(poll_seconds):
